@@ -1,0 +1,101 @@
+"""Merging micro-batches into partitioned Parquet folders, safely across failures.
+
+Only the folders that a batch touches are rewritten. Spark swaps them one by one, so a crash in between could lose
+a folder. Their new contents are therefore written to a journal first, and a repeated batch that finds its
+journal entry publishes that instead of reading the damaged table.
+"""
+
+from __future__ import annotations
+
+import contextlib
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from graphkiln.sources.export import COMPLETE_MARK, FILE_OPTIONS, UPDATING_MARK, IncompleteExportError, is_complete
+from graphkiln.sources.outputs import write_table
+from graphkiln.storage import Folder, PrivateFolder
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A Parquet table with a folder level for each column of ``folders``, which are integers or dates.
+
+    With ``marks_top_folders``, each top-level folder is marked as being updated or complete too, so that it can be
+    read on its own.
+    """
+
+    path: str
+    schema: str
+    folders: Sequence[str]
+    marks_top_folders: bool = False
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as the last finished batch left it."""
+        if not is_complete(spark, self.path):
+            raise IncompleteExportError(f"{self.path} has not been written yet, or is being updated")
+        return self.read_unchecked(spark)
+
+    def read_unchecked(self, spark: SparkSession) -> DataFrame:
+        """Whatever the folder holds, for the job that writes it."""
+        Folder(spark, self.path).create()
+        return spark.read.schema(self.schema).parquet(self.path)
+
+    def upsert(self, rows: DataFrame, batch_id: int, journal: str, combine: Step, arrange: Step | None = None) -> None:
+        """Replace the folders that ``rows`` fall into by ``combine`` of their contents and the rows.
+
+        A batch may be repeated after a failure, so combining the same rows again must change nothing.
+        ``rows`` is read twice. ``arrange`` lays the result out in files.
+        """
+        spark = rows.sparkSession
+        folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.folders])
+        touched = [row[0] for row in rows.select(*self.folders).distinct().select(folder).collect()]
+        if not touched:
+            Folder(spark, self.path).mark(COMPLETE_MARK)
+            return
+
+        tops = {name.partition("/")[0] for name in touched}
+        if present := [f"{self.path}/{name}" for name in Folder(spark, self.path).names() if name in tops]:
+            current = spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
+            rows = rows.unionByName(current.where(F.array_contains(F.split(F.lit(" ".join(touched)), " "), folder)))
+        with _journaled(combine(rows), journal, batch_id) as contents, self._updating(spark, tops):
+            self._write(arrange(contents) if arrange else contents.hint("rebalance", *self.folders), "dynamic")
+
+    def rewrite(self, rows: DataFrame, batch_id: int, journal: str) -> None:
+        """Replace the whole table by rows that may be computed from it."""
+        with _journaled(rows, journal, batch_id) as contents:
+            self._write(contents, "static")
+            Folder(rows.sparkSession, self.path).mark(COMPLETE_MARK)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **FILE_OPTIONS)
+        writer.partitionBy(*self.folders).parquet(self.path)
+
+    @contextlib.contextmanager
+    def _updating(self, spark: SparkSession, tops: set[str]) -> Iterator[None]:
+        paths = [self.path, *(f"{self.path}/{top}" for top in tops if self.marks_top_folders)]
+        folders = [Folder(spark, path) for path in paths]
+        with contextlib.ExitStack() as marks:
+            for folder in folders:
+                marks.enter_context(folder.marked_until_done(UPDATING_MARK))
+            yield
+            for folder in folders:
+                folder.mark(COMPLETE_MARK)
+
+
+@contextlib.contextmanager
+def _journaled(rows: DataFrame, journal: str, batch_id: int) -> Iterator[DataFrame]:
+    """A durable copy of the rows, or the one that a failed attempt at this batch left behind."""
+    spark, prefix = rows.sparkSession, f"batch-{batch_id}-"
+    attempts = [f"{journal}/{name}" for name in Folder(spark, journal).names() if name.startswith(prefix)]
+    if finished := [path for path in attempts if is_complete(spark, path)]:
+        yield spark.read.schema(rows.schema).parquet(finished[0])
+        return
+    entry = PrivateFolder(spark, journal, prefix)
+    write_table(rows, entry.path)
+    yield spark.read.schema(rows.schema).parquet(entry.path)
+    entry.remove()
