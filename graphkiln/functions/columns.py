@@ -15,6 +15,12 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else F.lit(value)
 
 
+def column_named(name: str) -> Column:
+    """The top-level column of exactly this name, even if the name has dots in it."""
+    escaped = name.replace("`", "``")
+    return F.col(f"`{escaped}`")
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The result of the first true condition, or null if there is none."""
     chain = None

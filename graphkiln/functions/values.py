@@ -63,16 +63,19 @@ def pack_by_position(converted_values: ColumnLike) -> Column:
 def untrusted_members(value: ColumnLike, names: list[str]) -> Column:
     """The named members of a value from elsewhere, as variants. Null unless it is one UTF-8 JSON object.
 
-    Spark's parser stops after the first JSON value and ignores what follows. So the text is parsed inside an
-    envelope that ends with a checksum of it; the checksum comes back only if nothing followed the object.
+    Spark's parser stops after the first JSON value and ignores what follows. So the text is parsed as the start of
+    an array that ends with a checksum of it: the checksum comes second only if nothing followed the object.
     """
     value = as_column(value)
-    text, checksum = value.cast("string"), F.xxhash64(value)
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"checksum":'), checksum.cast("string"), F.lit("}"))
+    text, checksum = value.cast("string"), F.xxhash64(value).cast("string")
+    envelope = F.concat(F.lit("["), text, F.lit(f',{{"{names[0]}":'), checksum, F.lit("}]"))
     members = ", ".join(f"`{name}`: variant" for name in names)
-    parsed = F.from_json(envelope, f"body struct<{members}>, checksum long", _STANDARD_JSON)
-    checked = F.transform(F.array(parsed), lambda one: F.when(one["checksum"] == checksum, one["body"]))
-    return F.when(F.is_valid_utf8(text), checked[0])
+    parsed = F.from_json(envelope, f"array<struct<{members}>>", _STANDARD_JSON)
+
+    def first_if_alone(objects: Column) -> Column:
+        return F.when(F.get(objects, 1)[names[0]].try_cast("string") == checksum, F.get(objects, 0))
+
+    return F.when(F.is_valid_utf8(text), F.transform(F.array(parsed), first_if_alone)[0])
 
 
 def typed_member(member: Column, json_type: str, default: object) -> Column:

@@ -11,7 +11,7 @@ from graphkiln.functions.integers import reverse_order, unsigned_order
 from graphkiln.functions.keys import is_edge_type, is_tag_id
 from graphkiln.functions.props import PROP_TYPES
 from graphkiln.functions.values import convert_raw_values, pack_by_position, unpack_as_text
-from graphkiln.operators.checks import VERDICT_COLUMNS, source_row, with_verdict
+from graphkiln.operators.checks import REASON, VERDICT_COLUMNS, input_row, with_verdict
 from graphkiln.operators.graph import EDGE_FIELDS, EDGE_IDENTITY, VERTEX_FIELDS, with_version
 from graphkiln.operators.skew import Lookup, keep_least
 
@@ -62,7 +62,7 @@ def check_vertex_changes(changes: DataFrame, tag_schemas: DataFrame) -> DataFram
         "version",
         pack_by_position("converted").alias("value"),
         *_TIMING,
-        F.when(F.col("reason") == "value", F.col("bad_prop_no")).cast("int").alias("bad_prop_no"),
+        F.when(F.col(REASON) == "value", F.col("bad_prop_no")).cast("int").alias("bad_prop_no"),
         *VERDICT_COLUMNS,
     )
 
@@ -112,7 +112,7 @@ def _declared_types(tag_schemas: DataFrame) -> Lookup:
 
 def _timed(changes: DataFrame) -> DataFrame:
     arrived = epoch_micros("arrived_at", changes.schema["arrived_at"].dataType)
-    return with_version(changes.select("*", source_row(), arrived.alias("arrived_micros")), "changed_at")
+    return with_version(changes.select("*", input_row(), arrived.alias("arrived_micros")), "changed_at")
 
 
 def _key_faults(key_columns: tuple[str, ...], type_in_range: Column) -> list[tuple[Column, str]]:

@@ -2,12 +2,12 @@
 
 Beside its parsed columns, a checked table has
 
-``reason``
+``reject_reason``
     why the row cannot be loaded, or null if it can
-``culprit``
+``reject_detail``
     text that identifies the fault in an error message
-``source``
-    the input row, as a struct
+``input_row``
+    the row as it came in, as a struct
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from graphkiln.functions.columns import evaluated_once
 
-VERDICT_COLUMNS = ("reason", "culprit", "source")
+REASON, DETAIL, INPUT_ROW = "reject_reason", "reject_detail", "input_row"
+VERDICT_COLUMNS = (REASON, DETAIL, INPUT_ROW)
 
 _BAD_ROW = "bad input row"
 
@@ -32,32 +33,31 @@ class BadRowError(ValueError):
     """A row could not be loaded, and the job had nowhere to set it aside."""
 
 
-def source_row() -> Column:
-    return F.struct("*").alias("source")
+def input_row() -> Column:
+    return F.struct("*").alias(INPUT_ROW)
 
 
-def with_verdict(parsed: DataFrame, reason: Column, culprit: Column) -> DataFrame:
-    """Turn parsed rows, which must include ``source_row()``, into checked rows."""
-    judged = parsed.withColumns({"reason": reason.cast("string"), "culprit": culprit.cast("string")})
-    return judged.withColumn("reason", evaluated_once(F.col("reason")))
+def with_verdict(parsed: DataFrame, reason: Column, detail: Column) -> DataFrame:
+    """Turn parsed rows, which must include ``input_row()``, into checked rows."""
+    judged = parsed.withColumns({REASON: reason.cast("string"), DETAIL: detail.cast("string")})
+    return judged.withColumn(REASON, evaluated_once(F.col(REASON)))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The parsed form of the good rows."""
-    return checked.where(F.col("reason").isNull()).drop(*VERDICT_COLUMNS)
+    return checked.where(F.isnull(REASON)).drop(*VERDICT_COLUMNS)
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The bad rows as they came in, each with its ``reject_reason``."""
-    bad = checked.where(F.col("reason").isNotNull())
-    return bad.select(F.col("source").withField("reject_reason", F.col("reason")).alias("row")).select("row.*")
+    bad = checked.where(F.isnotnull(REASON))
+    return bad.select(F.col(INPUT_ROW).withField(REASON, F.col(REASON)).alias("row")).select("row.*")
 
 
 def require_valid(checked: DataFrame) -> DataFrame:
     """The parsed form of all rows. A bad row fails whichever job reads it."""
-    message = F.format_string(f"{_BAD_ROW} (%s): '%s'", "reason", "culprit")
-    passes = F.when(F.col("reason").isNull(), True).otherwise(F.raise_error(message))
-    return checked.where(passes).drop(*VERDICT_COLUMNS)
+    message = F.format_string(f"{_BAD_ROW} (%s): '%s'", REASON, DETAIL)
+    return checked.where(F.when(F.isnull(REASON), True).otherwise(F.raise_error(message))).drop(*VERDICT_COLUMNS)
 
 
 @contextlib.contextmanager
@@ -72,7 +72,6 @@ def reporting_bad_rows() -> Iterator[None]:
         raise BadRowError(found[1]) from failure
 
 
-def without_good_sources(checked: DataFrame) -> DataFrame:
-    """The same checked rows, cheaper to store: only the bad ones keep their ``source`` and ``culprit``."""
-    is_bad = F.col("reason").isNotNull()
-    return checked.withColumns({name: F.when(is_bad, F.col(name)) for name in ("source", "culprit")})
+def slimmed(checked: DataFrame) -> DataFrame:
+    """The same checked rows, cheaper to store: only the bad ones keep their input row and detail."""
+    return checked.withColumns({name: F.when(F.isnotnull(REASON), F.col(name)) for name in (INPUT_ROW, DETAIL)})

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from graphkiln.functions.columns import ColumnLike, as_column, first_match
+from graphkiln.functions.columns import ColumnLike, as_column, column_named, first_match
 from graphkiln.functions.dates import UNDATED, epoch_seconds, version_at
 from graphkiln.functions.hashing import hashed_id
 from graphkiln.functions.keys import is_edge_type, is_tag_id
 from graphkiln.functions.props import SchemaError, coerce, family
-from graphkiln.operators.checks import VERDICT_COLUMNS, source_row, with_verdict
-from graphkiln.operators.props import Declaration
+from graphkiln.operators.checks import INPUT_ROW, VERDICT_COLUMNS, input_row, with_verdict
+from graphkiln.operators.props import Declaration, type_of
 
 EDGE_IDENTITY = ("src", "edge_type", "edge_rank", "dst")
 EDGE_FIELDS = (*EDGE_IDENTITY, "version")
@@ -116,13 +116,13 @@ def _apply_mapping(
     ]
     props = F.struct(*[_prop(table, name, mapping).alias(name) for name in mapping.props])
     inputs = F.struct(*[value.alias(name) for name, value in given.items()])
-    parsed = table.select(*keys, props.alias("props"), inputs.alias("given"), source_row())
+    parsed = table.select(*keys, props.alias("props"), inputs.alias("given"), input_row())
 
     suspects = [(name, F.col(name), F.col("given")[name]) for name in given]
-    suspects += [(name, F.col("props")[name], F.col("source")[name]) for name in mapping.props]
+    suspects += [(name, F.col("props")[name], F.col(INPUT_ROW)[name]) for name in mapping.props]
     reason = first_match((value.isNull(), name) for name, value, _ in suspects)
-    culprit = first_match((value.isNull(), raw.cast("string")) for _, value, raw in suspects)
-    checked = with_verdict(parsed, reason, culprit).select(*given, "props", *VERDICT_COLUMNS)
+    detail = first_match((value.isNull(), raw.cast("string")) for _, value, raw in suspects)
+    checked = with_verdict(parsed, reason, detail).select(*given, "props", *VERDICT_COLUMNS)
     return checked.withColumns({name: hashed_id(name) for name in hashed})
 
 
@@ -138,8 +138,8 @@ def _key_field(name: str, value: Column, mapping: _Mapping) -> Column:
 
 
 def _prop(table: DataFrame, name: str, mapping: _Mapping) -> Column:
-    raw, declared = F.col(name), mapping.props[name]
+    raw, declared = column_named(name), mapping.props[name]
     if name not in mapping.date_props:
-        return coerce(raw, table.schema[name].dataType, declared)
+        return coerce(raw, type_of(table, name), declared)
     seconds = epoch_seconds(raw.cast("string"), mapping.zone)
     return F.when(raw.isNull() | seconds.isNotNull(), coerce(seconds, LongType(), declared))

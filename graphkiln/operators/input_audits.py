@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphkiln.operators.checks import REASON
 from graphkiln.operators.graph import EDGE_FIELDS, EDGE_IDENTITY, vertex_set
 from graphkiln.operators.skew import Lookup
 from graphkiln.storage import Workspace
@@ -12,10 +13,9 @@ from graphkiln.storage import Workspace
 
 def validate_change_feeds(checked_edges: DataFrame, checked_vertices: DataFrame) -> DataFrame:
     """``feed, change_id, reason, prop_no`` for every change that cannot be loaded, redeliveries once."""
-    edges = checked_edges.select(F.lit("edge").alias("feed"), "change_id", "reason")
-    vertices = checked_vertices.select(
-        F.lit("vertex").alias("feed"), "change_id", "reason", F.col("bad_prop_no").alias("prop_no")
-    )
+    report = ["change_id", F.col(REASON).alias("reason")]
+    edges = checked_edges.select(F.lit("edge").alias("feed"), *report)
+    vertices = checked_vertices.select(F.lit("vertex").alias("feed"), *report, F.col("bad_prop_no").alias("prop_no"))
     return edges.unionByName(vertices, allowMissingColumns=True).where(F.col("reason").isNotNull()).distinct()
 
 

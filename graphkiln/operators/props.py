@@ -10,12 +10,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from graphkiln.functions.columns import first_match
+from graphkiln.functions.columns import column_named, first_match
 from graphkiln.functions.props import SchemaError, coerce, prop_type, type_fault, widen
 from graphkiln.functions.values import EMPTY_VALUE, pack
-from graphkiln.operators.checks import source_row, with_verdict
+from graphkiln.operators.checks import INPUT_ROW, input_row, with_verdict
 
 Declaration = Mapping[str, str]
 
@@ -31,30 +31,36 @@ def declare(columns: Sequence[str], types: Sequence[str]) -> Declaration:
     return dict(zip(columns, types))
 
 
+def type_of(table: DataFrame, name: str) -> DataType:
+    if name not in table.columns:
+        raise SchemaError(f"the table has no column {name!r}")
+    return table.schema[name].dataType
+
+
 def coerce_props(table: DataFrame, declaration: Declaration) -> DataFrame:
     """Checked rows in which each declared column is converted to its declared type.
 
     Nulls take the type's default. Text that does not convert becomes null, and the leftmost such column is
     the row's reason.
     """
-    converted = {name: coerce(F.col(name), table.schema[name].dataType, to) for name, to in declaration.items()}
-    return _blame_first_null(table.select("*", source_row()).withColumns(converted), list(declaration))
+    converted = {name: coerce(column_named(name), type_of(table, name), to) for name, to in declaration.items()}
+    return _blame_first_null(table.select("*", input_row()).withColumns(converted), list(declaration))
 
 
 def widen_props(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Checked rows in which undeclared properties have their stored width. With no defaults, null is a fault."""
-    widened = {name: widen(F.col(name), table.schema[name].dataType) for name in columns}
-    return _blame_first_null(table.select("*", source_row()).withColumns(widened), columns)
+    widened = {name: widen(column_named(name), type_of(table, name)) for name in columns}
+    return _blame_first_null(table.select("*", input_row()).withColumns(widened), columns)
 
 
 def fill_prop_defaults(table: DataFrame, declaration: Declaration) -> DataFrame:
     """Replace nulls by the declared type's default, in columns that need no conversion."""
     filled = {}
     for name, declared in declaration.items():
-        source = table.schema[name].dataType
+        source = type_of(table, name)
         if type_fault(source, declared):
             raise SchemaError(f"{name} is {source.simpleString()} and must be converted to {declared} first")
-        filled[name] = F.coalesce(name, F.lit(prop_type(declared).default).cast(source))
+        filled[name] = F.coalesce(column_named(name), F.lit(prop_type(declared).default).cast(source))
     return table.withColumns(filled)
 
 
@@ -65,7 +71,7 @@ def validate_props(table: DataFrame, *declarations: tuple[Sequence[str], Sequenc
     leftmost faulty value (``null``, ``unsupported`` or ``mismatch``, at the 0-based ``prop_index``), or ``ok``.
     """
     verdicts = [
-        _verdict(table.schema, columns, types).withField("declaration", F.lit(number))
+        _verdict(table, columns, types).withField("declaration", F.lit(number))
         for number, (columns, types) in enumerate(declarations, start=1)
     ]
     return table.select("*", F.inline(F.array(*verdicts)))
@@ -82,12 +88,13 @@ def fill_empty_values(records: DataFrame) -> DataFrame:
 
 
 def _blame_first_null(converted: DataFrame, columns: Sequence[str]) -> DataFrame:
-    reason = first_match((F.col(name).isNull(), name) for name in columns)
-    culprit = first_match((F.col(name).isNull(), F.col("source")[name].cast("string")) for name in columns)
-    return with_verdict(converted, reason, culprit)
+    nulls = {name: column_named(name).isNull() for name in columns}
+    reason = first_match((is_null, name) for name, is_null in nulls.items())
+    detail = first_match((is_null, F.col(INPUT_ROW)[name].cast("string")) for name, is_null in nulls.items())
+    return with_verdict(converted, reason, detail)
 
 
-def _verdict(schema: StructType, columns: Sequence[str], types: Sequence[str]) -> Column:
+def _verdict(table: DataFrame, columns: Sequence[str], types: Sequence[str]) -> Column:
     def verdict(word: str, index: int | None = None) -> Column:
         return F.struct(F.lit(word).alias("verdict"), F.lit(index).cast("int").alias("prop_index"))
 
@@ -95,7 +102,7 @@ def _verdict(schema: StructType, columns: Sequence[str], types: Sequence[str]) -
         return verdict("arity")
     cases = []
     for index, (name, declared) in enumerate(zip(columns, types)):
-        cases.append((F.col(name).isNull(), verdict("null", index)))
-        if fault := type_fault(schema[name].dataType, declared):
+        cases.append((column_named(name).isNull(), verdict("null", index)))
+        if fault := type_fault(type_of(table, name), declared):
             return first_match(cases).otherwise(verdict(fault, index))
     return first_match([*cases, (F.lit(True), verdict("ok"))])

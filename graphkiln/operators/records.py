@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from graphkiln.functions import keys
 from graphkiln.functions.columns import ColumnLike
 from graphkiln.layout import Layout
-from graphkiln.operators.checks import source_row, with_verdict
+from graphkiln.operators.checks import input_row, with_verdict
 from graphkiln.operators.graph import EDGE_FIELDS, VERTEX_FIELDS, with_reverse_edges
 from graphkiln.operators.placement import assign_partition, assign_shard
 from graphkiln.operators.props import pack_props
@@ -52,7 +52,7 @@ def dedup_keys(records: DataFrame, order_by: Sequence[ColumnLike] = (), within:
 
 def check_keys(records: DataFrame, layout: Layout) -> DataFrame:
     """Checked records, with the owner ``vid``. A row's reason says why its key is not sound."""
-    owned = records.select("*", source_row(), keys.key_owner("key").alias("vid"))
+    owned = records.select("*", input_row(), keys.key_owner("key").alias("vid"))
     return with_verdict(owned, keys.key_fault("key", "vid", layout), F.hex("key"))
 
 

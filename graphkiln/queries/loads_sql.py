@@ -70,7 +70,8 @@ ACCOUNT_EXPORT = f"""
             coalesce(hex(legacy_code), '') AS code_hex, {t.date_seconds("joined_at")} AS joined FROM filled),
     vertices AS (FROM converted WHERE quota IS NOT NULL AND rate IS NOT NULL AND joined IS NOT NULL)
     SELECT part, pos, key_hex, vid, verified, has_tier, points, quota, trust, rate, login_days, code_hex, joined
-    FROM {t.export(t.vertex_records("vertices"), subs=1)}"""
+    FROM {t.export(t.vertex_records("(SELECT vid, tag_id, version FROM vertices)"), subs=1)}
+    JOIN vertices USING (vid)"""
 
 SUPPLIER_PART_EXPORT = f"""
     WITH edges AS (

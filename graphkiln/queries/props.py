@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphkiln.functions.values import pack, unpack
 from graphkiln.operators import graph, props
-from graphkiln.operators.checks import accepted
+from graphkiln.operators.checks import REASON, accepted
 from graphkiln.queries import tables
 from graphkiln.queries.results import as_hex
 
@@ -104,4 +104,4 @@ def _coerced(spark: SparkSession, data_dir: str, declared: str, *columns: str) -
 
 
 def _code_and_ok() -> list[Column]:
-    return [F.col("legacy_code").alias("code"), F.col("reason").isNull().alias("ok")]
+    return [F.col("legacy_code").alias("code"), F.isnull(REASON).alias("ok")]

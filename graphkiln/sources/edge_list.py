@@ -13,7 +13,7 @@ from graphkiln.functions.dates import UNDATED
 from graphkiln.functions.keys import MAX_TYPE_ID
 from graphkiln.functions.numbers import parse_id
 from graphkiln.functions.props import coerce
-from graphkiln.operators.checks import VERDICT_COLUMNS, source_row, with_verdict
+from graphkiln.operators.checks import VERDICT_COLUMNS, input_row, with_verdict
 from graphkiln.operators.graph import EDGE_FIELDS
 from graphkiln.operators.props import Declaration
 
@@ -53,7 +53,7 @@ def parse_edge_lines(lines: DataFrame, line_format: LineFormat = NAME_AND_COUNT)
     first field that does not parse.
     """
     needed = 2 + len(line_format.props)
-    split = lines.select("*", source_row(), F.split("line_text", ",", needed + 1).alias("_fields"))
+    split = lines.select("*", input_row(), F.split("line_text", ",", needed + 1).alias("_fields"))
     src, dst, *values, rest = [F.get("_fields", i) for i in range(needed + 1)]
     props = [
         coerce(text, StringType(), declared).alias(name)

@@ -35,8 +35,12 @@ from graphkiln.storage import Folder, Workspace
 COMPLETE_MARK = "_SUCCESS"
 UPDATING_MARK = "_UPDATING"
 
-# Keys never repeat, so a dictionary of them would be built only to be thrown away.
-FILE_OPTIONS = {"parquet.enable.dictionary#key": "false"}
+FILE_OPTIONS = {
+    # A shard is one file, whatever the session says.
+    "maxRecordsPerFile": "0",
+    # Keys never repeat, so a dictionary of them would be built only to be thrown away.
+    "parquet.enable.dictionary#key": "false",
+}
 
 
 class IncompleteExportError(FileNotFoundError):
