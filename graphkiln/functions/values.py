@@ -36,28 +36,29 @@ def unpack_as_text(value: ColumnLike) -> Column:
 def convert_raw_values(raw_values: ColumnLike, declared_types: ColumnLike) -> Column:
     """Convert an array of text by an array of type names, which may differ from row to row.
 
-    Each element of the result is the JSON form of one property, or null if it does not convert.
+    Each element of the result is a converted property printed as text, or null if the value does not convert.
     """
 
-    def as_json(raw: Column, name: str) -> Column:
-        value = coerce(raw, StringType(), name) if "text" in PROP_TYPES[name].converters else only_null(raw, name)
-        return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
-
-    def only_null(raw: Column, name: str) -> Column:
+    def converted(raw: Column, name: str) -> Column:
+        if "text" in PROP_TYPES[name].converters:
+            return coerce(raw, StringType(), name)
         return F.when(raw.isNull(), PROP_TYPES[name].default)
 
-    def convert(raw: Column, declared: Column) -> Column:
-        return first_match((declared == name, as_json(raw, name)) for name in PROP_TYPES)
+    def printed(raw: Column, declared: Column) -> Column:
+        return first_match((declared == name, converted(raw, name).cast("string")) for name in PROP_TYPES)
+
+    return F.zip_with(raw_values, declared_types, printed)
+
 
-    return F.transform(F.zip_with(raw_values, declared_types, convert), lambda text: F.when(text != "null", text))
+def pack_by_position(converted_values: ColumnLike, declared_types: ColumnLike) -> Column:
+    """Pack the result of ``convert_raw_values`` as ``pack`` would, under the names ``p1``, ``p2`` and so on."""
 
+    def member(text: Column, index: Column) -> Column:
+        is_quoted = (F.get(declared_types, index) == "string") | text.isin("NaN", "Infinity", "-Infinity")
+        literal = F.when(is_quoted, F.btrim(F.to_json(F.array(text)), F.lit("[]"))).otherwise(text)
+        return F.concat(F.lit('"p'), (index + 1).cast("string"), F.lit('":'), literal)
 
-def pack_by_position(converted_values: ColumnLike) -> Column:
-    """Pack the result of ``convert_raw_values`` under the names ``p1``, ``p2`` and so on."""
-    members = F.transform(
-        converted_values, lambda text, i: F.concat(F.lit('"p'), (i + 1).cast("string"), F.lit('":'), text)
-    )
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).cast("binary")
+    return F.concat(F.lit("{"), F.array_join(F.transform(converted_values, member), ","), F.lit("}")).cast("binary")
 
 
 def untrusted_members(value: ColumnLike, names: list[str]) -> Column:

@@ -60,7 +60,7 @@ def check_vertex_changes(changes: DataFrame, tag_schemas: DataFrame) -> DataFram
         "vid",
         F.col("tag_id").try_cast("int").alias("tag_id"),
         "version",
-        pack_by_position("converted").alias("value"),
+        pack_by_position("converted", "prop_types").alias("value"),
         *_TIMING,
         F.when(F.col(REASON) == "value", F.col("bad_prop_no")).cast("int").alias("bad_prop_no"),
         *VERDICT_COLUMNS,

@@ -65,14 +65,16 @@ def require_placement(placed: DataFrame, layout: Layout) -> DataFrame:
 def cluster_by_shard(placed: DataFrame, layout: Layout) -> DataFrame:
     """Bring the records of each shard together in one task.
 
-    A large cluster gets a task per shard. A small one deals the shards out evenly over the tasks it has.
+    A large cluster gets a task per shard. A small one gives each of its tasks an equal run of shards, so that most
+    partition folders are made by one task and committed by one rename.
     """
     spark = placed.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if layout.file_records and tasks < layout.shards:
         # Key ranges leave regular gaps among the shard numbers, which would leave tasks idle.
         return placed.repartition(tasks, "shard")
-    return placed.repartitionById(min(tasks, layout.shards), "shard")
+    tasks = min(tasks, layout.shards)
+    return placed.repartitionById(tasks, divide(F.col("shard").cast("long") * tasks, layout.shards).cast("int"))
 
 
 def sort_by_key(clustered: DataFrame, within: Sequence[str] = ()) -> DataFrame:

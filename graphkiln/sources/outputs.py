@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from graphkiln.operators.checks import accepted, rejected, require_valid
-from graphkiln.storage import Folder
+from graphkiln.storage import Folder, file_writer
 
 _BOOKKEEPING = re.compile(r"_SUCCESS|_UPDATING|_temporary|\.spark-staging-.*|\..*\.crc")
 _TABLE_FILE = re.compile(r"part-[0-9]{5,}-.*")
@@ -45,7 +45,7 @@ def writer_for(table: DataFrame, path: str, replace: bool, *, is_export: bool =
     if mode == "overwrite" and Folder(table.sparkSession, path).holds_any(table.inputFiles()):
         raise FileExistsError(f"{path} will not be replaced: the job reads from it")
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return table.write.mode(mode).options(**options)
+    return file_writer(table).mode(mode).options(**options)
 
 
 def write_table(table: DataFrame, path: str, *, replace: bool = False) -> None:

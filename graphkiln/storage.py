@@ -9,7 +9,7 @@ import tempfile
 import uuid
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -79,6 +79,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def file_writer(table: DataFrame) -> DataFrameWriter:
+    """The table's writer. On a local disk it leaves out Hadoop's checksum file, which doubles the cost of a file."""
+    if table.sparkSession._jsc.hadoopConfiguration().get("fs.file.impl"):
+        return table.write
+    plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return table.write.options(**plain_files)
+
+
 class PrivateFolder(Folder):
     """A new, uniquely named folder. Nothing else can have put files in it, so it is safe to remove."""
 
@@ -113,7 +121,7 @@ class Workspace(PrivateFolder):
     def save(self, table: DataFrame) -> DataFrame:
         """Compute a table once, and return a scan of the result."""
         name = f"table-{next(self._numbers)}"
-        table.write.parquet(self.child(name))
+        file_writer(table).parquet(self.child(name))
         saved = table.sparkSession.read.schema(table.schema).parquet(self.child(name))
         self._saved[saved] = name
         return saved

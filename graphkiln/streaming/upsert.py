@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from graphkiln.sources.export import COMPLETE_MARK, FILE_OPTIONS, UPDATING_MARK, IncompleteExportError, is_complete
 from graphkiln.sources.outputs import write_table
-from graphkiln.storage import Folder, PrivateFolder
+from graphkiln.storage import Folder, PrivateFolder, file_writer
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -72,7 +72,7 @@ class StoredTable:
             Folder(rows.sparkSession, self.path).mark(COMPLETE_MARK)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **FILE_OPTIONS)
+        writer = file_writer(rows).mode("overwrite").options(partitionOverwriteMode=overwrite_mode, **FILE_OPTIONS)
         writer.partitionBy(*self.folders).parquet(self.path)
 
     @contextlib.contextmanager
