@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +79,10 @@ def vertex_versions(vertices: DataFrame) -> DataFrame:
     return keep_least(vertices, VERTEX_FIELDS, ["value"], [reverse_order("change_id")])
 
 
-def latest_edges(edges: DataFrame) -> DataFrame:
+def latest_edges(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One usable change per edge: the one with the latest instant, then the highest ``change_id``."""
     newest_first = [unsigned_order("version"), reverse_order("change_id")]
-    return keep_least(edges, EDGE_IDENTITY, ["version", "change_id", "props"], newest_first)
+    return keep_least(edges, [*EDGE_IDENTITY, *within], ["version", "change_id", "props"], newest_first)
 
 
 def explode_vertex_props(vertices: DataFrame, tag_schemas: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def _timed(changes: DataFrame) -> DataFrame:
     return with_version(changes.select("*", input_row(), arrived.alias("arrived_micros")), "changed_at")
 
 
-def _key_faults(key_columns: tuple[str, ...], type_in_range: Column) -> list[tuple[Column, str]]:
+def _key_faults(key_columns: Sequence[str], type_in_range: Column) -> list[tuple[Column, str]]:
     nulls = [(F.col(name).isNull(), "null_key") for name in key_columns]
     return [*nulls, (~type_in_range, "type_range"), (F.col("version").isNull(), "date")]
 

@@ -65,4 +65,5 @@ def number_rows(rows: DataFrame, together: Sequence[str], order: Sequence[str])
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     starts = list(itertools.accumulate((sizes.get(bucket, 0) for bucket in range(_BUCKETS)), initial=0))
     start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), F.col("_bucket"))
-    return scan_in_order(bucketed, ["_bucket"], order).withColumn("position", start + F.col("position")).drop("_bucket")
+    numbered = scan_in_order(bucketed, ["_bucket"], order, largest_group=max(sizes.values(), default=0))
+    return numbered.withColumn("position", start + F.col("position")).drop("_bucket")

@@ -38,8 +38,7 @@ def find_conflicting_duplicates(edges: DataFrame) -> DataFrame:
 def find_dangling_edges(edges: DataFrame, vertices: DataFrame, work: Workspace) -> DataFrame:
     """The edges with an end that is not among the vertices, with their number of ``versions``."""
     known = Lookup(work.save(vertex_set(vertices)).withColumn("known", F.lit(True)))
-    versions = edges.select(*EDGE_FIELDS).distinct()
-    ends = known.join(known.join(versions, "src", "left", "src_"), "dst", "left", "dst_")
+    ends = known.join_each(edges.select(*EDGE_FIELDS).distinct(), ["src", "dst"], "left")
     flagged = ends.withColumns({"src_missing": F.isnull("src_known"), "dst_missing": F.isnull("dst_known")})
     dangling = flagged.where(F.col("src_missing") | F.col("dst_missing"))
     return dangling.groupBy(*EDGE_IDENTITY, "src_missing", "dst_missing").agg(F.count("*").alias("versions"))

@@ -1,19 +1,22 @@
 """Renumbering vertices so that neighbours share a partition, which saves the store a network hop per edge.
 
-A vertex's partition follows from its id, so choosing ids is choosing a balanced partitioning of the graph. This
-is done by size-constrained label propagation (Meyerhenke, Sanders and Schulz, "Partitioning Complex Networks via
-Size-constrained Clustering", 2014), twice: first to grow small clusters, which are dealt out to the partitions,
-and then to let single vertices change partition while there is room.
+A vertex's partition follows from its id, so choosing ids is choosing a balanced partitioning of the graph. The
+method is multilevel, size-constrained label propagation (Meyerhenke, Sanders and Schulz, "Partitioning Complex
+Networks via Size-constrained Clustering", 2014):
+
+1. Vertices gather into small clusters, and those into larger ones, none above half a partition.
+2. The vertices are lined up cluster by cluster, and the line is cut into equal partitions.
+3. Single vertices move to the partition of most of their neighbours, while it has room.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphkiln.functions.integers import divide
+from graphkiln.functions.integers import LONG_MIN, divide
 from graphkiln.layout import Layout
 from graphkiln.operators.ids import number_rows
 from graphkiln.operators.skew import Lookup, scan_in_order
@@ -21,73 +24,93 @@ from graphkiln.storage import Workspace
 
 
 def relabel_for_locality(
-    edges: DataFrame,
-    layout: Layout,
-    work: Workspace,
-    *,
-    slack: float = 0.05,
-    cluster_steps: int = 5,
-    refine_steps: int = 3,
+    edges: DataFrame, layout: Layout, work: Workspace, *, slack: float = 0.05, levels: int = 2, steps: int = 3
 ) -> DataFrame:
     """``vid, new_vid, part`` for every end of an edge. The new ids are distinct, small and the same on every run.
 
-    No partition gets more than ``1 + slack`` times an even share of the vertices, rounded up.
+    No partition gets more than ``1 + slack`` times an even share of the vertices, rounded up. Each of the ``levels``
+    of clustering, and the final polish, takes ``steps`` passes over its graph.
     """
     pairs = edges.select(F.col("src").alias("vid"), F.col("dst").alias("neighbor"))
-    links = work.save(pairs.union(pairs.select("neighbor", "vid")).distinct())
-    labels = work.save(links.select("vid", F.col("vid").alias("label")).distinct())
-    count = labels.count()
+    both_ways = work.save(pairs.union(pairs.select("neighbor", "vid")).distinct())
+    links = both_ways.where(F.col("vid") != F.col("neighbor")).withColumn("weight", F.lit(1))
+    vertices = work.save(both_ways.select("vid").distinct())
+    count = vertices.count()
     share = count / layout.partitions
 
-    for step in range(cluster_steps):
-        labels = _follow_neighbours(links, labels, count, math.ceil(share / 2), step, work)
-    lined_up = number_rows(labels, together=["label"], order=["label", "vid"])
+    clustered = _nested_clusters(links, vertices, count, math.ceil(share / 2), levels, steps, work)
+    lined_up = number_rows(clustered, together=["cluster"], order=["path"])
     slot = divide((F.col("position") - 1) * layout.partitions, max(count, 1))
-    labels = work.advance(labels, lined_up.select("vid", slot.alias("label")))
-    for step in range(refine_steps):
-        labels = _follow_neighbours(links, labels, count, math.ceil(share * (1 + slack)), step, work)
+    nodes = lined_up.select("vid", F.lit(1).alias("size"), slot.alias("label"))
+    capacity = math.ceil(share * (1 + slack))
+    slots = _propagate_labels(links, nodes, count, capacity, steps, work)
 
     new_vid = (F.col("position") - 1) * layout.partitions + F.col("label")
-    dictionary = scan_in_order(labels, ["label"], ["vid"]).select("vid", new_vid.alias("new_vid"))
+    dictionary = scan_in_order(slots, ["label"], ["vid"], largest_group=capacity).select("vid", new_vid.alias("new_vid"))
     return dictionary.withColumn("part", layout.partition_of("new_vid"))
 
 
 def relabel_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their ``new_vid``. An end that the dictionary lacks fails the job."""
-    new_ids = Lookup(dictionary.select("vid", "new_vid"))
-    relabelled = edges
-    for end in ("src", "dst"):
-        unknown = F.raise_error(F.format_string("vertex %d is not in the dictionary", end))
-        joined = new_ids.join(relabelled, end, "left")
-        relabelled = joined.withColumn(end, F.coalesce("new_vid", unknown)).drop("new_vid")
-    return relabelled.select(*edges.columns)
+
+    def new_id(end: str) -> Column:
+        return F.coalesce(f"{end}_new_vid", F.raise_error(F.format_string("vertex %d is not in the dictionary", end)))
+
+    joined = Lookup(dictionary.select("vid", "new_vid")).join_each(edges, ["src", "dst"], "left")
+    return joined.withColumns({"src": new_id("src"), "dst": new_id("dst")}).select(*edges.columns)
 
 
-def _follow_neighbours(
-    links: DataFrame, labels: DataFrame, count: int, capacity: int, step: int, work: Workspace
+def _nested_clusters(
+    links: DataFrame, vertices: DataFrame, count: int, capacity: int, levels: int, steps: int, work: Workspace
 ) -> DataFrame:
-    """Move vertices to the label that most of their neighbours have, best gains first, while it has room."""
-    heard = Lookup(labels, row_count=count).join(links.where(F.col("vid") != F.col("neighbor")), "neighbor")
-    ballots = heard.select("vid", "label", F.lit(False).alias("is_own")).union(labels.withColumn("is_own", F.lit(True)))
-    tallies = ballots.groupBy("vid", "label").agg(
-        F.count_if(~F.col("is_own")).alias("votes"), F.bool_or("is_own").alias("is_own")
-    )
-    luck = F.xxhash64("label", F.lit(step)).alias("luck")
+    """Each ``vid`` with its outermost ``cluster``, and the ``path`` from that through the inner ones to itself."""
+    members = vertices.withColumns({"cluster": F.col("vid"), "path": F.array("vid")})
+    for level in range(1, levels + 1):
+        nodes = members.groupBy(F.col("cluster").alias("vid")).agg(F.count("*").alias("size"))
+        labelled = _propagate_labels(links, nodes.withColumn("label", F.col("vid")), count, capacity, steps, work)
+        labels = Lookup(labelled.select("vid", "label"), row_count=count)
+        outer = {"cluster": F.col("label"), "path": F.array_prepend("path", F.col("label"))}
+        members = work.save(labels.join(members, "cluster").withColumns(outer).drop("label"))
+        if level < levels:
+            ends = {"vid": F.col("vid_label"), "neighbor": F.col("neighbor_label")}
+            between = labels.join_each(links, list(ends)).withColumns(ends).where(F.col("vid") != F.col("neighbor"))
+            links = work.save(between.groupBy("vid", "neighbor").agg(F.sum("weight").alias("weight")))
+    return members
+
+
+def _propagate_labels(
+    links: DataFrame, nodes: DataFrame, count: int, capacity: int, steps: int, work: Workspace
+) -> DataFrame:
+    """Relabel at most ``count`` nodes (``vid, size, label``) after their neighbours, up to a total size per label."""
+    nodes = work.save(nodes)
+    for step in range(steps):
+        wishes = work.advance(nodes, _wishes(links, nodes, count, step))
+        nodes = work.advance(wishes, _grant_wishes(wishes, count, capacity))
+    return nodes
+
+
+def _wishes(links: DataFrame, nodes: DataFrame, count: int, step: int) -> DataFrame:
+    """The nodes with the ``target`` label that each would rather have, if any, and the ``gain`` in local weight."""
+    heard = Lookup(nodes.select("vid", "label"), row_count=count).join(links, "neighbor").drop("neighbor")
+    ballots = heard.unionByName(nodes.withColumn("weight", F.lit(0)), allowMissingColumns=True)
+    tallies = ballots.groupBy("vid", "label").agg(F.sum("weight").alias("votes"), F.max("size").alias("size"))
+    option = F.struct("votes", F.xxhash64("label", F.lit(step)).alias("luck"), "label")
     choices = tallies.groupBy("vid").agg(
-        F.max(F.when(F.col("is_own"), F.struct("votes", luck, "label"))).alias("own"),
-        F.max(F.struct("votes", luck, "label")).alias("best"),
+        F.max("size").alias("size"), F.max(F.when(F.isnotnull("size"), option)).alias("own"), F.max(option).alias("best")
     )
-    # If all vertices moved at once, two neighbours could swap labels for ever.
+    # If all nodes moved at once, two neighbours could swap labels for ever.
     rests = (F.col("best.luck") < F.col("own.luck")) & (F.xxhash64("vid", F.lit(step), F.lit("rest")) < 0)
-    loss = F.col("own.votes") - F.col("best.votes")
-    target = F.when((loss < 0) & ~rests, F.col("best.label"))
-    wishes = work.advance(labels, choices.select("vid", "own.label", target.alias("target"), loss.alias("loss")))
-
-    # A label's queue holds its members first, and then those who wish to join it.
-    members = wishes.groupBy(F.col("label").alias("target")).agg(F.count("*").alias("seats"), F.min("vid").alias("vid"))
-    applicants = wishes.where(F.col("target").isNotNull()).withColumn("seats", F.lit(1))
-    queues = applicants.unionByName(members.withColumn("loss", F.lit(-count)), allowMissingColumns=True)
-    queued = scan_in_order(queues, ["target"], ["loss", "vid"], running=["seats"]).where(F.col("label").isNotNull())
-    decided = F.when(F.col("running_seats") <= capacity, F.col("target")).otherwise(F.col("label"))
-    staying = wishes.where(F.col("target").isNull()).select("vid", "label")
-    return work.advance(wishes, staying.union(queued.select("vid", decided)))
+    gain = F.col("best.votes") - F.col("own.votes")
+    target = F.when((gain > 0) & ~rests, F.col("best.label"))
+    return choices.select("vid", "size", "own.label", target.alias("target"), gain.alias("gain"))
+
+
+def _grant_wishes(wishes: DataFrame, count: int, capacity: int) -> DataFrame:
+    """Queue each label's applicants behind its members, greatest gain first, and admit them while they fit."""
+    members = wishes.groupBy(F.col("label").alias("target")).agg(F.sum("size").alias("size"), F.min("vid").alias("vid"))
+    applicants = wishes.where(F.isnotnull("target")).withColumn("turn", F.negative("gain"))
+    queues = applicants.unionByName(members.withColumn("turn", F.lit(LONG_MIN)), allowMissingColumns=True)
+    queued = scan_in_order(queues, ["target"], ["turn", "vid"], running=["size"], largest_group=count)
+    label = F.when(F.col("running_size") <= capacity, F.col("target")).otherwise(F.col("label"))
+    decided = queued.where(F.isnotnull("label")).select("vid", "size", label)
+    return wishes.where(F.isnull("target")).select("vid", "size", "label").union(decided)

@@ -72,7 +72,7 @@ def records_without(stored: DataFrame, vertices: DataFrame, layout: Layout) -> D
     """The live records that name none of the vertices (a table with ``vid``), as owner or as destination."""
     erased = Lookup(vertex_set(vertices))
     ends = _with_far_end(sound_records(stored, layout))
-    return live_records(erased.join(erased.join(ends, "vid", "left_anti"), "far_end", "left_anti"))
+    return live_records(erased.join_each(ends, ["vid", "far_end"], "left_anti"))
 
 
 def reverse_edge_patch(stored: DataFrame, layout: Layout) -> DataFrame:
@@ -95,7 +95,7 @@ def neighbourhood_records(
     ends = _with_far_end(sound_records(stored, layout))
     links = ends.where(keys.is_edge("key") & ~keys.is_reverse("key")).select("vid", "far_end").distinct()
     reached = Lookup(_breadth_first(work.save(links), vertex_set(starts), max_hops, work))
-    inside = reached.join(reached.join(ends, "vid"), "far_end", "left_semi")
+    inside = reached.join_each(ends, ["vid", "far_end"]).withColumnRenamed("vid_hops", "hops")
     return live_records(inside, carry=["hops"])
 
 

@@ -49,31 +49,43 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str = "vid", row_count: int | None = None) -> None:
-        self._table = table
-        self._key = key
-        row_count = table.count() if row_count is None else row_count
-        self.is_broadcast = fits_broadcast(table, row_count)
-
-    def join(self, rows: DataFrame, on: str, how: str = "inner", prefix: str = "") -> DataFrame:
-        """Join ``rows`` on their column ``on``. The table's other columns get ``prefix``."""
+        """``row_count`` saves counting the table, if the caller knows a bound on it."""
+        self._table, self._key = table, key
+        self._is_small = (table.count() if row_count is None else row_count) <= _setting(table, BROADCAST_ROWS)
+
+    def join(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` on their column ``on``."""
+        return self._join(rows, on, how, "", self._common_keys(rows, [on])[on])
+
+    def join_each(self, rows: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` on several columns in turn, such as both ends of an edge. A column x comes in as ``src_x``."""
+        for on, common in self._common_keys(rows, columns).items():
+            rows = self._join(rows, on, how, f"{on}_", common)
+        return rows
+
+    def _common_keys(self, rows: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+        """For each column, the keys that need salting, with how often each was sampled."""
+        common: dict[str, dict] = {name: {} for name in columns}
+        if not self._is_small:
+            sampled = _sample(rows.select(*columns)).select(F.posexplode(F.array(*columns)).alias("index", "key"))
+            counts = sampled.groupBy("index", "key").count().where(F.col("count") >= _SAMPLES_PER_PIECE)
+            for index, key, count in counts.collect():
+                common[columns[index]][key] = count
+        return common
+
+    def _join(self, rows: DataFrame, on: str, how: str, prefix: str, common: dict) -> DataFrame:
         table = self._table.toDF(*[on if name == self._key else prefix + name for name in self._table.columns])
-        if self.is_broadcast:
+        if self._is_small:
             return rows.join(F.broadcast(table), on, how)
-
-        counts = _sample(rows.select(on).dropna()).groupBy(on).count()
-        common = dict(counts.where(F.col("count") >= _SAMPLES_PER_PIECE).collect())
         if not common:
             return rows.join(table, on, how)
-        salts = F.when(F.col(on).isin(*common), 2 * max(common.values()) // _SAMPLES_PER_PIECE).otherwise(1)
+        is_common = F.col(on).isin(*common) | F.isnull(on)
+        salts = F.when(is_common, 2 * max(common.values()) // _SAMPLES_PER_PIECE).otherwise(1)
         scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(copied, [on, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame, row_count: int) -> bool:
-    return row_count <= _setting(table, BROADCAST_ROWS)
-
-
 def group_rows(table: DataFrame) -> int:
     return _setting(table, GROUP_ROWS)
 
@@ -93,6 +105,7 @@ def scan_in_order(
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
     running: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Window functions over ordered groups, without any large group ending up in one task.
 
@@ -100,9 +113,11 @@ def scan_in_order(
     sum) for each column named. ``order`` must be unique within a group, and neither may hold nulls.
 
     Large groups are cut into pieces at sampled points. Each piece is scanned alone and then corrected from a
-    summary of its neighbours, so the result is exact wherever the cuts fall.
+    summary of its neighbours, so the result is exact wherever the cuts fall. ``largest_group`` can save the
+    sampling pass, if the caller knows a bound on the size of a group.
     """
-    cuts = _cut_points(rows.select(*group, *order), group, order)
+    all_small = largest_group is not None and largest_group <= group_rows(rows)
+    cuts = None if all_small else _cut_points(rows.select(*group, *order), group, order)
     pieces = rows if cuts is None else rows.withColumn("_piece", cuts)
     window = Window.partitionBy(*group, *([] if cuts is None else ["_piece"])).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

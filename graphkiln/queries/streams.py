@@ -1,7 +1,7 @@
 """The streaming jobs, run over a replay of the archived feeds.
 
 The files arrive in several deliveries. After each one the job is started, works off what is there and stops, so
-every delivery but the first also resumes from the checkpoint.
+every delivery but the first also resumes from the checkpoint. Keyed tables are compacted with the last one.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def stream_latest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark)
     feed = _feed(spark, data_dir, "edge_changes", run)
     arguments = (edge_change_stream(spark, feed.inbox), run.output, run.checkpoint, UNSHARDED)
-    _play(lambda: latest_edges.stream_latest_edges(*arguments, rejects=run.rejects), feed)
+    _play(lambda: latest_edges.stream_latest_edges(*arguments, rejects=run.rejects, compact_every=DELIVERIES), feed)
     table = latest_edges.read_latest_edges(spark, run.output)
     return table.select(*EDGE_IDENTITY, "part", "version", "change_id", "props.*")
 
@@ -57,8 +57,8 @@ def stream_partition_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the edge feed, and show each partition's records and late records per hour."""
     run = Run(spark)
     feed = _feed(spark, data_dir, "edge_changes", run)
-    changes = edge_change_stream(spark, feed.inbox)
-    _play(lambda: traffic.stream_partition_traffic(changes, run.output, run.checkpoint, UNSHARDED), feed)
+    arguments = (edge_change_stream(spark, feed.inbox), run.output, run.checkpoint, UNSHARDED)
+    _play(lambda: traffic.stream_partition_traffic(*arguments, compact_every=DELIVERIES), feed)
     return traffic.read_partition_traffic(spark, run.output)
 
 
@@ -66,7 +66,8 @@ def stream_hold_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow both feeds, and show which edge changes were released, and when, and which still wait for a vertex."""
     run = Run(spark)
     feeds, inputs = _both_feeds(spark, data_dir, run)
-    _play(lambda: dangling.stream_hold_dangling_edges(*inputs, run.output, run.checkpoint, rejects=run.rejects), *feeds)
+    options = {"rejects": run.rejects, "compact_every": DELIVERIES}
+    _play(lambda: dangling.stream_hold_dangling_edges(*inputs, run.output, run.checkpoint, **options), *feeds)
     return dangling.read_edge_statuses(spark, run.output).select("change_id", "src", "dst", "status", "released_micros")
 
 

@@ -24,16 +24,16 @@ from graphkiln.functions.dates import utc_day
 from graphkiln.operators.changes import check_edge_changes, check_vertex_changes
 from graphkiln.operators.graph import EDGE_FIELDS
 from graphkiln.operators.skew import Lookup, keep_least
-from graphkiln.sources.outputs import admit
 from graphkiln.storage import Workspace
-from graphkiln.streaming.runner import interleave, rows_of, start
-from graphkiln.streaming.upsert import StoredTable
+from graphkiln.streaming.runner import admit_batch, interleave, rows_of, start
+from graphkiln.streaming.tables import COMPACT_EVERY, FolderTable, UpsertTable
 
 _EDGE_COLUMNS = (*EDGE_FIELDS, "props", "arrived_micros")
 _HELD_SCHEMA = (
     "change_id long, src long, edge_type int, edge_rank long, dst long, version long, "
     "props struct<name: string, cnt: long>, arrived_micros long"
 )
+_RELEASED_SCHEMA = f"{_HELD_SCHEMA}, released_micros long, arrival_day date"
 _VERTEX_BUCKETS = 16
 
 
@@ -46,6 +46,7 @@ def stream_hold_dangling_edges(
     *,
     rejects: str | None = None,
     interval: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Sort edge changes into ``<output>/released`` and ``<output>/held``. An edge waits as long as it takes.
 
@@ -54,22 +55,20 @@ def stream_hold_dangling_edges(
     known, held, released = _tables(output)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        def usable(checked: DataFrame, feed: str) -> DataFrame:
-            return admit(checked, rejects, f"{feed}/batch={batch_id}", replace=True)
-
         spark = batch.sparkSession
-        edges = usable(check_edge_changes(rows_of(batch, "edge")), "edges")
-        vertices = usable(check_vertex_changes(rows_of(batch, "vertex"), tag_schemas), "vertices")
+        edges = admit_batch(check_edge_changes(rows_of(batch, "edge")), rejects, "edges", batch_id)
+        checked_vertices = check_vertex_changes(rows_of(batch, "vertex"), tag_schemas)
+        vertices = admit_batch(checked_vertices, rejects, "vertices", batch_id)
         with Workspace(spark) as work:
             arrivals = work.save(_earliest(vertices.select("vid", F.col("arrived_micros").alias("since"))))
-            known.upsert(arrivals, batch_id, f"{checkpoint}/known", _earliest)
-            candidates = [edges, held.read_unchecked(spark), _revisable(released.read_unchecked(spark), arrivals)]
-            judged = work.save(_with_release_time(candidates, known.read_unchecked(spark)))
+            known.upsert(arrivals, batch_id, f"{checkpoint}/known", compact_every)
+            unsettled = [edges, held.read_unchecked(spark), _revisable(released.files.read_unchecked(spark), arrivals)]
+            judged = work.save(_with_release_time(unsettled, known, spark))
 
             # Released first: a failure in between then repeats an edge, which the retry mends, and never loses one.
             is_free = F.col("released_micros").isNotNull()
             free = judged.where(is_free).withColumn("arrival_day", utc_day("arrived_micros"))
-            released.upsert(free, batch_id, f"{checkpoint}/released", _earliest_release)
+            released.upsert(free, batch_id, f"{checkpoint}/released", compact_every)
             held.rewrite(judged.where(~is_free).drop("released_micros"), batch_id, f"{checkpoint}/held")
 
     return start(interleave(vertex=vertex_changes, edge=edge_changes), sort_out, output, checkpoint, interval)
@@ -83,12 +82,11 @@ def read_edge_statuses(spark: SparkSession, output: str) -> DataFrame:
     return free.unionByName(waiting, allowMissingColumns=True)
 
 
-def _tables(output: str) -> tuple[StoredTable, StoredTable, StoredTable]:
-    return (
-        StoredTable(f"{output}/known", "vid long, since long, bucket int", ["bucket"]),
-        StoredTable(f"{output}/held", _HELD_SCHEMA, []),
-        StoredTable(f"{output}/released", f"{_HELD_SCHEMA}, released_micros long, arrival_day date", ["arrival_day"]),
-    )
+def _tables(output: str) -> tuple[UpsertTable, FolderTable, UpsertTable]:
+    known = FolderTable(f"{output}/known", "vid long, since long, bucket int", ["bucket"])
+    held = FolderTable(f"{output}/held", _HELD_SCHEMA, [])
+    released = FolderTable(f"{output}/released", _RELEASED_SCHEMA, ["arrival_day"])
+    return UpsertTable(known, _earliest), held, UpsertTable(released, _earliest_release)
 
 
 def _earliest(arrivals: DataFrame) -> DataFrame:
@@ -106,10 +104,10 @@ def _revisable(released: DataFrame, arrivals: DataFrame) -> DataFrame:
     return released.where((release > F.lit(earliest)) & (release > F.col("arrived_micros")))
 
 
-def _with_release_time(candidates: list[DataFrame], known: DataFrame) -> DataFrame:
+def _with_release_time(candidates: list[DataFrame], known: UpsertTable, spark: SparkSession) -> DataFrame:
     edges = reduce(DataFrame.union, [table.select("change_id", *_EDGE_COLUMNS) for table in candidates]).distinct()
-    since = Lookup(known.select("vid", "since"))
-    ends = since.join(since.join(edges, "src", "left", "src_"), "dst", "left", "dst_")
+    since = Lookup(known.read(spark).select("vid", "since"), row_count=known.files.read(spark).count())
+    ends = since.join_each(edges, ["src", "dst"], "left")
     both_known = F.col("src_since").isNotNull() & F.col("dst_since").isNotNull()
     release = F.when(both_known, F.greatest("arrived_micros", "src_since", "dst_since"))
     return ends.select("change_id", *_EDGE_COLUMNS, release.alias("released_micros"))

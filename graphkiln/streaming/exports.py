@@ -16,9 +16,8 @@ from graphkiln.operators.records import dedup_keys, edge_records, vertex_records
 from graphkiln.operators.shaping import distinct_edges
 from graphkiln.sources.edge_list import NAME_AND_COUNT, LineFormat, parse_edge_lines
 from graphkiln.sources.export import arrange, summarise_files
-from graphkiln.sources.outputs import admit
-from graphkiln.streaming.runner import cached, interleave, rows_of, start
-from graphkiln.streaming.upsert import StoredTable
+from graphkiln.streaming.runner import admit_batch, interleave, rows_of, start
+from graphkiln.streaming.tables import FolderTable
 
 
 def stream_load_edge_files(
@@ -36,13 +35,13 @@ def stream_load_edge_files(
     Malformed lines go to ``<rejects>/lines/batch=N``, or stop the stream if there is no such path.
     """
     _require_fixed_shards(layout)
-    export = StoredTable(output, "key binary, value binary, part int, shard int", ["part", "shard"])
+    export = FolderTable(output, "key binary, value binary, part int, shard int", ["part", "shard"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        edges = admit(parse_edge_lines(batch, line_format), rejects, f"lines/batch={batch_id}", replace=True)
+        edges = admit_batch(parse_edge_lines(batch, line_format), rejects, "lines", batch_id)
         least_props = partial(dedup_keys, order_by=[unpack("value", edges.schema["props"].dataType)])
-        with cached(edge_records(distinct_edges(edges), layout)) as records:
-            export.upsert(records, batch_id, f"{checkpoint}/journal", least_props, partial(arrange, layout=layout))
+        records = edge_records(distinct_edges(edges), layout)
+        export.merge(records, batch_id, f"{checkpoint}/journal", least_props, partial(arrange, layout=layout))
 
     return start(lines, merge, output, checkpoint, interval)
 
@@ -69,14 +68,13 @@ def stream_daily_exports(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         def dated(checked: DataFrame, feed: str) -> DataFrame:
-            usable = admit(checked, rejects, f"{feed}/batch={batch_id}", replace=True)
-            return usable.withColumn("arrival_day", utc_day("arrived_micros"))
+            return admit_batch(checked, rejects, feed, batch_id).withColumn("arrival_day", utc_day("arrived_micros"))
 
         edges = dated(check_edge_changes(rows_of(batch, "edge")), "edges")
         vertices = dated(check_vertex_changes(rows_of(batch, "vertex"), tag_schemas), "vertices")
         carry = ["change_id", "arrival_day"]
-        with cached(edge_records(edges, layout, carry).union(vertex_records(vertices, layout, carry))) as records:
-            _daily_exports(output).upsert(records, batch_id, f"{checkpoint}/journal", highest_change, by_day_and_shard)
+        records = edge_records(edges, layout, carry).union(vertex_records(vertices, layout, carry))
+        _daily_exports(output).merge(records, batch_id, f"{checkpoint}/journal", highest_change, by_day_and_shard)
 
     return start(interleave(vertex=vertex_changes, edge=edge_changes), merge, output, checkpoint, interval)
 
@@ -86,9 +84,9 @@ def daily_export_summary(spark: SparkSession, output: str) -> DataFrame:
     return summarise_files(_daily_exports(output).read(spark), "arrival_day", "part", "shard")
 
 
-def _daily_exports(output: str) -> StoredTable:
+def _daily_exports(output: str) -> FolderTable:
     schema = "key binary, value binary, change_id long, arrival_day date, part int, shard int"
-    return StoredTable(output, schema, ["arrival_day", "part", "shard"], marks_top_folders=True)
+    return FolderTable(output, schema, ["arrival_day", "part", "shard"], marks_top_folders=True)
 
 
 def _require_fixed_shards(layout: Layout) -> None:

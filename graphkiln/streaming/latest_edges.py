@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,9 +11,8 @@ from graphkiln.layout import Layout
 from graphkiln.operators.changes import check_edge_changes, latest_edges
 from graphkiln.operators.graph import with_reverse_edges
 from graphkiln.operators.placement import assign_partition
-from graphkiln.sources.outputs import admit
-from graphkiln.streaming.runner import cached, start
-from graphkiln.streaming.upsert import StoredTable
+from graphkiln.streaming.runner import admit_batch, start
+from graphkiln.streaming.tables import COMPACT_EVERY, FolderTable, UpsertTable
 
 _SCHEMA = (
     "src long, edge_type int, edge_rank long, dst long, version long, change_id long, "
@@ -27,26 +28,25 @@ def stream_latest_edges(
     *,
     rejects: str | None = None,
     interval: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Upsert each batch into a table with a folder per partition. A late, older change never wins.
 
     The table is the only state. Unusable changes go to ``<rejects>/edges``, or stop the stream without that path.
     """
 
-    def winners(rows: DataFrame) -> DataFrame:
-        return assign_partition(latest_edges(rows), layout, "src")
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        usable = admit(check_edge_changes(batch), rejects, f"edges/batch={batch_id}", replace=True)
-        with cached(assign_partition(with_reverse_edges(latest_edges(usable)), layout, "src")) as rows:
-            _table(output).upsert(rows, batch_id, f"{checkpoint}/journal", winners)
+        winners = latest_edges(admit_batch(check_edge_changes(batch), rejects, "edges", batch_id))
+        rows = assign_partition(with_reverse_edges(winners), layout, "src")
+        _table(output).upsert(rows, batch_id, f"{checkpoint}/journal", compact_every)
 
     return start(edge_changes, upsert, output, checkpoint, interval)
 
 
 def read_latest_edges(spark: SparkSession, output: str) -> DataFrame:
+    """Both directions of each edge's newest version. A filter on ``part`` or ``src`` reaches the files."""
     return _table(output).read(spark)
 
 
-def _table(output: str) -> StoredTable:
-    return StoredTable(output, _SCHEMA, ["part"])
+def _table(output: str) -> UpsertTable:
+    return UpsertTable(FolderTable(output, _SCHEMA, ["part"]), partial(latest_edges, within=["part"]))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from graphkiln.operators.changes import EDGE_FEED_SCHEMA, VERTEX_FEED_SCHEMA
 from graphkiln.sources.edge_list import lines_of
-from graphkiln.sources.outputs import require_path
+from graphkiln.sources.outputs import admit, require_path
 from graphkiln.storage import Folder
 
 
@@ -41,6 +40,11 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
+def admit_batch(checked: DataFrame, rejects: str | None, name: str, batch_id: int) -> DataFrame:
+    """The good rows of a batch. The bad ones get a folder per batch, so a repeated batch does not double them."""
+    return admit(checked, rejects, f"{name}/batch={batch_id}", replace=True)
+
+
 def start(
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -58,14 +62,5 @@ def start(
     return writer.option("checkpointLocation", progress).start()
 
 
-@contextlib.contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read several times. Its lineage stays, so losing an executor only costs time."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream

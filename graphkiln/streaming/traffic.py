@@ -13,8 +13,8 @@ from graphkiln.functions.dates import MICROS_PER_SECOND, utc_day
 from graphkiln.layout import Layout
 from graphkiln.operators.changes import check_edge_changes
 from graphkiln.operators.checks import accepted
-from graphkiln.streaming.runner import cached, start
-from graphkiln.streaming.upsert import StoredTable
+from graphkiln.streaming.runner import start
+from graphkiln.streaming.tables import COMPACT_EVERY, FolderTable, UpsertTable
 
 HOUR_SECONDS = 3600
 
@@ -53,23 +53,17 @@ def stream_partition_traffic(
     *,
     late_after: int = HOUR_SECONDS,
     interval: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keep ``partition_traffic`` up to date in a table with a folder per month.
+    """Keep ``partition_traffic`` up to date in a table with a folder per year.
 
     A redelivery may come at any time, so every change id stays in the state store. Unless the session has chosen
     a state store, the stream uses the one that keeps its data on disk.
     """
 
-    def newest_counts(rows: DataFrame) -> DataFrame:
-        # Counts only ever grow, so the greater is the newer.
-        return rows.groupBy("month", "hour_start", "part").agg(
-            F.max("records").alias("records"), F.max("late_records").alias("late_records")
-        )
-
     def upsert(updated: DataFrame, batch_id: int) -> None:
-        day = utc_day(F.col("hour_start") * MICROS_PER_SECOND)
-        with cached(updated.withColumn("month", F.year(day) * 100 + F.month(day))) as rows:
-            _table(output).upsert(rows, batch_id, f"{checkpoint}/journal", newest_counts)
+        rows = updated.withColumn("year", F.year(utc_day(F.col("hour_start") * MICROS_PER_SECOND)))
+        _table(output).upsert(rows, batch_id, f"{checkpoint}/journal", compact_every)
 
     traffic = partition_traffic(edge_changes, layout, late_after)
     with _state_on_disk(edge_changes.sparkSession):
@@ -77,11 +71,18 @@ def stream_partition_traffic(
 
 
 def read_partition_traffic(spark: SparkSession, output: str) -> DataFrame:
-    return _table(output).read(spark).drop("month")
+    return _table(output).read(spark).drop("year")
 
 
-def _table(output: str) -> StoredTable:
-    return StoredTable(output, "hour_start long, part int, records long, late_records long, month int", ["month"])
+def _table(output: str) -> UpsertTable:
+    def newest_counts(rows: DataFrame) -> DataFrame:
+        # Counts only ever grow, so the greater is the newer.
+        return rows.groupBy("year", "hour_start", "part").agg(
+            F.max("records").alias("records"), F.max("late_records").alias("late_records")
+        )
+
+    schema = "hour_start long, part int, records long, late_records long, year int"
+    return UpsertTable(FolderTable(output, schema, ["year"]), newest_counts)
 
 
 @contextlib.contextmanager

@@ -121,8 +121,8 @@ def test_binary_search(spark, length):
 def test_packed_properties_come_back_exactly(spark):
     schema = "flag boolean, count long, real double, text string, data binary"
     reals = [float("nan"), float("inf"), float("-inf"), -0.0, 5e-324, 2e23, 0.1]
-    texts = ["", "NaN", '"\\\n\x00', "\U0001f33f", "null", " ", "x" * 100_000]
-    props = [(True, LONG_MIN, real, text, bytes(range(256))) for real, text in zip(reals, texts)]
+    texts = ["", "NaN", '"\\\n\x00', "\U0001f33f", "null", " ", "x" * 100_000, "count", ",}{:", '"count":7,']
+    props = [(True, LONG_MIN, real, text, data) for real in reals for text in texts for data in (b"", bytes(range(256)))]
     found = apply(spark, lambda struct: unpack(pack(struct), schema), props, f"struct<{schema}>")
     assert [repr(tuple(row)) for row in found] == [repr(row) for row in props]
 

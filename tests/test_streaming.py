@@ -13,8 +13,8 @@ from graphkiln.streaming.dangling import read_edge_statuses, stream_hold_danglin
 from graphkiln.streaming.exports import stream_daily_exports, stream_load_edge_files
 from graphkiln.streaming.latest_edges import read_latest_edges, stream_latest_edges
 from graphkiln.streaming.runner import edge_change_stream, line_stream, vertex_change_stream
+from graphkiln.streaming.tables import FolderTable
 from graphkiln.streaming.traffic import read_partition_traffic, stream_partition_traffic
-from graphkiln.streaming.upsert import StoredTable
 from tests import model
 from tests.support import export_files, export_records, rows
 
@@ -51,18 +51,20 @@ def feeds(spark, tmp_path):
 
 
 def crash_while_publishing(monkeypatch, run_job, table_name):
-    """Run a job that dies at the worst moment: a table's old files are gone and the new ones are not there yet."""
-    write = StoredTable._write
-
-    def dying_write(table, *arguments):
-        if Path(table.path).name != table_name:
-            return write(table, *arguments)
-        for file in Path(table.path).rglob("*.parquet"):
-            file.unlink()
-        raise OSError("the process died")
+    """Run a job that dies at the worst moment: with old files gone and no new ones, or just after an append."""
+    write = FolderTable._write
+
+    def dying_write(table, contents, mode, **options):
+        if Path(table.path).name != table_name or mode == "append":
+            write(table, contents, mode, **options)
+        else:
+            for file in Path(table.path).rglob("*.parquet"):
+                file.unlink()
+        if Path(table.path).name == table_name:
+            raise OSError("the process died")
 
     with monkeypatch.context() as patch:
-        patch.setattr(StoredTable, "_write", dying_write)
+        patch.setattr(FolderTable, "_write", dying_write)
         with pytest.raises(StreamingQueryException, match="the process died"):
             run_job()
 
@@ -106,11 +108,13 @@ def test_a_bad_row_stops_a_stream_that_has_nowhere_to_put_it(feeds, out):
 
 
 def test_a_late_older_change_does_not_replace_a_newer_one(spark, feeds, out):
-    for change_id, changed_at, name in [(5, "2024", "new"), (9, "1965", "old"), (6, "202401", "same time"), (5, "2024", "new")]:
+    new, old, same_time = (5, "2024", "new"), (9, "1965", "old"), (6, "202401", "same time")
+    for (change_id, changed_at, name), winner, stored_rows in [(new, 5, 2), (old, 5, 4), (same_time, 6, 2), (new, 6, 4)]:
         feeds.edge(change_id, 1, 2, changed_at, name)
-        stream_latest_edges(feeds.edges, out, feeds.checkpoint, LAYOUT).awaitTermination()
-    table = read_latest_edges(spark, out).select("src", "edge_type", "part", "change_id", "props.name")
-    assert sorted(rows(table)) == [(1, 1, 2, 6, "same time"), (2, -1, 3, 6, "same time")]
+        stream_latest_edges(feeds.edges, out, feeds.checkpoint, LAYOUT, compact_every=3).awaitTermination()
+        table = read_latest_edges(spark, out).select("src", "edge_type", "part", "change_id")
+        assert sorted(rows(table)) == [(1, 1, 2, winner), (2, -1, 3, winner)]
+        assert spark.read.parquet(out).count() == stored_rows
 
 
 def test_each_day_is_an_export_that_late_rows_still_reach(spark, feeds, out):
@@ -146,10 +150,11 @@ def test_traffic_counts_a_change_once_across_redeliveries_and_repeated_batches(s
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize("crashing_table", ["known", "released", "held"])
-def test_edges_wait_for_their_vertices_despite_a_crash(spark, feeds, out, monkeypatch, crashing_table):
+@pytest.mark.parametrize(("crashing_table", "compact_every"), [("known", 2), ("released", 1), ("released", 9), ("held", 9)])
+def test_edges_wait_for_their_vertices_despite_a_crash(spark, feeds, out, monkeypatch, crashing_table, compact_every):
     def run():
-        stream_hold_dangling_edges(feeds.vertices, feeds.edges, feeds.tags, out, feeds.checkpoint).awaitTermination()
+        inputs = (feeds.vertices, feeds.edges, feeds.tags)
+        stream_hold_dangling_edges(*inputs, out, feeds.checkpoint, compact_every=compact_every).awaitTermination()
         return sorted(rows(read_edge_statuses(spark, out).select("change_id", "status", "released_micros")))
 
     feeds.edge(1, 10, 11, arrived=5)
