@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from graphkiln.functions.integers import LONG_MIN, divide
 from graphkiln.layout import Layout
 from graphkiln.operators.ids import number_rows
+from graphkiln.operators.placement import assign_partition
 from graphkiln.operators.skew import Lookup, scan_in_order
 from graphkiln.storage import Workspace
 
@@ -46,8 +47,8 @@ def relabel_for_locality(
     slots = _propagate_labels(links, nodes, count, capacity, steps, work)
 
     new_vid = (F.col("position") - 1) * layout.partitions + F.col("label")
-    dictionary = scan_in_order(slots, ["label"], ["vid"], largest_group=capacity).select("vid", new_vid.alias("new_vid"))
-    return dictionary.withColumn("part", layout.partition_of("new_vid"))
+    dictionary = scan_in_order(slots, ["label"], ["vid"], largest_group=capacity)
+    return assign_partition(dictionary.select("vid", new_vid.alias("new_vid")), layout, "new_vid")
 
 
 def relabel_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -96,7 +97,9 @@ def _wishes(links: DataFrame, nodes: DataFrame, count: int, step: int) -> DataFr
     tallies = ballots.groupBy("vid", "label").agg(F.sum("weight").alias("votes"), F.max("size").alias("size"))
     option = F.struct("votes", F.xxhash64("label", F.lit(step)).alias("luck"), "label")
     choices = tallies.groupBy("vid").agg(
-        F.max("size").alias("size"), F.max(F.when(F.isnotnull("size"), option)).alias("own"), F.max(option).alias("best")
+        F.max("size").alias("size"),
+        F.max(F.when(F.isnotnull("size"), option)).alias("own"),
+        F.max(option).alias("best"),
     )
     # If all nodes moved at once, two neighbours could swap labels for ever.
     rests = (F.col("best.luck") < F.col("own.luck")) & (F.xxhash64("vid", F.lit(step), F.lit("rest")) < 0)

@@ -57,7 +57,8 @@ def assign_key_ranges(placed: DataFrame, layout: Layout) -> DataFrame:
 
 def require_placement(placed: DataFrame, layout: Layout) -> DataFrame:
     """Fail the job if a file would get a malformed key, or a key of another partition."""
-    fits = has_key_length("key") & is_in_partition("key", "part") & (layout.partition_of_shard("shard") == F.col("part"))
+    shard_fits = layout.partition_of_shard("shard") == F.col("part")
+    fits = has_key_length("key") & is_in_partition("key", "part") & shard_fits
     message = F.format_string("key %s does not belong in partition %d, shard %d", F.hex("key"), "part", "shard")
     return placed.withColumn("shard", F.when(fits, F.col("shard")).otherwise(F.raise_error(message)))
 

@@ -65,7 +65,7 @@ def fill_prop_defaults(table: DataFrame, declaration: Declaration) -> DataFrame:
 
 
 def validate_props(table: DataFrame, *declarations: tuple[Sequence[str], Sequence[str]]) -> DataFrame:
-    """Judge every row against each pair of columns and type names, converting nothing.
+    """Check every row against each pair of columns and type names, converting nothing.
 
     Gives a row per input row and ``declaration`` (numbered from 1). Its ``verdict`` is ``arity``, or that on the
     leftmost faulty value (``null``, ``unsupported`` or ``mismatch``, at the 0-based ``prop_index``), or ``ok``.

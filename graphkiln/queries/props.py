@@ -26,7 +26,7 @@ _WHOLE_NUMBERS = ("verified", "tier", "area_code", "login_days", "points")
 
 
 def validate_props(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each account against five proposed declarations, without converting anything."""
+    """Check each account against five proposed declarations, without converting anything."""
     verdicts = props.validate_props(tables.read(spark, data_dir, "accounts"), *PROPOSED_DECLARATIONS)
     return verdicts.select("account_no", "declaration", "verdict", "prop_index")
 

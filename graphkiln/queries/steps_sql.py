@@ -11,7 +11,8 @@ ORDER_PART_EDGES = """
         coalesce(l_quantity, 0) AS l_quantity, coalesce(l_returnflag, '') AS l_returnflag
     FROM lineitem WHERE l_linenumber IS NOT NULL AND l_partkey IS NOT NULL"""
 
-TWO_WAY_CHANGES = f"SELECT change_id, src, edge_type, edge_rank, dst, version, name, cnt FROM {t.both_ways(t.USABLE_EDGES)}"
+TWO_WAY_CHANGES = f"""
+    SELECT change_id, src, edge_type, edge_rank, dst, version, name, cnt FROM {t.both_ways(t.USABLE_EDGES)}"""
 
 ACCOUNT_PARTITIONS = f"SELECT account_no, {t.part('account_no')} AS part FROM accounts"
 

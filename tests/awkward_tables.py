@@ -19,7 +19,7 @@ from tests.model import LONG_MAX, LONG_MIN
 
 HUB = -77
 IDS = [*model.EXTREME_IDS, 100, 200, 300, 400, *[HUB] * 8]
-NAMES = ["", "a", "B", "a ", "a!", 'a"', "\\", "\t", "é", "é", "ｚ", "\U0001f33f", "null", "x" * 30_000]
+NAMES = ["", "a", "B", "a ", "a!", 'a"', "\\", "\t", "é", "e\u0301", "ｚ", "\U0001f33f", "null", "x" * 30_000]
 COUNTS = [0, 1, 2, 10, -1, LONG_MIN, LONG_MAX]
 DATES = ["2024", "20243", "202403", "20240230", "2024031002", "20240310023000", "20240300", "1970", "1583", "15830000"]
 DATES += ["19691231235959", "99999999999999", "2024030110"]
@@ -27,7 +27,7 @@ BAD_DATES = [None, "", "202", "1582", "2024-03-05", " 2024", "2024\n", "20240305
 INTEGERS = ["", "0", "-0", "+7", "007", "0" * 50 + "9", str(LONG_MIN), str(LONG_MAX), str(2**63), "00" + str(2**64 - 1)]
 BAD_INTEGERS = [" 7", "7 ", "1.0", "1e3", "-", "0x1F", str(2**64), str(LONG_MIN - 1), f"+{2**63}", "٧", "9" * 60]
 DOUBLES = ["", ".5", "8.", "-0", " 2.25\t", "4.5d", "0.1f", "3e7", "1e999", "1e-999", "0x1.8p1", "-NaN", "+Infinity"]
-BAD_DOUBLES = [" ", ".", "1e", "inf", "nan", "NaNd", "0x10", "1_0", "1,5", "1.5 "]
+BAD_DOUBLES = [" ", ".", "1e", "inf", "nan", "NaNd", "0x10", "1_0", "1,5", "1.5\u00a0"]
 VALUES = [b"{}", b'{"name":"a","cnt":1}', b'{"name":"B","cnt":0}', b' {"cnt":7, "other":[{}]} ', b'{"name":"\\u00e9"}']
 VALUES += [b'{"name":null,"cnt":null}', b'{"name":"a,b"}', b'{"name":"a\\rb"}', b'{"cnt":-9223372036854775808}']
 BAD_VALUES = [b"", b"{", b"null", b"[{}]", b"{}x", b"{}{}", b"{'cnt':1}", b'{"name":"\xff"}', b'{"name":5}']
@@ -69,10 +69,10 @@ def edge_lines(draw):
     bad += [f"1,2,a,{text}" for text in BAD_INTEGERS]
     path = [f"{1000 + i * 7 % 23},{1000 + (i + 1) * 7 % 23},path,1" for i in range(22)]
     files = {
-        "a.txt": ["﻿1,2,marked,3", *bad, *(good() for _ in range(60))],
+        "a.txt": ["\ufeff1,2,marked,3", *bad, *(good() for _ in range(60))],
         "B.txt": [good() for _ in range(200)],
         "é =%.txt": [*path, "555,555,loop,1", "555,555,loop,1"],
-        "0.txt": ["﻿8,9,marked,3"],
+        "0.txt": ["\ufeff8,9,marked,3"],
     }
     rows = [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, start=1)]
     return {"file_name": _TEXT, "line_no": _LONG, "line_text": _TEXT}, rows
@@ -171,14 +171,16 @@ def _records(draw, count: int) -> list[tuple[int, bytes, bytes]]:
 def stored_records(draw):
     chain = [(src, model.edge_key(src, 2, 0, src + 1), b"{}") for src in range(700, 706)]
     chain += [(src + 1, model.edge_key(src + 1, -2, 0, src), b"{}") for src in range(699, 706)]
-    history = [(HUB, model.vertex_key(HUB, 7, model.version(second)), draw.choice(VALUES[:2])) for second in range(-30, 30)]
+    history = [(HUB, model.vertex_key(HUB, 7, model.version(at)), draw.choice(VALUES[:2])) for at in range(-30, 30)]
     rows = []
     for number, (owner, key, value) in enumerate(_records(draw, 500) + chain + history):
-        folder, file = _mostly(draw, [model.partition(owner)], [0, 1]), _mostly(draw, [model.shard(owner)], range(-1, 30))
+        folder = _mostly(draw, [model.partition(owner)], [0, 1])
+        file = _mostly(draw, [model.shard(owner)], range(-1, 30))
         rows.append((draw.choice([LONG_MIN, 1, 1, LONG_MAX]), folder, file, 3 * number - 100, key, value))
     rows += [(7, 2, 4, number, model.vertex_key(1, tag_id), b"{}") for number, tag_id in enumerate([1, 2, 2])]
     rows += [(7, 2, 5, 0, model.vertex_key(1, 2), b"{}"), (7, 2, 6, 0, b"short", b"{}")]
-    return {"load_no": _LONG, "folder_no": _INT, "file_no": _INT, "row_no": _LONG, "rec_key": _BYTES, "rec_value": _BYTES}, rows
+    place = {"load_no": _LONG, "folder_no": _INT, "file_no": _INT, "row_no": _LONG}
+    return place | {"rec_key": _BYTES, "rec_value": _BYTES}, rows
 
 
 def pending_records(draw):

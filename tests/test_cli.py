@@ -66,7 +66,7 @@ def test_failures_are_explained_in_one_line(run, capsys):
     assert "nowhere" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("options", ["--layout 4", "--output @out --layout 0", "--output @out --layout 4 --props a:float"])
+@pytest.mark.parametrize("options", ["--layout 4", "--output @o --layout 0", "--output @o --layout 4 --props a:float"])
 def test_misuse_is_refused_before_any_work(run, options):
     with pytest.raises(SystemExit) as stop:
         run(f"load-edges @inbox {options}")

@@ -70,7 +70,7 @@ def test_an_export_is_replaced_only_on_request(spark, out):
     assert list(export_files(out)) == [(2, 1)]
 
 
-@pytest.mark.parametrize("stranger", ["notes.txt", "part=1/part-00000-a.parquet", "part-00000-a.parquet", "year=2024/x"])
+@pytest.mark.parametrize("stranger", ["notes.txt", "part=1/part-00000-a.parquet", "part-00000-a.parquet", "day=1/x"])
 def test_a_folder_with_anything_else_in_it_is_never_replaced(spark, out, stranger):
     file = Path(out, stranger)
     file.parent.mkdir(parents=True)
@@ -97,9 +97,9 @@ def test_a_job_does_not_replace_its_own_input(spark, tmp_path, name):
 
 def test_a_bad_row_leaves_the_old_export_in_place(spark, out):
     bulk_load_table(spark.range(3), VertexMapping("id"), out, Layout(2))
-    before = export_files(out)
+    before, with_null_id = export_files(out), spark.createDataFrame([(5,), (None,)], "id long")
     with pytest.raises(BadRowError):
-        bulk_load_table(spark.createDataFrame([(5,), (None,)], "id long"), VertexMapping("id"), out, Layout(2), replace=True)
+        bulk_load_table(with_null_id, VertexMapping("id"), out, Layout(2), replace=True)
     assert export_files(out) == before
 
 

@@ -1,6 +1,7 @@
 """Dates, hashes, sizes, wrapping sums and packed values."""
 
 import bisect
+import itertools
 import random
 from datetime import date, datetime, timedelta, timezone
 
@@ -71,10 +72,10 @@ def test_days_start_at_utc_midnight(spark):
     assert apply(spark, dates.utc_day, [-1, 0, 86_399_999_999], "long") == [date(1969, 12, 31), *[date(1970, 1, 1)] * 2]
 
 
-@pytest.mark.parametrize("literal", ["timestamp_ntz'2024-03-10 02:30:00.000001'", "timestamp'2024-03-10 02:30:00.000001Z'"])
-def test_timestamps_ignore_the_session_zone_and_its_clock_changes(spark, literal):
+@pytest.mark.parametrize(("kind", "zone"), [("timestamp_ntz", ""), ("timestamp", "Z")])
+def test_timestamps_ignore_the_session_zone_and_its_clock_changes(spark, kind, zone):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        table = spark.sql(f"SELECT {literal} AS at")
+        table = spark.sql(f"SELECT {kind}'2024-03-10 02:30:00.000001{zone}' AS at")
         assert table.select(dates.epoch_micros("at", table.schema["at"].dataType)).first()[0] == 1710037800000001
 
 
@@ -122,7 +123,7 @@ def test_packed_properties_come_back_exactly(spark):
     schema = "flag boolean, count long, real double, text string, data binary"
     reals = [float("nan"), float("inf"), float("-inf"), -0.0, 5e-324, 2e23, 0.1]
     texts = ["", "NaN", '"\\\n\x00', "\U0001f33f", "null", " ", "x" * 100_000, "count", ",}{:", '"count":7,']
-    props = [(True, LONG_MIN, real, text, data) for real in reals for text in texts for data in (b"", bytes(range(256)))]
+    props = list(itertools.product([True], [LONG_MIN], reals, texts, [b"", bytes(range(256))]))
     found = apply(spark, lambda struct: unpack(pack(struct), schema), props, f"struct<{schema}>")
     assert [repr(tuple(row)) for row in found] == [repr(row) for row in props]
 
@@ -132,5 +133,5 @@ def test_foreign_values_are_read_strictly(spark):
     readable = {b"{}": ("", 0), b' {"cnt": -7, "name": "\\u00e9", "x": [1]}\n': ("é", -7), b'{"name":null}': ("", 0)}
     unreadable = [*awkward_tables.BAD_VALUES, b'{},"body":{}', b'{},"x":1', b'{"cnt":01}', b'{"x":NaN}', b'"{}"', b"7"]
     expected = readable | dict.fromkeys(unreadable)
-    table = spark.createDataFrame([(model.edge_key(1, 1, 0, 2), value) for value in expected], "key binary, value binary")
+    table = spark.createDataFrame([(bytes(40), value) for value in expected], "key binary, value binary")
     assert {row.value: row.props and tuple(row.props) for row in with_name_and_count(table).collect()} == expected

@@ -1,4 +1,4 @@
-"""The bulk loads, judged by the files that they leave."""
+"""The bulk loads, checked by the files that they leave."""
 
 import json
 import random
@@ -25,6 +25,7 @@ from graphkiln.queries import audits_sql, tables
 from tests import model
 from tests.support import export_files, export_records, rows, run_sql
 
+# The names and the malformed lines are made up for these tests.
 SMALL_GRAPH = ["1,2,bob,4", "1,2,alice,3", "256,2,carol,5", "4,4,loop,1", "-1,2,,7"]
 MALFORMED = {
     "": "fields",
@@ -70,8 +71,9 @@ def test_the_export_does_not_depend_on_line_order(spark, tmp_path):
 
 def test_other_line_formats(spark, tmp_path):
     weighted = LineFormat({"weight": "double"}, edge_type=9, edge_rank=-2, version=77)
+    path = text_file(tmp_path, ["1,2,.5\r"])
     for name, line_format, value in [("a", weighted, packed(weight=0.5)), ("b", LineFormat({}, 9, -2, 77), b"{}")]:
-        bulk_load_edges(spark, text_file(tmp_path, ["1,2,.5\r"]), str(tmp_path / name), Layout(100), line_format=line_format)
+        bulk_load_edges(spark, path, str(tmp_path / name), Layout(100), line_format=line_format)
         keys = [model.edge_key(1, 9, -2, 2, 77), model.edge_key(2, -9, -2, 1, 77)]
         assert export_records(tmp_path / name) == dict.fromkeys(keys, value)
 
@@ -111,7 +113,8 @@ def test_a_load_needs_an_output_path(spark, tmp_path, output):
 def test_columns_can_supply_type_rank_and_date(spark, tmp_path, out):
     good = (1, 2, 3, 4, "1970010100", "x")
     bad = [(None, 2, 3, 4, "1970", "x"), (1, 2, 2**32 + 1, 4, "1970", "x"), (1, 2, 3, None, "1970", "x")]
-    table = spark.createDataFrame([good, *bad, (1, 2, 3, 4, "soon", "x")], "a int, b long, t long, r int, d string, s string")
+    bad.append((1, 2, 3, 4, "soon", "x"))
+    table = spark.createDataFrame([good, *bad], "a int, b long, t long, r int, d string, s string")
     mapping = EdgeMapping("a", "b", "t", "r", dated_by="d", zone="+01:00", props={"s": "string"})
     bulk_load_table(table, mapping, out, Layout(100), rejects=str(tmp_path / "rejects"))
     keys = [model.edge_key(1, 3, 4, 2, model.version(-3600)), model.edge_key(2, -3, 4, 1, model.version(-3600))]

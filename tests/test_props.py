@@ -38,7 +38,8 @@ def null_column(spark, data_type):
 
 
 def coerced(spark, values, data_type, declared):
-    return [row.x for row in props.coerce_props(column(spark, values, data_type), {"x": declared}).select("x").collect()]
+    checked = props.coerce_props(column(spark, values, data_type), {"x": declared})
+    return [row.x for row in checked.select("x").collect()]
 
 
 @pytest.mark.parametrize("declared", CONVERTIBLE)
@@ -102,10 +103,10 @@ def test_a_bad_value_is_named_with_its_column(spark):
         require_valid(checked).select("a").collect()
 
 
-@pytest.mark.parametrize(("columns", "types"), [("ab", ["int"]), ("a", ["int", "int"]), ("a", ["Int"]), ("aa", ["int"] * 2)])
+@pytest.mark.parametrize(("columns", "types"), [("a b", "int"), ("a", "int int"), ("a", "Int"), ("a a", "int int")])
 def test_faulty_declarations_are_refused(columns, types):
     with pytest.raises(SchemaError):
-        props.declare(list(columns), types)
+        props.declare(columns.split(), types.split())
 
 
 def test_widening_keeps_values_and_rejects_nulls(spark):

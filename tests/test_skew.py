@@ -57,7 +57,7 @@ def test_scan_in_order_spreads_a_hot_group(spark):
 def test_lookup_matches_a_plain_join(spark, either_scale, how):
     ends = [(src, dst) for src in [1, 2, None] * 40 + [3, 4] for dst in (1, 9, None)]
     facts = spark.createDataFrame([(i, *pair) for i, pair in enumerate(ends)], "id int, src long, dst long")
-    table = spark.createDataFrame([(1, "hot"), (3, "cold"), (9, "only as dst"), (10, "unused")], "vid long, text string")
+    table = spark.createDataFrame([(1, "hot"), (3, "cold"), (9, "dst only"), (10, "unused")], "vid long, text string")
     expected = facts.join(table.toDF("src", "src_text"), "src", how).join(table.toDF("dst", "dst_text"), "dst", how)
     found = Lookup(table).join_each(facts, ["src", "dst"], how)
     assert found.columns == expected.columns and rows(found.orderBy("id")) == rows(expected.orderBy("id"))

@@ -92,7 +92,8 @@ def test_streamed_files_equal_a_bulk_load_despite_a_crash(spark, tmp_path, out,
     bulk_load_edges(spark, str(inbox), str(tmp_path / "bulk"), Layout(4), rejects=str(tmp_path / "bulk-rejects"))
     assert export_files(out) == export_files(tmp_path / "bulk")
     assert sorted(Path(out, "part=4").rglob("*.parquet")) == untouched
-    assert sorted(rows(spark.read.parquet(f"{rejects}/lines").select("line_text"))) == [("header",)] * 2 + [("only,bad",)]
+    set_aside = spark.read.parquet(f"{rejects}/lines").collect()
+    assert sorted(row.line_text for row in set_aside) == ["header", "header", "only,bad"]
 
 
 def test_a_new_stream_does_not_take_over_a_folder_in_use(spark, feeds, out):
@@ -108,8 +109,8 @@ def test_a_bad_row_stops_a_stream_that_has_nowhere_to_put_it(feeds, out):
 
 
 def test_a_late_older_change_does_not_replace_a_newer_one(spark, feeds, out):
-    new, old, same_time = (5, "2024", "new"), (9, "1965", "old"), (6, "202401", "same time")
-    for (change_id, changed_at, name), winner, stored_rows in [(new, 5, 2), (old, 5, 4), (same_time, 6, 2), (new, 6, 4)]:
+    new, old, tie = (5, "2024", "new"), (9, "1965", "old"), (6, "202401", "same time")
+    for (change_id, changed_at, name), winner, stored_rows in [(new, 5, 2), (old, 5, 4), (tie, 6, 2), (new, 6, 4)]:
         feeds.edge(change_id, 1, 2, changed_at, name)
         stream_latest_edges(feeds.edges, out, feeds.checkpoint, LAYOUT, compact_every=3).awaitTermination()
         table = read_latest_edges(spark, out).select("src", "edge_type", "part", "change_id")
@@ -141,6 +142,7 @@ def test_traffic_counts_a_change_once_across_redeliveries_and_repeated_batches(s
     feeds.edge(1, 5, 5, "19691231235959", arrived=3599)
     feeds.edge(2, 5, 6, "19691231235959", arrived=3600)
     run(feeds.checkpoint)
+
     # A checkpoint that lacks the last commit makes the stream repeat a batch whose output was already written.
     def last_commit(folder, names):
         return {"1", ".1.crc"} if Path(folder).name == "commits" else ()
@@ -150,7 +152,9 @@ def test_traffic_counts_a_change_once_across_redeliveries_and_repeated_batches(s
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-@pytest.mark.parametrize(("crashing_table", "compact_every"), [("known", 2), ("released", 1), ("released", 9), ("held", 9)])
+@pytest.mark.parametrize(
+    ("crashing_table", "compact_every"), [("known", 2), ("released", 1), ("released", 9), ("held", 9)]
+)
 def test_edges_wait_for_their_vertices_despite_a_crash(spark, feeds, out, monkeypatch, crashing_table, compact_every):
     def run():
         inputs = (feeds.vertices, feeds.edges, feeds.tags)
