@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphkiln.operators.skew import Lookup, group_rows
+from graphkiln.operators.skew import Lookup, group_rows, task_count
 from graphkiln.storage import Workspace
 
 _MAX_LIST_LENGTH = 4096
@@ -71,12 +73,12 @@ def pagerank(edges: DataFrame, work: Workspace, iterations: int = 20, damping: f
     list_length = min(_MAX_LIST_LENGTH, group_rows(edges))
     degrees = ends.groupBy("vid").agg(F.sum("leaves").alias("out_degree"))
     vertices = work.save(degrees.withColumn("lists", F.ceil(F.col("out_degree") / list_length).cast("int")))
-    count = vertices.count()
+    count, edge_count = vertices.agg(F.count("*"), F.sum("out_degree")).first()
     if not count:
         return vertices.select("vid", F.lit(0.0).alias("score"))
 
     sized = Lookup(vertices.select("vid", "lists"), row_count=count).join(pairs, "src")
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(task_count(edges), math.ceil(edge_count / group_rows(edges)))
     adjacency = (
         sized.select(F.col("src").alias("vid"), F.pmod(F.hash("dst"), "lists").alias("list_no"), "dst")
         .repartition(tasks, "vid", "list_no")
@@ -106,7 +108,7 @@ def _spread_scores(scores: DataFrame, adjacency: DataFrame, count: int, damping:
         .groupBy("vid")
         .agg(F.max("out_degree").alias("out_degree"), F.max("lists").alias("lists"), F.sum("share").alias("inflow"))
     )
-    stranded = scores.where(F.col("out_degree") == 0).agg(F.sum("score")).first()[0] or 0.0
+    stranded = scores.where(F.col("out_degree") == 0).agg(F.zeroifnull(F.sum("score"))).scalar()
     score = (1 - damping) / count + damping * (F.zeroifnull("inflow") + stranded / count)
     return received.withColumn("score", score).drop("inflow")
 

@@ -11,7 +11,7 @@ from graphkiln.functions.columns import ColumnLike, count_at_most
 from graphkiln.functions.integers import divide
 from graphkiln.functions.keys import has_key_length, is_in_partition, key_owner
 from graphkiln.layout import Layout
-from graphkiln.operators.skew import Lookup, sorted_constant
+from graphkiln.operators.skew import Lookup, sorted_constant, task_count
 
 _SAMPLES_PER_FILE = 2048
 
@@ -69,15 +69,15 @@ def cluster_by_shard(placed: DataFrame, layout: Layout) -> DataFrame:
     A large cluster gets a task per shard. A small one gives each of its tasks an equal run of shards, so that most
     partition folders are made by one task and committed by one rename.
     """
-    spark = placed.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(task_count(placed), layout.shards)
     if layout.file_records and tasks < layout.shards:
         # Key ranges leave regular gaps among the shard numbers, which would leave tasks idle.
         return placed.repartition(tasks, "shard")
-    tasks = min(tasks, layout.shards)
     return placed.repartitionById(tasks, divide(F.col("shard").cast("long") * tasks, layout.shards).cast("int"))
 
 
 def sort_by_key(clustered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Order each shard by unsigned key bytes. Ids are little-endian, so this is not numeric order."""
-    return clustered.sortWithinPartitions(*within, "part", "shard", "key")
+    # Text sorts by its bytes too, and Spark compares it in place where it would copy binary values.
+    as_text = clustered.withColumn("key", F.col("key").cast("string"))
+    return as_text.sortWithinPartitions(*within, "part", "shard", "key").withColumn("key", F.col("key").cast("binary"))

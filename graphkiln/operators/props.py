@@ -22,8 +22,7 @@ Declaration = Mapping[str, str]
 
 def declare(columns: Sequence[str], types: Sequence[str]) -> Declaration:
     """Pair property columns with declared type names, by position."""
-    if len(columns) != len(types):
-        raise SchemaError(f"{len(types)} types are declared for {len(columns)} properties")
+    _require_arity(columns, types)
     if len(set(columns)) != len(columns):
         raise SchemaError(f"a property is declared twice in {', '.join(columns)}")
     for name in types:
@@ -64,6 +63,15 @@ def fill_prop_defaults(table: DataFrame, declaration: Declaration) -> DataFrame:
     return table.withColumns(filled)
 
 
+def match_props(table: DataFrame, columns: Sequence[str], types: Sequence[str]) -> DataFrame:
+    """Checked rows of a table that must fit a declaration as it is. A null is a fault, and nothing is converted."""
+    _require_arity(columns, types)
+    for name, declared in zip(columns, types):
+        if fault := type_fault(type_of(table, name), declared):
+            raise SchemaError(f"{fault}: {name} is {type_of(table, name).simpleString()}, declared as {declared}")
+    return _blame_first_null(table.select("*", input_row()), columns)
+
+
 def validate_props(table: DataFrame, *declarations: tuple[Sequence[str], Sequence[str]]) -> DataFrame:
     """Check every row against each pair of columns and type names, converting nothing.
 
@@ -87,6 +95,11 @@ def fill_empty_values(records: DataFrame) -> DataFrame:
     return records.withColumn("value", F.coalesce("value", F.lit(EMPTY_VALUE)))
 
 
+def _require_arity(columns: Sequence[str], types: Sequence[str]) -> None:
+    if len(columns) != len(types):
+        raise SchemaError(f"{len(types)} types are declared for {len(columns)} properties")
+
+
 def _blame_first_null(converted: DataFrame, columns: Sequence[str]) -> DataFrame:
     nulls = {name: column_named(name).isNull() for name in columns}
     reason = first_match((is_null, name) for name, is_null in nulls.items())

@@ -58,7 +58,10 @@ class Lookup:
         return self._join(rows, on, how, "", self._common_keys(rows, [on])[on])
 
     def join_each(self, rows: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join ``rows`` on several columns in turn, such as both ends of an edge. A column x comes in as ``src_x``."""
+        """Join ``rows`` on several columns in turn, such as both ends of an edge.
+
+        The table's column ``x`` comes in once for each, as ``src_x`` and ``dst_x``.
+        """
         for on, common in self._common_keys(rows, columns).items():
             rows = self._join(rows, on, how, f"{on}_", common)
         return rows
@@ -90,6 +93,12 @@ def group_rows(table: DataFrame) -> int:
     return _setting(table, GROUP_ROWS)
 
 
+def task_count(table: DataFrame) -> int:
+    """How many tasks a shuffle should have if Spark is not free to choose: at least one for each core."""
+    spark = table.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def sorted_constant(bounded: DataFrame) -> tuple[Column, int]:
     """A table of known small size as one constant, sorted array of structs; and its length."""
     gathered = bounded.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
@@ -155,6 +164,7 @@ def scan_in_order(
         | {f"following_{x}": at_edge(F.col("_rows"), f"_after_{x}", f"following_{x}") for x in following}
         | {f"running_{x}": F.col(f"running_{x}") + F.zeroifnull(f"_sum_{x}") for x in running}
     )
+    # Each cut adds at most two pieces, so there are never more than 2 * _MAX_PIECES summaries.
     joined = scanned.join(F.broadcast(summaries), [*group, "_piece"], "left")
     return joined.withColumns(corrections).drop(*set(summaries.columns) - set(group))
 

@@ -16,7 +16,7 @@ from graphkiln.layout import Layout
 from graphkiln.operators import analytics, ids, locality, shaping
 from graphkiln.operators.changes import edge_versions, latest_edges
 from graphkiln.plans.loads import Load
-from graphkiln.sources.outputs import save_mode, write_table
+from graphkiln.sources.outputs import save_mode_for, write_table
 from graphkiln.storage import Workspace
 
 
@@ -76,14 +76,14 @@ def write_dense_ids(
     uses: DataFrame, output: str, layout: Layout, *, known: DataFrame | None = None, replace: bool = False
 ) -> None:
     """Write the dictionary ``kind, natural_key, vid, part``, extending the ``known`` one if there is one."""
-    save_mode(uses.sparkSession, output, replace)
+    save_mode_for(uses, output, replace)
     with Workspace(uses.sparkSession) as work:
         write_table(ids.assign_dense_ids(uses, layout, work, known), output, replace=replace)
 
 
 def write_local_ids(edges: DataFrame, output: str, layout: Layout, *, replace: bool = False) -> None:
     """Write the dictionary ``vid, new_vid, part`` that brings neighbours together. ``relabel_edges`` applies it."""
-    save_mode(edges.sparkSession, output, replace)
+    save_mode_for(edges, output, replace)
     with Workspace(edges.sparkSession) as work:
         write_table(locality.relabel_for_locality(edges, layout, work), output, replace=replace)
 

@@ -72,7 +72,7 @@ def stream_hold_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, run: Run) -> Replay:
-    return Replay(tables.read(spark, data_dir, name), ["arrived_at", "change_id"], run, name)
+    return Replay(tables.read(spark, data_dir, name), ["arrived_at", "change_id", "_metadata.row_index"], run, name)
 
 
 def _both_feeds(spark: SparkSession, data_dir: str, run: Run) -> tuple[list[Replay], list[DataFrame]]:

@@ -29,7 +29,7 @@ from graphkiln.operators.placement import (
     require_placement,
     sort_by_key,
 )
-from graphkiln.sources.outputs import save_mode, writer_for
+from graphkiln.sources.outputs import save_mode_for, writer_for
 from graphkiln.storage import Folder, Workspace
 
 COMPLETE_MARK = "_SUCCESS"
@@ -58,7 +58,7 @@ def write_export(records: DataFrame, path: str, layout: Layout, *, replace: bool
     if layout.file_records is None:
         publish(arrange(placed, layout), path, replace=replace)
         return
-    save_mode(records.sparkSession, path, replace, is_export=True)
+    save_mode_for(records, path, replace, is_export=True)
     with Workspace(records.sparkSession) as work:
         publish(arrange(assign_key_ranges(work.save(placed), layout), layout), path, replace=replace)
 

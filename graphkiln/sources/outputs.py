@@ -39,11 +39,17 @@ def save_mode(spark: SparkSession, path: str, replace: bool, *, is_export: bool
     return "overwrite"
 
 
-def writer_for(table: DataFrame, path: str, replace: bool, *, is_export: bool = False) -> DataFrameWriter:
-    """A writer that follows ``save_mode`` and marks the output as complete when it commits."""
+def save_mode_for(table: DataFrame, path: str, replace: bool, *, is_export: bool = False) -> str:
+    """As ``save_mode``, but also refuses to replace files from which the table is computed."""
     mode = save_mode(table.sparkSession, path, replace, is_export=is_export)
     if mode == "overwrite" and Folder(table.sparkSession, path).holds_any(table.inputFiles()):
         raise FileExistsError(f"{path} will not be replaced: the job reads from it")
+    return mode
+
+
+def writer_for(table: DataFrame, path: str, replace: bool, *, is_export: bool = False) -> DataFrameWriter:
+    """A writer that follows ``save_mode_for`` and marks the output as complete when it commits."""
+    mode = save_mode_for(table, path, replace, is_export=is_export)
     options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     return file_writer(table).mode(mode).options(**options)
 

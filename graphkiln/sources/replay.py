@@ -34,8 +34,7 @@ class Replay:
         self._waiting, self._inbox = Folder(spark, work.child(f"{name}-waiting")), Folder(spark, work.child(name))
         self._inbox.create()
         self.inbox = self._inbox.path
-        files = max(_MIN_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        ordered = table.repartitionByRange(files, *order)
+        ordered = table.repartitionByRange(max(_MIN_FILES, spark.sparkContext.defaultParallelism), *order)
         if as_text:
             write_lines(ordered, self._waiting.path)
         else:

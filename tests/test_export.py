@@ -38,6 +38,14 @@ def test_an_export_reads_back_with_the_places_in_its_files(spark, out):
     assert len(files) == 6 and sorted(rows(read_export(spark, out))) == sorted(expected)
 
 
+@pytest.mark.parametrize("setting", ["spark.sql.optimizer.plannedWrite.enabled", "spark.sql.adaptive.enabled"])
+@pytest.mark.parametrize("state", ["true", "false"])
+def test_a_single_file_is_sorted_however_spark_plans_the_write(spark, out, setting, state):
+    with settings(spark, {setting: state}):
+        bulk_load_table(spark.range(-700, 700), VertexMapping("id"), out, Layout(1))
+    assert len(export_files(out)[1, 0]) == 1400
+
+
 def test_an_export_without_records_is_still_an_export(spark, out):
     write_export(records_for(spark, [], 3), out, Layout(3))
     assert (export_files(out), read_export(spark, out).count(), export_manifest(spark, out).count()) == ({}, 0, 0)
@@ -90,8 +98,9 @@ def test_a_side_output_never_replaces_an_export(spark, out):
 def test_a_job_does_not_replace_its_own_input(spark, tmp_path, name):
     path = str(tmp_path / name)
     write_export(records_for(spark, [1], 3), path, Layout(3))
-    with pytest.raises(FileExistsError, match="reads from it"):
-        compact_versions(read_exports(spark, [path]), path + "/", Layout(3), replace=True)
+    for layout in (Layout(3), Layout(3, 2, file_records=10)):
+        with pytest.raises(FileExistsError, match="reads from it"):
+            compact_versions(read_exports(spark, [path]), path + "/", layout, replace=True)
     assert len(export_records(path)) == 1
 
 

@@ -129,6 +129,15 @@ def test_defaults_are_not_a_way_to_convert(spark):
         props.fill_prop_defaults(null_column(spark, "string"), {"x": "int"})
 
 
+def test_a_table_must_match_its_declaration_exactly(spark):
+    table = spark.createDataFrame([(1, 1.0, 1), (None, 2.0, 2)], "n int, real float, small short")
+    checked = props.match_props(table, ["n", "real"], ["INT", "float"])
+    assert (rows(accepted(checked)), rows(rejected(checked))) == ([(1, 1.0, 1)], [(None, 2.0, 2, "n")])
+    for columns, types in [(["n"], []), (["real"], ["double"]), (["small"], ["int"]), (["absent"], ["int"])]:
+        with pytest.raises(SchemaError):
+            props.match_props(table, columns, types)
+
+
 def test_validation_reports_the_leftmost_fault(spark):
     table = spark.createDataFrame([(1, 1.0, 1), (None, 1.0, None)], "n long, real float, small short")
     declarations = [(["n", "real"], ["TimeStamp", "FLOAT"]), (["real", "n"], ["double", "int"]), (["small"], ["int"])]
