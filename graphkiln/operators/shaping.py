@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from graphkiln.functions.integers import unsigned_order, wrapping_sum
 from graphkiln.operators.graph import EDGE_FIELDS
 from graphkiln.operators.skew import keep_least, scan_in_order
+from graphkiln.storage import Workspace
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -17,9 +18,9 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return keep_least(edges, EDGE_FIELDS, ["props"])
 
 
-def rank_parallel_edges(edges: DataFrame, input_order: Sequence[str]) -> DataFrame:
+def rank_parallel_edges(edges: DataFrame, input_order: Sequence[str], work: Workspace) -> DataFrame:
     """Keep all edges of a type between two vertices, by ranking them 0, 1, 2 ... in ``input_order``."""
-    narrow = edges.select(*EDGE_FIELDS, "props", *input_order)
+    narrow = work.save(edges.select(*EDGE_FIELDS, "props", *input_order))
     numbered = scan_in_order(narrow, ["src", "edge_type", "dst"], input_order)
     return numbered.withColumn("edge_rank", F.col("position") - 1).select(*EDGE_FIELDS, "props")
 

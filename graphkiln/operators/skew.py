@@ -1,11 +1,13 @@
 """Grouping, joining and numbering that stay balanced when one key holds a large share of all rows.
 
-Two session settings tune them. Neither changes any result.
+Session settings tune them. None changes any result.
 
 ``spark.graphkiln.groupRows``
     A group or join key with about this many rows is spread over several tasks.
 ``spark.graphkiln.broadcastRows``
     A lookup table is broadcast only if it has at most this many rows.
+``spark.graphkiln.sortRows``
+    A shard with more records than this is sorted by many tasks, if it would hold up the others.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from graphkiln.functions.columns import ColumnLike, as_column, count_at_most
 
 GROUP_ROWS = "spark.graphkiln.groupRows"
 BROADCAST_ROWS = "spark.graphkiln.broadcastRows"
-_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000}
+SORT_ROWS = "spark.graphkiln.sortRows"
+_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000, SORT_ROWS: 1_000_000}
 
 _SAMPLES_PER_PIECE = 16
 _MAX_PIECES = 4096
@@ -93,6 +96,10 @@ def group_rows(table: DataFrame) -> int:
     return _setting(table, GROUP_ROWS)
 
 
+def sort_rows(table: DataFrame) -> int:
+    return _setting(table, SORT_ROWS)
+
+
 def task_count(table: DataFrame) -> int:
     """How many tasks a shuffle should have if Spark is not free to choose: at least one for each core."""
     spark = table.sparkSession

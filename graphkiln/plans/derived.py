@@ -25,7 +25,8 @@ def load_ranked_edges(
 ) -> None:
     """Load every row as an edge of its own, ranking parallel edges by the unique columns ``input_order``."""
     load = Load(edges.sparkSession, output, layout, replace=replace)
-    load.finish(edges=shaping.rank_parallel_edges(edges, input_order))
+    with Workspace(edges.sparkSession) as work:
+        load.finish(edges=shaping.rank_parallel_edges(edges, input_order, work))
 
 
 def load_weighted_edges(

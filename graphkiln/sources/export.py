@@ -29,7 +29,8 @@ from graphkiln.operators.placement import (
     require_placement,
     sort_by_key,
 )
-from graphkiln.sources.outputs import save_mode_for, writer_for
+from graphkiln.sources import large_shards
+from graphkiln.sources.outputs import MARK_ON_COMMIT, save_mode_for, writer_for
 from graphkiln.storage import Folder, Workspace
 
 COMPLETE_MARK = "_SUCCESS"
@@ -49,18 +50,22 @@ class IncompleteExportError(FileNotFoundError):
 
 @reporting_bad_rows()
 def write_export(records: DataFrame, path: str, layout: Layout, *, replace: bool = False) -> None:
-    """Write records with distinct keys as an export, in one shuffle and one sort.
+    """Write records with distinct keys as an export. Each record is shuffled once and sorted once.
 
     Records without ``part`` and ``shard`` are placed by their keys. With ``replace``, an earlier or unfinished
     export at the path gives way as a whole, whatever its layout was.
     """
     placed = records if "shard" in records.columns else place_by_key(records, layout)
-    if layout.file_records is None:
+    if layout.file_records is None and not large_shards.may_have_large_shards(placed):
         publish(arrange(placed, layout), path, replace=replace)
         return
     save_mode_for(records, path, replace, is_export=True)
     with Workspace(records.sparkSession) as work:
-        publish(arrange(assign_key_ranges(work.save(placed), layout), layout), path, replace=replace)
+        saved = work.save(require_placement(placed, layout))
+        if layout.file_records:
+            publish(arrange(assign_key_ranges(saved, layout), layout), path, replace=replace)
+        else:
+            _publish_by_size(saved, path, layout, replace, work)
 
 
 def arrange(placed: DataFrame, layout: Layout, within: Sequence[str] = ()) -> DataFrame:
@@ -71,9 +76,9 @@ def arrange(placed: DataFrame, layout: Layout, within: Sequence[str] = ()) -> Da
     return sort_by_key(cluster_by_shard(require_placement(placed, layout), layout), within)
 
 
-def publish(arranged: DataFrame, path: str, *, replace: bool = False) -> None:
+def publish(arranged: DataFrame, path: str, *, replace: bool = False, is_last: bool = True) -> None:
     """Write arranged records. They are already in folder order, so the writer adds no sort of its own."""
-    writer = writer_for(arranged, path, replace, is_export=True)
+    writer = writer_for(arranged, path, replace, is_export=True).option(MARK_ON_COMMIT, is_last)
     writer.options(**FILE_OPTIONS).partitionBy("part", "shard").parquet(path)
 
 
@@ -143,6 +148,18 @@ def summarise_files(scan: DataFrame, *folders: str) -> DataFrame:
     )
 
 
+def _publish_by_size(saved: DataFrame, path: str, layout: Layout, replace: bool, work: Workspace) -> None:
+    """Write the ordinary shards as usual, and then any large ones with the help of all tasks."""
+    export, large = Folder(saved.sparkSession, path), large_shards.find_large_shards(saved, layout)
+    export.create()
+    if not large or not large_shards.can_copy_between(work, export):
+        publish(arrange(saved, layout), path, replace=replace)
+        return
+    publish(arrange(saved.where(~large_shards.is_among(large)), layout), path, replace=replace, is_last=False)
+    large_shards.write_large_shards(saved, large, path, work)
+    export.mark(COMPLETE_MARK)
+
+
 def _scan(spark: SparkSession, path: str, notes: str | None = None) -> DataFrame:
     if not is_complete(spark, path):
         raise IncompleteExportError(f"{path} holds no finished export")

@@ -1,0 +1,124 @@
+"""Writing shards that are too large for one task to sort, such as the shard of a supernode.
+
+All tasks share the sorting: each takes a range of keys and writes it as a piece. A shard must still end up as one
+file, so a last task copies its pieces one after the other. That task sorts nothing, spills nothing and holds one row
+group at a time.
+"""
+
+from __future__ import annotations
+
+import logging
+import re
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from graphkiln.layout import Layout
+from graphkiln.operators.placement import sort_by_key
+from graphkiln.operators.skew import sort_rows, task_count
+from graphkiln.storage import Folder, PrivateFolder, Workspace, file_writer, input_bytes
+
+_log = logging.getLogger(__name__)
+
+_INPUT_BYTES_PER_ROW = 128
+_ROW_GROUP_BYTES = 128 * 2**20
+
+
+def may_have_large_shards(records: DataFrame) -> bool:
+    """Whether the input is big enough to make measuring the shards worth a pass."""
+    return input_bytes(records) > sort_rows(records) * _INPUT_BYTES_PER_ROW
+
+
+def find_large_shards(placed: DataFrame, layout: Layout) -> list[Row]:
+    """``part, shard, count`` of the shards that are above the sort limit and would hold up the job.
+
+    Those are the shards with over twice the records of the average shard, or of a task's even share. So a layout
+    with few shards still keeps a large cluster busy.
+    """
+    even_share = placed.count() / max(layout.shards, task_count(placed))
+    sizes = placed.groupBy("part", "shard").count()
+    return sizes.where(F.col("count") > max(sort_rows(placed), 2 * even_share)).collect()
+
+
+def is_among(shards: list[Row]) -> Column:
+    return F.col("shard").isin([shard["shard"] for shard in shards])
+
+
+def can_copy_between(*folders: Folder) -> bool:
+    """Whether Arrow, which copies the pieces, sees the same existing folders that Spark sees."""
+    for folder in folders:
+        try:
+            files, path = pyarrow.fs.FileSystem.from_uri(_arrow_uri(folder))
+            if files.get_file_info(path).type != pyarrow.fs.FileType.Directory:
+                raise FileNotFoundError(path)
+        except (OSError, pa.ArrowException) as error:
+            _log.warning("Arrow cannot open %s (%s), so each large shard is sorted by one task", folder.path, error)
+            return False
+    return True
+
+
+def write_large_shards(placed: DataFrame, shards: list[Row], export_path: str, work: Workspace) -> None:
+    """Add one sorted file for each of these shards to an export that does not have them yet."""
+    spark, pieces = placed.sparkSession, work.child("pieces")
+    ranges = placed.where(is_among(shards)).repartitionByRange(task_count(placed), "shard", "key")
+    file_writer(sort_by_key(ranges)).option("maxRecordsPerFile", 0).partitionBy("part", "shard").parquet(pieces)
+
+    folders = [f"part={shard['part']}/shard={shard['shard']}" for shard in shards]
+    with PrivateFolder(spark, export_path, "_joining-") as staging:
+        join = _piece_joiner(_arrow_uri(Folder(spark, pieces)), folders, _arrow_uri(staging))
+        tasks = spark.range(len(shards), numPartitions=len(shards))
+        for index, name, records in tasks.mapInArrow(join, "index long, name string, records long").collect():
+            if records != shards[index]["count"]:
+                raise OSError(f"{folders[index]} should hold {shards[index]['count']} records, not {records}")
+            destination = Folder(spark, f"{export_path}/{folders[index]}")
+            destination.create()
+            staging.hand_over(name, destination)
+
+
+def _piece_joiner(pieces_uri: str, folders: list[str], staging_uri: str):
+    """The task that joins a shard's pieces. Each attempt writes a file of its own, so it can be repeated.
+
+    The functions are nested so that they are shipped by value: workers need not have this package installed.
+    """
+
+    def row_groups(folder: str) -> Iterator[pa.Table]:
+        files, root = pyarrow.fs.FileSystem.from_uri(pieces_uri)
+        listing = files.get_file_info(pyarrow.fs.FileSelector(f"{root}/{folder}"))
+        by_task = {int(file.base_name.split("-")[1]): file for file in listing if file.base_name.startswith("part-")}
+        batches, size = [], 0
+        for task in sorted(by_task):
+            with pq.ParquetFile(by_task[task].path, filesystem=files) as piece:
+                for batch in piece.iter_batches(8192, use_threads=False):
+                    if size >= _ROW_GROUP_BYTES:
+                        yield pa.Table.from_batches(batches)
+                        batches, size = [], 0
+                    batches.append(batch)
+                    size += batch.nbytes
+        yield pa.Table.from_batches(batches)
+
+    def join(index: int) -> dict:
+        files, root = pyarrow.fs.FileSystem.from_uri(staging_uri)
+        name, groups = f"part-{index:05}-{uuid.uuid4()}.parquet", row_groups(folders[index])
+        group, records = next(groups), 0
+        repetitive = [column for column in group.column_names if column != "key"]
+        with pq.ParquetWriter(f"{root}/{name}", group.schema, filesystem=files, use_dictionary=repetitive) as joined:
+            while group is not None:
+                joined.write_table(group, row_group_size=group.num_rows)
+                records += group.num_rows
+                group = next(groups, None)
+        return {"index": index, "name": name, "records": records}
+
+    def join_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([join(index) for index in batch["id"].to_pylist()])
+
+    return join_each
+
+
+def _arrow_uri(folder: Folder) -> str:
+    return re.sub(r"\As3[an]:", "s3:", folder.uri())

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from graphkiln.operators.checks import accepted, rejected, require_valid
 from graphkiln.storage import Folder, file_writer
 
-_BOOKKEEPING = re.compile(r"_SUCCESS|_UPDATING|_temporary|\.spark-staging-.*|\..*\.crc")
+MARK_ON_COMMIT = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+_BOOKKEEPING = re.compile(r"_SUCCESS|_UPDATING|_temporary|_joining-.*|\.spark-staging-.*|\..*\.crc")
 _TABLE_FILE = re.compile(r"part-[0-9]{5,}-.*")
 _PARTITION_FOLDER = re.compile(r"part=[0-9]+")
 _SHARD_FOLDER = re.compile(r"shard=[0-9]+")
@@ -50,7 +52,7 @@ def save_mode_for(table: DataFrame, path: str, replace: bool, *, is_export: bool
 def writer_for(table: DataFrame, path: str, replace: bool, *, is_export: bool = False) -> DataFrameWriter:
     """A writer that follows ``save_mode_for`` and marks the output as complete when it commits."""
     mode = save_mode_for(table, path, replace, is_export=is_export)
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    options = {"partitionOverwriteMode": "static", MARK_ON_COMMIT: "true"}
     return file_writer(table).mode(mode).options(**options)
 
 

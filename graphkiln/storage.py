@@ -7,6 +7,8 @@ import contextlib
 import itertools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -36,10 +38,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._entry(below)))
 
+    def uri(self) -> str:
+        """The folder's full address, with its scheme and with special characters escaped."""
+        return quote(self._files.makeQualified(self._root).toUri().toString(), safe=":/@%")
+
     def holds_any(self, file_uris: list[str]) -> bool:
         """Whether any of the files, named as ``DataFrame.inputFiles`` names them, lies in this folder."""
-        prefix = self._files.makeQualified(self._root).toUri().toString().replace(":///", ":/") + "/"
-        return any(uri.replace(":///", ":/").startswith(prefix) for uri in file_uris)
+        prefix, *files = [unquote(uri).replace(":///", ":/") for uri in (f"{self.uri()}/", *file_uris)]
+        return any(file.startswith(prefix) for file in files)
 
     def create(self) -> None:
         self._files.mkdirs(self._root)
@@ -49,7 +55,7 @@ class Folder:
         self._files.create(self._entry(name), True).close()
 
     @contextlib.contextmanager
-    def marked_until_done(self, name: str):
+    def marked_until_done(self, name: str) -> Iterator[None]:
         """Leave a marker file while the block runs. It stays if the block fails."""
         self.mark(name)
         yield
@@ -79,6 +85,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The size of all that a table is computed from. Spark takes a source of unknown size to be huge."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def file_writer(table: DataFrame) -> DataFrameWriter:
     """The table's writer. On a local disk it leaves out Hadoop's checksum file, which doubles the cost of a file."""
     if table.sparkSession._jsc.hadoopConfiguration().get("fs.file.impl"):
@@ -94,6 +106,12 @@ class PrivateFolder(Folder):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
         self.create()
 
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._files.delete(self._root, True)
 
@@ -111,12 +129,9 @@ class Workspace(PrivateFolder):
         self._saved: dict[DataFrame, str] = {}
         atexit.register(self._remove_at_exit)
 
-    def __enter__(self) -> Workspace:
-        return self
-
-    def __exit__(self, *exception: object) -> None:
+    def remove(self) -> None:
         atexit.unregister(self._remove_at_exit)
-        self.remove()
+        super().remove()
 
     def save(self, table: DataFrame) -> DataFrame:
         """Compute a table once, and return a scan of the result."""
@@ -138,4 +153,4 @@ class Workspace(PrivateFolder):
 
     def _remove_at_exit(self) -> None:
         with contextlib.suppress(Py4JError, OSError):
-            self.remove()
+            super().remove()

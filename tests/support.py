@@ -11,9 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from graphkiln.operators.skew import BROADCAST_ROWS, GROUP_ROWS
-
-LARGE_SCALE_SETTINGS = {GROUP_ROWS: "8", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from graphkiln.operators.skew import BROADCAST_ROWS, GROUP_ROWS, SORT_ROWS
+
+LARGE_SCALE_SETTINGS = {
+    GROUP_ROWS: "8",
+    SORT_ROWS: "1",
+    BROADCAST_ROWS: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @contextlib.contextmanager

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,7 +20,9 @@ from graphkiln import (
     read_exports,
 )
 from graphkiln.operators.placement import place_by_key
+from graphkiln.operators.skew import SORT_ROWS
 from graphkiln.plans.maintenance import compact_versions
+from graphkiln.sources import large_shards
 from graphkiln.sources.export import arrange, publish, write_export
 from graphkiln.sources.outputs import write_table
 from tests import model
@@ -152,3 +155,43 @@ def test_key_ranges_spread_a_supernode_over_even_files(spark, tmp_path, either_s
     assert all(len(records) == pytest.approx(10_000, rel=0.1) for records in files.values())
     keys = [key for place in sorted(files) for key, _ in files[place]]
     assert len(keys) == 120_000 and keys == sorted(keys)
+
+
+def load_star(spark, path, sort_rows, **options):
+    """Load a hub with 20,000 edges, which fill half of the export."""
+    star = spark.range(1, 20_001).select(F.lit(0).alias("hub"), "id")
+    with settings(spark, {SORT_ROWS: str(sort_rows)}):
+        bulk_load_table(star, EdgeMapping("hub", "id", props={"id": "int"}), str(path), Layout(10, 2), **options)
+
+
+def joined_shards(path):
+    files = Path(path).glob("part=*/shard=*/*.parquet")
+    return [file.parent.name for file in files if "arrow" in pq.read_metadata(file).created_by]
+
+
+@pytest.mark.parametrize("name", ["plain", "\u00e9 e\u0301%20#"])
+def test_a_large_shard_is_sorted_in_pieces_and_gives_the_same_file(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(large_shards, "_ROW_GROUP_BYTES", 300_000)
+    load_star(spark, tmp_path / "whole", sort_rows=10**6)
+    load_star(spark, tmp_path / name, sort_rows=100)
+    assert (joined_shards(tmp_path / "whole"), joined_shards(tmp_path / name)) == ([], ["shard=0"])
+    assert export_files(tmp_path / name) == export_files(tmp_path / "whole")
+    by_spark = [sorted(rows(read_export(spark, str(tmp_path / folder)))) for folder in (name, "whole")]
+    assert by_spark[0] == by_spark[1]
+
+
+def test_an_export_is_unfinished_until_its_large_shards_are_in(spark, out, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(large_shards, "_piece_joiner", lambda *arguments: 1 / 0)
+        load_star(spark, out, sort_rows=100)
+    with pytest.raises(IncompleteExportError):
+        read_export(spark, out)
+    load_star(spark, out, sort_rows=100, replace=True)
+    assert len(export_records(out)) == 40_000
+
+
+def test_a_file_system_that_arrow_cannot_open_gets_the_plain_sort(spark, out, monkeypatch, caplog):
+    monkeypatch.setattr(large_shards, "_arrow_uri", lambda folder: "unknown://folder")
+    load_star(spark, out, sort_rows=100)
+    assert len(export_records(out)) == 40_000 and not joined_shards(out)
+    assert "sorted by one task" in caplog.text
