@@ -39,8 +39,8 @@ def input_row() -> Column:
 
 def with_verdict(parsed: DataFrame, reason: Column, detail: Column) -> DataFrame:
     """Turn parsed rows, which must include ``input_row()``, into checked rows."""
-    judged = parsed.withColumns({REASON: reason.cast("string"), DETAIL: detail.cast("string")})
-    return judged.withColumn(REASON, evaluated_once(F.col(REASON)))
+    checked = parsed.withColumns({REASON: reason.cast("string"), DETAIL: detail.cast("string")})
+    return checked.withColumn(REASON, evaluated_once(F.col(REASON)))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

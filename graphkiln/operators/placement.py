@@ -63,12 +63,14 @@ def require_placement(placed: DataFrame, layout: Layout) -> DataFrame:
     return placed.withColumn("shard", F.when(fits, F.col("shard")).otherwise(F.raise_error(message)))
 
 
-def cluster_by_shard(placed: DataFrame, layout: Layout) -> DataFrame:
-    """Bring the records of each shard together in one task.
+def cluster_by_shard(placed: DataFrame, layout: Layout, within: Sequence[str] = ()) -> DataFrame:
+    """Bring the records of each shard together in one task. Columns ``within`` tell several exports apart.
 
     A large cluster gets a task per shard. A small one gives each of its tasks an equal run of shards, so that most
     partition folders are made by one task and committed by one rename.
     """
+    if within:
+        return placed.repartition(task_count(placed), *within, "shard")
     tasks = min(task_count(placed), layout.shards)
     if layout.file_records and tasks < layout.shards:
         # Key ranges leave regular gaps among the shard numbers, which would leave tasks idle.

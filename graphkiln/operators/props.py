@@ -1,7 +1,7 @@
 """Checking, converting and packing the property columns of a table.
 
 A column has one type for all its rows, so types are checked once, against the schema, and raise
-:class:`SchemaError`. Only nulls and text are judged row by row.
+:class:`SchemaError`. Only nulls and text are checked row by row.
 """
 
 from __future__ import annotations

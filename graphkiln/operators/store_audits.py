@@ -29,7 +29,7 @@ def check_placement(stored: DataFrame, layout: Layout) -> DataFrame:
 
     In a layout that is cut by key range an owner implies no file, so ``expected_shard`` is null there.
     """
-    judged = classify_records(stored).withColumns(
+    placed = classify_records(stored).withColumns(
         {
             "key_part": F.when(keys.has_key_length("key"), keys.key_partition("key")),
             "expected_part": layout.partition_of("vid"),
@@ -44,7 +44,7 @@ def check_placement(stored: DataFrame, layout: Layout) -> DataFrame:
             (F.col("file_no") != F.col("expected_shard"), "wrong_file"),
         ]
     )
-    faulty = judged.withColumn("problem", evaluated_once(problem)).where(F.col("problem").isNotNull())
+    faulty = placed.withColumn("problem", evaluated_once(problem)).where(F.col("problem").isNotNull())
     return faulty.select(*FILE, "row_no", "problem", "key_part", "expected_part", "expected_shard")
 
 

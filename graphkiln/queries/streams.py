@@ -26,7 +26,8 @@ DELIVERIES = 3
 def stream_load_edge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the edge lists as their files arrive, and show the export after the last."""
     run = Run(spark)
-    files = Replay(tables.read(spark, data_dir, "edge_lines"), ["file_name", "line_no"], run, "lines", as_text=True)
+    lines = tables.read(spark, data_dir, "edge_lines")
+    files = Replay(lines, ["file_name", "line_no"], DELIVERIES, run, "lines", as_text=True)
     arguments = (line_stream(spark, files.inbox), run.output, run.checkpoint, UNSHARDED)
     _play(lambda: exports.stream_load_edge_files(*arguments, rejects=run.rejects), files)
     return run.edges().select(*SIMPLE_EDGE)
@@ -72,7 +73,8 @@ def stream_hold_dangling_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, run: Run) -> Replay:
-    return Replay(tables.read(spark, data_dir, name), ["arrived_at", "change_id", "_metadata.row_index"], run, name)
+    arrival_order = ["arrived_at", "change_id", "_metadata.row_index"]
+    return Replay(tables.read(spark, data_dir, name), arrival_order, DELIVERIES, run, name)
 
 
 def _both_feeds(spark: SparkSession, data_dir: str, run: Run) -> tuple[list[Replay], list[DataFrame]]:
@@ -83,7 +85,7 @@ def _both_feeds(spark: SparkSession, data_dir: str, run: Run) -> tuple[list[Repl
 
 
 def _play(start_job: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    for delivery in range(1, DELIVERIES + 1):
+    for _ in range(DELIVERIES):
         for replay in replays:
-            replay.deliver(delivery / DELIVERIES)
+            replay.deliver()
         start_job().awaitTermination()

@@ -73,11 +73,14 @@ def arrange(placed: DataFrame, layout: Layout, within: Sequence[str] = ()) -> Da
 
     To write several exports at once, name the columns that tell them apart in ``within``.
     """
-    return sort_by_key(cluster_by_shard(require_placement(placed, layout), layout), within)
+    return sort_by_key(cluster_by_shard(require_placement(placed, layout), layout, within), within)
 
 
 def publish(arranged: DataFrame, path: str, *, replace: bool = False, is_last: bool = True) -> None:
-    """Write arranged records. They are already in folder order, so the writer adds no sort of its own."""
+    """Write arranged records. They are already in folder order, so the writer adds no sort of its own.
+
+    Unless they are the last to be written, the export is left unmarked, and readers refuse it.
+    """
     writer = writer_for(arranged, path, replace, is_export=True).option(MARK_ON_COMMIT, is_last)
     writer.options(**FILE_OPTIONS).partitionBy("part", "shard").parquet(path)
 

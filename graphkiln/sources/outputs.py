@@ -1,4 +1,8 @@
-"""The rules that every output path goes through before anything is written to it."""
+"""The rules that every output path goes through before anything is written to it.
+
+Nothing here deletes files. An earlier output gives way only through Spark's own overwrite mode, only if the caller
+asks for that, and only if the folder shows that this library wrote it.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +15,18 @@ from graphkiln.storage import Folder, file_writer
 
 MARK_ON_COMMIT = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_BOOKKEEPING = re.compile(r"_SUCCESS|_UPDATING|_temporary|_joining-.*|\.spark-staging-.*|\..*\.crc")
+_OWN_TABLE_MARK = "_GRAPHKILN"
+_UNFINISHED_FILES = "_temporary"
+_BOOKKEEPING = re.compile(r"_SUCCESS|_UPDATING|_GRAPHKILN|_temporary|_joining-.*|\.spark-staging-.*|\..*\.crc")
 _TABLE_FILE = re.compile(r"part-[0-9]{5,}-.*")
 _PARTITION_FOLDER = re.compile(r"part=[0-9]+")
 _SHARD_FOLDER = re.compile(r"shard=[0-9]+")
 
 
 def require_path(path: str | None) -> str:
-    if not path or not str(path).strip():
+    if not path or not path.strip():
         raise ValueError("no output path was given")
-    return str(path)
+    return path
 
 
 def save_mode(spark: SparkSession, path: str, replace: bool, *, is_export: bool = False) -> str:
@@ -35,8 +41,11 @@ def save_mode(spark: SparkSession, path: str, replace: bool, *, is_export: bool
         if names:
             raise FileExistsError(f"{path} is not empty; choose a new path or ask to replace it")
         return "append" if folder.exists() else "errorifexists"
+
+    is_own_table = _OWN_TABLE_MARK in names or _UNFINISHED_FILES in names
     for name in names:
-        if not (_BOOKKEEPING.fullmatch(name) or _is_output(folder, name, is_export)):
+        is_own = _is_partition(folder, name) if is_export else is_own_table and _TABLE_FILE.fullmatch(name)
+        if not (is_own or _BOOKKEEPING.fullmatch(name)):
             raise FileExistsError(f"{path} will not be replaced: {name} is not part of an earlier output")
     return "overwrite"
 
@@ -56,9 +65,10 @@ def writer_for(table: DataFrame, path: str, replace: bool, *, is_export: bool =
     return file_writer(table).mode(mode).options(**options)
 
 
-def write_table(table: DataFrame, path: str, *, replace: bool = False) -> None:
-    """Write a plain Parquet table, such as a report or rejected rows."""
-    writer_for(table, path, replace).parquet(path)
+def write_table(table: DataFrame, path: str, *, file_format: str = "parquet", replace: bool = False) -> None:
+    """Write a plain table, such as a report or rejected rows, with a mark that tells it from other people's."""
+    writer_for(table, path, replace).format(file_format).save(path)
+    Folder(table.sparkSession, path).mark(_OWN_TABLE_MARK)
 
 
 def admit(checked: DataFrame, rejects: str | None, name: str, replace: bool = False) -> DataFrame:
@@ -69,7 +79,5 @@ def admit(checked: DataFrame, rejects: str | None, name: str, replace: bool = Fa
     return accepted(checked)
 
 
-def _is_output(folder: Folder, name: str, is_export: bool) -> bool:
-    if not is_export:
-        return bool(_TABLE_FILE.fullmatch(name))
-    return bool(_PARTITION_FOLDER.fullmatch(name)) and all(map(_SHARD_FOLDER.fullmatch, folder.names(name)))
+def _is_partition(export: Folder, name: str) -> bool:
+    return bool(_PARTITION_FOLDER.fullmatch(name)) and all(map(_SHARD_FOLDER.fullmatch, export.names(name)))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphkiln.storage import Folder, Workspace
+from graphkiln.storage import Folder, Workspace, file_writer
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-_MIN_FILES = 8
-
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the column ``line_text`` as text files from which exactly these lines are read back.
@@ -23,28 +22,27 @@ def write_lines(lines: DataFrame, path: str) -> None:
     text = F.col("line_text")
     opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
     mark = F.when(opens_file & text.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
-    lines.select(F.concat(mark, text)).write.option("maxRecordsPerFile", 0).text(path)
+    file_writer(lines.select(F.concat(mark, text))).option("maxRecordsPerFile", 0).text(path)
 
 
 class Replay:
-    """A table cut into files in ``order``, which ``deliver`` moves into the folder ``inbox`` a part at a time."""
+    """A table cut into files in ``order``. Each call of ``deliver`` moves the next few into the folder ``inbox``."""
 
-    def __init__(self, table: DataFrame, order: Sequence[str], work: Workspace, name: str, as_text: bool = False):
+    def __init__(
+        self, table: DataFrame, order: Sequence[str], deliveries: int, work: Workspace, name: str, as_text: bool = False
+    ) -> None:
         spark = table.sparkSession
         self._waiting, self._inbox = Folder(spark, work.child(f"{name}-waiting")), Folder(spark, work.child(name))
         self._inbox.create()
         self.inbox = self._inbox.path
-        ordered = table.repartitionByRange(max(_MIN_FILES, spark.sparkContext.defaultParallelism), *order)
+        ordered = table.repartitionByRange(deliveries * spark.sparkContext.defaultParallelism, *order)
         if as_text:
             write_lines(ordered, self._waiting.path)
         else:
-            ordered.write.parquet(self._waiting.path)
-        self._files = [name for name in self._waiting.names() if name.startswith("part-")]
-        self._delivered = 0
-
-    def deliver(self, share: float) -> None:
-        """Deliver files until this share of them has arrived."""
-        goal = math.ceil(share * len(self._files))
-        for name in self._files[self._delivered : goal]:
+            file_writer(ordered).parquet(self._waiting.path)
+        files = [name for name in self._waiting.names() if name.startswith("part-")]
+        self._files, self._per_delivery = iter(files), math.ceil(len(files) / deliveries)
+
+    def deliver(self) -> None:
+        for name in itertools.islice(self._files, self._per_delivery):
             self._waiting.hand_over(name, self._inbox)
-        self._delivered = max(self._delivered, goal)

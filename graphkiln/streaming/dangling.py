@@ -63,15 +63,16 @@ def stream_hold_dangling_edges(
             arrivals = work.save(_earliest(vertices.select("vid", F.col("arrived_micros").alias("since"))))
             known.upsert(arrivals, batch_id, f"{checkpoint}/known", compact_every)
             unsettled = [edges, held.read_unchecked(spark), _revisable(released.files.read_unchecked(spark), arrivals)]
-            judged = work.save(_with_release_time(unsettled, known, spark))
+            timed = work.save(_with_release_time(unsettled, known, spark))
 
             # Released first: a failure in between then repeats an edge, which the retry mends, and never loses one.
             is_free = F.col("released_micros").isNotNull()
-            free = judged.where(is_free).withColumn("arrival_day", utc_day("arrived_micros"))
+            free = timed.where(is_free).withColumn("arrival_day", utc_day("arrived_micros"))
             released.upsert(free, batch_id, f"{checkpoint}/released", compact_every)
-            held.rewrite(judged.where(~is_free).drop("released_micros"), batch_id, f"{checkpoint}/held")
+            held.rewrite(timed.where(~is_free).drop("released_micros"), batch_id, f"{checkpoint}/held")
 
-    return start(interleave(vertex=vertex_changes, edge=edge_changes), sort_out, output, checkpoint, interval)
+    changes = interleave(vertex=vertex_changes, edge=edge_changes)
+    return start(changes, sort_out, output, checkpoint, interval=interval, rejects=rejects)
 
 
 def read_edge_statuses(spark: SparkSession, output: str) -> DataFrame:
@@ -114,4 +115,4 @@ def _with_release_time(candidates: list[DataFrame], known: UpsertTable, spark: S
 
 
 def _earliest_release(rows: DataFrame) -> DataFrame:
-    return keep_least(rows, ["change_id"], ["released_micros", *_EDGE_COLUMNS, "arrival_day"])
+    return keep_least(rows, ["change_id", "arrival_day"], ["released_micros", *_EDGE_COLUMNS])

@@ -43,7 +43,7 @@ def stream_load_edge_files(
         records = edge_records(distinct_edges(edges), layout)
         export.merge(records, batch_id, f"{checkpoint}/journal", least_props, partial(arrange, layout=layout))
 
-    return start(lines, merge, output, checkpoint, interval)
+    return start(lines, merge, output, checkpoint, interval=interval, rejects=rejects)
 
 
 def stream_daily_exports(
@@ -76,7 +76,8 @@ def stream_daily_exports(
         records = edge_records(edges, layout, carry).union(vertex_records(vertices, layout, carry))
         _daily_exports(output).merge(records, batch_id, f"{checkpoint}/journal", highest_change, by_day_and_shard)
 
-    return start(interleave(vertex=vertex_changes, edge=edge_changes), merge, output, checkpoint, interval)
+    changes = interleave(vertex=vertex_changes, edge=edge_changes)
+    return start(changes, merge, output, checkpoint, interval=interval, rejects=rejects)
 
 
 def daily_export_summary(spark: SparkSession, output: str) -> DataFrame:

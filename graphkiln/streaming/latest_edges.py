@@ -40,7 +40,7 @@ def stream_latest_edges(
         rows = assign_partition(with_reverse_edges(winners), layout, "src")
         _table(output).upsert(rows, batch_id, f"{checkpoint}/journal", compact_every)
 
-    return start(edge_changes, upsert, output, checkpoint, interval)
+    return start(edge_changes, upsert, output, checkpoint, interval=interval, rejects=rejects)
 
 
 def read_latest_edges(spark: SparkSession, output: str) -> DataFrame:

@@ -50,13 +50,16 @@ def start(
     on_batch: Callable[[DataFrame, int], None],
     output: str,
     checkpoint: str,
+    *,
     interval: str | None,
+    rejects: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that rewrites ``output`` batch by batch. A new query needs a new or empty output folder."""
+    """Start a query that rewrites its folders batch by batch. A new query therefore needs new or empty ones."""
     spark, progress = stream.sparkSession, f"{require_path(checkpoint)}/progress"
-    if Folder(spark, require_path(output)).names() and not Folder(spark, progress).exists():
-        raise FileExistsError(f"{output} is not empty, and {checkpoint} holds no stream that wrote it")
+    for path in filter(None, [require_path(output), rejects]):
+        if Folder(spark, path).names() and not Folder(spark, progress).exists():
+            raise FileExistsError(f"{path} is not empty, and {checkpoint} holds no stream that wrote it")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
     return writer.option("checkpointLocation", progress).start()

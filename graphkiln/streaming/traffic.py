@@ -67,7 +67,7 @@ def stream_partition_traffic(
 
     traffic = partition_traffic(edge_changes, layout, late_after)
     with _state_on_disk(edge_changes.sparkSession):
-        return start(traffic, upsert, output, checkpoint, interval, output_mode="update")
+        return start(traffic, upsert, output, checkpoint, interval=interval, output_mode="update")
 
 
 def read_partition_traffic(spark: SparkSession, output: str) -> DataFrame:

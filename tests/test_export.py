@@ -91,10 +91,17 @@ def test_a_folder_with_anything_else_in_it_is_never_replaced(spark, out, strange
     assert file.read_text() == "keep me"
 
 
-def test_a_side_output_never_replaces_an_export(spark, out):
-    write_export(records_for(spark, [1], 3), out, Layout(3))
-    with pytest.raises(FileExistsError):
-        write_table(spark.range(1), out, replace=True)
+def test_a_side_output_replaces_only_an_earlier_side_output(spark, tmp_path):
+    own, export, foreign = (str(tmp_path / name) for name in ("own", "export", "foreign"))
+    write_table(spark.range(5), own)
+    write_export(records_for(spark, [1], 3), export, Layout(3))
+    spark.range(5).write.parquet(foreign)
+
+    write_table(spark.range(1), own, replace=True)
+    assert spark.read.parquet(own).count() == 1
+    for path in (export, foreign):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), path, replace=True)
 
 
 @pytest.mark.parametrize("name", ["plain", "with space", "é%20"])

@@ -100,6 +100,8 @@ def test_a_new_stream_does_not_take_over_a_folder_in_use(spark, feeds, out):
     spark.range(1).write.parquet(out)
     with pytest.raises(FileExistsError):
         stream_latest_edges(feeds.edges, out, feeds.checkpoint, LAYOUT)
+    with pytest.raises(FileExistsError):
+        stream_latest_edges(feeds.edges, f"{out}-new", feeds.checkpoint, LAYOUT, rejects=out)
 
 
 def test_a_bad_row_stops_a_stream_that_has_nowhere_to_put_it(feeds, out):
