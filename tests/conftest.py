@@ -10,14 +10,14 @@ from pyspark.sql import SparkSession
 
 from graphkiln.storage import Workspace
 from tests import awkward_tables
-from tests.support import LARGE_SCALE_SETTINGS, settings
+from tests.support import LARGE_SCALE_SETTINGS, SETTINGS_BY_TABLES, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     builder = SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
     quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.log.level": "OFF"}
-    session = builder.config(map=quiet).getOrCreate()
+    session = builder.config("spark.driver.memory", "4g").config(map=quiet).getOrCreate()
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
@@ -57,9 +57,8 @@ def empty_dir(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False)
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=list(SETTINGS_BY_TABLES))
 def data_dir(request, spark):
     """Each folder of source tables. The awkward one runs with large-scale plans and far from UTC."""
-    unusual = {**LARGE_SCALE_SETTINGS, "spark.sql.session.timeZone": "America/New_York"}
-    with settings(spark, unusual if request.param == "awkward" else {}):
+    with settings(spark, SETTINGS_BY_TABLES[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")

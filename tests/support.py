@@ -20,6 +20,13 @@ LARGE_SCALE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# The kinds of table folder, each with the settings under which queries run on it.
+SETTINGS_BY_TABLES = {
+    "sample": {},
+    "awkward": {**LARGE_SCALE_SETTINGS, "spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
+}
+
 
 @contextlib.contextmanager
 def settings(spark, values: dict[str, str]):
