@@ -80,7 +80,10 @@ def vertex_versions(vertices: DataFrame) -> DataFrame:
 
 
 def latest_edges(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One usable change per edge: the one with the latest instant, then the highest ``change_id``."""
+    """One usable change per edge: the one with the latest instant, then the highest ``change_id``.
+
+    The columns ``within``, such as the edge's partition, are kept as further grouping keys.
+    """
     newest_first = [unsigned_order("version"), reverse_order("change_id")]
     return keep_least(edges, [*EDGE_IDENTITY, *within], ["version", "change_id", "props"], newest_first)
 

@@ -16,7 +16,7 @@ from graphkiln.queries import tables
 from graphkiln.queries.results import PLACE, Run, as_hex
 from graphkiln.queries.tables import SHARDED
 from graphkiln.sources import edge_list
-from graphkiln.sources.export import publish
+from graphkiln.sources.export import write_export
 from graphkiln.sources.replay import write_lines
 
 _STORED_ROW = ("load_no", "folder_no", "file_no", "row_no")
@@ -89,17 +89,18 @@ def dedup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the distinct sound pending keys by shard, and count each shard's records and the tasks that hold it."""
-    shards = _clustered_keys(spark, data_dir).withColumn("task", F.spark_partition_id()).groupBy("part", "shard")
+    clustered = placement.cluster_by_shard(_placed_keys(spark, data_dir), SHARDED)
+    shards = clustered.withColumn("task", F.spark_partition_id()).groupBy("part", "shard")
     return shards.agg(F.count("*").alias("records"), F.count_distinct("task").alias("tasks"))
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the distinct sound pending keys within their shards, and show the places at which they get written."""
     run = Run(spark)
-    publish(placement.sort_by_key(_clustered_keys(spark, data_dir)), run.output)
+    write_export(_placed_keys(spark, data_dir), run.output, SHARDED)
     return run.export().select(*PLACE)
 
 
-def _clustered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def _placed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct_keys = sound_records(tables.pending(spark, data_dir), SHARDED).select("key").distinct()
-    return placement.cluster_by_shard(placement.place_by_key(distinct_keys, SHARDED), SHARDED)
+    return placement.place_by_key(distinct_keys, SHARDED)
