@@ -31,7 +31,7 @@ from graphkiln.operators.placement import (
 )
 from graphkiln.sources import large_shards
 from graphkiln.sources.outputs import MARK_ON_COMMIT, save_mode_for, writer_for
-from graphkiln.storage import Folder, Workspace
+from graphkiln.storage import Folder, Workspace, input_bytes
 
 COMPLETE_MARK = "_SUCCESS"
 UPDATING_MARK = "_UPDATING"
@@ -43,6 +43,8 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#key": "false",
 }
 
+_LARGE_FILE_BYTES = 8 * 2**20
+
 
 class IncompleteExportError(FileNotFoundError):
     """The path holds no finished export."""
@@ -54,6 +56,8 @@ def write_export(records: DataFrame, path: str, layout: Layout, *, replace: bool
 
     Records without ``part`` and ``shard`` are placed by their keys. With ``replace``, an earlier or unfinished
     export at the path gives way as a whole, whatever its layout was.
+
+    A large export is measured before it is written. That takes a temporary copy in the shared folder.
     """
     placed = records if "shard" in records.columns else place_by_key(records, layout)
     if layout.file_records is None and not large_shards.may_have_large_shards(placed):
@@ -98,7 +102,12 @@ def read_export(spark: SparkSession, path: str, notes: str | None = None) -> Dat
     """
     files = _scan(spark, path, notes)
     stored = [name for name in files.columns if name not in ("part", "shard")]
-    return files.select("part", "shard", F.col("_metadata.row_index").alias("pos"), *stored)
+    columns = ["part", "shard", F.col("_metadata.row_index").alias("pos"), *stored]
+    if input_bytes(files) <= _LARGE_FILE_BYTES:
+        return files.select(columns)
+    # Many small files make Spark choose long splits. Scanned apart, a supernode's file is shared among all cores.
+    is_large = F.col("_metadata.file_size") > _LARGE_FILE_BYTES
+    return files.where(is_large).select(columns).union(files.where(~is_large).select(columns))
 
 
 def read_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -26,7 +26,7 @@ from graphkiln.storage import Folder, PrivateFolder, Workspace, file_writer, inp
 _log = logging.getLogger(__name__)
 
 _INPUT_BYTES_PER_ROW = 128
-_ROW_GROUP_BYTES = 128 * 2**20
+_ROW_GROUP_BYTES = 32 * 2**20
 
 
 def may_have_large_shards(records: DataFrame) -> bool:

@@ -22,7 +22,7 @@ from graphkiln import (
 from graphkiln.operators.placement import place_by_key
 from graphkiln.operators.skew import SORT_ROWS
 from graphkiln.plans.maintenance import compact_versions
-from graphkiln.sources import large_shards
+from graphkiln.sources import export, large_shards
 from graphkiln.sources.export import arrange, publish, write_export
 from graphkiln.sources.outputs import write_table
 from tests import model
@@ -92,14 +92,14 @@ def test_a_folder_with_anything_else_in_it_is_never_replaced(spark, out, strange
 
 
 def test_a_side_output_replaces_only_an_earlier_side_output(spark, tmp_path):
-    own, export, foreign = (str(tmp_path / name) for name in ("own", "export", "foreign"))
+    own, an_export, foreign = (str(tmp_path / name) for name in ("own", "export", "foreign"))
     write_table(spark.range(5), own)
-    write_export(records_for(spark, [1], 3), export, Layout(3))
+    write_export(records_for(spark, [1], 3), an_export, Layout(3))
     spark.range(5).write.parquet(foreign)
 
     write_table(spark.range(1), own, replace=True)
     assert spark.read.parquet(own).count() == 1
-    for path in (export, foreign):
+    for path in (an_export, foreign):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), path, replace=True)
 
@@ -179,11 +179,13 @@ def joined_shards(path):
 @pytest.mark.parametrize("name", ["plain", "\u00e9 e\u0301%20#"])
 def test_a_large_shard_is_sorted_in_pieces_and_gives_the_same_file(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(large_shards, "_ROW_GROUP_BYTES", 300_000)
+    monkeypatch.setattr(export, "_LARGE_FILE_BYTES", 100_000)
     load_star(spark, tmp_path / "whole", sort_rows=10**6)
     load_star(spark, tmp_path / name, sort_rows=100)
     assert (joined_shards(tmp_path / "whole"), joined_shards(tmp_path / name)) == ([], ["shard=0"])
     assert export_files(tmp_path / name) == export_files(tmp_path / "whole")
-    by_spark = [sorted(rows(read_export(spark, str(tmp_path / folder)))) for folder in (name, "whole")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        by_spark = [sorted(rows(read_export(spark, str(tmp_path / folder)))) for folder in (name, "whole")]
     assert by_spark[0] == by_spark[1]
 
 
