@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphkiln.operators.skew import Lookup, group_rows, task_count
+from graphkiln.operators.skew import Lookup
+from graphkiln.settings import group_rows, task_count
 from graphkiln.storage import Workspace
 
 _MAX_LIST_LENGTH = 4096

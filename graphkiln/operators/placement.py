@@ -11,7 +11,8 @@ from graphkiln.functions.columns import ColumnLike, count_at_most
 from graphkiln.functions.integers import divide
 from graphkiln.functions.keys import has_key_length, is_in_partition, key_owner
 from graphkiln.layout import Layout
-from graphkiln.operators.skew import Lookup, sorted_constant, task_count
+from graphkiln.operators.skew import Lookup, sorted_constant
+from graphkiln.settings import task_count
 
 _SAMPLES_PER_FILE = 2048
 

@@ -1,13 +1,6 @@
 """Grouping, joining and numbering that stay balanced when one key holds a large share of all rows.
 
-Session settings tune them. None changes any result.
-
-``spark.graphkiln.groupRows``
-    A group or join key with about this many rows is spread over several tasks.
-``spark.graphkiln.broadcastRows``
-    A lookup table is broadcast only if it has at most this many rows.
-``spark.graphkiln.sortRows``
-    A shard with more records than this is sorted by many tasks, if it would hold up the others.
+See :mod:`graphkiln.settings` for the sizes at which they start to split and stop broadcasting.
 """
 
 from __future__ import annotations
@@ -18,11 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphkiln.functions.columns import ColumnLike, as_column, count_at_most
-
-GROUP_ROWS = "spark.graphkiln.groupRows"
-BROADCAST_ROWS = "spark.graphkiln.broadcastRows"
-SORT_ROWS = "spark.graphkiln.sortRows"
-_DEFAULTS = {GROUP_ROWS: 100_000, BROADCAST_ROWS: 1_000_000, SORT_ROWS: 1_000_000}
+from graphkiln.settings import broadcast_rows, group_rows
 
 _SAMPLES_PER_PIECE = 16
 _MAX_PIECES = 4096
@@ -54,7 +43,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str = "vid", row_count: int | None = None) -> None:
         """``row_count`` saves counting the table, if the caller knows a bound on it."""
         self._table, self._key = table, key
-        self._is_small = (table.count() if row_count is None else row_count) <= _setting(table, BROADCAST_ROWS)
+        self._is_small = (table.count() if row_count is None else row_count) <= broadcast_rows(table)
 
     def join(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` on their column ``on``."""
@@ -92,20 +81,6 @@ class Lookup:
         return scattered.join(copied, [on, "_salt"], how).drop("_salt")
 
 
-def group_rows(table: DataFrame) -> int:
-    return _setting(table, GROUP_ROWS)
-
-
-def sort_rows(table: DataFrame) -> int:
-    return _setting(table, SORT_ROWS)
-
-
-def task_count(table: DataFrame) -> int:
-    """How many tasks a shuffle should have if Spark is not free to choose: at least one for each core."""
-    spark = table.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def sorted_constant(bounded: DataFrame) -> tuple[Column, int]:
     """A table of known small size as one constant, sorted array of structs; and its length."""
     gathered = bounded.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
@@ -193,7 +168,3 @@ def _sample(rows: DataFrame) -> DataFrame:
     """A uniform sample with a hard size limit, dense enough to show every group that is worth splitting."""
     drawn = rows.withColumn("_draw", F.rand(0)).where(F.col("_draw") < _SAMPLES_PER_PIECE / group_rows(rows))
     return drawn.orderBy("_draw").limit(_SAMPLES_PER_PIECE * _MAX_PIECES).drop("_draw")
-
-
-def _setting(table: DataFrame, name: str) -> int:
-    return int(table.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from graphkiln.layout import Layout
 from graphkiln.operators.placement import sort_by_key
-from graphkiln.operators.skew import sort_rows, task_count
+from graphkiln.settings import sort_rows, task_count
 from graphkiln.storage import Folder, PrivateFolder, Workspace, file_writer, input_bytes
 
 _log = logging.getLogger(__name__)

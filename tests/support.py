@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from graphkiln.operators.skew import BROADCAST_ROWS, GROUP_ROWS, SORT_ROWS
+from graphkiln.settings import BROADCAST_ROWS, GROUP_ROWS, SORT_ROWS
 
 LARGE_SCALE_SETTINGS = {
     GROUP_ROWS: "8",

@@ -20,8 +20,8 @@ from graphkiln import (
     read_exports,
 )
 from graphkiln.operators.placement import place_by_key
-from graphkiln.operators.skew import SORT_ROWS
 from graphkiln.plans.maintenance import compact_versions
+from graphkiln.settings import SORT_ROWS
 from graphkiln.sources import export, large_shards
 from graphkiln.sources.export import arrange, publish, write_export
 from graphkiln.sources.outputs import write_table

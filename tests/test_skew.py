@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphkiln.operators.ids import number_rows
-from graphkiln.operators.skew import GROUP_ROWS, Lookup, keep_least, scan_in_order
+from graphkiln.operators.skew import Lookup, keep_least, scan_in_order
+from graphkiln.settings import GROUP_ROWS
 from tests.support import LARGE_SCALE_SETTINGS, physical_plan, rows, settings
 
 UNMERGED_TASKS = {**LARGE_SCALE_SETTINGS, GROUP_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
