@@ -35,7 +35,7 @@ def unpack(value: ColumnLike, schema: StructType | str) -> Column:
         label = f'"{field.name}":'
         rest = F.substring_index(text, label, -1)
         if family(field.dataType) == "text":
-            quoted = F.ltrim(F.substring_index(rest, '"', 2), F.lit('"'))
+            quoted = F.btrim(F.substring_index(rest, '"', 2), F.lit('"'))
             member = F.unbase64(quoted) if field.dataType == BinaryType() else quoted
         else:
             member = F.btrim(F.substring_index(rest, ",", 1), F.lit('"}')).try_cast(field.dataType)

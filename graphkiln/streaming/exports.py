@@ -15,9 +15,12 @@ from graphkiln.operators.changes import check_edge_changes, check_vertex_changes
 from graphkiln.operators.records import dedup_keys, edge_records, vertex_records
 from graphkiln.operators.shaping import distinct_edges
 from graphkiln.sources.edge_list import NAME_AND_COUNT, LineFormat, parse_edge_lines
-from graphkiln.sources.export import arrange, summarise_files
+from graphkiln.sources.export import summarise_files
 from graphkiln.streaming.runner import admit_batch, interleave, rows_of, start
-from graphkiln.streaming.tables import FolderTable
+from graphkiln.streaming.tables import ExportTable, FolderTable
+
+_DAILY_SCHEMA = "key binary, value binary, change_id long, arrival_day date, part int, shard int"
+_DAILY_FOLDERS = ("arrival_day", "part", "shard")
 
 
 def stream_load_edge_files(
@@ -35,13 +38,13 @@ def stream_load_edge_files(
     Malformed lines go to ``<rejects>/lines/batch=N``, or stop the stream if there is no such path.
     """
     _require_fixed_shards(layout)
-    export = FolderTable(output, "key binary, value binary, part int, shard int", ["part", "shard"])
+    export = ExportTable(output, "key binary, value binary, part int, shard int", ["part", "shard"], layout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         edges = admit_batch(parse_edge_lines(batch, line_format), rejects, "lines", batch_id)
         least_props = partial(dedup_keys, order_by=[unpack("value", edges.schema["props"].dataType)])
         records = edge_records(distinct_edges(edges), layout)
-        export.merge(records, batch_id, f"{checkpoint}/journal", least_props, partial(arrange, layout=layout))
+        export.merge(records, batch_id, f"{checkpoint}/journal", least_props)
 
     return start(lines, merge, output, checkpoint, interval=interval, rejects=rejects)
 
@@ -64,7 +67,7 @@ def stream_daily_exports(
     """
     _require_fixed_shards(layout)
     highest_change = partial(dedup_keys, order_by=[reverse_order("change_id")], within=["arrival_day"])
-    by_day_and_shard = partial(arrange, layout=layout, within=["arrival_day"])
+    days = ExportTable(output, _DAILY_SCHEMA, _DAILY_FOLDERS, layout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         def dated(checked: DataFrame, feed: str) -> DataFrame:
@@ -74,7 +77,7 @@ def stream_daily_exports(
         vertices = dated(check_vertex_changes(rows_of(batch, "vertex"), tag_schemas), "vertices")
         carry = ["change_id", "arrival_day"]
         records = edge_records(edges, layout, carry).union(vertex_records(vertices, layout, carry))
-        _daily_exports(output).merge(records, batch_id, f"{checkpoint}/journal", highest_change, by_day_and_shard)
+        days.merge(records, batch_id, f"{checkpoint}/journal", highest_change)
 
     changes = interleave(vertex=vertex_changes, edge=edge_changes)
     return start(changes, merge, output, checkpoint, interval=interval, rejects=rejects)
@@ -82,12 +85,7 @@ def stream_daily_exports(
 
 def daily_export_summary(spark: SparkSession, output: str) -> DataFrame:
     """A row per day and shard of the daily exports, with its records by kind and its range of keys."""
-    return summarise_files(_daily_exports(output).read(spark), "arrival_day", "part", "shard")
-
-
-def _daily_exports(output: str) -> FolderTable:
-    schema = "key binary, value binary, change_id long, arrival_day date, part int, shard int"
-    return FolderTable(output, schema, ["arrival_day", "part", "shard"], marks_top_folders=True)
+    return summarise_files(FolderTable(output, _DAILY_SCHEMA, _DAILY_FOLDERS).read(spark), *_DAILY_FOLDERS)
 
 
 def _require_fixed_shards(layout: Layout) -> None:

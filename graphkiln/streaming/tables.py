@@ -7,13 +7,24 @@ to one per key, and for which seeing the same rows twice changes nothing.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphkiln.sources.export import COMPLETE_MARK, FILE_OPTIONS, UPDATING_MARK, IncompleteExportError, is_complete
+from graphkiln.layout import Layout
+from graphkiln.sources.export import (
+    COMPLETE_MARK,
+    FILE_OPTIONS,
+    UPDATING_MARK,
+    IncompleteExportError,
+    arrange,
+    is_complete,
+    write_export,
+)
+from graphkiln.sources.large_shards import may_have_large_shards
 from graphkiln.sources.outputs import write_table
 from graphkiln.storage import Folder, PrivateFolder, file_writer
 
@@ -28,15 +39,11 @@ class FolderTable:
 
     Spark swaps rewritten folders one by one, so a crash in between could lose one. Their new contents are therefore
     written to a journal first, and a repeated batch that finds its journal entry publishes that.
-
-    With ``marks_top_folders``, each top-level folder is also marked as being updated or complete, so that it can be
-    read on its own.
     """
 
     path: str
     schema: str
     folders: Sequence[str]
-    marks_top_folders: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as the last finished batch left them."""
@@ -50,48 +57,60 @@ class FolderTable:
         return spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        with self._updating(rows.sparkSession):
+        with _updating(rows.sparkSession, [self.path]):
             self._write(self._balanced(rows), "append")
 
-    def merge(self, rows: DataFrame, batch_id: int, journal: str, combine: Step, arrange: Step | None = None) -> None:
-        """Rewrite the folders that ``rows`` fall into, and no others. ``arrange`` lays their contents out in files."""
-        spark = rows.sparkSession
-        folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.folders])
+    def merge(self, rows: DataFrame, batch_id: int, journal: str, combine: Step) -> None:
+        """Rewrite the folders that ``rows`` fall into, and no others."""
+        spark, folder = rows.sparkSession, _folder_name(self.folders)
         with _cached(rows):
             touched = [row[0] for row in rows.select(*self.folders).distinct().select(folder).collect()]
             if not touched:
                 Folder(spark, self.path).mark(COMPLETE_MARK)
                 return
             tops = {name.partition("/")[0] for name in touched}
-            is_touched = F.array_contains(F.split(F.lit(" ".join(touched)), " "), folder)
             if present := [f"{self.path}/{name}" for name in Folder(spark, self.path).names() if name in tops]:
                 current = spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
-                rows = rows.unionByName(current.where(is_touched))
-            with _journaled(combine(rows), journal, batch_id) as contents, self._updating(spark, tops):
-                self._write((arrange or self._balanced)(contents), "overwrite", partitionOverwriteMode="dynamic")
+                rows = rows.unionByName(current.where(folder.isin(touched)))
+            with _journaled(combine(rows), journal, batch_id) as contents, _updating(spark, [self.path]):
+                self._replace_folders(contents, touched)
 
     def rewrite(self, rows: DataFrame, batch_id: int, journal: str) -> None:
         """Replace the whole table by rows that may be computed from it."""
-        with _journaled(rows, journal, batch_id) as contents, self._updating(rows.sparkSession):
+        with _journaled(rows, journal, batch_id) as contents, _updating(rows.sparkSession, [self.path]):
             self._write(contents, "overwrite", partitionOverwriteMode="static")
 
+    def _replace_folders(self, contents: DataFrame, names: list[str]) -> None:
+        self._write(self._balanced(contents), "overwrite", partitionOverwriteMode="dynamic")
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Few files for small folders, and many tasks for large ones."""
-        return rows.hint("rebalance", *self.folders)
+        """Few files for small folders and many tasks for large ones, where Spark can adapt. Stateful queries cannot."""
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", *self.folders) if is_adaptive else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         file_writer(rows).mode(mode).options(**FILE_OPTIONS, **options).partitionBy(*self.folders).parquet(self.path)
 
-    @contextlib.contextmanager
-    def _updating(self, spark: SparkSession, tops: Iterable[str] = ()) -> Iterator[None]:
-        paths = [self.path, *(f"{self.path}/{top}" for top in tops if self.marks_top_folders)]
-        folders = [Folder(spark, path) for path in paths]
-        with contextlib.ExitStack() as marks:
-            for folder in folders:
-                marks.enter_context(folder.marked_until_done(UPDATING_MARK))
-            yield
-            for folder in folders:
-                folder.mark(COMPLETE_MARK)
+
+@dataclass(frozen=True)
+class ExportTable(FolderTable):
+    """A table whose last two folder levels are ``part`` and ``shard``: one export, or one in each folder above."""
+
+    layout: Layout
+
+    def _replace_folders(self, contents: DataFrame, names: list[str]) -> None:
+        within = self.folders[:-2]
+        shards_by_export = Counter("/".join(name.split("/")[:-2]) for name in names)
+        # A large batch usually touches all shards. The bulk writer then does the job, as it can spread large ones.
+        whole = [export for export, shards in shards_by_export.items() if shards == self.layout.shards]
+        in_bulk = whole if may_have_large_shards(contents) else []
+        with _updating(contents.sparkSession, [f"{self.path}/{export}" for export in shards_by_export if export]):
+            for export in in_bulk:
+                records = contents.where(_folder_name(within) == export).drop(*within)
+                write_export(records, f"{self.path}/{export}", self.layout, replace=True)
+            if len(in_bulk) < len(shards_by_export):
+                others = contents.where(~_folder_name(within).isin(in_bulk))
+                self._write(arrange(others, self.layout, within), "overwrite", partitionOverwriteMode="dynamic")
 
 
 @dataclass(frozen=True)
@@ -115,6 +134,23 @@ class UpsertTable:
             self.files.merge(rows, batch_id, journal, self.combine)
 
 
+def _folder_name(columns: Sequence[str]) -> Column:
+    """The folder of each row, such as ``part=1/shard=0``."""
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns])
+
+
+@contextlib.contextmanager
+def _updating(spark: SparkSession, paths: Sequence[str]) -> Iterator[None]:
+    """Keep readers away from the folders until the block has succeeded."""
+    folders = [Folder(spark, path) for path in paths]
+    with contextlib.ExitStack() as marks:
+        for folder in folders:
+            marks.enter_context(folder.marked_until_done(UPDATING_MARK))
+        yield
+        for folder in folders:
+            folder.mark(COMPLETE_MARK)
+
+
 @contextlib.contextmanager
 def _cached(rows: DataFrame) -> Iterator[None]:
     """Keep rows that are read twice. Their lineage stays, so losing an executor only costs time."""

@@ -88,5 +88,11 @@ def export_records(path: str) -> dict[bytes, bytes]:
     return {key: value for records in export_files(path).values() for key, value in records}
 
 
+def joined_shards(path: str) -> list[str]:
+    """The shard folders whose file was joined from sorted pieces."""
+    files = Path(path).glob("part=*/shard=*/*.parquet")
+    return [file.parent.name for file in files if "arrow" in pq.read_metadata(file).created_by]
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -26,7 +25,7 @@ from graphkiln.sources import export, large_shards
 from graphkiln.sources.export import arrange, publish, write_export
 from graphkiln.sources.outputs import write_table
 from tests import model
-from tests.support import export_files, export_records, rows, settings
+from tests.support import export_files, export_records, joined_shards, rows, settings
 
 
 def records_for(spark, vids, partitions):
@@ -171,11 +170,6 @@ def load_star(spark, path, sort_rows, **options):
         bulk_load_table(star, EdgeMapping("hub", "id", props={"id": "int"}), str(path), Layout(10, 2), **options)
 
 
-def joined_shards(path):
-    files = Path(path).glob("part=*/shard=*/*.parquet")
-    return [file.parent.name for file in files if "arrow" in pq.read_metadata(file).created_by]
-
-
 @pytest.mark.parametrize("name", ["plain", "\u00e9 e\u0301%20#"])
 def test_a_large_shard_is_sorted_in_pieces_and_gives_the_same_file(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(large_shards, "_ROW_GROUP_BYTES", 300_000)

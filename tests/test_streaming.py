@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from graphkiln import IncompleteExportError, Layout, bulk_load_edges, read_export
 from graphkiln.operators.changes import EDGE_FEED_SCHEMA, VERTEX_FEED_SCHEMA
+from graphkiln.settings import SORT_ROWS
 from graphkiln.streaming.dangling import read_edge_statuses, stream_hold_dangling_edges
 from graphkiln.streaming.exports import stream_daily_exports, stream_load_edge_files
 from graphkiln.streaming.latest_edges import read_latest_edges, stream_latest_edges
@@ -16,7 +17,7 @@ from graphkiln.streaming.runner import edge_change_stream, line_stream, vertex_c
 from graphkiln.streaming.tables import FolderTable
 from graphkiln.streaming.traffic import read_partition_traffic, stream_partition_traffic
 from tests import model
-from tests.support import export_files, export_records, rows
+from tests.support import export_files, export_records, joined_shards, rows, settings
 
 LAYOUT = Layout(100)
 DAY = 86_400
@@ -96,6 +97,34 @@ def test_streamed_files_equal_a_bulk_load_despite_a_crash(spark, tmp_path, out,
     assert sorted(row.line_text for row in set_aside) == ["header", "header", "only,bad"]
 
 
+def test_a_streamed_supernode_is_sorted_in_pieces(spark, tmp_path, out):
+    inbox, layout = tmp_path / "inbox", Layout(10)
+    inbox.mkdir()
+    for name, leaves in (("a.txt", range(1, 300)), ("b.txt", range(200, 500))):
+        (inbox / name).write_text("".join(f"0,{leaf},{name},1\n" for leaf in leaves))
+    with settings(spark, {SORT_ROWS: "10"}):
+        lines = line_stream(spark, str(inbox), max_files=1)
+        stream_load_edge_files(lines, out, str(tmp_path / "checkpoint"), layout).awaitTermination()
+    bulk_load_edges(spark, str(inbox), str(tmp_path / "bulk"), layout)
+    assert "shard=0" in joined_shards(out) and export_files(out) == export_files(tmp_path / "bulk")
+
+
+def test_one_batch_can_rewrite_a_whole_day_and_part_of_another(spark, feeds, out):
+    def run():
+        inputs = (feeds.vertices, feeds.edges, feeds.tags)
+        with settings(spark, {SORT_ROWS: "1"}):
+            stream_daily_exports(*inputs, out, feeds.checkpoint, Layout(2)).awaitTermination()
+
+    feeds.edge(1, 0, 1, arrived=0)
+    feeds.edge(2, 0, 1, arrived=DAY)
+    run()
+    feeds.edge(3, 0, 2, arrived=0)
+    feeds.edge(4, 0, 3, arrived=DAY)
+    run()
+    days = [export_files(f"{out}/arrival_day=1970-01-0{day}") for day in (1, 2)]
+    assert [[len(day[place]) for place in sorted(day)] for day in days] == [[3, 1], [2, 2]]
+
+
 def test_a_new_stream_does_not_take_over_a_folder_in_use(spark, feeds, out):
     spark.range(1).write.parquet(out)
     with pytest.raises(FileExistsError):
