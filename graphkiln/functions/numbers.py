@@ -52,7 +52,13 @@ def shortest_text(number: ColumnLike) -> Column:
     """
     printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
     number = as_column(number)
-    return F.when(number.isNotNull(), F.reflect(printer, F.lit("toString"), number, F.lit(True)))
+    printed = F.when(number.isNotNull(), F.reflect(printer, F.lit("toString"), number, F.lit(True)))
+
+    # The printer always works out two digits, though one identifies some of the very smallest numbers.
+    one_digit, is_float = F.format_string("%.0E", number), F.typeof(number) == "float"
+    read_back = F.when(is_float, one_digit.try_cast("float")).otherwise(one_digit.try_cast("double"))
+    is_tiny = (number != 0) & (F.abs(number) < 1e-40)
+    return F.when(is_tiny & (read_back == number), F.replace(one_digit, F.lit("E"), F.lit(".0E"))).otherwise(printed)
 
 
 def readable_size(byte_count: ColumnLike) -> Column:

@@ -127,8 +127,8 @@ def accounts(draw):
         "area_code": (pa.int16(), [0, 256, -32768]),
         "login_days": (_INT, [0, 65536, -(2**31)]),
         "points": (_LONG, [*COUNTS, 2**32, 2**53 + 1]),
-        "trust": (pa.float32(), [*reals, 3.4028234e38]),
-        "balance": (pa.float64(), [*reals, 1.7976931348623157e308, 1e-300, 12345678.9]),
+        "trust": (pa.float32(), [*reals, 3.4028234e38, 1e-45]),
+        "balance": (pa.float64(), [*reals, 1.7976931348623157e308, 1e-300, 5e-324, 12345678.9]),
         "bio": (_TEXT, NAMES),
         "legacy_code": (_BYTES, [b"", b"12", b"-0", b"1.5", b" 7", b"\xff", b"\xc3(", b"a\x00b", b"\xfe" * 200]),
         "quota_text": (_TEXT, INTEGERS * 3 + BAD_INTEGERS),

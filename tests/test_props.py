@@ -80,7 +80,7 @@ def test_numbers_widen_to_the_nearest_double(spark):
 
 def test_numbers_print_in_java_notation(spark):
     known = {5.0: "5.0", -0.0: "-0.0", 0.001: "0.001", 0.00025: "2.5E-4", 1e7: "1.0E7", 2e23: "2.0E23"}
-    known |= {float("nan"): "NaN", float("-inf"): "-Infinity"}
+    known |= {5e-324: "5.0E-324", -1e-300: "-1.0E-300", float("nan"): "NaN", float("-inf"): "-Infinity"}
     assert coerced(spark, known, "double", "string") == list(known.values())
     assert coerced(spark, [0.1, 1e10], "float", "string") == ["0.1", "1.0E10"]
     assert coerced(spark, [LONG_MIN], "long", "string") == [str(LONG_MIN)]
@@ -91,6 +91,7 @@ def test_numbers_print_in_java_notation(spark):
 def test_numbers_print_with_the_fewest_digits(spark, data_type, code, kind):
     numbers = struct.unpack(f"3000{code}", random.Random(6).randbytes(3000 * struct.calcsize(code)))
     finite = [number for number in numbers if np.isfinite(number)]
+    finite += [multiple * float(np.finfo(kind).smallest_subnormal) for multiple in range(-30, 1000)]
     printed = coerced(spark, finite, data_type, "string")
     assert list(map(Decimal, printed)) == [Decimal(np.format_float_scientific(kind(number))) for number in finite]
 
