@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str | int
@@ -21,6 +21,19 @@ def column_named(name: str) -> Column:
     return F.col(f"`{escaped}`")
 
 
+def spare_name(table: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's columns has, in any letter case."""
+    taken, name = {column.lower() for column in table.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` as one expression that computes ``value`` once, however often the body mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     """The result of the first true condition, or null if there is none."""
     chain = None

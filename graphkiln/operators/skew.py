@@ -9,12 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from graphkiln.functions.columns import ColumnLike, as_column, count_at_most
-from graphkiln.settings import broadcast_rows, group_rows
+from graphkiln.functions.columns import ColumnLike, as_column, column_named, count_at_most, spare_name
+from graphkiln.settings import broadcast_bytes, broadcast_rows, group_rows, task_count
 
 _SAMPLES_PER_PIECE = 16
 _MAX_PIECES = 4096
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def keep_least(
@@ -33,6 +35,41 @@ def ranked(keep: Sequence[str], order_by: Sequence[ColumnLike]) -> Column:
     return F.struct(*[as_column(column).alias(f"_rank{i}") for i, column in enumerate(order_by)], *keep)
 
 
+def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
+    """Whether a table is small enough to broadcast, both in rows and in measured, uncompressed bytes.
+
+    ``row_count``, a known bound, saves measuring a table whose columns all have a fixed width.
+    """
+    lengths = [_length(field) for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    sizes = []
+    if lengths or row_count is None:
+        row_count, *sizes = table.agg(F.count("*"), *[F.zeroifnull(F.sum(length)) for length in lengths]).first()
+    total = 8 * len(table.columns) * row_count + sum(sizes)
+    return row_count <= broadcast_rows(table) and total <= broadcast_bytes(table)
+
+
+def _length(field: T.StructField) -> Column:
+    value = column_named(field.name)
+    return F.octet_length(value if isinstance(field.dataType, T.BinaryType) else value.cast("string"))
+
+
+def balanced_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[ColumnLike]
+) -> DataFrame:
+    """An inner or left join in which any key may hold most of ``rows``, though only a few rows of ``table``.
+
+    A table that is measured to be small is broadcast. Otherwise each key's rows are scattered over the tasks by
+    the hash of ``spread_by``, and a table row is copied to just the places that ask for it. Both sides are read
+    twice, so they should be scans.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salt = spare_name(rows, "salt")
+    scattered = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), task_count(rows)))
+    copies = scattered.select(*keys, salt).distinct().join(table, list(keys))
+    return scattered.join(copies, [*keys, salt], how).drop(salt)
+
+
 class Lookup:
     """A narrow table with one row per key, to be joined to rows among which some keys are very common.
 
@@ -43,7 +80,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str = "vid", row_count: int | None = None) -> None:
         """``row_count`` saves counting the table, if the caller knows a bound on it."""
         self._table, self._key = table, key
-        self._is_small = (table.count() if row_count is None else row_count) <= broadcast_rows(table)
+        self._is_small = fits_broadcast(table, row_count)
 
     def join(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` on their column ``on``."""

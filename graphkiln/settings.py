@@ -19,6 +19,11 @@ def broadcast_rows(table: DataFrame) -> int:
     return _whole_number(table, BROADCAST_ROWS, default=1_000_000, least=0)
 
 
+def broadcast_bytes(table: DataFrame) -> int:
+    """Nor may it be larger than this, which is the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def sort_rows(table: DataFrame) -> int:
     """A shard with more records than this is sorted by many tasks, if it would hold up the others."""
     return _whole_number(table, SORT_ROWS, default=1_000_000, least=1)
