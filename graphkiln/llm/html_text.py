@@ -22,6 +22,7 @@ from graphkiln.llm.tables import in_python, text_of
 _LEAST_PART = 0.5
 # A block with several links that make up this share of its text is a menu.
 _MENU_SHARE = 0.8
+_TITLE_CHARS = 200
 
 # Tags, ARIA roles and words of class names and ids that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
@@ -111,26 +112,33 @@ def _density(node: Node, page_link_share: float) -> float:
 
 
 def _sum_densities(nodes: list[Node]) -> None:
-    """Give each node its density, the sum of its children's, and its ``heart``: where below it that sum is largest."""
+    """Give each node its density, the sum of its children's, and its ``heart``: where below it that sum is largest.
+
+    Furniture adds nothing to these sums, nor to ``kept_chars`` and ``keeps_title``.
+    """
     # The base of the logarithm would fall to 1 on a page without links.
     page_link_share = max(nodes[0].link_chars / max(nodes[0].chars, 1), 0.05)
     for node in reversed(nodes):
         if node.is_furniture:
             continue
         children = [child for child in node.children if not child.is_furniture]
+        node.kept_chars = len(node.text) + sum(child.kept_chars for child in children)
+        node.keeps_title = node.tag == "h1" and node.chars > 0 or any(child.keeps_title for child in children)
         node.density = _density(node, page_link_share)
         node.density_sum = sum(child.density for child in children)
         node.heart = max([node, *(child.heart for child in children)], key=lambda heart: heart.density_sum)
 
 
 def _choose_parts(body: Node) -> set[Node]:
-    heart = body.heart
+    articles = list(_outermost(body, lambda node: node.tag == "article"))
+    titled_articles = [article for article in articles if article.keeps_title]
+    heart = max([node.heart for node in titled_articles or [body]], key=lambda node: node.density_sum)
     path = list(_up_from(heart))
-    if article := next((node for node in reversed(path) if node.tag == "article"), None):
-        return {article}
-    articles = list(_outermost(heart, lambda node: node.tag == "article"))
-    if any(article.has_title for article in articles) or 2 * sum(map(_kept_chars, articles)) > _kept_chars(heart):
-        return set(articles)
+    if enclosing := set(articles).intersection(path):
+        return enclosing
+    enclosed = set(_outermost(heart, lambda node: node.tag == "article"))
+    if 2 * sum(article.kept_chars for article in enclosed) > heart.kept_chars:
+        return enclosed
 
     threshold = min(node.density for node in path)
     parts, pending = set(), [next((node for node in path if node.tag == "main"), body)]
@@ -141,8 +149,8 @@ def _choose_parts(body: Node) -> set[Node]:
             pending += [child for child in node.children if not child.is_furniture]
 
     # The title, and whatever else stands beside the heart, belongs to the article if it adds only a little.
-    titled = next((node for node in path if any(_outermost(node, lambda inner: inner.tag == "h1"))), body)
-    if titled is not body and _kept_chars(titled) <= 2 * _kept_chars(heart) + 200:
+    titled = next((node for node in path if node.keeps_title), body)
+    if titled is not body and titled.kept_chars <= 2 * heart.kept_chars + _TITLE_CHARS:
         parts.add(titled)
     return parts
 
@@ -168,7 +176,3 @@ def _outermost(root: Node, wanted: Callable[[Node], bool]) -> Iterator[Node]:
 
 def _is_text(node: Node) -> bool:
     return bool(node.text)
-
-
-def _kept_chars(root: Node) -> int:
-    return sum(block.chars for block in _outermost(root, _is_text))

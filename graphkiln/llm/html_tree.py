@@ -46,8 +46,8 @@ class Node:
     """A block element, or a run of text between blocks. Counts cover all that lies below it, inline tags included."""
 
     text = names = ""
-    chars = link_chars = tags = links = 0
-    has_title = in_article = is_furniture = False
+    chars = link_chars = tags = links = kept_chars = 0
+    has_title = keeps_title = in_article = is_furniture = False
     density = density_sum = 0.0
     heart: Node
 
