@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -25,7 +26,7 @@ class ArchiveSplit:
     """The records that begin from ``start`` up to ``end``. Their bytes may reach beyond."""
 
     def __init__(self, uri: str, start: int, end: int) -> None:
-        system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        system, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(uri, safe=":/@%")))
         self._uri, self._file = uri, system.open_input_file(path)
         self._size = self._file.size()
         self._start, self._end = start, min(end, self._size)
