@@ -20,10 +20,9 @@ from graphkiln.storage import Workspace
 
 ALLOW, BLOCK = "allow", "block"
 
-# Patterns for addresses that seldom lead to text worth training on.
+# Words of domain names, and then whole patterns, for addresses that seldom lead to text worth training on.
+_UNWANTED_TRADES = "ads adserver adult bets betting casino escort payday pills porn spam viagra warez xxx".split()
 COMMON_PATTERNS = (
-    ("||ads.", BLOCK),
-    ("||adserver.", BLOCK),
     ("/adclick^", BLOCK),
     ("/banners/", BLOCK),
     ("/cgi-bin/", BLOCK),
@@ -39,12 +38,7 @@ COMMON_PATTERNS = (
     ("^phpsessid=", BLOCK),
     ("^replytocom=", BLOCK),
     *((f".{ending}|", BLOCK) for ending in "css js gif jpg png mp3 mp4 exe".split()),
-    *(
-        (f"{before}{trade}{after}", BLOCK)
-        for trade in "betting casino escort payday pills porn viagra warez xxx".split()
-        for before in ("||", "-")
-        for after in (".", "-*.*/")
-    ),
+    *((form.format(trade), BLOCK) for trade in _UNWANTED_TRADES for form in ("||{}.", "||{}-", "-{}.")),
     ("/docs/", ALLOW),
     ("/help/", ALLOW),
 )
