@@ -45,20 +45,14 @@ def parse_double(text: ColumnLike) -> Column:
 
 
 def shortest_text(number: ColumnLike) -> Column:
-    """A float or double in Java notation, with the fewest digits that identify it.
+    """A float or double in Java notation, with the fewest digits that identify it, but at least two.
 
     A cast would depend on the JVM: before Java 19 it prints 2e23 as ``1.9999999999999998E23``. The printer
     in Jackson, which ships with Spark, gives the same text everywhere.
     """
     printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
     number = as_column(number)
-    printed = F.when(number.isNotNull(), F.reflect(printer, F.lit("toString"), number, F.lit(True)))
-
-    # The printer always works out two digits, though one identifies some of the very smallest numbers.
-    one_digit, is_float = F.format_string("%.0E", number), F.typeof(number) == "float"
-    read_back = F.when(is_float, one_digit.try_cast("float")).otherwise(one_digit.try_cast("double"))
-    is_tiny = (number != 0) & (F.abs(number) < 1e-40)
-    return F.when(is_tiny & (read_back == number), F.replace(one_digit, F.lit("E"), F.lit(".0E"))).otherwise(printed)
+    return F.when(number.isNotNull(), F.reflect(printer, F.lit("toString"), number, F.lit(True)))
 
 
 def readable_size(byte_count: ColumnLike) -> Column:

@@ -7,8 +7,9 @@ _WITH_TEXTS = """(SELECT * REPLACE (coalesce(quota_text, '') AS quota_text, coal
 
 
 def _java_text(number: str) -> str:
-    """Rearrange the shortest digits, which DuckDB prints, into Java's notation."""
-    printed = f"abs({number})::VARCHAR"
+    """Rearrange the shortest digits, which DuckDB prints, into Java's notation, which has at least two."""
+    has_one_digit = f"regexp_full_match(abs({number})::VARCHAR, '[1-9]e-[0-9]+')"
+    printed = f"if({has_one_digit}, printf('%.1e', abs({number})::DOUBLE), abs({number})::VARCHAR)"
     whole, fraction = (rf"regexp_extract({printed}, '^([0-9]+)\.?([0-9]*)', {i})" for i in (1, 2))
     digits = f"trim({whole} || {fraction}, '0')"
     exponent = f"""coalesce(try_cast(split_part({printed}, 'e', 2) AS INT), 0)

@@ -80,7 +80,7 @@ def test_numbers_widen_to_the_nearest_double(spark):
 
 def test_numbers_print_in_java_notation(spark):
     known = {5.0: "5.0", -0.0: "-0.0", 0.001: "0.001", 0.00025: "2.5E-4", 1e7: "1.0E7", 2e23: "2.0E23"}
-    known |= {5e-324: "5.0E-324", -1e-300: "-1.0E-300", float("nan"): "NaN", float("-inf"): "-Infinity"}
+    known |= {5e-324: "4.9E-324", -1e-300: "-1.0E-300", float("nan"): "NaN", float("-inf"): "-Infinity"}
     assert coerced(spark, known, "double", "string") == list(known.values())
     assert coerced(spark, [0.1, 1e10], "float", "string") == ["0.1", "1.0E10"]
     assert coerced(spark, [LONG_MIN], "long", "string") == [str(LONG_MIN)]
