@@ -1,12 +1,13 @@
 """Build, maintain and audit bulk-load exports for a partitioned, versioned property graph, with PySpark."""
 
 from graphkiln.functions.props import SchemaError
-from graphkiln.layout import Layout
+from graphkiln.layout import Layout, LayoutError
 from graphkiln.operators.checks import BadRowError, accepted, rejected, require_valid
 from graphkiln.operators.graph import EdgeMapping, VertexMapping
 from graphkiln.plans.loads import (
     bulk_load_edges,
     bulk_load_graph,
+    bulk_load_ranged_edges,
     bulk_load_records,
     bulk_load_table,
     bulk_load_tables,
@@ -21,12 +22,14 @@ __all__ = [
     "EdgeMapping",
     "IncompleteExportError",
     "Layout",
+    "LayoutError",
     "LineFormat",
     "SchemaError",
     "VertexMapping",
     "accepted",
     "bulk_load_edges",
     "bulk_load_graph",
+    "bulk_load_ranged_edges",
     "bulk_load_records",
     "bulk_load_table",
     "bulk_load_tables",

@@ -37,30 +37,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load_edges(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load edge-list text files."""
-    loads.bulk_load_edges(spark, options.inputs, line_format=_line_format(options), **_load_settings(options))
+    loads.bulk_load_edges(spark, options.inputs, line_format=_line_format(options), **_target(options))
 
 
 def _load_edge_table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a Parquet table as edges."""
     mapping = EdgeMapping(options.src, options.dst, options.edge_type, options.rank_by or 0, **_mapped(options))
-    loads.bulk_load_table(spark.read.parquet(*options.inputs), mapping, **_load_settings(options))
+    loads.bulk_load_table(spark.read.parquet(*options.inputs), mapping, **_target(options))
 
 
 def _load_vertex_table(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a Parquet table as vertices."""
     mapping = VertexMapping(options.vid, options.tag_id, **_mapped(options))
-    loads.bulk_load_table(spark.read.parquet(*options.inputs), mapping, **_load_settings(options))
+    loads.bulk_load_table(spark.read.parquet(*options.inputs), mapping, **_target(options))
 
 
 def _load_feeds(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a vertex and an edge change feed together."""
     tables = [spark.read.parquet(path) for path in (options.vertices, options.edges, options.tag_schemas)]
-    loads.bulk_load_graph(*tables, **_load_settings(options))
+    loads.bulk_load_graph(*tables, **_target(options))
 
 
 def _load_records(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a Parquet table of ready-made keys and values."""
-    loads.bulk_load_records(spark.read.parquet(*options.inputs), **_load_settings(options))
+    loads.bulk_load_records(spark.read.parquet(*options.inputs), **_target(options))
 
 
 def _follow_edges(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -101,7 +101,19 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
 def _reshard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite exports for a store with another layout."""
     stored = read_exports(spark, options.inputs)
-    maintenance.reshard_export(stored, options.output, options.old_layout, _layout(options), replace=options.replace)
+    maintenance.reshard_export(stored, options.output, options.old_layout, _layout(options), **_policy(options))
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite exports with one edge type converted to a new schema."""
+    stored = read_exports(spark, options.inputs)
+    maintenance.migrate_edge_schema(stored, options.edge_type, options.old_props, options.new_props, **_target(options))
+
+
+def _rekey(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite exports with new vertex ids."""
+    new_ids = spark.read.parquet(options.new_ids)
+    maintenance.rekey_stored_graph(read_exports(spark, options.inputs), new_ids, **_target(options))
 
 
 def _manifest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,11 +143,11 @@ def _layout(options: argparse.Namespace) -> Layout:
 
 
 def _target(options: argparse.Namespace) -> dict:
-    return {"output": options.output, "layout": _layout(options), "replace": options.replace}
+    return {"output": options.output, "layout": _layout(options), **_policy(options)}
 
 
-def _load_settings(options: argparse.Namespace) -> dict:
-    return {**_target(options), "rejects": options.rejects}
+def _policy(options: argparse.Namespace) -> dict:
+    return {"rejects": options.rejects, "replace": options.replace}
 
 
 def _mapped(options: argparse.Namespace) -> dict:
@@ -172,12 +184,15 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"required": True, "help": "the folder to write"},
         "--layout": {"type": a_layout, "required": True, "metavar": "PxS", "help": "partitions and files in each"},
         "--old-layout": {"type": a_layout, "required": True, "metavar": "PxS", "help": "the layout of the inputs"},
-        "--file-records": {"type": int, "help": "cut partitions by key range into files of about this many records"},
-        "--replace": {"action": "store_true", "help": "write over an earlier or unfinished export"},
+        "--file-records": {"type": int, "help": "cut partitions by key range into files of this many records"},
+        "--replace": {"action": "store_true", "help": "write over an earlier export"},
         "--rejects": {"help": "set bad rows aside in this folder instead of failing"},
         "--checkpoint": {"required": True, "help": "the folder in which the stream keeps its progress"},
         "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
         "--props": {"type": a_declaration, "default": {}, "metavar": "NAME:TYPE,...", "help": "the properties"},
+        "--old-props": {"type": a_declaration, "required": True, "metavar": "NAME:TYPE,..."},
+        "--new-props": {"type": a_declaration, "required": True, "metavar": "NAME:TYPE,..."},
+        "--new-ids": {"required": True, "help": "a Parquet table with vid and new_vid columns"},
         "--edge-type": {"type": int, "default": 1},
         "--edge-rank": {"type": int, "default": 0},
         "--version": {"type": int, "default": 0, "help": "the version of every edge"},
@@ -195,22 +210,24 @@ def _parser() -> argparse.ArgumentParser:
         "--records": {"required": True, "help": "a Parquet table with key and value columns"},
         "--hops": {"type": int, "default": 3},
     }
-    target = "--output --layout --file-records --replace"
-    lines = "--props --edge-type --edge-rank --version --rejects"
-    mapped = "--props --dated-by --zone --natural-keys --rejects"
+    target = "--output --layout --file-records --replace --rejects"
+    lines = "--props --edge-type --edge-rank --version"
+    mapped = "--props --dated-by --zone --natural-keys"
     commands: dict[str, tuple[Handler, str]] = {
         "load-edges": (_load_edges, f"inputs {target} {lines}"),
         "load-edge-table": (_load_edge_table, f"inputs {target} --src --dst --edge-type --rank-by {mapped}"),
         "load-vertex-table": (_load_vertex_table, f"inputs {target} --vid --tag-id {mapped}"),
-        "load-feeds": (_load_feeds, f"--vertices --edges --tag-schemas {target} --rejects"),
-        "load-records": (_load_records, f"inputs {target} --rejects"),
-        "follow-edges": (_follow_edges, f"inbox --output --layout --checkpoint --interval {lines}"),
+        "load-feeds": (_load_feeds, f"--vertices --edges --tag-schemas {target}"),
+        "load-records": (_load_records, f"inputs {target}"),
+        "follow-edges": (_follow_edges, f"inbox --output --layout --checkpoint --interval --rejects {lines}"),
         "merge": (_merge, f"inputs --records {target}"),
         "compact": (_compact, f"inputs {target}"),
         "repair": (_repair, f"inputs {target}"),
         "erase": (_erase, f"inputs --vertices {target}"),
         "extract": (_extract, f"inputs --vertices --hops {target}"),
         "reshard": (_reshard, f"inputs --old-layout {target}"),
+        "migrate": (_migrate, f"inputs --edge-type --old-props --new-props {target}"),
+        "rekey": (_rekey, f"inputs --new-ids {target}"),
         "manifest": (_manifest, "export"),
         "verify": (_verify, "inputs --layout --file-records"),
     }

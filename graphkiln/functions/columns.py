@@ -51,11 +51,13 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def count_at_most(ascending: Column, probe: Column, length: int) -> Column:
-    """How many of the ``length`` elements of a sorted array are at most ``probe``, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))])
+def with_count_at_most(table: DataFrame, name: str, ascending: Column, probe: Column, longest: int) -> DataFrame:
+    """Add how many elements of a sorted array, of up to ``longest``, are at most ``probe``.
 
-    def step(found: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ascending, found + stride) <= probe, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), step)
+    The binary search is unrolled into projections. These run in generated code, which never copies the array.
+    """
+    found, table = F.col(name), table.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        further = found + (1 << bit)
+        table = table.withColumn(name, F.when(F.try_element_at(ascending, further) <= probe, further).otherwise(found))
+    return table

@@ -147,6 +147,13 @@ def moved_key(key: ColumnLike, part: ColumnLike) -> Column:
     return F.concat(key_header(part), _field(key, OWNER_AT, EDGE_KEY_BYTES))
 
 
+def key_with_ends(key: ColumnLike, part: ColumnLike, owner: ColumnLike, dst: ColumnLike) -> Column:
+    """The same key for another owner and, if it is an edge key, another destination."""
+    between = _field(key, TYPE_AT, DST_AT - TYPE_AT)
+    rest = F.when(is_edge(key), F.concat(little_endian(dst), version_bytes(key))).otherwise(F.lit(b""))
+    return F.concat(key_header(part), little_endian(owner), between, rest)
+
+
 def key_fault(key: ColumnLike, owner: ColumnLike, layout: Layout) -> Column:
     """Why a key is not *sound*: ``length``, ``partition`` or ``type``. Null for a sound key.
 

@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from graphkiln.functions.columns import ColumnLike, as_column, first_match
-from graphkiln.functions.props import PROP_TYPES, coerce, family
+from graphkiln.functions.props import PROP_TYPES, coerce, family, prop_type
 
 EMPTY_VALUE = b"{}"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NOT_NUMBERS = ("NaN", "Infinity", "-Infinity")
+
+# For each stored type, what Spark calls the JSON values that may hold it.
+_VARIANT_TYPES = {
+    "boolean": ("BOOLEAN",),
+    "long": ("BIGINT",),
+    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
+    "string": ("STRING",),
+}
 
 
 def pack(props: ColumnLike) -> Column:
@@ -70,7 +79,7 @@ def pack_by_position(converted_values: ColumnLike, declared_types: ColumnLike) -
     """Pack the result of ``convert_raw_values`` as ``pack`` would, under the names ``p1``, ``p2`` and so on."""
 
     def member(text: Column, index: Column) -> Column:
-        is_quoted = (F.get(declared_types, index) == "string") | text.isin("NaN", "Infinity", "-Infinity")
+        is_quoted = (F.get(declared_types, index) == "string") | text.isin(*_NOT_NUMBERS)
         literal = F.when(is_quoted, F.btrim(F.to_json(F.array(text)), F.lit("[]"))).otherwise(text)
         return F.concat(F.lit('"p'), (index + 1).cast("string"), F.lit('":'), literal)
 
@@ -95,8 +104,12 @@ def untrusted_members(value: ColumnLike, names: list[str]) -> Column:
     return F.when(F.is_valid_utf8(text), F.transform(F.array(parsed), first_if_alone)[0])
 
 
-def typed_member(member: Column, json_type: str, default: object) -> Column:
-    """A variant's value if it has exactly this type, the default if it is absent or null, else null."""
-    found = F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
-    exact = member.try_cast(json_type)
-    return F.when(found == json_type.upper(), exact).when(found == "VOID", F.lit(default).cast(json_type))
+def typed_member(member: Column, declared: str) -> Column:
+    """A variant's value if it is of a declared type, that type's default if it is absent or null, else null."""
+    target = prop_type(declared)
+    found = F.substring_index(F.coalesce(F.schema_of_variant(member), F.lit("VOID")), "(", 1)
+    fits = found.isin(*_VARIANT_TYPES[target.stored_as])
+    if target.stored_as == "double":
+        fits |= member.try_cast("string").isin(*_NOT_NUMBERS)
+    default = F.lit(target.default).cast(target.stored_as)
+    return F.when(found == "VOID", default).when(fits, member.try_cast(target.stored_as))

@@ -14,6 +14,10 @@ MAX_PARTITIONS = 2**23 - 1
 MAX_SHARDS = 2**31 - 1
 
 
+class LayoutError(ValueError):
+    """Stored records were written for another number of partitions than a job was given."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """A store of ``partitions`` partitions, each written as at most ``sub_partitions`` files (shards).
@@ -22,8 +26,8 @@ class Layout:
     ``sub_partitions`` shards that start at ``(p - 1) * sub_partitions``.
 
     By default a record's shard follows from the vertex that owns it, so a vertex never spans files. With
-    ``file_records`` each partition is instead cut by key range into files of about that many records.
-    That spreads even a single huge vertex over many files and tasks.
+    ``file_records`` each partition is instead cut by key range into files of that many records, or of more
+    if it would run out of shards. That spreads even a single huge vertex over many files and tasks.
     """
 
     partitions: int
@@ -40,6 +44,14 @@ class Layout:
         if self.file_records is not None and self.file_records < 1:
             raise ValueError(f"file_records must be at least 1, not {self.file_records}")
 
+    def __str__(self) -> str:
+        return f"{self.partitions}x{self.sub_partitions}"
+
+    @classmethod
+    def ranged(cls, partitions: int, file_records: int) -> Layout:
+        """Partitions that are cut into as many files of ``file_records`` as they need."""
+        return cls(partitions, MAX_SHARDS // max(partitions, 1), file_records)
+
     @classmethod
     def parse(cls, text: str) -> Layout:
         """Read ``"100x4"``, or ``"100"`` for one file per partition."""

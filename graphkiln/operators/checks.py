@@ -60,16 +60,23 @@ def require_valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.when(F.isnull(REASON), True).otherwise(F.raise_error(message))).drop(*VERDICT_COLUMNS)
 
 
+def as_bad_row_error(failure: BaseException | None) -> BadRowError | None:
+    """What the failure of a Spark job on ``require_valid`` stands for. None for any other failure."""
+    if not isinstance(failure, (PySparkException, Py4JJavaError)):
+        return None
+    found = re.search(rf"\[USER_RAISED_EXCEPTION\] ({_BAD_ROW} .*?) SQLSTATE", str(failure), re.DOTALL)
+    return found and BadRowError(found[1])
+
+
 @contextlib.contextmanager
 def reporting_bad_rows() -> Iterator[None]:
     """Turn the failure of a Spark job on ``require_valid`` into a :class:`BadRowError`. Other failures pass."""
     try:
         yield
-    except (PySparkException, Py4JJavaError) as failure:
-        found = re.search(rf"\[USER_RAISED_EXCEPTION\] ({_BAD_ROW} .*?) SQLSTATE", str(failure), re.DOTALL)
-        if not found:
-            raise
-        raise BadRowError(found[1]) from failure
+    except Exception as failure:
+        if bad_row := as_bad_row_error(failure):
+            raise bad_row from failure
+        raise
 
 
 def slimmed(checked: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from graphkiln.functions.columns import ColumnLike, as_column, column_named, fir
 from graphkiln.functions.dates import UNDATED, epoch_seconds, version_at
 from graphkiln.functions.hashing import hashed_id
 from graphkiln.functions.keys import is_edge_type, is_tag_id
-from graphkiln.functions.props import SchemaError, coerce, family
+from graphkiln.functions.props import SchemaError, coerce, family, widen
 from graphkiln.operators.checks import INPUT_ROW, VERDICT_COLUMNS, input_row, with_verdict
 from graphkiln.operators.props import Declaration, type_of
 
@@ -27,21 +27,25 @@ class _Mapping:
     """What edge and vertex mappings share. A key field may be a column name, a Column or a constant.
 
     props
-        The property columns in order, each with its declared type.
+        The property columns in order, each with its declared type. Given as a plain list, they keep their own
+        types, with numbers widened to 64 bits. There are no defaults then, and a null is a fault.
     date_props
         Those of them that hold compact dates, to be stored as epoch seconds.
     version, dated_by
         The records' version, or else a column of compact dates to derive it from.
+    sequenced_by
+        An integer column. Of several rows with one key, the one in which it is highest counts.
     zone
         The time zone of all compact dates.
     natural_keys
         Whether vertices are named by text or bytes, to be hashed to ids.
     """
 
-    props: Declaration = field(default_factory=dict)
+    props: Declaration | Sequence[str] = field(default_factory=dict)
     date_props: Sequence[str] = ()
     version: ColumnLike = UNDATED
     dated_by: str | None = None
+    sequenced_by: str | None = None
     zone: str = "UTC"
     natural_keys: bool = False
 
@@ -55,6 +59,9 @@ class EdgeMapping(_Mapping):
     edge_type: ColumnLike = 1
     edge_rank: ColumnLike = 0
 
+    identity = EDGE_IDENTITY
+    id_fields = ("src", "dst")
+
 
 @dataclass(frozen=True, eq=False)
 class VertexMapping(_Mapping):
@@ -63,16 +70,18 @@ class VertexMapping(_Mapping):
     vid: ColumnLike
     tag_id: ColumnLike = 1
 
+    identity = ("vid", "tag_id")
+    id_fields = ("vid",)
+
 
 def to_edges(table: DataFrame, mapping: EdgeMapping) -> DataFrame:
     """Checked edges. A row's reason names its first field that is null, out of range or does not convert."""
-    fields = {name: getattr(mapping, name) for name in EDGE_IDENTITY}
-    return _apply_mapping(table, mapping, fields, id_fields=("src", "dst"))
+    return hash_natural_keys(apply_mapping(table, mapping), mapping)
 
 
 def to_vertices(table: DataFrame, mapping: VertexMapping) -> DataFrame:
     """Checked vertices. A row's reason names its first field that is null, out of range or does not convert."""
-    return _apply_mapping(table, mapping, {"vid": mapping.vid, "tag_id": mapping.tag_id}, id_fields=("vid",))
+    return hash_natural_keys(apply_mapping(table, mapping), mapping)
 
 
 def with_reverse_edges(edges: DataFrame) -> DataFrame:
@@ -98,12 +107,18 @@ def with_version(table: DataFrame, date_column: str, zone: str = "UTC") -> DataF
     return with_epoch_seconds(table, date_column, zone).withColumn("version", version_at("epoch_seconds"))
 
 
-def _apply_mapping(
-    table: DataFrame, mapping: _Mapping, fields: dict[str, ColumnLike], id_fields: Sequence[str]
-) -> DataFrame:
-    given = {name: as_column(value) for name, value in fields.items()}
+def hash_natural_keys(rows: DataFrame, mapping: EdgeMapping | VertexMapping) -> DataFrame:
+    """Replace the natural keys that ``apply_mapping`` left, if there are any, by vertex ids."""
+    return rows.withColumns({name: hashed_id(name) for name in mapping.id_fields if mapping.natural_keys})
+
+
+def apply_mapping(table: DataFrame, mapping: EdgeMapping | VertexMapping) -> DataFrame:
+    """Checked edges or vertices whose natural keys are not hashed yet, with ``sequence`` if the mapping has one."""
+    given = {name: as_column(getattr(mapping, name)) for name in mapping.identity}
     given["version"] = as_column(mapping.dated_by or mapping.version)
-    hashed = id_fields if mapping.natural_keys else ()
+    if mapping.sequenced_by:
+        given["sequence"] = as_column(mapping.sequenced_by)
+    hashed = mapping.id_fields if mapping.natural_keys else ()
     text_fields = [*hashed, *(["version"] if mapping.dated_by else [])]
     for column in table.select(*[value.alias(name) for name, value in given.items()]).schema:
         expected = "text" if column.name in text_fields else "integer"
@@ -122,8 +137,7 @@ def _apply_mapping(
     suspects += [(name, F.col("props")[name], F.col(INPUT_ROW)[name]) for name in mapping.props]
     reason = first_match((value.isNull(), name) for name, value, _ in suspects)
     detail = first_match((value.isNull(), raw.cast("string")) for _, value, raw in suspects)
-    checked = with_verdict(parsed, reason, detail).select(*given, "props", *VERDICT_COLUMNS)
-    return checked.withColumns({name: hashed_id(name) for name in hashed})
+    return with_verdict(parsed, reason, detail).select(*given, "props", *VERDICT_COLUMNS)
 
 
 def _key_field(name: str, value: Column, mapping: _Mapping) -> Column:
@@ -138,8 +152,11 @@ def _key_field(name: str, value: Column, mapping: _Mapping) -> Column:
 
 
 def _prop(table: DataFrame, name: str, mapping: _Mapping) -> Column:
-    raw, declared = column_named(name), mapping.props[name]
+    raw, is_declared = column_named(name), isinstance(mapping.props, Mapping)
     if name not in mapping.date_props:
-        return coerce(raw, type_of(table, name), declared)
+        source = type_of(table, name)
+        return coerce(raw, source, mapping.props[name]) if is_declared else widen(raw, source)
     seconds = epoch_seconds(raw.cast("string"), mapping.zone)
-    return F.when(raw.isNull() | seconds.isNotNull(), coerce(seconds, LongType(), declared))
+    if not is_declared:
+        return seconds
+    return F.when(raw.isNull() | seconds.isNotNull(), coerce(seconds, LongType(), mapping.props[name]))

@@ -11,6 +11,7 @@ Networks via Size-constrained Clustering", 2014):
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -23,15 +24,25 @@ from graphkiln.operators.placement import assign_partition
 from graphkiln.operators.skew import Lookup, scan_in_order
 from graphkiln.storage import Workspace
 
+TOLERANCE = 0.005
+
 
 def relabel_for_locality(
-    edges: DataFrame, layout: Layout, work: Workspace, *, slack: float = 0.05, levels: int = 2, steps: int = 3
+    edges: DataFrame,
+    layout: Layout,
+    work: Workspace,
+    *,
+    slack: float = 0.05,
+    levels: int = 2,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """``vid, new_vid, part`` for every end of an edge. The new ids are distinct, small and the same on every run.
 
     No partition gets more than ``1 + slack`` times an even share of the vertices, rounded up. Each of the ``levels``
-    of clustering, and the final polish, takes ``steps`` passes over its graph.
+    of clustering, and the final polish, goes on until a pass makes no more than ``tolerance`` of its edges local.
     """
+    if tolerance <= 0:
+        raise ValueError(f"the tolerance must be positive, not {tolerance}")
     pairs = edges.select(F.col("src").alias("vid"), F.col("dst").alias("neighbor"))
     both_ways = work.save(pairs.union(pairs.select("neighbor", "vid")).distinct())
     links = both_ways.where(F.col("vid") != F.col("neighbor")).withColumn("weight", F.lit(1))
@@ -39,15 +50,15 @@ def relabel_for_locality(
     count = vertices.count()
     share = count / layout.partitions
 
-    clustered = _nested_clusters(links, vertices, count, math.ceil(share / 2), levels, steps, work)
+    clustered = _nested_clusters(links, vertices, count, math.ceil(share / 2), levels, tolerance, work)
     lined_up = number_rows(clustered, together=["cluster"], order=["path"])
     slot = divide((F.col("position") - 1) * layout.partitions, max(count, 1))
     nodes = lined_up.select("vid", F.lit(1).alias("size"), slot.alias("label"))
     capacity = math.ceil(share * (1 + slack))
-    slots = _propagate_labels(links, nodes, count, capacity, steps, work)
+    slots = _propagate_labels(links, nodes, count, capacity, tolerance, work)
 
     new_vid = (F.col("position") - 1) * layout.partitions + F.col("label")
-    dictionary = scan_in_order(slots, ["label"], ["vid"], largest_group=capacity)
+    dictionary = scan_in_order(slots, ["label"], ["vid"], largest_group=capacity, work=work)
     return assign_partition(dictionary.select("vid", new_vid.alias("new_vid")), layout, "new_vid")
 
 
@@ -62,13 +73,13 @@ def relabel_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _nested_clusters(
-    links: DataFrame, vertices: DataFrame, count: int, capacity: int, levels: int, steps: int, work: Workspace
+    links: DataFrame, vertices: DataFrame, count: int, capacity: int, levels: int, tolerance: float, work: Workspace
 ) -> DataFrame:
     """Each ``vid`` with its outermost ``cluster``, and the ``path`` from that through the inner ones to itself."""
     members = vertices.withColumns({"cluster": F.col("vid"), "path": F.array("vid")})
     for level in range(1, levels + 1):
         nodes = members.groupBy(F.col("cluster").alias("vid")).agg(F.count("*").alias("size"))
-        labelled = _propagate_labels(links, nodes.withColumn("label", F.col("vid")), count, capacity, steps, work)
+        labelled = _propagate_labels(links, nodes.withColumn("label", F.col("vid")), count, capacity, tolerance, work)
         labels = Lookup(labelled.select("vid", "label"), row_count=count)
         outer = {"cluster": F.col("label"), "path": F.array_prepend("path", F.col("label"))}
         members = work.save(labels.join(members, "cluster").withColumns(outer).drop("label"))
@@ -80,18 +91,20 @@ def _nested_clusters(
 
 
 def _propagate_labels(
-    links: DataFrame, nodes: DataFrame, count: int, capacity: int, steps: int, work: Workspace
+    links: DataFrame, nodes: DataFrame, count: int, capacity: int, tolerance: float, work: Workspace
 ) -> DataFrame:
     """Relabel at most ``count`` nodes (``vid, size, label``) after their neighbours, up to a total size per label."""
-    nodes = work.save(nodes)
-    for step in range(steps):
+    nodes, local_before = work.save(nodes), -math.inf
+    for step in itertools.count():
         wishes = work.advance(nodes, _wishes(links, nodes, count, step))
-        nodes = work.advance(wishes, _grant_wishes(wishes, count, capacity))
-    return nodes
+        local, total = wishes.agg(F.zeroifnull(F.sum("local")), F.zeroifnull(F.sum("total"))).first()
+        if local - local_before <= tolerance * total or local == total:
+            return wishes.select("vid", "size", "label")
+        nodes, local_before = work.advance(wishes, _grant_wishes(wishes, count, capacity, work)), local
 
 
 def _wishes(links: DataFrame, nodes: DataFrame, count: int, step: int) -> DataFrame:
-    """The nodes with the ``target`` label that each would rather have, if any, and the ``gain`` in local weight."""
+    """The nodes with their ``total`` and ``local`` weight, and any ``target`` label that would ``gain`` more."""
     heard = Lookup(nodes.select("vid", "label"), row_count=count).join(links, "neighbor").drop("neighbor")
     ballots = heard.unionByName(nodes.withColumn("weight", F.lit(0)), allowMissingColumns=True)
     tallies = ballots.groupBy("vid", "label").agg(F.sum("weight").alias("votes"), F.max("size").alias("size"))
@@ -100,20 +113,22 @@ def _wishes(links: DataFrame, nodes: DataFrame, count: int, step: int) -> DataFr
         F.max("size").alias("size"),
         F.max(F.when(F.isnotnull("size"), option)).alias("own"),
         F.max(option).alias("best"),
+        F.sum("votes").alias("total"),
     )
     # If all nodes moved at once, two neighbours could swap labels for ever.
     rests = (F.col("best.luck") < F.col("own.luck")) & (F.xxhash64("vid", F.lit(step), F.lit("rest")) < 0)
     gain = F.col("best.votes") - F.col("own.votes")
     target = F.when((gain > 0) & ~rests, F.col("best.label"))
-    return choices.select("vid", "size", "own.label", target.alias("target"), gain.alias("gain"))
+    local = F.col("own.votes").alias("local")
+    return choices.select("vid", "size", "own.label", "total", local, target.alias("target"), gain.alias("gain"))
 
 
-def _grant_wishes(wishes: DataFrame, count: int, capacity: int) -> DataFrame:
+def _grant_wishes(wishes: DataFrame, count: int, capacity: int, work: Workspace) -> DataFrame:
     """Queue each label's applicants behind its members, greatest gain first, and admit them while they fit."""
     members = wishes.groupBy(F.col("label").alias("target")).agg(F.sum("size").alias("size"), F.min("vid").alias("vid"))
     applicants = wishes.where(F.isnotnull("target")).withColumn("turn", F.negative("gain"))
     queues = applicants.unionByName(members.withColumn("turn", F.lit(LONG_MIN)), allowMissingColumns=True)
-    queued = scan_in_order(queues, ["target"], ["turn", "vid"], running=["size"], largest_group=count)
+    queued = scan_in_order(queues, ["target"], ["turn", "vid"], running=["size"], largest_group=count, work=work)
     label = F.when(F.col("running_size") <= capacity, F.col("target")).otherwise(F.col("label"))
     decided = queued.where(F.isnotnull("label")).select("vid", "size", label)
     return wishes.where(F.isnull("target")).select("vid", "size", "label").union(decided)

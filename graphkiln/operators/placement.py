@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphkiln.functions.columns import ColumnLike, count_at_most
+from graphkiln.functions.columns import ColumnLike, as_column
 from graphkiln.functions.integers import divide
 from graphkiln.functions.keys import has_key_length, is_in_partition, key_owner
 from graphkiln.layout import Layout
-from graphkiln.operators.skew import Lookup, sorted_constant
+from graphkiln.operators.skew import Lookup, scan_in_order
 from graphkiln.settings import task_count
-
-_SAMPLES_PER_FILE = 2048
+from graphkiln.storage import Workspace
 
 
 def assign_partition(table: DataFrame, layout: Layout, owner: ColumnLike) -> DataFrame:
@@ -33,54 +32,62 @@ def place_by_key(records: DataFrame, layout: Layout) -> DataFrame:
     return assign_shard(assign_partition(owned, layout, "_owner"), layout, "_owner").drop("_owner")
 
 
-def assign_key_ranges(placed: DataFrame, layout: Layout) -> DataFrame:
-    """Replace ``shard`` so that the files of a partition hold disjoint key ranges of about equal size.
+def assign_key_ranges(placed: DataFrame, layout: Layout, work: Workspace) -> DataFrame:
+    """Replace ``shard`` so that each partition's records, in key order, fill one file after the other.
 
-    The cuts come from a sample of each partition that is chosen by key hash, so they are the same on every
-    run. The records are read three times; pass a stored table.
+    The records are numbered exactly, so the cuts are the same on every run. They are read several times; pass a
+    stored table.
     """
-    files = F.least(F.ceil(F.col("count") / layout.file_records), F.lit(layout.sub_partitions))
-    sizes = placed.groupBy("part").count().withColumn("files", files)
-    sized = Lookup(sizes, "part", layout.partitions).join(placed.select("part", "key"), "part")
-    sample = sized.where(F.pmod(F.xxhash64("key"), F.col("count")) < F.col("files") * _SAMPLES_PER_FILE)
-
-    partition = Window.partitionBy("part")
-    rank = F.row_number().over(partition.orderBy("key")) - 1
-    filed = sample.withColumn("file", divide(rank * F.col("files"), F.count("*").over(partition)))
-    first_keys = filed.groupBy("part", "file").agg(F.min("key").alias("key")).where(F.col("file") > 0)
-    cuts, length = sorted_constant(first_keys.select("key", "part", "file"))
-
-    probe = F.struct("key", "part", F.lit(layout.sub_partitions).cast("long").alias("file"))
-    located = placed.withColumn("_cut", F.get(cuts, count_at_most(cuts, probe, length) - 1))
-    file = F.when(F.col("_cut.part") == F.col("part"), F.col("_cut.file")).otherwise(0)
-    return located.withColumn("shard", ((F.col("part") - 1) * layout.sub_partitions + file).cast("int")).drop("_cut")
+    capacity = F.greatest(F.ceil(F.count("*") / layout.sub_partitions), F.lit(layout.file_records))
+    capacities = Lookup(placed.groupBy("part").agg(capacity.alias("_capacity")), "part", layout.partitions, work)
+    numbered = scan_in_order(capacities.join(placed, "part"), ["part"], ["key"], work=work)
+    shard = (F.col("part") - 1) * layout.sub_partitions + divide(F.col("position") - 1, "_capacity")
+    return numbered.withColumn("shard", shard.cast("int")).select(*placed.columns)
 
 
 def require_placement(placed: DataFrame, layout: Layout) -> DataFrame:
-    """Fail the job if a file would get a malformed key, or a key of another partition."""
+    """Fail the job if a file would get a malformed key, or a key of another partition.
+
+    ``part`` is derived again from the checked ``shard``. Otherwise Catalyst could find it to be a constant, and
+    would then replace the sort by key with the file writer's own sort by folder.
+    """
     shard_fits = layout.partition_of_shard("shard") == F.col("part")
     fits = has_key_length("key") & is_in_partition("key", "part") & shard_fits
     message = F.format_string("key %s does not belong in partition %d, shard %d", F.hex("key"), "part", "shard")
-    return placed.withColumn("shard", F.when(fits, F.col("shard")).otherwise(F.raise_error(message)))
+    checked = placed.withColumn("shard", F.when(fits, F.col("shard")).otherwise(F.raise_error(message)))
+    return checked.withColumn("part", layout.partition_of_shard("shard"))
 
 
 def cluster_by_shard(placed: DataFrame, layout: Layout, within: Sequence[str] = ()) -> DataFrame:
-    """Bring the records of each shard together in one task. Columns ``within`` tell several exports apart.
+    """Bring the records of each shard together in the task ``_task``. Columns ``within`` tell several exports apart.
 
     A large cluster gets a task per shard. A small one gives each of its tasks an equal run of shards, so that most
     partition folders are made by one task and committed by one rename.
     """
-    if within:
-        return placed.repartition(task_count(placed), *within, "shard")
-    tasks = min(task_count(placed), layout.shards)
-    if layout.file_records and tasks < layout.shards:
+    tasks = task_count(placed) if within else min(task_count(placed), layout.shards)
+    if within or layout.file_records:
         # Key ranges leave regular gaps among the shard numbers, which would leave tasks idle.
-        return placed.repartition(tasks, "shard")
-    return placed.repartitionById(tasks, divide(F.col("shard").cast("long") * tasks, layout.shards).cast("int"))
+        task = F.pmod(F.hash(*within, "shard"), tasks)
+    else:
+        task = divide(F.col("shard").cast("long") * tasks, layout.shards)
+    return placed.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
 
 
-def sort_by_key(clustered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Order each shard by unsigned key bytes. Ids are little-endian, so this is not numeric order."""
+def sort_by_key(clustered: DataFrame, within: Sequence[str] = (), prefer: Sequence[ColumnLike] = ()) -> DataFrame:
+    """Order each shard by strictly ascending, unsigned key bytes. Ids are little-endian: this is not numeric order.
+
+    Of records with one key, the first by ``prefer`` stays. Without such an order, a repeated key fails the job. The
+    window that finds repeats uses the clustering that the records have, and one sort serves it and the result.
+    """
     # Text sorts by its bytes too, and Spark compares it in place where it would copy binary values.
     as_text = clustered.withColumn("key", F.col("key").cast("string"))
-    return as_text.sortWithinPartitions(*within, "part", "shard", "key").withColumn("key", F.col("key").cast("binary"))
+    place = [*within, "part", "shard", "key"]
+    task = [name for name in clustered.columns if name == "_task"]
+    rivals = Window.partitionBy(*place, *task).orderBy(*map(as_column, prefer or ["key"]))
+    numbered = as_text.withColumn("_nth", F.row_number().over(rivals))
+    firsts = numbered.where(F.when(F.col("_nth") > 1, F.lit(False) if prefer else _repeated_key()).otherwise(True))
+    return firsts.sortWithinPartitions(*place).withColumn("key", F.col("key").cast("binary")).drop("_nth", "_task")
+
+
+def _repeated_key() -> Column:
+    return F.raise_error(F.format_string("key %s is repeated", F.hex("key")))

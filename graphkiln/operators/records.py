@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphkiln.functions import keys
 from graphkiln.functions.columns import ColumnLike
-from graphkiln.layout import Layout
+from graphkiln.layout import Layout, LayoutError
 from graphkiln.operators.checks import input_row, with_verdict
 from graphkiln.operators.graph import EDGE_FIELDS, VERTEX_FIELDS, with_reverse_edges
 from graphkiln.operators.placement import assign_partition, assign_shard
@@ -18,6 +18,8 @@ from graphkiln.operators.skew import keep_least
 
 PLACED_COLUMNS = ("part", "shard", "key", "value")
 
+_PARTITION_COUNTS = "graphkiln.partitions"
+
 
 def encode_edge_keys(edges: DataFrame, layout: Layout) -> DataFrame:
     """Add ``part`` and the 40-byte ``key`` to an edge table."""
@@ -50,8 +52,18 @@ def dedup_keys(records: DataFrame, order_by: Sequence[ColumnLike] = (), within:
     return keep_least(records, ["key", *within], ["value", *others], order_by)
 
 
+def with_partition_counts(records: DataFrame, counts: Iterable[int]) -> DataFrame:
+    """Note in the schema how many partitions the records' keys were built for."""
+    return records.withMetadata("key", {_PARTITION_COUNTS: sorted(counts)})
+
+
 def check_keys(records: DataFrame, layout: Layout) -> DataFrame:
-    """Checked records, with the owner ``vid``. A row's reason says why its key is not sound."""
+    """Checked records, with the owner ``vid``. A row's reason says why its key is not sound.
+
+    Records that are known to be keyed for another number of partitions are refused as a whole.
+    """
+    if others := set(records.schema["key"].metadata.get(_PARTITION_COUNTS, ())) - {layout.partitions}:
+        raise LayoutError(f"the records were written for {min(others)} partitions, not {layout.partitions}")
     owned = records.select("*", input_row(), keys.key_owner("key").alias("vid"))
     return with_verdict(owned, keys.key_fault("key", "vid", layout), F.hex("key"))
 

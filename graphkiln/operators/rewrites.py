@@ -1,4 +1,7 @@
-"""Deriving the records of a new export from stored ones. Every result has distinct keys and is ready to write."""
+"""Deriving the records of a new export from stored ones. Every result has distinct keys and is ready to write.
+
+Stored and pending records come in as ``graphkiln.operators.stored.sound_records`` gives them: sound, with their owner.
+"""
 
 from __future__ import annotations
 
@@ -12,18 +15,18 @@ from graphkiln.operators.placement import assign_partition, assign_shard
 from graphkiln.operators.props import fill_empty_values
 from graphkiln.operators.records import PLACED_COLUMNS, encode_edge_keys
 from graphkiln.operators.skew import Lookup, ranked
-from graphkiln.operators.stored import live_records, load_precedence, paired_directions, sound_records, split_version
+from graphkiln.operators.stored import live_records, load_precedence, paired_directions, split_version, with_far_end
 from graphkiln.storage import Workspace
 
 
-def merged_records(stored: DataFrame, pending: DataFrame, layout: Layout) -> DataFrame:
+def merged_records(stored: DataFrame, pending: DataFrame) -> DataFrame:
     """Live and pending records together, the pending value winning where both have a key.
 
     ``outcome`` is ``inserted``, ``kept``, ``updated`` or ``unchanged``. Both sides are reduced and matched in one
     shuffle.
     """
-    olds = sound_records(stored, layout).select("key", ranked(["value"], load_precedence()).alias("old"))
-    news = fill_empty_values(sound_records(pending, layout)).select("key", F.col("value").alias("new"))
+    olds = stored.select("key", ranked(["value"], load_precedence()).alias("old"))
+    news = fill_empty_values(pending).select("key", F.col("value").alias("new"))
     both = olds.unionByName(news, allowMissingColumns=True)
     matched = both.groupBy("key").agg(F.min("old")["value"].alias("old"), F.min("new").alias("new"))
 
@@ -32,7 +35,7 @@ def merged_records(stored: DataFrame, pending: DataFrame, layout: Layout) -> Dat
     return matched.select("key", F.coalesce(new, old).alias("value"), outcome.otherwise("unchanged").alias("outcome"))
 
 
-def changed_records(stored: DataFrame, pending: DataFrame, layout: Layout) -> DataFrame:
+def changed_records(stored: DataFrame, pending: DataFrame) -> DataFrame:
     """The pending records that change what a reader of the newest versions sees.
 
     ``reason`` is ``new`` for an unknown identity, ``newer`` for a later version with another value, and
@@ -40,8 +43,8 @@ def changed_records(stored: DataFrame, pending: DataFrame, layout: Layout) -> Da
     """
     stored_version = ranked(["age", "value"], ["age", *load_precedence()]).alias("old")
     pending_version = F.struct("age", "value").alias("new")
-    olds = split_version(sound_records(stored, layout)).select("identity", stored_version)
-    news = split_version(fill_empty_values(sound_records(pending, layout))).select("identity", pending_version)
+    olds = split_version(stored).select("identity", stored_version)
+    news = split_version(fill_empty_values(pending)).select("identity", pending_version)
     both = olds.unionByName(news, allowMissingColumns=True)
     newest = both.groupBy("identity").agg(F.min("old").alias("old"), F.min("new").alias("new"))
 
@@ -53,25 +56,25 @@ def changed_records(stored: DataFrame, pending: DataFrame, layout: Layout) -> Da
     )
 
 
-def compacted_records(stored: DataFrame, layout: Layout) -> DataFrame:
+def compacted_records(stored: DataFrame) -> DataFrame:
     """The newest record of each identity, with the number of its ``dropped_versions``."""
-    versions = split_version(live_records(sound_records(stored, layout))).groupBy("identity")
+    versions = split_version(live_records(stored)).groupBy("identity")
     folded = versions.agg(F.min(F.struct("age", "value")).alias("newest"), (F.count("*") - 1).alias("dropped_versions"))
     return folded.select(F.concat("identity", "newest.age").alias("key"), "newest.value", "dropped_versions")
 
 
 def resharded_records(stored: DataFrame, old_layout: Layout, new_layout: Layout) -> DataFrame:
     """The live records keyed and placed for another layout, each with its ``old_part``."""
-    owned = live_records(sound_records(stored, old_layout), carry=["vid"])
+    owned = live_records(stored, carry=["vid"])
     placed = assign_shard(assign_partition(owned, new_layout, "vid"), new_layout, "vid")
     moved = placed.withColumns({"key": keys.moved_key("key", "part"), "old_part": old_layout.partition_of("vid")})
     return moved.select(*PLACED_COLUMNS, "old_part")
 
 
-def records_without(stored: DataFrame, vertices: DataFrame, layout: Layout) -> DataFrame:
+def records_without(stored: DataFrame, vertices: DataFrame, work: Workspace) -> DataFrame:
     """The live records that name none of the vertices (a table with ``vid``), as owner or as destination."""
-    erased = Lookup(vertex_set(vertices))
-    ends = _with_far_end(sound_records(stored, layout))
+    erased = Lookup(vertex_set(vertices), work=work)
+    ends = with_far_end(stored)
     return live_records(erased.join_each(ends, ["vid", "far_end"], "left_anti"))
 
 
@@ -81,29 +84,22 @@ def reverse_edge_patch(stored: DataFrame, layout: Layout) -> DataFrame:
     ``reason`` is ``missing_forward``, ``missing_reverse`` or ``value_differs``.
     """
     forward, reverse = F.col("forward"), F.col("reverse")
-    broken = paired_directions(sound_records(stored, layout)).where(~forward.eqNullSafe(reverse))
+    broken = paired_directions(stored).where(~forward.eqNullSafe(reverse))
     reason = F.when(forward.isNull(), "missing_forward").when(reverse.isNull(), "missing_reverse")
     needed = with_reverse_edges(broken).where((F.col("edge_type") > 0) == forward.isNull())
     patch = needed.withColumns({"value": F.coalesce(forward, reverse), "reason": reason.otherwise("value_differs")})
     return assign_shard(encode_edge_keys(patch, layout), layout, "src").select(*PLACED_COLUMNS, "reason")
 
 
-def neighbourhood_records(
-    stored: DataFrame, starts: DataFrame, layout: Layout, max_hops: int, work: Workspace
-) -> DataFrame:
+def neighbourhood_records(stored: DataFrame, starts: DataFrame, max_hops: int, work: Workspace) -> DataFrame:
     """The live records among the vertices within ``max_hops`` forward edges of a start, with their owner's ``hops``."""
-    ends = _with_far_end(sound_records(stored, layout))
+    ends = with_far_end(stored)
     links = ends.where(keys.is_edge("key") & ~keys.is_reverse("key")).select("vid", "far_end").distinct()
-    reached = Lookup(_breadth_first(work.save(links), vertex_set(starts), max_hops, work))
+    reached = Lookup(_breadth_first(work.save(links), vertex_set(starts), max_hops, work), work=work)
     inside = reached.join_each(ends, ["vid", "far_end"]).withColumnRenamed("vid_hops", "hops")
     return live_records(inside, carry=["hops"])
 
 
-def _with_far_end(sound: DataFrame) -> DataFrame:
-    """Add ``far_end``: the destination of an edge record, and the owner itself for a vertex record."""
-    return sound.withColumn("far_end", F.when(keys.is_edge("key"), keys.key_dst("key")).otherwise(F.col("vid")))
-
-
 def _breadth_first(links: DataFrame, starts: DataFrame, max_hops: int, work: Workspace) -> DataFrame:
     reached = work.save(starts.withColumn("hops", F.lit(0)))
     for hops in range(1, max_hops + 1):
@@ -111,7 +107,7 @@ def _breadth_first(links: DataFrame, starts: DataFrame, max_hops: int, work: Wor
         size = frontier.count()
         if not size:
             break
-        followed = Lookup(frontier, row_count=size).join(links, "vid", "left_semi")
+        followed = Lookup(frontier, row_count=size, work=work).join(links, "vid", "left_semi")
         found = followed.select(F.col("far_end").alias("vid"), F.lit(hops).alias("hops"))
         reached = work.advance(reached, reached.union(found).groupBy("vid").agg(F.min("hops").alias("hops")))
     return reached

@@ -21,7 +21,7 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 def rank_parallel_edges(edges: DataFrame, input_order: Sequence[str], work: Workspace) -> DataFrame:
     """Keep all edges of a type between two vertices, by ranking them 0, 1, 2 ... in ``input_order``."""
     narrow = work.save(edges.select(*EDGE_FIELDS, "props", *input_order))
-    numbered = scan_in_order(narrow, ["src", "edge_type", "dst"], input_order)
+    numbered = scan_in_order(narrow, ["src", "edge_type", "dst"], input_order, work=work)
     return numbered.withColumn("edge_rank", F.col("position") - 1).select(*EDGE_FIELDS, "props")
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphkiln.functions.columns import ColumnLike, as_column, column_named, count_at_most, spare_name
+from graphkiln.functions.columns import ColumnLike, as_column, column_named, spare_name, with_count_at_most
 from graphkiln.settings import broadcast_bytes, broadcast_rows, group_rows, task_count
+from graphkiln.storage import Workspace
 
 _SAMPLES_PER_PIECE = 16
-_MAX_PIECES = 4096
+_PIECES_PER_TASK = 8
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -77,52 +78,56 @@ class Lookup:
     salted: their rows are scattered, and only their table entries are copied to match.
     """
 
-    def __init__(self, table: DataFrame, key: str = "vid", row_count: int | None = None) -> None:
-        """``row_count`` saves counting the table, if the caller knows a bound on it."""
-        self._table, self._key = table, key
+    def __init__(
+        self, table: DataFrame, key: str = "vid", row_count: int | None = None, work: Workspace | None = None
+    ) -> None:
+        """``row_count`` saves counting the table, if the caller knows a bound on it.
+
+        The common keys are kept as a table in ``work``, or else in the shared folder until the process ends.
+        """
+        self._table, self._key, self._work = table, key, work
         self._is_small = fits_broadcast(table, row_count)
 
     def join(self, rows: DataFrame, on: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` on their column ``on``."""
-        return self._join(rows, on, how, "", self._common_keys(rows, [on])[on])
+        return self._join(rows, on, how, "", self._common_keys(rows, [on]).get(on))
 
     def join_each(self, rows: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` on several columns in turn, such as both ends of an edge.
 
         The table's column ``x`` comes in once for each, as ``src_x`` and ``dst_x``.
         """
-        for on, common in self._common_keys(rows, columns).items():
-            rows = self._join(rows, on, how, f"{on}_", common)
+        common = self._common_keys(rows, columns)
+        for on in columns:
+            rows = self._join(rows, on, how, f"{on}_", common.get(on))
         return rows
 
-    def _common_keys(self, rows: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-        """For each column, the keys that need salting, with how often each was sampled."""
-        common: dict[str, dict] = {name: {} for name in columns}
-        if not self._is_small:
-            sampled = _sample(rows.select(*columns)).select(F.posexplode(F.array(*columns)).alias("index", "key"))
-            counts = sampled.groupBy("index", "key").count().where(F.col("count") >= _SAMPLES_PER_PIECE)
-            for index, key, count in counts.collect():
-                common[columns[index]][key] = count
-        return common
-
-    def _join(self, rows: DataFrame, on: str, how: str, prefix: str, common: dict) -> DataFrame:
+    def _common_keys(self, rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+        """For each column that has keys in need of salting, a table of them with their number of ``_salts``."""
+        if self._is_small:
+            return {}
+        sampled = _sample(rows.select(*columns)).select(F.posexplode(F.array(*columns)).alias("index", "key"))
+        counts = sampled.groupBy("index", "key").count().where(F.col("count") >= _SAMPLES_PER_PIECE)
+        work = self._work or Workspace(rows.sparkSession)
+        saved = work.save(counts)
+        indices = [index for index, in saved.select("index").distinct().collect()]
+        if not indices and not self._work:
+            work.remove()
+        salts = F.least(F.floor(2 * F.col("count") / _SAMPLES_PER_PIECE), F.lit(_most_pieces(rows))).alias("_salts")
+        return {columns[i]: saved.where(F.col("index") == i).select("key", salts) for i in indices}
+
+    def _join(self, rows: DataFrame, on: str, how: str, prefix: str, common: DataFrame | None) -> DataFrame:
         table = self._table.toDF(*[on if name == self._key else prefix + name for name in self._table.columns])
         if self._is_small:
             return rows.join(F.broadcast(table), on, how)
-        if not common:
+        if common is None:
             return rows.join(table, on, how)
-        is_common = F.col(on).isin(*common) | F.isnull(on)
-        salts = F.when(is_common, 2 * max(common.values()) // _SAMPLES_PER_PIECE).otherwise(1)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-        copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return scattered.join(copied, [on, "_salt"], how).drop("_salt")
-
-
-def sorted_constant(bounded: DataFrame) -> tuple[Column, int]:
-    """A table of known small size as one constant, sorted array of structs; and its length."""
-    gathered = bounded.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-    text, length = gathered.select(F.to_json("rows"), F.size("rows")).first()
-    return F.from_json(F.lit(text), gathered.schema["rows"].dataType), length
+        common = common.withColumnRenamed("key", on)
+        salts = F.when(F.isnull(on), _most_pieces(rows)).otherwise(F.coalesce("_salts", F.lit(1)))
+        marked = balanced_join(rows, common, [on], "left", spread_by=rows.columns)
+        scattered = marked.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)).drop("_salts")
+        copied = table.join(common, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return scattered.join(copied.drop("_salts"), [on, "_salt"], how).drop("_salt")
 
 
 def scan_in_order(
@@ -134,6 +139,7 @@ def scan_in_order(
     following: Sequence[str] = (),
     running: Sequence[str] = (),
     largest_group: int | None = None,
+    work: Workspace | None = None,
 ) -> DataFrame:
     """Window functions over ordered groups, without any large group ending up in one task.
 
@@ -142,12 +148,12 @@ def scan_in_order(
 
     Large groups are cut into pieces at sampled points. Each piece is scanned alone and then corrected from a
     summary of its neighbours, so the result is exact wherever the cuts fall. ``largest_group`` can save the
-    sampling pass, if the caller knows a bound on the size of a group.
+    sampling pass, if the caller knows a bound on the size of a group. The cuts are kept as a table in ``work``, or
+    else in the shared folder until the process ends.
     """
     all_small = largest_group is not None and largest_group <= group_rows(rows)
-    cuts = None if all_small else _cut_points(rows.select(*group, *order), group, order)
-    pieces = rows if cuts is None else rows.withColumn("_piece", cuts)
-    window = Window.partitionBy(*group, *([] if cuts is None else ["_piece"])).orderBy(*order)
+    pieces = rows if all_small else _cut_large_groups(rows, group, order, work or Workspace(rows.sparkSession))
+    window = Window.partitionBy(*group, *([] if pieces is rows else ["_piece"])).orderBy(*order)
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = pieces.withColumns(
         {"position": F.row_number().over(window).cast("long")}
@@ -155,7 +161,7 @@ def scan_in_order(
         | {f"following_{name}": F.lead(name).over(window) for name in following}
         | {f"running_{name}": F.sum(name).over(so_far) for name in running}
     )
-    if cuts is None:
+    if pieces is rows:
         return scanned
 
     neighbours = Window.partitionBy(*group).orderBy("_piece")
@@ -183,25 +189,34 @@ def scan_in_order(
         | {f"following_{x}": at_edge(F.col("_rows"), f"_after_{x}", f"following_{x}") for x in following}
         | {f"running_{x}": F.col(f"running_{x}") + F.zeroifnull(f"_sum_{x}") for x in running}
     )
-    # Each cut adds at most two pieces, so there are never more than 2 * _MAX_PIECES summaries.
-    joined = scanned.join(F.broadcast(summaries), [*group, "_piece"], "left")
-    return joined.withColumns(corrections).drop(*set(summaries.columns) - set(group))
+    joined = scanned.join(summaries, [*group, "_piece"], "left")
+    return joined.withColumns(corrections).select(*dict.fromkeys([*rows.columns, *corrections]))
+
+
+def _cut_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], work: Workspace) -> DataFrame:
+    """Add ``_piece``: the number of a row's piece if its group is large, else null. Nothing if no group is large.
+
+    The sample of a huge group is thinned to what its pieces need, before a task sorts it.
+    """
+    sample = work.save(_sample(rows.select(*group, F.struct(*order).alias("_place"))))
+    large = sample.groupBy(*group).agg(F.count("*").alias("_drawn")).where(F.col("_drawn") >= _SAMPLES_PER_PIECE)
+    if large.isEmpty():
+        return rows
+    is_needed = F.pmod(F.xxhash64("_place"), F.col("_drawn")) < _SAMPLES_PER_PIECE * _most_pieces(rows)
+    thinned = balanced_join(sample, large, group, spread_by=["_place"]).where(is_needed)
+    spaced = F.filter(F.sort_array(F.collect_list("_place")), lambda _, i: (i + 1) % _SAMPLES_PER_PIECE == 0)
+    cuts = work.save(thinned.groupBy(*group).agg(spaced.alias("_cuts")))
+
+    joined = balanced_join(rows, cuts, group, "left", spread_by=order)
+    located = with_count_at_most(joined, "_piece", F.col("_cuts"), F.struct(*order), 2 * _most_pieces(rows))
+    return located.withColumn("_piece", F.when(F.isnotnull("_cuts"), F.col("_piece"))).drop("_cuts")
 
 
-def _cut_points(places: DataFrame, group: Sequence[str], order: Sequence[str]) -> Column | None:
-    """The number of a row's piece if its group is large, else null. None if no group is large."""
-    nth = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    cuts = _sample(places).withColumn("_nth", nth).where(F.col("_nth") % _SAMPLES_PER_PIECE == 0)
-    place, group_hash = F.struct(*places.columns), F.xxhash64(*group)
-    gathered = cuts.agg(F.sort_array(F.collect_list(place)).alias("cuts"), F.collect_set(group_hash).alias("large"))
-    text, length, large = gathered.select(F.to_json("cuts"), F.size("cuts"), "large").first()
-    if not length:
-        return None
-    ascending = F.from_json(F.lit(text), gathered.schema["cuts"].dataType)
-    return F.when(group_hash.isin(large), count_at_most(ascending, place, length))
+def _most_pieces(rows: DataFrame) -> int:
+    """With a few pieces of one group in every task, more would spread it no further."""
+    return _PIECES_PER_TASK * task_count(rows)
 
 
 def _sample(rows: DataFrame) -> DataFrame:
-    """A uniform sample with a hard size limit, dense enough to show every group that is worth splitting."""
-    drawn = rows.withColumn("_draw", F.rand(0)).where(F.col("_draw") < _SAMPLES_PER_PIECE / group_rows(rows))
-    return drawn.orderBy("_draw").limit(_SAMPLES_PER_PIECE * _MAX_PIECES).drop("_draw")
+    """A uniform sample, at any size dense enough to show every group that is worth splitting."""
+    return rows.where(F.rand(0) < _SAMPLES_PER_PIECE / group_rows(rows))

@@ -90,7 +90,8 @@ def find_overlapping_files(stored: DataFrame, layout: Layout, work: Workspace) -
     sides = overlaps.select("*", pair, F.explode(F.array("file_a", "file_b")).alias("file_no"))
     bounds = _range_events(sides).select(*FILE, "key", "event", "pair", F.lit(0).alias("copies"))
     events = bounds.unionByName(copies.withColumn("event", F.lit(_RECORD)), allowMissingColumns=True)
-    swept = scan_in_order(events, FILE, ["key", "event"], running=["copies"]).where(F.col("event") != _RECORD)
+    swept = scan_in_order(events, FILE, ["key", "event"], running=["copies"], work=work)
+    swept = swept.where(F.col("event") != _RECORD)
 
     signed = F.when(F.col("event") == _OPENS, -F.col("running_copies")).otherwise(F.col("running_copies"))
     counted = swept.groupBy(*FOLDER, "pair").agg(F.sum(signed).alias("records_inside"))

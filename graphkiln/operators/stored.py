@@ -33,6 +33,11 @@ def sound_records(records: DataFrame, layout: Layout) -> DataFrame:
     return accepted(check_keys(records, layout))
 
 
+def with_far_end(sound: DataFrame) -> DataFrame:
+    """Add ``far_end``: the destination of an edge record, and the owner itself for a vertex record."""
+    return sound.withColumn("far_end", F.when(keys.is_edge("key"), keys.key_dst("key")).otherwise(F.col("vid")))
+
+
 def live_records(sound: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``key, value`` of the live records among sound stored rows."""
     return keep_least(sound, ["key"], ["value", *carry], load_precedence())

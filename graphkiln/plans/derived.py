@@ -15,7 +15,7 @@ from graphkiln.functions.keys import MAX_TYPE_ID
 from graphkiln.layout import Layout
 from graphkiln.operators import analytics, ids, locality, shaping
 from graphkiln.operators.changes import edge_versions, latest_edges
-from graphkiln.plans.loads import Load
+from graphkiln.plans.job import ExportJob
 from graphkiln.sources.outputs import save_mode_for, write_table
 from graphkiln.storage import Workspace
 
@@ -24,75 +24,78 @@ def load_ranked_edges(
     edges: DataFrame, input_order: Sequence[str], output: str, layout: Layout, *, replace: bool = False
 ) -> None:
     """Load every row as an edge of its own, ranking parallel edges by the unique columns ``input_order``."""
-    load = Load(edges.sparkSession, output, layout, replace=replace)
-    with Workspace(edges.sparkSession) as work:
-        load.finish(edges=shaping.rank_parallel_edges(edges, input_order, work))
+    with ExportJob(edges.sparkSession, output, layout, replace=replace) as job:
+        job.finish(edges=shaping.rank_parallel_edges(job.expect(job.reads(edges)), input_order, job.work))
 
 
 def load_weighted_edges(
     edges: DataFrame, output: str, layout: Layout, *, weight: str = "cnt", replace: bool = False
 ) -> None:
     """Load parallel edges as one, which holds their number and the sum of their ``weight`` property."""
-    load = Load(edges.sparkSession, output, layout, replace=replace)
-    load.finish(edges=shaping.sum_parallel_edges(edges, weight))
+    with ExportJob(edges.sparkSession, output, layout, replace=replace) as job:
+        job.finish(edges=shaping.sum_parallel_edges(job.expect(edges), weight))
 
 
 def load_capped_edges(changes: DataFrame, limit: int, output: str, layout: Layout, *, replace: bool = False) -> None:
     """Load each vertex's ``limit`` most recently changed outgoing edges per type, in both directions."""
-    load = Load(changes.sparkSession, output, layout, replace=replace)
-    load.finish(edges=shaping.cap_outgoing_edges(latest_edges(changes), limit))
+    with ExportJob(changes.sparkSession, output, layout, replace=replace) as job:
+        job.finish(edges=shaping.cap_outgoing_edges(latest_edges(job.expect(changes)), limit))
 
 
 def load_sampled_edges(
     changes: DataFrame, fraction: float, output: str, layout: Layout, *, seed: int = 0, replace: bool = False
 ) -> None:
     """Load a repeatable sample of vertex pairs with all their types, ranks and versions, for a trial store."""
-    load = Load(changes.sparkSession, output, layout, replace=replace)
-    load.finish(edges=edge_versions(shaping.sample_pairs(changes, fraction, seed)))
+    with ExportJob(changes.sparkSession, output, layout, replace=replace) as job:
+        job.finish(edges=edge_versions(job.expect(shaping.sample_pairs(changes, fraction, seed))))
 
 
 def load_degree_tags(edges: DataFrame, tag_id: int, output: str, layout: Layout, *, replace: bool = False) -> None:
     """Load every end of an edge as a vertex with ``out_degree``, ``in_degree`` and ``neighbors``."""
-    load = _tag_load(edges, tag_id, output, layout, replace)
-    load.finish(vertices=_as_tag(analytics.vertex_degrees(edges), tag_id))
+    with _tag_load(edges, tag_id, output, layout, replace) as job:
+        job.finish(vertices=_as_tag(analytics.vertex_degrees(edges), tag_id))
 
 
 def load_component_tags(edges: DataFrame, tag_id: int, output: str, layout: Layout, *, replace: bool = False) -> None:
     """Load every end of an edge as a vertex with its ``component`` and ``component_size``."""
-    load = _tag_load(edges, tag_id, output, layout, replace)
-    with Workspace(edges.sparkSession) as work:
-        load.finish(vertices=_as_tag(analytics.connected_components(edges, work), tag_id))
+    with _tag_load(edges, tag_id, output, layout, replace) as job:
+        job.finish(vertices=_as_tag(analytics.connected_components(job.reads(edges), job.work), tag_id))
 
 
 def load_pagerank_tags(
     edges: DataFrame, tag_id: int, output: str, layout: Layout, *, iterations: int = 20, replace: bool = False
 ) -> None:
     """Load every end of an edge as a vertex with its PageRank ``score``."""
-    load = _tag_load(edges, tag_id, output, layout, replace)
-    with Workspace(edges.sparkSession) as work:
-        load.finish(vertices=_as_tag(analytics.pagerank(edges, work, iterations), tag_id))
+    with _tag_load(edges, tag_id, output, layout, replace) as job:
+        job.finish(vertices=_as_tag(analytics.pagerank(job.reads(edges), job.work, iterations), tag_id))
 
 
 def write_dense_ids(
     uses: DataFrame, output: str, layout: Layout, *, known: DataFrame | None = None, replace: bool = False
 ) -> None:
     """Write the dictionary ``kind, natural_key, vid, part``, extending the ``known`` one if there is one."""
-    save_mode_for(uses, output, replace)
+    for table in (uses, uses if known is None else known):
+        save_mode_for(table, output, replace)
     with Workspace(uses.sparkSession) as work:
         write_table(ids.assign_dense_ids(uses, layout, work, known), output, replace=replace)
 
 
-def write_local_ids(edges: DataFrame, output: str, layout: Layout, *, replace: bool = False) -> None:
-    """Write the dictionary ``vid, new_vid, part`` that brings neighbours together. ``relabel_edges`` applies it."""
+def write_local_ids(
+    edges: DataFrame, output: str, layout: Layout, *, tolerance: float = locality.TOLERANCE, replace: bool = False
+) -> None:
+    """Write the dictionary ``vid, new_vid, part`` that brings neighbours together. ``relabel_edges`` applies it.
+
+    The search goes on while a pass makes more than ``tolerance`` of the edges local.
+    """
     save_mode_for(edges, output, replace)
     with Workspace(edges.sparkSession) as work:
-        write_table(locality.relabel_for_locality(edges, layout, work), output, replace=replace)
+        write_table(locality.relabel_for_locality(edges, layout, work, tolerance=tolerance), output, replace=replace)
 
 
-def _tag_load(edges: DataFrame, tag_id: int, output: str, layout: Layout, replace: bool) -> Load:
+def _tag_load(edges: DataFrame, tag_id: int, output: str, layout: Layout, replace: bool) -> ExportJob:
     if not 0 <= tag_id <= MAX_TYPE_ID:
         raise ValueError(f"tag_id must be between 0 and {MAX_TYPE_ID}, not {tag_id}")
-    return Load(edges.sparkSession, output, layout, replace=replace)
+    return ExportJob(edges.sparkSession, output, layout, replace=replace)
 
 
 def _as_tag(measures: DataFrame, tag_id: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Bulk loads: edge lists, tables, change feeds or ready-made records in, one export out.
 
 Every load treats bad rows the same way. Given a ``rejects`` path, it writes them there with their reasons, in a
-folder per input, and loads the rest. Without one, the first bad row fails the job and nothing is published.
+folder per input, and loads the rest. Without one, the first bad row fails the job and nothing is published. A load
+that was stopped can be run again with the same arguments.
 
 Duplicates are reduced first, on the narrow, one-directional rows and with map-side combining. A key that is
 repeated billions of times therefore never reaches one task, and both directions of an edge always agree.
@@ -15,46 +16,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphkiln.functions.integers import reverse_order
 from graphkiln.functions.values import pack
 from graphkiln.layout import Layout
 from graphkiln.operators.changes import check_edge_changes, check_vertex_changes, edge_versions, vertex_versions
+from graphkiln.operators.checks import VERDICT_COLUMNS, rejected
 from graphkiln.operators.graph import (
     EDGE_FIELDS,
     VERTEX_FIELDS,
     EdgeMapping,
     VertexMapping,
-    to_edges,
-    to_vertices,
+    apply_mapping,
+    hash_natural_keys,
 )
 from graphkiln.operators.props import fill_empty_values
-from graphkiln.operators.records import check_keys, dedup_keys, edge_records, vertex_records
+from graphkiln.operators.records import dedup_keys
 from graphkiln.operators.shaping import distinct_edges
 from graphkiln.operators.skew import keep_least
-from graphkiln.sources.edge_list import NAME_AND_COUNT, LineFormat, read_edge_list
-from graphkiln.sources.export import write_export
-from graphkiln.sources.outputs import admit, save_mode
-
-
-class Load:
-    """One load in progress: its output, which is checked before any work starts, and its policy for bad rows."""
-
-    def __init__(
-        self, spark: SparkSession, output: str, layout: Layout, rejects: str | None = None, replace: bool = False
-    ) -> None:
-        save_mode(spark, output, replace, is_export=True)
-        self.output, self.layout, self.rejects, self.replace = output, layout, rejects, replace
-
-    def admit(self, checked: DataFrame, input_name: str) -> DataFrame:
-        """The rows of one input that go into the load."""
-        return admit(checked, self.rejects, input_name, self.replace)
-
-    def finish(self, edges: DataFrame | None = None, vertices: DataFrame | None = None) -> None:
-        """Write edges, in both directions, and vertices. Neither may repeat a key."""
-        records = [edge_records(edges, self.layout)] if edges is not None else []
-        records += [vertex_records(vertices, self.layout)] if vertices is not None else []
-        if not records:
-            raise ValueError("a load needs at least one input")
-        write_export(reduce(DataFrame.unionByName, records), self.output, self.layout, replace=self.replace)
+from graphkiln.plans.job import ExportJob
+from graphkiln.sources.edge_list import NAME_AND_COUNT, LineFormat, number_lines, parse_edge_lines, placed_lines
 
 
 def bulk_load_edges(
@@ -67,10 +47,14 @@ def bulk_load_edges(
     rejects: str | None = None,
     replace: bool = False,
 ) -> None:
-    """Load edge-list text files. Of several lines for one edge, the one with the least properties is kept."""
-    load = Load(spark, output, layout, rejects, replace)
-    edges = load.admit(read_edge_list(spark, input_path, line_format), "lines")
-    load.finish(edges=distinct_edges(edges))
+    """Load edge-list text files. Of several lines for one edge, the one with the least properties is kept.
+
+    A malformed line is set aside with its ``file_name`` and ``line_no``.
+    """
+    with ExportJob(spark, output, layout, rejects, replace) as job:
+        checked = parse_edge_lines(placed_lines(spark, input_path), line_format).drop("line_text")
+        edges = job.admit(checked, "lines", bad_rows=lambda saved: number_lines(rejected(saved), among=saved))
+        job.finish(edges=distinct_edges(job.expect(edges)))
 
 
 def bulk_load_tables(
@@ -83,17 +67,19 @@ def bulk_load_tables(
 ) -> None:
     """Load named tables, each with its column mapping, as one graph.
 
-    Of several rows with one key, the one with the least properties is kept.
+    Of several rows with one key, the last in their mapping's sequence is kept, and then the least properties.
     """
     if not tables:
         raise ValueError("a load needs at least one input")
-    load = Load(next(iter(tables.values()))[0].sparkSession, output, layout, rejects, replace)
-    edges = {name: to_edges(*pair) for name, pair in tables.items() if isinstance(pair[1], EdgeMapping)}
-    vertices = {name: to_vertices(*pair) for name, pair in tables.items() if name not in edges}
-    load.finish(
-        edges=_one_row_per_key([load.admit(rows, name) for name, rows in edges.items()], EDGE_FIELDS),
-        vertices=_one_row_per_key([load.admit(rows, name) for name, rows in vertices.items()], VERTEX_FIELDS),
-    )
+    checked = {name: apply_mapping(*pair) for name, pair in tables.items()}
+    with ExportJob(next(iter(checked.values())).sparkSession, output, layout, rejects, replace) as job:
+        edges, vertices = [], []
+        for name, (_, mapping) in tables.items():
+            rows, is_edge = job.admit(checked[name], name), isinstance(mapping, EdgeMapping)
+            # A fact table names each vertex many times, and each name needs hashing only once.
+            named = rows.distinct() if mapping.natural_keys and not is_edge and not mapping.props else rows
+            (edges if is_edge else vertices).append(job.expect(hash_natural_keys(named, mapping)))
+        job.finish(edges=_one_row_per_key(edges, EDGE_FIELDS), vertices=_one_row_per_key(vertices, VERTEX_FIELDS))
 
 
 def bulk_load_table(
@@ -113,8 +99,22 @@ def bulk_load_versioned_edges(
     edge_changes: DataFrame, output: str, layout: Layout, *, rejects: str | None = None, replace: bool = False
 ) -> None:
     """Load every version in an edge change feed."""
-    load = Load(edge_changes.sparkSession, output, layout, rejects, replace)
-    load.finish(edges=_edge_feed(load, edge_changes))
+    with ExportJob(edge_changes.sparkSession, output, layout, rejects, replace) as job:
+        job.finish(edges=_edge_feed(job, edge_changes))
+
+
+def bulk_load_ranged_edges(
+    edge_changes: DataFrame,
+    output: str,
+    partitions: int,
+    file_records: int,
+    *,
+    rejects: str | None = None,
+    replace: bool = False,
+) -> None:
+    """Load an edge change feed into files of ``file_records`` with disjoint key ranges, so that a hub spans many."""
+    layout = Layout.ranged(partitions, file_records)
+    bulk_load_versioned_edges(edge_changes, output, layout, rejects=rejects, replace=replace)
 
 
 def bulk_load_vertices(
@@ -127,8 +127,8 @@ def bulk_load_vertices(
     replace: bool = False,
 ) -> None:
     """Load every version in a vertex change feed, converting raw values by each tag's schema."""
-    load = Load(vertex_changes.sparkSession, output, layout, rejects, replace)
-    load.finish(vertices=_vertex_feed(load, vertex_changes, tag_schemas))
+    with ExportJob(vertex_changes.sparkSession, output, layout, rejects, replace) as job:
+        job.finish(vertices=_vertex_feed(job, vertex_changes, tag_schemas))
 
 
 def bulk_load_graph(
@@ -142,8 +142,8 @@ def bulk_load_graph(
     replace: bool = False,
 ) -> None:
     """Load both change feeds into one export, so that each vertex's tags and edges lie side by side."""
-    load = Load(edge_changes.sparkSession, output, layout, rejects, replace)
-    load.finish(edges=_edge_feed(load, edge_changes), vertices=_vertex_feed(load, vertex_changes, tag_schemas))
+    with ExportJob(edge_changes.sparkSession, output, layout, rejects, replace) as job:
+        job.finish(edges=_edge_feed(job, edge_changes), vertices=_vertex_feed(job, vertex_changes, tag_schemas))
 
 
 def bulk_load_records(
@@ -153,17 +153,19 @@ def bulk_load_records(
 
     A null value becomes the empty value, and of several values for one key the least is kept.
     """
-    load = Load(records.sparkSession, output, layout, rejects, replace)
-    sound = load.admit(check_keys(records, layout), "records").select("key", "value")
-    write_export(dedup_keys(fill_empty_values(sound)), output, layout, replace=replace)
+    with ExportJob(records.sparkSession, output, layout, rejects, replace) as job:
+        sound = job.admit_records(records, "records").select("key", "value")
+        job.write(dedup_keys(fill_empty_values(sound)), sized_by=sound)
 
 
-def _edge_feed(load: Load, changes: DataFrame) -> DataFrame:
-    return edge_versions(load.admit(check_edge_changes(changes), "edges"))
+def _edge_feed(job: ExportJob, changes: DataFrame) -> DataFrame:
+    checked = check_edge_changes(changes).select(*EDGE_FIELDS, "props", "change_id", *VERDICT_COLUMNS)
+    return edge_versions(job.expect(job.admit(checked, "edges")))
 
 
-def _vertex_feed(load: Load, changes: DataFrame, tag_schemas: DataFrame) -> DataFrame:
-    return vertex_versions(load.admit(check_vertex_changes(changes, tag_schemas), "vertices"))
+def _vertex_feed(job: ExportJob, changes: DataFrame, tag_schemas: DataFrame) -> DataFrame:
+    checked = check_vertex_changes(changes, tag_schemas).select(*VERTEX_FIELDS, "value", "change_id", *VERDICT_COLUMNS)
+    return vertex_versions(job.expect(job.admit(checked, "vertices")))
 
 
 def _one_row_per_key(tables: Sequence[DataFrame], fields: Sequence[str]) -> DataFrame | None:
@@ -177,7 +179,8 @@ def _one_row_per_key(tables: Sequence[DataFrame], fields: Sequence[str]) -> Data
     spread = []
     for table in tables:
         column = columns.setdefault(table.schema["props"].dataType.simpleString(), f"props{len(columns)}")
-        spread.append(table.select(*fields, F.col("props").alias(column)))
+        spread.append(table.withColumnRenamed("props", column))
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), spread)
-    least = keep_least(together, fields, list(columns.values()))
+    last_first = [F.isnull("sequence"), reverse_order("sequence")] if "sequence" in together.columns else []
+    least = keep_least(together, fields, list(columns.values()), last_first)
     return least.select(*fields, F.coalesce(*[pack(column) for column in columns.values()]).alias("value"))

@@ -9,7 +9,7 @@ from graphkiln.operators import input_audits, sizing, store_audits
 from graphkiln.operators.changes import check_edge_changes, check_vertex_changes
 from graphkiln.operators.checks import rejected
 from graphkiln.operators.shaping import distinct_edges
-from graphkiln.plans.loads import Load
+from graphkiln.plans.job import ExportJob
 from graphkiln.queries import tables
 from graphkiln.queries.results import Run, as_hex
 from graphkiln.queries.tables import SHARDED, UNSHARDED
@@ -105,5 +105,6 @@ def reconcile_source_with_store(spark: SparkSession, data_dir: str) -> DataFrame
 def reconcile_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the edge lists, and account per partition for the records emitted, dropped and written."""
     run, edges = Run(spark), tables.listed_edges(spark, data_dir)
-    Load(spark, run.output, UNSHARDED).finish(edges=distinct_edges(edges))
+    with ExportJob(spark, run.output, UNSHARDED) as job:
+        job.finish(edges=distinct_edges(job.expect(edges)))
     return store_audits.reconcile_load_counts(edges, run.export(), UNSHARDED)

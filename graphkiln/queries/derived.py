@@ -76,6 +76,16 @@ def assign_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_hex_keys(spark.read.parquet(run.output))
 
 
+def extend_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the handles and device keys that an earlier dictionary lacks, and show each key's old id beside its own."""
+    run = Run(spark)
+    known = tables.read(spark, data_dir, "id_dictionary")
+    derived.write_dense_ids(_natural_keys(spark, data_dir), run.output, SHARDED, known=known)
+    old_ids = known.withColumnRenamed("vid", "old_vid")
+    both = spark.read.parquet(run.output).join(old_ids, ["kind", "natural_key"], "left")
+    return _with_hex_keys(both.select("kind", "natural_key", "old_vid", "vid", "part"))
+
+
 def relabel_for_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the vertices of the edge lists new ids under which neighbours tend to share a partition."""
     run = Run(spark)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from graphkiln.functions.values import unpack_as_text
 from graphkiln.layout import Layout
 from graphkiln.operators.changes import explode_vertex_props
 from graphkiln.operators.checks import BadRowError, rejected
-from graphkiln.operators.graph import EdgeMapping, VertexMapping
+from graphkiln.operators.graph import EDGE_FIELDS, EDGE_IDENTITY, EdgeMapping, VertexMapping
 from graphkiln.operators.props import declare
 from graphkiln.operators.records import decode_mixed_keys, decode_vertex_keys
 from graphkiln.operators.skew import Lookup
@@ -46,6 +48,15 @@ def bulk_load_versioned_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.edges().select(*VERSIONED_EDGE)
 
 
+def bulk_load_ranged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the edge feed into files of disjoint key ranges, each with a record for every 200 changes."""
+    run = Run(spark)
+    changes = tables.read(spark, data_dir, "edge_changes")
+    layout = Layout.ranged(100, max(1, math.ceil(changes.select("change_id").distinct().count() / 200)))
+    loads.bulk_load_ranged_edges(changes, run.output, layout.partitions, layout.file_records, rejects=run.rejects)
+    return run.edges().select("part", _file_no(layout), "pos", "key_hex", *EDGE_FIELDS, "props.*")
+
+
 def bulk_load_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the vertex feed by each tag's schema, and show every property of every record."""
     run = Run(spark)
@@ -99,6 +110,25 @@ def bulk_load_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.withColumn("code", F.hex("code")).withColumnRenamed("code", "code_hex")
 
 
+def bulk_load_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the accounts and the edge feed with their own column types, setting rows with a null property aside."""
+    run = Run(spark)
+    account_props = ["verified", "tier", "area_code", "login_days", "trust", "legacy_code"]
+    accounts = tables.read(spark, data_dir, "accounts").select("account_no", *account_props)
+    changes = tables.read(spark, data_dir, "edge_changes").select("change_id", *EDGE_IDENTITY, "changed_at", "props.*")
+    change = EdgeMapping(
+        "src", "dst", "edge_type", "edge_rank", props=["name", "cnt"], dated_by="changed_at", sequenced_by="change_id"
+    )
+    graph = {"accounts": (accounts, VertexMapping("account_no", props=account_props)), "edges": (changes, change)}
+    loads.bulk_load_tables(graph, run.output, SHARDED, rejects=run.rejects)
+    records = run.mixed(
+        "verified boolean, tier long, area_code long, login_days long, trust double, legacy_code binary, "
+        "name string, cnt long"
+    )
+    shown = records.select(*PLACE, "kind", "props.*")
+    return shown.withColumn("legacy_code", F.hex("legacy_code")).withColumnRenamed("legacy_code", "code_hex")
+
+
 def bulk_load_table_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the line items as a graph of which supplier delivered which part."""
     run = Run(spark)
@@ -151,8 +181,8 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_split_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the records that callers encoded as up to four even files per partition, with disjoint key ranges."""
     layout = Layout(100, 4, file_records=1)
-    file_no = (F.col("shard") % layout.sub_partitions).alias("file_no")
-    return _load_pending(spark, data_dir, layout).records().select("key_hex", "value_hex", "part", file_no, "pos")
+    records = _load_pending(spark, data_dir, layout).records()
+    return records.select("key_hex", "value_hex", "part", _file_no(layout), "pos")
 
 
 def replace_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +194,10 @@ def replace_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.shards()
 
 
+def _file_no(layout: Layout) -> Column:
+    return (F.col("shard") % layout.sub_partitions).alias("file_no")
+
+
 def _as_files(lines: DataFrame, run: Run) -> str:
     write_lines(lines, run.child("lines"))
     return run.child("lines")

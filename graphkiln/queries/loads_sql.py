@@ -29,6 +29,27 @@ STRICT_LOAD_COUNTS = f"""
 VERSIONED_EDGE_EXPORT = f"""SELECT part, shard, pos, key_hex, src, edge_type, edge_rank, dst, version, name, cnt
     FROM {t.export(t.edge_records(t.USABLE_EDGES), winner="change_id DESC")}"""
 
+RANGED_EDGE_EXPORT = f"""
+    SELECT part, (number // per_file)::INT AS file_no, number % per_file AS pos, key_hex, src, edge_type, edge_rank,
+        dst, version, name, cnt
+    FROM (SELECT *, {t.part("vid")} AS part, row_number() OVER (PARTITION BY part ORDER BY key_hex) - 1 AS number,
+            (SELECT (count(DISTINCT change_id) + 199) // 200 FROM edge_changes) AS per_file
+        FROM {t.first_of(t.edge_records(t.USABLE_EDGES), "key_hex", "change_id DESC")})"""
+
+WIDENED_GRAPH_EXPORT = f"""
+    WITH vertices AS (
+        FROM (SELECT account_no AS vid, 1 AS tag_id, 0 AS version, 'vertex' AS kind, verified, tier::BIGINT AS tier,
+                area_code::BIGINT AS area_code, login_days::BIGINT AS login_days, trust::DOUBLE::VARCHAR AS trust_text,
+                hex(legacy_code) AS code_hex FROM accounts)
+        WHERE COLUMNS(*) IS NOT NULL),
+    edges AS (
+        SELECT src, edge_type, edge_rank, dst, version, 'edge' AS kind, change_id, name, cnt FROM {t.USABLE_EDGES}
+        WHERE change_id IN (SELECT change_id FROM edge_changes WHERE props.name IS NOT NULL AND props.cnt IS NOT NULL)),
+    records AS (FROM {t.vertex_records("vertices")} UNION ALL BY NAME FROM {t.edge_records("edges")})
+    SELECT part, shard, pos, key_hex, kind, verified, tier, area_code, login_days, trust_text::DOUBLE AS trust,
+        code_hex, name, cnt
+    FROM {t.export("records", winner="change_id DESC")}"""
+
 VERTEX_EXPORT_PROPS = f"""
     SELECT part, shard, pos, key_hex, vid, type_id AS tag_id, version, prop_no::INT AS prop_no,
         if(declared IN ('int', 'timestamp'), {t.integer_text("raw")}, NULL) AS long_value,

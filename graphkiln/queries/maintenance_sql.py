@@ -64,6 +64,28 @@ THREE_HOP_EXPORT = f"""
     inside AS (FROM live JOIN reached USING (vid) WHERE kind = 'vertex' OR dst IN (SELECT vid FROM reached))
     SELECT {_RECORD}, hops FROM {t.export("inside")}"""
 
+MIGRATED_EXPORT = f"""
+    WITH readable AS (
+        SELECT *, kind = 'edge' AND abs(edge_type) = 1 AS is_rewritten FROM {t.with_name_and_count(t.LIVE)}
+        WHERE is_readable OR NOT is_rewritten)
+    SELECT part, shard, pos, key_hex, if(is_rewritten, name, NULL) AS name, if(is_rewritten, cnt::DOUBLE, NULL) AS cnt,
+        if(is_rewritten, false, NULL) AS archived, if(is_rewritten, NULL, value_hex) AS value_hex
+    FROM {t.export("readable")}"""
+
+REKEYED_EXPORT = f"""
+    WITH ids AS MATERIALIZED (
+        SELECT account_no, {t.murmur("hex(encode(handle))")} AS new_vid FROM accounts WHERE handle IS NOT NULL),
+    moved AS MATERIALIZED (
+        SELECT coalesce(owners.new_vid, live.vid) AS vid, coalesce(ends.new_vid, live.dst) AS dst, kind, tag_id,
+            edge_type, edge_rank, version, value_hex
+        FROM {t.LIVE} live LEFT JOIN ids owners ON owners.account_no = live.vid
+        LEFT JOIN ids ends ON ends.account_no = live.dst),
+    merged AS (
+        SELECT vid, if(kind = 'edge', {t.edge_key(src="vid")}, {t.vertex_key()}) AS key_hex,
+            min(value_hex) AS value_hex, count(*) AS source_records
+        FROM moved GROUP BY vid, key_hex)
+    SELECT {_RECORD}, source_records FROM {t.export("merged")}"""
+
 MID_2023_SNAPSHOT = f"""
     WITH visible AS (
         FROM {t.LIVE} WHERE edge_type >= 0 AND (version = 0 OR {t.version_micros("version")} <= 1688169600000000))

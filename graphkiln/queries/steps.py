@@ -88,19 +88,19 @@ def dedup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the distinct sound pending keys by shard, and count each shard's records and the tasks that hold it."""
-    clustered = placement.cluster_by_shard(_placed_keys(spark, data_dir), SHARDED)
+    """Shuffle the distinct sound pending records by shard, and count the records and the tasks of each."""
+    clustered = placement.cluster_by_shard(_placed_records(spark, data_dir), SHARDED)
     shards = clustered.withColumn("task", F.spark_partition_id()).groupBy("part", "shard")
     return shards.agg(F.count("*").alias("records"), F.count_distinct("task").alias("tasks"))
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the distinct sound pending keys within their shards, and show the places at which they get written."""
+    """Sort the distinct sound pending records within their shards, and show the places at which they get written."""
     run = Run(spark)
-    write_export(_placed_keys(spark, data_dir), run.output, SHARDED)
+    write_export(_placed_records(spark, data_dir), run.output, SHARDED)
     return run.export().select(*PLACE)
 
 
-def _placed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct_keys = sound_records(tables.pending(spark, data_dir), SHARDED).select("key").distinct()
-    return placement.place_by_key(distinct_keys, SHARDED)
+def _placed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    sound = sound_records(tables.pending(spark, data_dir), SHARDED).select("key", "value")
+    return placement.place_by_key(records.dedup_keys(fill_empty_values(sound)), SHARDED)

@@ -10,6 +10,7 @@ device_logins      ``handle, device_key, login_at, channel``: edges named by nat
 stored_records     ``load_no, folder_no, file_no, row_no, rec_key, rec_value``: the files of earlier exports
 pending_records    ``rec_key, rec_value``: records that callers encoded themselves
 vertex_requests    ``request_id, purpose, vid``: vertices to look up, erase or extract
+id_dictionary      ``vid, kind, natural_key``: the ids that an earlier load gave to natural keys
 =================  ==========================================================================================
 
 The table loads also use the TPC-H tables customer, orders, part and lineitem.

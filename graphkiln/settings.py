@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 GROUP_ROWS = "spark.graphkiln.groupRows"
 BROADCAST_ROWS = "spark.graphkiln.broadcastRows"
+BROADCAST_BYTES = "spark.graphkiln.broadcastBytes"
 SORT_ROWS = "spark.graphkiln.sortRows"
 
 
@@ -20,12 +21,13 @@ def broadcast_rows(table: DataFrame) -> int:
 
 
 def broadcast_bytes(table: DataFrame) -> int:
-    """Nor may it be larger than this, which is the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Nor may it have more bytes than this. The default is Spark's own limit, or 10 MB where that is switched off."""
+    automatic = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _whole_number(table, BROADCAST_BYTES, default=automatic if automatic > 0 else 10 << 20, least=0)
 
 
 def sort_rows(table: DataFrame) -> int:
-    """A shard with more records than this is sorted by many tasks, if it would hold up the others."""
+    """What one task may be given to sort. A larger shard is sorted by many, if it would hold up the others."""
     return _whole_number(table, SORT_ROWS, default=1_000_000, least=1)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -16,6 +16,7 @@ from graphkiln.functions.props import coerce
 from graphkiln.operators.checks import VERDICT_COLUMNS, input_row, with_verdict
 from graphkiln.operators.graph import EDGE_FIELDS
 from graphkiln.operators.props import Declaration
+from graphkiln.storage import Workspace
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,14 @@ class LineFormat:
 NAME_AND_COUNT = LineFormat()
 
 
-def read_edge_list(spark: SparkSession, path: str | list[str], line_format: LineFormat = NAME_AND_COUNT) -> DataFrame:
-    """Checked edges from text files."""
-    return parse_edge_lines(lines_of(spark.read.text(path)), line_format)
+def read_edge_list(
+    spark: SparkSession, path: str | list[str], line_format: LineFormat = NAME_AND_COUNT, work: Workspace | None = None
+) -> DataFrame:
+    """Checked edges from text files. Given a workspace, the lines are copied there and also get their ``line_no``."""
+    if work is None:
+        return parse_edge_lines(lines_of(spark.read.text(path)), line_format)
+    lines = work.save(placed_lines(spark, path))
+    return parse_edge_lines(number_lines(lines, among=lines), line_format)
 
 
 def lines_of(text_scan: DataFrame) -> DataFrame:
@@ -45,6 +51,28 @@ def lines_of(text_scan: DataFrame) -> DataFrame:
     return text_scan.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
 
 
+def placed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The lines of text files, with where their ``split`` starts and a ``serial`` that counts up within it."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
+def number_lines(lines: DataFrame, among: DataFrame) -> DataFrame:
+    """Replace ``split`` and ``serial`` by ``line_no``, from 1 in each file.
+
+    ``among`` is a saved copy of all placed lines, from which ``lines`` were taken. Only its splits are shuffled.
+    """
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum(F.count("*")).over(earlier)) + 1 - F.min("serial")
+    splits = among.groupBy("file_name", "split").agg(shift.alias("shift"))
+    numbered = lines.join(splits, ["file_name", "split"]).withColumn("line_no", F.col("serial") + F.col("shift"))
+    return numbered.drop("split", "serial", "shift")
+
+
 def parse_edge_lines(lines: DataFrame, line_format: LineFormat = NAME_AND_COUNT) -> DataFrame:
     """Checked edges from the column ``line_text``. The input columns are kept.
 

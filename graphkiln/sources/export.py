@@ -8,16 +8,20 @@
     <export>/_SUCCESS
 
 Files hold ``key`` and ``value``. Some jobs add *notes*: further columns that say why a record is there.
+``_SUCCESS`` is written last, and names the layout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphkiln.functions.columns import ColumnLike
 from graphkiln.functions.keys import is_edge, is_vertex
 from graphkiln.functions.numbers import readable_size
 from graphkiln.layout import Layout
@@ -29,11 +33,12 @@ from graphkiln.operators.placement import (
     require_placement,
     sort_by_key,
 )
-from graphkiln.sources import large_shards
-from graphkiln.sources.outputs import MARK_ON_COMMIT, save_mode_for, writer_for
+from graphkiln.operators.props import fill_empty_values
+from graphkiln.operators.records import with_partition_counts
+from graphkiln.sources.hubs import find_hubs, sort_hubs, without_hubs
+from graphkiln.sources.outputs import COMPLETE_MARK, MARK_ON_COMMIT, STARTED_MARK, save_mode_for
 from graphkiln.storage import Folder, Workspace, input_bytes
 
-COMPLETE_MARK = "_SUCCESS"
 UPDATING_MARK = "_UPDATING"
 
 FILE_OPTIONS = {
@@ -41,9 +46,12 @@ FILE_OPTIONS = {
     "maxRecordsPerFile": "0",
     # Keys never repeat, so a dictionary of them would be built only to be thrown away.
     "parquet.enable.dictionary#key": "false",
+    # An export may take several commits, and is marked as complete after the last.
+    MARK_ON_COMMIT: "false",
 }
 
 _LARGE_FILE_BYTES = 8 * 2**20
+_HUBS_AT_ONCE = 32
 
 
 class IncompleteExportError(FileNotFoundError):
@@ -51,42 +59,61 @@ class IncompleteExportError(FileNotFoundError):
 
 
 @reporting_bad_rows()
-def write_export(records: DataFrame, path: str, layout: Layout, *, replace: bool = False) -> None:
-    """Write records with distinct keys as an export. Each record is shuffled once and sorted once.
+def write_export(
+    records: DataFrame, path: str, layout: Layout, *, replace: bool = False, sized_by: DataFrame | None = None
+) -> None:
+    """Write ``key, value`` records as an export. A null value becomes the empty one; a repeated key fails the job.
 
-    Records without ``part`` and ``shard`` are placed by their keys. With ``replace``, an earlier or unfinished
-    export at the path gives way as a whole, whatever its layout was.
+    Records without ``part`` and ``shard`` are placed by their keys. With ``replace``, an earlier export at the path
+    gives way as a whole, whatever its layout was.
 
-    A large export is measured before it is written. That takes a temporary copy in the shared folder.
+    The shards of a large input are measured first, to find hubs. If the records are costly to compute, pass a table
+    ``sized_by`` that has a row for each of them, or more, and is placed in the same way.
     """
-    placed = records if "shard" in records.columns else place_by_key(records, layout)
-    if layout.file_records is None and not large_shards.may_have_large_shards(placed):
-        publish(arrange(placed, layout), path, replace=replace)
-        return
-    save_mode_for(records, path, replace, is_export=True)
+    if "value" not in records.columns:
+        raise ValueError("the records of an export need a value column")
+    mode, export = save_mode_for(records, path, replace, is_export=True), Folder(records.sparkSession, path)
+    placed = _placed(fill_empty_values(records), layout)
     with Workspace(records.sparkSession) as work:
-        saved = work.save(require_placement(placed, layout))
         if layout.file_records:
-            publish(arrange(assign_key_ranges(saved, layout), layout), path, replace=replace)
+            placed, hubs = assign_key_ranges(work.save(require_placement(placed, layout)), layout, work), []
         else:
-            _publish_by_size(saved, path, layout, replace, work)
+            hubs = find_hubs(placed if sized_by is None else _placed(sized_by, layout), layout)
+        sorted_hubs = sort_hubs(placed, hubs, layout, work)
+        publish(arrange(without_hubs(placed, hubs), layout), path, mode)
+        with export.marked_until_done(STARTED_MARK):
+            publish_hubs(sorted_hubs, path)
+            export.mark(COMPLETE_MARK, str(layout))
 
 
-def arrange(placed: DataFrame, layout: Layout, within: Sequence[str] = ()) -> DataFrame:
-    """Placed records as the writing tasks need them: checked, clustered by shard and sorted.
+def arrange(
+    placed: DataFrame, layout: Layout, within: Sequence[str] = (), prefer: Sequence[ColumnLike] = ()
+) -> DataFrame:
+    """Placed records as the writing tasks need them: checked, clustered by shard, and sorted without repeats.
 
     To write several exports at once, name the columns that tell them apart in ``within``.
     """
-    return sort_by_key(cluster_by_shard(require_placement(placed, layout), layout, within), within)
+    return sort_by_key(cluster_by_shard(require_placement(placed, layout), layout, within), within, prefer)
 
 
-def publish(arranged: DataFrame, path: str, *, replace: bool = False, is_last: bool = True) -> None:
-    """Write arranged records. They are already in folder order, so the writer adds no sort of its own.
+def publish(arranged: DataFrame, path: str, mode: str, within: Sequence[str] = (), overwrite: str = "static") -> None:
+    """Write arranged records. They are already in folder order, so the writer adds no sort of its own."""
+    writer = arranged.write.mode(mode).options(**FILE_OPTIONS, partitionOverwriteMode=overwrite)
+    writer.partitionBy(*within, "part", "shard").parquet(path)
 
-    Unless they are the last to be written, the export is left unmarked, and readers refuse it.
-    """
-    writer = writer_for(arranged, path, replace, is_export=True).option(MARK_ON_COMMIT, is_last)
-    writer.options(**FILE_OPTIONS).partitionBy("part", "shard").parquet(path)
+
+def publish_hubs(sorted_hubs: dict[str, DataFrame], path: str) -> None:
+    """Write each hub's records to its folder below the path, with the same writer and options as all other shards."""
+
+    def write(folder: str) -> None:
+        sorted_hubs[folder].write.mode("overwrite").options(**FILE_OPTIONS).parquet(f"{path}/{folder}")
+
+    if sorted_hubs:
+        spark = next(iter(sorted_hubs.values())).sparkSession
+        with ThreadPoolExecutor(_HUBS_AT_ONCE) as pool:
+            writes = [pool.submit(inheritable_thread_target(spark)(write), folder) for folder in sorted_hubs]
+        for finished in writes:
+            finished.result()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -95,6 +122,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return folder.has(COMPLETE_MARK) and not folder.has(UPDATING_MARK)
 
 
+def stored_layout(spark: SparkSession, path: str) -> Layout | None:
+    """The partitions and shards that a finished export was written for. None for an old export that does not say."""
+    text = Folder(spark, path).read_mark(COMPLETE_MARK)
+    return Layout.parse(text) if text[:1].isdigit() else None
+
+
 def read_export(spark: SparkSession, path: str, notes: str | None = None) -> DataFrame:
     """The records of a finished export: ``part, shard, pos, key, value``, where ``pos`` is the place in the file.
 
@@ -111,13 +144,17 @@ def read_export(spark: SparkSession, path: str, notes: str | None = None) -> Dat
 
 
 def read_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Several exports, oldest first, as one table of stored records with ``load_no`` from 1."""
+    """Several exports, oldest first, as one table of stored records with ``load_no`` from 1.
+
+    The table remembers how many partitions they were written for, and a job that is given another number refuses it.
+    """
     names = {"part": "folder_no", "shard": "file_no", "pos": "row_no"}
     loads = [
         read_export(spark, path).select(F.lit(number).cast("long").alias("load_no"), "*")
         for number, path in enumerate(paths, start=1)
     ]
-    return reduce(DataFrame.unionByName, loads).withColumnsRenamed(names)
+    counts = {layout.partitions for path in paths if (layout := stored_layout(spark, path))}
+    return with_partition_counts(reduce(DataFrame.unionByName, loads).withColumnsRenamed(names), counts)
 
 
 def export_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -160,16 +197,8 @@ def summarise_files(scan: DataFrame, *folders: str) -> DataFrame:
     )
 
 
-def _publish_by_size(saved: DataFrame, path: str, layout: Layout, replace: bool, work: Workspace) -> None:
-    """Write the ordinary shards as usual, and then any large ones with the help of all tasks."""
-    export, large = Folder(saved.sparkSession, path), large_shards.find_large_shards(saved, layout)
-    export.create()
-    if not large or not large_shards.can_copy_between(work, export):
-        publish(arrange(saved, layout), path, replace=replace)
-        return
-    publish(arrange(saved.where(~large_shards.is_among(large)), layout), path, replace=replace, is_last=False)
-    large_shards.write_large_shards(saved, large, path, work)
-    export.mark(COMPLETE_MARK)
+def _placed(records: DataFrame, layout: Layout) -> DataFrame:
+    return records if "shard" in records.columns else place_by_key(records, layout)
 
 
 def _scan(spark: SparkSession, path: str, notes: str | None = None) -> DataFrame:

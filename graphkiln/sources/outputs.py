@@ -1,7 +1,7 @@
 """The rules that every output path goes through before anything is written to it.
 
 Nothing here deletes files. An earlier output gives way only through Spark's own overwrite mode, only if the caller
-asks for that, and only if the folder shows that this library wrote it.
+asks for that or is running an unfinished job again, and only if the folder shows that this library wrote it.
 """
 
 from __future__ import annotations
@@ -11,13 +11,16 @@ import re
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from graphkiln.operators.checks import accepted, rejected, require_valid
-from graphkiln.storage import Folder, file_writer
+from graphkiln.storage import Folder
 
 MARK_ON_COMMIT = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+COMPLETE_MARK = "_SUCCESS"
+STARTED_MARK = "_STARTED"
 
 _OWN_TABLE_MARK = "_GRAPHKILN"
 _UNFINISHED_FILES = "_temporary"
-_BOOKKEEPING = re.compile(r"_SUCCESS|_UPDATING|_GRAPHKILN|_temporary|_joining-.*|\.spark-staging-.*|\..*\.crc")
+_BOOKKEEPING = re.compile(r"_SUCCESS|_UPDATING|_STARTED.*|_GRAPHKILN|_temporary|\.spark-staging-.*|\..*\.crc")
+_START_MARKS = re.compile(r"\.?_STARTED.*")
 _TABLE_FILE = re.compile(r"part-[0-9]{5,}-.*")
 _PARTITION_FOLDER = re.compile(r"part=[0-9]+")
 _SHARD_FOLDER = re.compile(r"shard=[0-9]+")
@@ -32,15 +35,15 @@ def require_path(path: str | None) -> str:
 def save_mode(spark: SparkSession, path: str, replace: bool, *, is_export: bool = False) -> str:
     """Spark's save mode for a path, or an error if writing there could destroy something.
 
-    A new path or an empty folder is always fine. Anything else is written over only if ``replace`` asks for it
-    and the folder holds nothing but an earlier output of the same kind, finished or not.
+    A new path or an empty folder is always fine. Anything else is written over only if it holds nothing but an
+    earlier output of the same kind, and either ``replace`` asks for it or that is an export which was left unfinished.
     """
     folder = Folder(spark, require_path(path))
     names = folder.names()
-    if not replace:
-        if names:
-            raise FileExistsError(f"{path} is not empty; choose a new path or ask to replace it")
+    if all(map(_START_MARKS.fullmatch, names)):
         return "append" if folder.exists() else "errorifexists"
+    if not (replace or is_export and STARTED_MARK in names and COMPLETE_MARK not in names):
+        raise FileExistsError(f"{path} is not empty; choose a new path or ask to replace it")
 
     is_own_table = _OWN_TABLE_MARK in names or _UNFINISHED_FILES in names
     for name in names:
@@ -62,7 +65,7 @@ def writer_for(table: DataFrame, path: str, replace: bool, *, is_export: bool =
     """A writer that follows ``save_mode_for`` and marks the output as complete when it commits."""
     mode = save_mode_for(table, path, replace, is_export=is_export)
     options = {"partitionOverwriteMode": "static", MARK_ON_COMMIT: "true"}
-    return file_writer(table).mode(mode).options(**options)
+    return table.write.mode(mode).options(**options)
 
 
 def write_table(table: DataFrame, path: str, *, file_format: str = "parquet", replace: bool = False) -> None:

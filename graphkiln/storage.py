@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -19,9 +19,11 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._jvm = spark._jvm
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own_marks: set[str] = set()
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -50,16 +52,27 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def mark(self, name: str) -> None:
-        """Leave an empty marker file."""
-        self._files.create(self._entry(name), True).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Leave a marker file, which may hold a little text."""
+        with contextlib.closing(self._files.create(self._entry(name), True)) as file:
+            file.write(text.encode())
+        self._own_marks.add(name)
+
+    def read_mark(self, name: str) -> str:
+        with contextlib.closing(self._files.open(self._entry(name))) as file:
+            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(file)).decode()
+
+    def unmark(self, name: str) -> None:
+        """Take back a marker file that this object left."""
+        self._own_marks.remove(name)
+        self._files.delete(self._entry(name), False)
 
     @contextlib.contextmanager
     def marked_until_done(self, name: str) -> Iterator[None]:
         """Leave a marker file while the block runs. It stays if the block fails."""
         self.mark(name)
         yield
-        self._files.delete(self._entry(name), False)
+        self.unmark(name)
 
     def hand_over(self, name: str, destination: Folder) -> None:
         """Move an entry to another folder on the same file system."""
@@ -73,7 +86,7 @@ class Folder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, until the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -81,7 +94,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="graphkiln-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="graphkiln-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
@@ -91,14 +106,6 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def file_writer(table: DataFrame) -> DataFrameWriter:
-    """The table's writer. On a local disk it leaves out Hadoop's checksum file, which doubles the cost of a file."""
-    if table.sparkSession._jsc.hadoopConfiguration().get("fs.file.impl"):
-        return table.write
-    plain_files = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-    return table.write.options(**plain_files)
-
-
 class PrivateFolder(Folder):
     """A new, uniquely named folder. Nothing else can have put files in it, so it is safe to remove."""
 
@@ -136,7 +143,7 @@ class Workspace(PrivateFolder):
     def save(self, table: DataFrame) -> DataFrame:
         """Compute a table once, and return a scan of the result."""
         name = f"table-{next(self._numbers)}"
-        file_writer(table).parquet(self.child(name))
+        table.write.parquet(self.child(name))
         saved = table.sparkSession.read.schema(table.schema).parquet(self.child(name))
         self._saved[saved] = name
         return saved

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,9 +40,8 @@ def stream_load_edge_files(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         edges = admit_batch(parse_edge_lines(batch, line_format), rejects, "lines", batch_id)
-        least_props = partial(dedup_keys, order_by=[unpack("value", edges.schema["props"].dataType)])
-        records = edge_records(distinct_edges(edges), layout)
-        export.merge(records, batch_id, f"{checkpoint}/journal", least_props)
+        least_props = [unpack("value", edges.schema["props"].dataType)]
+        export.absorb(edge_records(distinct_edges(edges), layout), batch_id, f"{checkpoint}/log", least_props)
 
     return start(lines, merge, output, checkpoint, interval=interval, rejects=rejects)
 
@@ -66,7 +63,7 @@ def stream_daily_exports(
     changes go to ``<rejects>/edges`` and ``<rejects>/vertices``, or stop the stream if there is no such path.
     """
     _require_fixed_shards(layout)
-    highest_change = partial(dedup_keys, order_by=[reverse_order("change_id")], within=["arrival_day"])
+    highest_change = [reverse_order("change_id")]
     days = ExportTable(output, _DAILY_SCHEMA, _DAILY_FOLDERS, layout)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +74,8 @@ def stream_daily_exports(
         vertices = dated(check_vertex_changes(rows_of(batch, "vertex"), tag_schemas), "vertices")
         carry = ["change_id", "arrival_day"]
         records = edge_records(edges, layout, carry).union(vertex_records(vertices, layout, carry))
-        days.merge(records, batch_id, f"{checkpoint}/journal", highest_change)
+        distinct = dedup_keys(records, highest_change, within=["arrival_day"])
+        days.absorb(distinct, batch_id, f"{checkpoint}/log", highest_change)
 
     changes = interleave(vertex=vertex_changes, edge=edge_changes)
     return start(changes, merge, output, checkpoint, interval=interval, rejects=rejects)

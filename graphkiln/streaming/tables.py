@@ -7,7 +7,6 @@ to one per key, and for which seeing the same rows twice changes nothing.
 from __future__ import annotations
 
 import contextlib
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,18 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphkiln.layout import Layout
-from graphkiln.sources.export import (
-    COMPLETE_MARK,
-    FILE_OPTIONS,
-    UPDATING_MARK,
-    IncompleteExportError,
-    arrange,
-    is_complete,
-    write_export,
-)
-from graphkiln.sources.large_shards import may_have_large_shards
-from graphkiln.sources.outputs import write_table
-from graphkiln.storage import Folder, PrivateFolder, file_writer
+from graphkiln.operators.records import dedup_keys
+from graphkiln.operators.skew import balanced_join
+from graphkiln.sources.export import UPDATING_MARK, IncompleteExportError, arrange, is_complete, publish, publish_hubs
+from graphkiln.sources.hubs import find_hubs, folder_name, sort_hubs, without_hubs
+from graphkiln.sources.outputs import COMPLETE_MARK, write_table
+from graphkiln.storage import Folder, PrivateFolder, Workspace
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -62,26 +55,36 @@ class FolderTable:
 
     def merge(self, rows: DataFrame, batch_id: int, journal: str, combine: Step) -> None:
         """Rewrite the folders that ``rows`` fall into, and no others."""
-        spark, folder = rows.sparkSession, _folder_name(self.folders)
+        spark = rows.sparkSession
         with _cached(rows):
-            touched = [row[0] for row in rows.select(*self.folders).distinct().select(folder).collect()]
-            if not touched:
-                Folder(spark, self.path).mark(COMPLETE_MARK)
-                return
-            tops = {name.partition("/")[0] for name in touched}
-            if present := [f"{self.path}/{name}" for name in Folder(spark, self.path).names() if name in tops]:
-                current = spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
-                rows = rows.unionByName(current.where(folder.isin(touched)))
-            with _journaled(combine(rows), journal, batch_id) as contents, _updating(spark, [self.path]):
-                self._replace_folders(contents, touched)
+            merged = combine(rows.unionByName(self._in_folders_of(rows)))
+            with _journaled(merged, journal, batch_id) as contents, _updating(spark, [self.path]):
+                self._write(self._balanced(contents), "overwrite", partitionOverwriteMode="dynamic")
 
     def rewrite(self, rows: DataFrame, batch_id: int, journal: str) -> None:
         """Replace the whole table by rows that may be computed from it."""
         with _journaled(rows, journal, batch_id) as contents, _updating(rows.sparkSession, [self.path]):
             self._write(contents, "overwrite", partitionOverwriteMode="static")
 
-    def _replace_folders(self, contents: DataFrame, names: list[str]) -> None:
-        self._write(self._balanced(contents), "overwrite", partitionOverwriteMode="dynamic")
+    def _in_folders_of(self, batch: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """This table's rows, or other ``rows`` like them, in the folders that a batch falls into.
+
+        Only the distinct values at each level are collected. They limit what is listed and read.
+        """
+        spark, touched = batch.sparkSession, batch.select(*self.folders).distinct()
+        levels = dict(zip(self.folders, touched.agg(*map(F.collect_set, self.folders)).first()))
+        if rows is None:
+            tops = {f"{self.folders[0]}={value}" for value in levels[self.folders[0]]}
+            present = [f"{self.path}/{name}" for name in Folder(spark, self.path).names() if name in tops]
+            if not present:
+                return batch.limit(0)
+            rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*present)
+        for name, values in levels.items():
+            rows = rows.where(F.col(name).isin(values))
+        # A shard implies its partition; any other two levels must also match as a pair.
+        if len(levels.keys() - {"part"}) > 1:
+            rows = balanced_join(rows, touched, self.folders, spread_by=rows.columns[:1])
+        return rows
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Few files for small folders and many tasks for large ones, where Spark can adapt. Stateful queries cannot."""
@@ -89,28 +92,41 @@ class FolderTable:
         return rows.hint("rebalance", *self.folders) if is_adaptive else rows
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        file_writer(rows).mode(mode).options(**FILE_OPTIONS, **options).partitionBy(*self.folders).parquet(self.path)
+        rows.write.mode(mode).options(**options).partitionBy(*self.folders).parquet(self.path)
 
 
 @dataclass(frozen=True)
 class ExportTable(FolderTable):
-    """A table whose last two folder levels are ``part`` and ``shard``: one export, or one in each folder above."""
+    """A table whose last two folder levels are ``part`` and ``shard``: one export, or one in each folder above.
+
+    A touched shard is rewritten in place, in one shuffle and one sort that also settle which record of a key stays.
+    No journal of its new contents is kept. Each batch's own records go to a log instead, from which the shards are
+    rebuilt if a crash came while Spark was swapping them.
+    """
 
     layout: Layout
 
-    def _replace_folders(self, contents: DataFrame, names: list[str]) -> None:
-        within = self.folders[:-2]
-        shards_by_export = Counter("/".join(name.split("/")[:-2]) for name in names)
-        # A large batch usually touches all shards. The bulk writer then does the job, as it can spread large ones.
-        whole = [export for export, shards in shards_by_export.items() if shards == self.layout.shards]
-        in_bulk = whole if may_have_large_shards(contents) else []
-        with _updating(contents.sparkSession, [f"{self.path}/{export}" for export in shards_by_export if export]):
-            for export in in_bulk:
-                records = contents.where(_folder_name(within) == export).drop(*within)
-                write_export(records, f"{self.path}/{export}", self.layout, replace=True)
-            if len(in_bulk) < len(shards_by_export):
-                others = contents.where(~_folder_name(within).isin(in_bulk))
-                self._write(arrange(others, self.layout, within), "overwrite", partitionOverwriteMode="dynamic")
+    def absorb(self, records: DataFrame, batch_id: int, log: str, prefer: Sequence[Column]) -> None:
+        """Merge records with distinct keys into their shards. Of old and new, the first by ``prefer`` stays."""
+        spark, within, entry = records.sparkSession, self.folders[:-2], f"{log}/batch={batch_id}"
+        if not is_complete(spark, entry):
+            write_table(records, entry, replace=True)
+        batch = spark.read.schema(self.schema).parquet(entry)
+        if Folder(spark, self.path).has(UPDATING_MARK):
+            logged = spark.read.schema(self.schema).parquet(log).drop("batch")
+            contents = dedup_keys(self._in_folders_of(batch, logged), prefer, within)
+        else:
+            contents = batch.unionByName(self._in_folders_of(batch))
+
+        exports = [name for name, in batch.select(folder_name(within)).distinct().collect()] if within else []
+        order = [*prefer, F.col("value")]
+        with Workspace(spark) as work:
+            hubs = find_hubs(contents, self.layout, within)
+            sorted_hubs = sort_hubs(contents, hubs, self.layout, work, within, order)
+            others = arrange(without_hubs(contents, hubs, within), self.layout, within, order)
+            with _updating(spark, [self.path, *(f"{self.path}/{name}" for name in exports)], str(self.layout)):
+                publish(others, self.path, "overwrite", within, overwrite="dynamic")
+                publish_hubs(sorted_hubs, self.path)
 
 
 @dataclass(frozen=True)
@@ -134,13 +150,8 @@ class UpsertTable:
             self.files.merge(rows, batch_id, journal, self.combine)
 
 
-def _folder_name(columns: Sequence[str]) -> Column:
-    """The folder of each row, such as ``part=1/shard=0``."""
-    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns])
-
-
 @contextlib.contextmanager
-def _updating(spark: SparkSession, paths: Sequence[str]) -> Iterator[None]:
+def _updating(spark: SparkSession, paths: Sequence[str], layout: str = "") -> Iterator[None]:
     """Keep readers away from the folders until the block has succeeded."""
     folders = [Folder(spark, path) for path in paths]
     with contextlib.ExitStack() as marks:
@@ -148,7 +159,7 @@ def _updating(spark: SparkSession, paths: Sequence[str]) -> Iterator[None]:
             marks.enter_context(folder.marked_until_done(UPDATING_MARK))
         yield
         for folder in folders:
-            folder.mark(COMPLETE_MARK)
+            folder.mark(COMPLETE_MARK, layout)
 
 
 @contextlib.contextmanager

@@ -42,7 +42,7 @@ _LONG, _INT, _TEXT, _BYTES, _TIME = pa.int64(), pa.int32(), pa.string(), pa.bina
 def write(folder: Path, with_rows: bool = True, seed: int = 5) -> str:
     draw = random.Random(seed)
     builders = [edge_lines, edge_changes, vertex_changes, tag_schemas, accounts, device_logins, stored_records]
-    for build in [*builders, pending_records, vertex_requests, customer, orders, part, lineitem]:
+    for build in [*builders, pending_records, vertex_requests, customer, orders, part, lineitem, id_dictionary]:
         types, rows = build(draw)
         draw.shuffle(rows)
         records = [dict(zip(types, row)) for row in rows] if with_rows else []
@@ -195,6 +195,11 @@ def vertex_requests(draw):
     return {"request_id": _LONG, "purpose": _TEXT, "vid": _LONG}, [(i, *row) for i, row in enumerate(requests)]
 
 
+def id_dictionary(draw):
+    rows = [(3, "account", b"a"), (4, "device", b""), (9, "account", b"gone"), (2**40, "sensor", b"guest")]
+    return {"vid": _LONG, "kind": _TEXT, "natural_key": _BYTES}, rows
+
+
 def _amount(draw):
     return draw.choice([None, -1.5, 2.0, 10.0, float("nan"), float("inf")])
 

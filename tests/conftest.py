@@ -17,6 +17,8 @@ from tests.support import LARGE_SCALE_SETTINGS, SETTINGS_BY_TABLES, settings
 def spark(tmp_path_factory):
     builder = SparkSession.builder.master("local[*]").config("spark.sql.shuffle.partitions", "8")
     quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", "spark.log.level": "OFF"}
+    builder.config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     session = builder.config("spark.driver.memory", "4g").config(map=quiet).getOrCreate()
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -88,10 +88,26 @@ def export_records(path: str) -> dict[bytes, bytes]:
     return {key: value for records in export_files(path).values() for key, value in records}
 
 
-def joined_shards(path: str) -> list[str]:
-    """The shard folders whose file was joined from sorted pieces."""
-    files = Path(path).glob("part=*/shard=*/*.parquet")
-    return [file.parent.name for file in files if "arrow" in pq.read_metadata(file).created_by]
+def hub_shards(path: str) -> list[str]:
+    """The shard folders whose file was joined from sorted pieces. Spark names such a file without a dot."""
+    return sorted(file.parent.name for file in Path(path).glob("part=*/shard=*/part-*-c000.*"))
+
+
+@contextlib.contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the final physical plan of each query that ran in it, without details."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def finished():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    spark.range(1).collect()
+    last_before = finished().last().executionId()
+    yield plans
+    for number in range(last_before + 1, finished().last().executionId() + 1):
+        tree = store.execution(number).get().physicalPlanDescription().partition("\n\n")[0]
+        plans.append(tree.partition("== Initial Plan ==")[0])
 
 
 def physical_plan(table: DataFrame) -> str:

@@ -42,6 +42,14 @@ def test_a_one_sided_edge_is_found_and_repaired(spark, run, tmp_path):
     assert run("verify @whole --layout 100") == 0
 
 
+def test_an_export_is_migrated_and_rekeyed(spark, run, tmp_path):
+    spark.createDataFrame([(1, 7)], "vid long, new_vid long").write.parquet(str(tmp_path / "ids"))
+    assert run("load-edges @inbox --output @old --layout 100") == 0
+    assert run("migrate @old --output @new --layout 100 --old-props cnt:int --new-props cnt:double") == 0
+    assert run("rekey @new --new-ids @ids --output @final --layout 100") == 0
+    assert export_records(tmp_path / "final")[model.edge_key(2, -1, 0, 7)] == b'{"cnt":3.0}'
+
+
 def test_tables_and_feeds_load(spark, run, tmp_path, awkward_dir):
     spark.createDataFrame([("a", "b", 5, "1970")], "x string, y string, n int, d string").write.parquet(f"{tmp_path}/t")
     shared = "@t --layout 100 --natural-keys"

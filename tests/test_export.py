@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,11 +22,11 @@ from graphkiln import (
 from graphkiln.operators.placement import place_by_key
 from graphkiln.plans.maintenance import compact_versions
 from graphkiln.settings import SORT_ROWS
-from graphkiln.sources import export, large_shards
+from graphkiln.sources import export
 from graphkiln.sources.export import arrange, publish, write_export
 from graphkiln.sources.outputs import write_table
 from tests import model
-from tests.support import export_files, export_records, joined_shards, rows, settings
+from tests.support import executed_plans, export_files, export_records, hub_shards, rows, settings
 
 
 def records_for(spark, vids, partitions):
@@ -48,6 +49,22 @@ def test_a_single_file_is_sorted_however_spark_plans_the_write(spark, out, setti
     assert len(export_files(out)[1, 0]) == 1400
 
 
+def test_a_constant_owner_gives_a_sorted_file(spark, out, either_scale):
+    bulk_load_table(spark.range(1, 2000).toDF("tag"), VertexMapping(5, "tag"), out, Layout(4))
+    assert len(export_files(out)[2, 1]) == 1999
+
+
+def test_the_sink_fills_null_values_and_refuses_repeated_keys_and_missing_values(spark, tmp_path, out, either_scale):
+    records = records_for(spark, range(0, 400, 4), 4).withColumn("value", F.lit(None).cast("binary"))
+    write_export(records, out, Layout(4))
+    assert set(export_records(out).values()) == {b"{}"}
+    with pytest.raises((PySparkException, Py4JJavaError), match="is repeated"):
+        write_export(records.union(records.limit(1)), str(tmp_path / "repeated"), Layout(4))
+    assert not export.is_complete(spark, str(tmp_path / "repeated"))
+    with pytest.raises(ValueError, match="need a value"):
+        write_export(records.drop("value"), str(tmp_path / "bare"), Layout(4))
+
+
 def test_an_export_without_records_is_still_an_export(spark, out):
     write_export(records_for(spark, [], 3), out, Layout(3))
     assert (export_files(out), read_export(spark, out).count(), export_manifest(spark, out).count()) == ({}, 0, 0)
@@ -125,7 +142,7 @@ def test_a_load_that_fails_while_writing_can_be_run_again(spark, out):
     layout, records = Layout(20), records_for(spark, range(200), 20)
     failing = F.when(F.col("part") == 20, F.raise_error("disk full")).otherwise(F.col("value"))
     with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
-        publish(arrange(place_by_key(records, layout), layout).withColumn("value", failing), out)
+        publish(arrange(place_by_key(records, layout), layout).withColumn("value", failing), out, "append")
     with pytest.raises(IncompleteExportError):
         read_export(spark, out)
     write_export(records, out, layout, replace=True)
@@ -158,11 +175,22 @@ def test_key_ranges_spread_a_supernode_over_even_files(spark, tmp_path, either_s
     files = export_files(tmp_path / "one")
     assert files == export_files(tmp_path / "two")
     assert sorted(files) == [(1, shard) for shard in range(6)] + [(2, shard) for shard in range(50, 56)]
-    assert all(len(records) == pytest.approx(10_000, rel=0.1) for records in files.values())
+    assert all(len(records) == 10_000 for records in files.values())
     keys = [key for place in sorted(files) for key, _ in files[place]]
     assert len(keys) == 120_000 and keys == sorted(keys)
 
 
+def test_the_plan_of_key_ranges_does_not_grow_with_the_files(spark, tmp_path):
+    def plan_length(file_records):
+        with executed_plans(spark) as plans:
+            path = str(tmp_path / str(file_records))
+            bulk_load_table(spark.range(400), VertexMapping("id"), path, Layout.ranged(2, file_records))
+        assert len(export_files(path)) == 400 // file_records
+        return sum(plan.count("\n") for plan in plans)
+
+    assert plan_length(200) == plan_length(2)
+
+
 def load_star(spark, path, sort_rows, **options):
     """Load a hub with 20,000 edges, which fill half of the export."""
     star = spark.range(1, 20_001).select(F.lit(0).alias("hub"), "id")
@@ -171,30 +199,59 @@ def load_star(spark, path, sort_rows, **options):
 
 
 @pytest.mark.parametrize("name", ["plain", "\u00e9 e\u0301%20#"])
-def test_a_large_shard_is_sorted_in_pieces_and_gives_the_same_file(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(large_shards, "_ROW_GROUP_BYTES", 300_000)
-    monkeypatch.setattr(export, "_LARGE_FILE_BYTES", 100_000)
-    load_star(spark, tmp_path / "whole", sort_rows=10**6)
-    load_star(spark, tmp_path / name, sort_rows=100)
-    assert (joined_shards(tmp_path / "whole"), joined_shards(tmp_path / name)) == ([], ["shard=0"])
+def test_a_hub_is_sorted_in_pieces_and_gives_the_same_file(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(export, "_LARGE_FILE_BYTES", 20_000)
+    with settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
+        load_star(spark, tmp_path / "whole", sort_rows=10**6)
+        load_star(spark, tmp_path / name, sort_rows=100)
+    assert (hub_shards(tmp_path / "whole"), hub_shards(tmp_path / name)) == ([], ["shard=0"])
     assert export_files(tmp_path / name) == export_files(tmp_path / "whole")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+    footers = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    kinds = {(footer.created_by[:10], footer.row_group(0).column(0).compression) for footer in footers}
+    assert kinds == {("parquet-mr", "ZSTD")}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         by_spark = [sorted(rows(read_export(spark, str(tmp_path / folder)))) for folder in (name, "whole")]
     assert by_spark[0] == by_spark[1]
 
 
-def test_an_export_is_unfinished_until_its_large_shards_are_in(spark, out, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(large_shards, "_piece_joiner", lambda *arguments: 1 / 0)
+def test_pieces_of_many_splits_are_joined_in_order(spark, out):
+    with settings(spark, {"parquet.block.size": "20000", "spark.sql.files.maxPartitionBytes": "8000"}):
         load_star(spark, out, sort_rows=100)
-    with pytest.raises(IncompleteExportError):
-        read_export(spark, out)
-    load_star(spark, out, sort_rows=100, replace=True)
+    assert len(export_records(out)) == 40_000 and hub_shards(out) == ["shard=0"]
+
+
+def test_even_shards_are_never_hubs_however_many_tasks_there_are(spark, out):
+    with settings(spark, {SORT_ROWS: "1", "spark.sql.shuffle.partitions": "32"}), executed_plans(spark) as plans:
+        bulk_load_table(spark.range(4000), VertexMapping("id"), out, Layout(4))
+    assert hub_shards(out) == [] and sum("InsertInto" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("sort_rows", [100, 10**6])
+def test_a_stopped_load_is_finished_by_the_same_call(spark, tmp_path, out, monkeypatch, sort_rows):
+    def load(rejects="rejects"):
+        load_star(spark, out, sort_rows, rejects=str(tmp_path / rejects))
+
+    write_table(spark.range(1), str(tmp_path / "others" / "rows"))
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(export, "publish_hubs", lambda *arguments: 1 / 0)
+            load()
+        assert list(Path(out).rglob("*.parquet")) and not export.is_complete(spark, out)
+    with pytest.raises(FileExistsError, match="others"):
+        load(rejects="others")
+    load()
+    assert len(export_records(out)) == 40_000
+    with pytest.raises(FileExistsError):
+        load()
+    load_star(spark, out, sort_rows, replace=True)
     assert len(export_records(out)) == 40_000
 
 
-def test_a_file_system_that_arrow_cannot_open_gets_the_plain_sort(spark, out, monkeypatch, caplog):
-    monkeypatch.setattr(large_shards, "_arrow_uri", lambda folder: "unknown://folder")
-    load_star(spark, out, sort_rows=100)
-    assert len(export_records(out)) == 40_000 and not joined_shards(out)
-    assert "sorted by one task" in caplog.text
+@pytest.mark.parametrize("entries", [["_temporary/0/x"], ["part=1/shard=0/x"], ["_STARTED", "notes.txt"]])
+def test_a_plain_run_takes_over_nothing_but_its_own_remains(spark, out, entries):
+    for entry in entries:
+        Path(out, entry).parent.mkdir(parents=True, exist_ok=True)
+        Path(out, entry).touch()
+    with pytest.raises(FileExistsError):
+        bulk_load_table(spark.range(3), VertexMapping("id"), out, Layout(2))
+    assert all(Path(out, entry).exists() for entry in entries)

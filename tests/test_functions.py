@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphkiln.functions import dates
-from graphkiln.functions.columns import count_at_most
+from graphkiln.functions.columns import with_count_at_most
 from graphkiln.functions.hashing import hashed_id
 from graphkiln.functions.integers import wrapping_sum
 from graphkiln.functions.numbers import readable_size
@@ -115,8 +115,8 @@ def test_sums_wrap_around(spark, values):
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 8, 9])
 def test_binary_search(spark, length):
     cuts, probes = [2 * i for i in range(length)], range(-1, 20)
-    found = apply(spark, lambda probe: count_at_most(F.lit(cuts).cast("array<int>"), probe, length), probes, "int")
-    assert found == [bisect.bisect_right(cuts, probe) for probe in probes]
+    found = with_count_at_most(spark.range(-1, 20), "n", F.lit(cuts).cast("array<int>"), F.col("id"), length)
+    assert [row.n for row in found.collect()] == [bisect.bisect_right(cuts, probe) for probe in probes]
 
 
 def test_packed_properties_come_back_exactly(spark):

@@ -57,6 +57,16 @@ def test_relabelling_brings_communities_together_even_for_unseen_edges(spark, wo
     assert len(relabelled) == 1000 and sum(src % 8 == dst % 8 for src, dst in relabelled) > 850
 
 
+def test_relabelling_goes_on_while_it_gains_more_than_the_tolerance(spark, work):
+    ring = edge_table(spark, [(i * 37 % 401, (i + step) * 37 % 401) for i in range(401) for step in (1, 2, 3)])
+
+    def local_edges(tolerance):
+        dictionary = locality.relabel_for_locality(ring, Layout(4), work, levels=1, tolerance=tolerance)
+        return sum(src % 4 == dst % 4 for src, dst in rows(locality.relabel_edges(ring, dictionary)))
+
+    assert local_edges(tolerance=1) < local_edges(tolerance=0.02)
+
+
 def test_relabelling_an_unknown_vertex_fails(spark):
     dictionary = spark.createDataFrame([(1, 10)], "vid long, new_vid long")
     with pytest.raises(PySparkException, match="vertex 2 is not in the dictionary"):

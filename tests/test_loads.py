@@ -14,16 +14,19 @@ from graphkiln import (
     LineFormat,
     SchemaError,
     VertexMapping,
+    accepted,
     bulk_load_edges,
     bulk_load_records,
     bulk_load_table,
     bulk_load_tables,
+    read_edge_list,
     read_export,
 )
+from graphkiln.plans.derived import load_ranked_edges
 from graphkiln.plans.loads import bulk_load_graph
 from graphkiln.queries import audits_sql, tables
 from tests import model
-from tests.support import export_files, export_records, rows, run_sql
+from tests.support import export_files, export_records, rows, run_sql, settings
 
 # The names and the malformed lines are made up for these tests.
 SMALL_GRAPH = ["1,2,bob,4", "1,2,alice,3", "256,2,carol,5", "4,4,loop,1", "-1,2,,7"]
@@ -103,6 +106,29 @@ def test_malformed_lines_are_set_aside_with_file_and_reason(spark, tmp_path, out
     assert list(export_records(out).values()) == [packed(name="a", cnt=0)] * 2
 
 
+def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path, out, work):
+    lines = [f"1,2,a,{number}" if number % 7 else f"bad {number}" for number in range(1, 301)]
+    files = [text_file(tmp_path, lines, name) for name in ("a.txt", "b.txt")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
+        bulk_load_edges(spark, files, str(tmp_path / "plain"), Layout(100), rejects=str(tmp_path / "rejects"))
+        load_ranked_edges(accepted(read_edge_list(spark, files, work=work)), ["file_name", "line_no"], out, Layout(100))
+    set_aside = spark.read.parquet(str(tmp_path / "rejects" / "lines")).select("line_no", "line_text")
+    assert sorted(rows(set_aside)) == sorted([(number, f"bad {number}") for number in range(7, 301, 7)] * 2)
+    counts, ranked = [number for number in range(1, 301) if number % 7] * 2, export_records(out)
+    assert all(ranked[model.edge_key(1, 1, rank, 2)] == packed(name="a", cnt=cnt) for rank, cnt in enumerate(counts))
+
+
+def test_undeclared_properties_are_widened_and_may_not_be_null(spark, tmp_path, out):
+    given = [(1, 7, 0.5, 1, None), (1, 9, 0.25, 2, None), (1, None, 0.5, 3, None)]
+    table = spark.createDataFrame(given, "id long, tier byte, trust float, change long, at timestamp")
+    with pytest.raises(SchemaError, match="timestamp value cannot be a property"):
+        bulk_load_table(table, VertexMapping("id", props=["at"]), out, Layout(100))
+    mapping = VertexMapping("id", props=["tier", "trust"], sequenced_by="change")
+    bulk_load_table(table, mapping, out, Layout(100), rejects=str(tmp_path / "rejects"))
+    assert export_records(out) == {model.vertex_key(1, 1): packed(tier=9, trust=0.25)}
+    assert rows(spark.read.parquet(str(tmp_path / "rejects" / "rows"))) == [(*given[2], "tier")]
+
+
 @pytest.mark.parametrize("output", [None, "", "  "])
 def test_a_load_needs_an_output_path(spark, tmp_path, output):
     with pytest.raises(ValueError, match="no output path"):

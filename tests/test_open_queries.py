@@ -109,6 +109,15 @@ def test_dense_ids_number_every_key_once(spark, data_dir):
     assert sorted(row[2:] for row in dictionary) == [(vid, vid % 100 + 1) for vid in range(1, len(dictionary) + 1)]
 
 
+def test_extending_keeps_old_ids_and_numbers_new_keys_after_them(spark, data_dir):
+    old = {row[:2]: row[2] for row in rows(run_sql("SELECT kind, hex(natural_key), vid FROM id_dictionary", data_dir))}
+    new, last = set(rows(run_sql(derived_sql.NATURAL_KEY_USES, data_dir))) - set(old), max(old.values(), default=0)
+    dictionary = rows(derived.extend_dense_ids(spark, data_dir))
+    assert sorted(row[:2] for row in dictionary) == sorted({*old, *new})
+    assert all(row[2] == old.get(row[:2]) in (None, row[3]) and row[4] == row[3] % 100 + 1 for row in dictionary)
+    assert sorted(row[3] for row in dictionary if row[:2] in new) == list(range(last + 1, last + len(new) + 1))
+
+
 def test_relabelling_is_one_to_one_and_balanced(spark, data_dir):
     dictionary = rows(derived.relabel_for_locality(spark, data_dir))
     assert sorted(row[0] for row in dictionary) == sorted({end for pair in listed_pairs(data_dir) for end in pair})

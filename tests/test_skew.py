@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from graphkiln.operators.ids import number_rows
-from graphkiln.operators.skew import Lookup, keep_least, scan_in_order
-from graphkiln.settings import GROUP_ROWS
-from tests.support import LARGE_SCALE_SETTINGS, physical_plan, rows, settings
+from graphkiln.operators.skew import Lookup, balanced_join, fits_broadcast, keep_least, scan_in_order
+from graphkiln.settings import BROADCAST_BYTES, GROUP_ROWS
+from tests.support import LARGE_SCALE_SETTINGS, executed_plans, physical_plan, rows, settings
 
 UNMERGED_TASKS = {**LARGE_SCALE_SETTINGS, GROUP_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
 
@@ -77,6 +77,32 @@ def test_lookup_broadcasts_a_small_table(spark):
         assert "BroadcastHashJoin" in physical_plan(Lookup(spark.range(10).toDF("vid")).join(skewed(spark), "k"))
 
 
+def test_few_but_long_rows_are_not_broadcast(spark):
+    with settings(spark, {BROADCAST_BYTES: "1000"}):
+        assert [fits_broadcast(spark.range(3).select(F.repeat(F.lit("x"), n))) for n in (10, 400)] == [True, False]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_balanced_join_is_exact_and_spreads_a_hot_key(spark, how):
+    table = spark.range(0, 30_000, 2).select(F.col("id").alias("k"), (-F.col("id")).alias("v"))
+    with settings(spark, UNMERGED_TASKS):
+        joined = balanced_join(skewed(spark), table, ["k"], how, spread_by=["id"])
+        assert rows(joined.orderBy("id")) == rows(skewed(spark).join(table, "k", how).orderBy("id"))
+        assert largest_task_share_of_hot_key(joined) < 0.4
+
+
+def test_a_key_of_ten_groups_is_split_among_twenty_million_rows(spark, work):
+    key = F.when(F.col("id") % 20_000 == 0, 0).otherwise(F.col("id"))
+    table = spark.range(20_000_000).select(key.alias("k"), "id")
+    with settings(spark, {**UNMERGED_TASKS, GROUP_ROWS: "100"}):
+        with executed_plans(spark) as sampling:
+            joined = Lookup(spark.range(10).toDF("vid"), work=work).join(table, "k")
+            numbered = scan_in_order(table, ["k"], ["id"], work=work).where(F.col("position") > 0)
+        assert not any("TakeOrdered" in plan for plan in sampling)
+        for result in (joined, numbered):
+            assert largest_task_share_of_hot_key(result.where(F.col("k") <= 0)) < 0.6
+
+
 def test_rows_are_numbered_without_gaps_and_with_their_groups_together(spark, either_scale):
     table = spark.range(2000).select((F.col("id") % 40).alias("k"), "id")
     numbered = sorted(rows(number_rows(table, together=["k"], order=["k", "id"]).select("position", "k")))

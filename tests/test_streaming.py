@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from graphkiln import IncompleteExportError, Layout, bulk_load_edges, read_export
 from graphkiln.operators.changes import EDGE_FEED_SCHEMA, VERTEX_FEED_SCHEMA
 from graphkiln.settings import SORT_ROWS
+from graphkiln.streaming import tables
 from graphkiln.streaming.dangling import read_edge_statuses, stream_hold_dangling_edges
 from graphkiln.streaming.exports import stream_daily_exports, stream_load_edge_files
 from graphkiln.streaming.latest_edges import read_latest_edges, stream_latest_edges
@@ -17,7 +18,7 @@ from graphkiln.streaming.runner import edge_change_stream, line_stream, vertex_c
 from graphkiln.streaming.tables import FolderTable
 from graphkiln.streaming.traffic import read_partition_traffic, stream_partition_traffic
 from tests import model
-from tests.support import export_files, export_records, joined_shards, rows, settings
+from tests.support import executed_plans, export_files, export_records, hub_shards, rows, settings
 
 LAYOUT = Layout(100)
 DAY = 86_400
@@ -64,8 +65,15 @@ def crash_while_publishing(monkeypatch, run_job, table_name):
         if Path(table.path).name == table_name:
             raise OSError("the process died")
 
+    def dying_swap(contents, path, *arguments, **options):
+        for part, shard in contents.select("part", "shard").distinct().collect():
+            for file in Path(path).glob(f"part={part}/shard={shard}/*.parquet"):
+                file.unlink()
+        raise OSError("the process died")
+
     with monkeypatch.context() as patch:
         patch.setattr(FolderTable, "_write", dying_write)
+        patch.setattr(tables, "publish", dying_swap)
         with pytest.raises(StreamingQueryException, match="the process died"):
             run_job()
 
@@ -97,16 +105,29 @@ def test_streamed_files_equal_a_bulk_load_despite_a_crash(spark, tmp_path, out,
     assert sorted(row.line_text for row in set_aside) == ["header", "header", "only,bad"]
 
 
-def test_a_streamed_supernode_is_sorted_in_pieces(spark, tmp_path, out):
+@pytest.mark.parametrize(("sort_rows", "hubs"), [(10, ["shard=0"]), (10**6, [])])
+def test_a_streamed_supernode_is_sorted_in_pieces_though_batches_miss_shards(spark, tmp_path, out, sort_rows, hubs):
     inbox, layout = tmp_path / "inbox", Layout(10)
     inbox.mkdir()
-    for name, leaves in (("a.txt", range(1, 300)), ("b.txt", range(200, 500))):
+    for name, leaves in (("a.txt", range(2, 600, 2)), ("b.txt", range(400, 1000, 2))):
         (inbox / name).write_text("".join(f"0,{leaf},{name},1\n" for leaf in leaves))
-    with settings(spark, {SORT_ROWS: "10"}):
+    with settings(spark, {SORT_ROWS: str(sort_rows)}):
         lines = line_stream(spark, str(inbox), max_files=1)
-        stream_load_edge_files(lines, out, str(tmp_path / "checkpoint"), layout).awaitTermination()
+        stream_load_edge_files(lines, out, f"{out}/_checkpoint", layout).awaitTermination()
     bulk_load_edges(spark, str(inbox), str(tmp_path / "bulk"), layout)
-    assert "shard=0" in joined_shards(out) and export_files(out) == export_files(tmp_path / "bulk")
+    assert hub_shards(out) == hubs
+    assert sorted(rows(read_export(spark, out))) == sorted(rows(read_export(spark, str(tmp_path / "bulk"))))
+
+
+def test_a_batch_writes_its_own_records_and_then_each_touched_shard_once(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("a.txt", "b.txt"):
+        (inbox / name).write_text(f"0,1,{name},1\n")
+        with executed_plans(spark) as plans:
+            stream_load_edge_files(line_stream(spark, str(inbox)), out, f"{out}-state", Layout(4)).awaitTermination()
+    to_log, to_export = [plan for plan in plans if "InsertInto" in plan]
+    assert "Scan parquet" not in to_log and to_export.count("Exchange") == 1 and "Aggregate" not in to_export
 
 
 def test_one_batch_can_rewrite_a_whole_day_and_part_of_another(spark, feeds, out):
@@ -205,3 +226,18 @@ def test_edges_wait_for_their_vertices_despite_a_crash(spark, feeds, out, monkey
     feeds.vertex(3, 11, arrived=7)
     feeds.edge(2, 10, 12, arrived=5)
     assert run() == [(1, "released", 7_000_000), (2, "held", None)]
+
+
+def test_a_late_vertex_appends_only_the_edges_whose_time_it_changes(spark, feeds, out):
+    def released_rows():
+        stream_hold_dangling_edges(feeds.vertices, feeds.edges, feeds.tags, out, feeds.checkpoint).awaitTermination()
+        return sorted(rows(spark.read.parquet(f"{out}/released").select("change_id", "released_micros")))
+
+    feeds.edge(1, 10, 10, arrived=5)
+    feeds.edge(2, 10, 11, arrived=5)
+    feeds.vertex(1, 10, arrived=9)
+    feeds.vertex(2, 11, arrived=9)
+    assert released_rows() == [(1, 9_000_000), (2, 9_000_000)]
+    feeds.vertex(3, 99, arrived=1)
+    feeds.vertex(4, 10, arrived=7)
+    assert released_rows() == [(1, 7_000_000), (1, 9_000_000), (2, 9_000_000)]
