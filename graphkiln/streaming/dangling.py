@@ -14,7 +14,7 @@ These are tables, not keyed stream state, because a single missing hub could hol
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,14 +62,17 @@ def stream_hold_dangling_edges(
         with Workspace(spark) as work:
             arrivals = work.save(_earliest(vertices.select("vid", F.col("arrived_micros").alias("since"))))
             known.upsert(arrivals, batch_id, f"{checkpoint}/known", compact_every)
-            unsettled = [edges, held.read_unchecked(spark), _revisable(released.files.read_unchecked(spark), arrivals)]
-            timed = work.save(_with_release_time(unsettled, known, spark))
+            revisable = _revisable(released.files.read_unchecked(spark), arrivals, work)
+            unsettled = work.save(_one_row_per_change([edges, held.read_unchecked(spark), revisable]))
+            timed = work.save(_with_release_time(unsettled, known.files.read(spark), work))
 
             # Released first: a failure in between then repeats an edge, which the retry mends, and never loses one.
             is_free = F.col("released_micros").isNotNull()
-            free = timed.where(is_free).withColumn("arrival_day", utc_day("arrived_micros"))
-            released.upsert(free, batch_id, f"{checkpoint}/released", compact_every)
-            held.rewrite(timed.where(~is_free).drop("released_micros"), batch_id, f"{checkpoint}/held")
+            is_news = F.isnull("released_before") | (F.col("released_micros") < F.col("released_before"))
+            free = timed.where(is_free & is_news).drop("released_before")
+            dated = free.withColumn("arrival_day", utc_day("arrived_micros"))
+            released.upsert(dated, batch_id, f"{checkpoint}/released", compact_every)
+            held.rewrite(timed.where(~is_free).select("change_id", *_EDGE_COLUMNS), batch_id, f"{checkpoint}/held")
 
     changes = interleave(vertex=vertex_changes, edge=edge_changes)
     return start(changes, sort_out, output, checkpoint, interval=interval, rejects=rejects)
@@ -95,23 +98,33 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
     return first.withColumn("bucket", F.pmod(F.xxhash64("vid"), F.lit(_VERTEX_BUCKETS)).cast("int"))
 
 
-def _revisable(released: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The released edges whose time could get earlier, because vertex rows were read out of arrival order.
+def _revisable(released: DataFrame, arrivals: DataFrame, work: Workspace) -> DataFrame:
+    """The released edges that waited for a vertex, and have an end that now turns out to have come before that.
 
     When the stream is in order there are none, and file statistics show that without reading any rows.
     """
-    earliest = arrivals.agg(F.min("since")).first()[0]
+    earliest, count = arrivals.agg(F.min("since"), F.count("*")).first()
     release = F.col("released_micros")
-    return released.where((release > F.lit(earliest)) & (release > F.col("arrived_micros")))
+    waited = released.where((release > F.lit(earliest)) & (release > F.col("arrived_micros")))
+    ends = Lookup(arrivals.select("vid", "since"), row_count=count, work=work).join_each(waited, ["src", "dst"], "left")
+    return ends.where(F.least("src_since", "dst_since") < release)
 
 
-def _with_release_time(candidates: list[DataFrame], known: UpsertTable, spark: SparkSession) -> DataFrame:
-    edges = reduce(DataFrame.union, [table.select("change_id", *_EDGE_COLUMNS) for table in candidates]).distinct()
-    since = Lookup(known.read(spark).select("vid", "since"), row_count=known.files.read(spark).count())
-    ends = since.join_each(edges, ["src", "dst"], "left")
+def _one_row_per_change(tables: list[DataFrame]) -> DataFrame:
+    """The edge changes of new, held and released rows, with ``released_before``: their time so far, if any."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return rows.groupBy("change_id", *_EDGE_COLUMNS).agg(F.min("released_micros").alias("released_before"))
+
+
+def _with_release_time(edges: DataFrame, known_rows: DataFrame, work: Workspace) -> DataFrame:
+    """Only the known vertices that are ends of these edges are reduced to their first arrival."""
+    most = 2 * edges.count()
+    wanted = Lookup(edges.select(F.explode(F.array("src", "dst")).alias("vid")).distinct(), row_count=most, work=work)
+    first = _earliest(wanted.join(known_rows, "vid", "left_semi")).select("vid", "since")
+    ends = Lookup(first, row_count=most, work=work).join_each(edges, ["src", "dst"], "left")
     both_known = F.col("src_since").isNotNull() & F.col("dst_since").isNotNull()
     release = F.when(both_known, F.greatest("arrived_micros", "src_since", "dst_since"))
-    return ends.select("change_id", *_EDGE_COLUMNS, release.alias("released_micros"))
+    return ends.select(*edges.columns, release.alias("released_micros"))
 
 
 def _earliest_release(rows: DataFrame) -> DataFrame:
