@@ -15,13 +15,14 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphkiln.llm.html_tree import Node, parse_page
+from graphkiln.llm.html_tree import HEADINGS, Node, parse_page
 from graphkiln.llm.tables import in_python, text_of
 
 # A further part of the article must have this share of the density sum of its heart.
 _LEAST_PART = 0.5
 # A block with several links that make up this share of its text is a menu.
 _MENU_SHARE = 0.8
+# A title with its byline has up to this much text; a titled part with more than twice as much may be an article.
 _TITLE_CHARS = 200
 
 # Tags, ARIA roles and words of class names and ids that mark what surrounds an article.
@@ -34,6 +35,7 @@ _FURNITURE_WORDS = frozenset(
     sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
+_ARTICLE_WORDS = frozenset("article entry main post story".split())
 # Class names such as "has-sidebar" or "tag-social" describe the content, not the element's role.
 _QUALIFIED_NAME = re.compile(r"(?<!\S)(?:(?:tag|category)|(?:\S*?[-_])?(?:has|with|without|no))[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -82,9 +84,10 @@ def _mark_furniture(nodes: list[Node]) -> None:
     page_chars = nodes[0].chars
     for node in nodes[1:]:
         parent = node.parent
-        node.in_article = parent.in_article or parent.tag in ("article", "main")
+        words = {node.tag, *map(str.lower, _NAME_WORD.findall(_QUALIFIED_NAME.sub("", node.names)))}
+        node.in_article = parent.in_article or not words.isdisjoint(_ARTICLE_WORDS)
         is_menu = node.links >= 3 and node.link_chars >= _MENU_SHARE * node.chars and not _holds_prose(node)
-        node.is_furniture = parent.is_furniture or is_menu or not node.text and _is_named_furniture(node, page_chars)
+        node.is_furniture = parent.is_furniture or is_menu or _is_named_furniture(node, words, page_chars)
 
 
 def _holds_prose(node: Node) -> bool:
@@ -92,9 +95,8 @@ def _holds_prose(node: Node) -> bool:
     return node.has_title or "p" in (node.tag, node.parent.tag) or node.chars - node.link_chars > 40 + 4 * node.links
 
 
-def _is_named_furniture(node: Node, page_chars: int) -> bool:
-    words = _NAME_WORD.findall(_QUALIFIED_NAME.sub("", node.names)) if node.names else ()
-    signs = _FURNITURE_WORDS.intersection(map(str.lower, words)) | _FURNITURE_TAGS.intersection([node.tag])
+def _is_named_furniture(node: Node, words: set[str], page_chars: int) -> bool:
+    signs = words & _FURNITURE_WORDS | words & _FURNITURE_TAGS
     if signs == {"header"} and node.in_article and node.has_title:
         return False
     wraps_page = node.tag == "main" or node.has_title and 2 * node.chars > page_chars
@@ -132,7 +134,8 @@ def _sum_densities(nodes: list[Node]) -> None:
 def _choose_parts(body: Node) -> set[Node]:
     articles = list(_outermost(body, lambda node: node.tag == "article"))
     titled_articles = [article for article in articles if article.keeps_title]
-    heart = max([node.heart for node in titled_articles or [body]], key=lambda node: node.density_sum)
+    scope = max(titled_articles, key=lambda article: article.heart.density_sum, default=None) or _scope(body)
+    heart = scope.heart
     path = list(_up_from(heart))
     if enclosing := set(articles).intersection(path):
         return enclosing
@@ -141,7 +144,7 @@ def _choose_parts(body: Node) -> set[Node]:
         return enclosed
 
     threshold = min(node.density for node in path)
-    parts, pending = set(), [next((node for node in path if node.tag == "main"), body)]
+    parts, pending = set(), [next(node for node in path if node is scope or node.tag == "main")]
     while pending:
         node = pending.pop()
         if node.density >= threshold and node.heart.density_sum >= _LEAST_PART * heart.density_sum:
@@ -155,6 +158,27 @@ def _choose_parts(body: Node) -> set[Node]:
     return parts
 
 
+def _scope(body: Node) -> Node:
+    """Where the article is sought: the whole body, unless a thread of posts outweighs the titled text beside it."""
+    story = body
+    while inner := [child for child in story.children if child.keeps_title and child.kept_chars > 2 * _TITLE_CHARS]:
+        story = max(inner, key=lambda node: node.kept_chars)
+    path = list(_up_from(body.heart))
+    return story if story not in path and any(map(_is_thread, path[:3])) else body
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether most of a node's text lies in repeated frames of one kind, each with a short line such as a name."""
+    posts = [child for child in node.children if len(child.children) > 1 and child.kept_chars and not child.keeps_title]
+    signed = [post for post in posts if any(_is_signature(line) for line in post.children)]
+    is_uniform = len(signed) >= 2 and len({(post.tag, post.children[0].tag) for post in signed}) == 1
+    return is_uniform and 2 * sum(post.kept_chars for post in signed) > node.kept_chars
+
+
+def _is_signature(node: Node) -> bool:
+    return 0 < node.kept_chars < _TITLE_CHARS / 4 and node.tag not in HEADINGS
+
+
 def _up_from(node: Node | None) -> Iterator[Node]:
     while node:
         yield node

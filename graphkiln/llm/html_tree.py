@@ -20,7 +20,7 @@ _UNSEEN = frozenset("audio button canvas datalist label object select svg templa
 _IMPLIED = frozenset(("html", "head", "body"))
 
 # Elements whose end tag may be left out, with the start tags that end them. Any block ends a paragraph.
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _ENDED_BY = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -28,7 +28,7 @@ _ENDED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 _MARKUP = re.compile(
@@ -126,7 +126,7 @@ class _Tree:
             self.end_run()
             if not is_empty:
                 node = self._add(tag, parent)
-                node.names = attributes and " ".join(attributes.get(name, "") for name in _naming_attributes(tag))
+                node.names = " ".join(attributes.get(name, "") for name in _naming_attributes(tag))
                 self._push(tag, node)
 
     def close(self, tag: str) -> None:
@@ -156,4 +156,4 @@ class _Tree:
 
 def _naming_attributes(tag: str) -> tuple[str, ...]:
     """The id of a heading is usually its own words, and says nothing of its role."""
-    return ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    return ("class", "role") if tag in HEADINGS else ("class", "role", "id")

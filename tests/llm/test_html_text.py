@@ -31,6 +31,9 @@ DESIGNS = {
     "flat": f"<nav>{LINKS}</nav>{STORY}<footer>{NOISE}</footer>",
     "comments as articles": f'<article>{STORY}</article><section class="comments"><article>{TALK}</article></section>',
     "unnamed comments": f"<article>{STORY}</article><section>{TALK}</section>",
+    "unnamed thread": f"<div>{LINKS}</div><div><div>{STORY}</div><div><h3>6 replies</h3>{TALK}</div></div>",
+    "named title": f'<div class="header"><h1>Site</h1></div><div class="post"><div class="post-header"><h1>{BLOCKS[0]}'
+    f"</h1></div><div>{PARAGRAPHS}</div></div>",
     "furniture inside": f'<article>{STORY}<div class="ad-slot">{NOISE}</div>{LINKS}<form>{NOISE}</form>'
     f'<p hidden>{NOISE}</p><div style="display: none"><p>{NOISE}</div><div role="alert">{NOISE}</div></article>',
 }
@@ -48,6 +51,12 @@ def test_an_article_in_several_dense_parts_is_joined():
     assert main_text(f"<div>{LINKS}</div>{parts[0]}<div>{NOISE}</div>{parts[1]}").split("\n") == first + second
 
 
+def test_sections_after_a_long_introduction_are_not_taken_for_comments():
+    sections = "".join(f"<div><h2>Part {seed}</h2><p>{prose(seed, 150)}</p></div>" for seed in range(4))
+    text = main_text(f"<div>{LINKS}</div><div><div><h1>Title</h1><p>{prose(9)}</p></div><div>{sections}</div></div>")
+    assert text.split("\n") == ["Title", prose(9), *(x for i in range(4) for x in (f"Part {i}", prose(i, 150)))]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -75,7 +84,8 @@ def test_no_markup_is_an_error():
 def test_nulls_long_and_deep_pages_repeated_rows_clashing_names_and_empty_tables(spark):
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("bare é", "bare é"), ("bare é", "bare é")]
     cases += [("<div>" * 20_000 + "deep", "deep"), ("<p>word" * 50_000, "\n".join(["word"] * 50_000))]
-    pages = spark.createDataFrame([(None, page, 1, "old") for page, _ in cases], "url string, html string, TEXT int, n_chars string")
+    schema = "url string, html string, TEXT int, n_chars string"
+    pages = spark.createDataFrame([(None, page, 1, "old") for page, _ in cases], schema)
     assert rows(extract_main_text(pages).drop("html")) == [(None, text, len(text)) for _, text in cases]
     assert rows(extract_main_text(pages.limit(0))) == []
 
