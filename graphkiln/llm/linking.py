@@ -43,7 +43,7 @@ def components_within_groups(members: DataFrame, make_test: TestFactory, work: W
     links = work.save(blocks.select("first").mapInArrow(lambda batches: _search(batches, make_test), _LINKS))
     components = label_components(links, work)
 
-    tiles = _unsettled_tiles(members.where(F.col("blocks") > 1), components, carried, work)
+    tiles = _stray_tiles(members.where(F.col("blocks") > 1), components, carried, work)
     if tiles is None:
         return components
     further = work.save(tiles.mapInArrow(lambda batches: _search(batches, make_test), _LINKS))
@@ -63,7 +63,7 @@ def label_components(links: DataFrame, work: Workspace) -> DataFrame:
     return work.save(stars.toDF("node", "component"))
 
 
-def _unsettled_tiles(members: DataFrame, components: DataFrame, carried: list[str], work: Workspace) -> DataFrame | None:
+def _stray_tiles(members: DataFrame, components: DataFrame, carried: list[str], work: Workspace) -> DataFrame | None:
     """Each block of a group's *strays*, those outside its main component, beside itself and each later block.
 
     None if there are no strays.

@@ -111,7 +111,7 @@ def _schedule(
     ranged = docs.withColumn(hash_range, F.struct(_source_key(source).alias("source"), leading_bits.alias("bits")))
     sizes = work.save(ranged.groupBy(hash_range).count()).withColumn("source", F.col(hash_range).source)
 
-    sources = _weighted_sources(sizes, shares, block_size)
+    sources = work.save(_weighted_sources(sizes, shares, block_size))
     period = sources.agg(F.sum("share")).first()[0] or 0
     if period > MAX_PERIOD:
         raise ValueError(f"the shares add up to {period}, and may not exceed {MAX_PERIOD}")
@@ -120,10 +120,11 @@ def _schedule(
     end = next_turns.agg(F.min(_quotient(F.col("blocks"), F.col("share")) * period + F.col("offset"))).first()[0]
 
     earlier = Window.partitionBy("source").orderBy(hash_range).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("start", F.zeroifnull(F.sum("count").over(earlier)))
-    ranges = starts.join(next_turns, "source", "left").select(hash_range, F.struct("start", "lane", "share").alias(facts))
+    starts = sizes.withColumn("start", F.zeroifnull(F.sum("count").over(earlier))).join(next_turns, "source", "left")
+    ranges = starts.select(hash_range, F.struct("start", "lane", "share").alias(facts))
     place = F.row_number().over(Window.partitionBy(hash_range).orderBy(draw, column_named(key)))
-    ranked = ranged.withColumn(rank, place - 1).join(ranges, hash_range).withColumn(rank, F.col(facts).start + F.col(rank))
+    numbered = ranged.withColumn(rank, place - 1).join(ranges, hash_range)
+    ranked = numbered.withColumn(rank, F.col(facts).start + F.col(rank))
 
     share, block = F.col(facts).share, _quotient(F.col(rank), F.lit(block_size))
     slots = turns.select(F.struct("lane", "nth").alias(turn), F.col("offset").alias(offset))
@@ -151,7 +152,7 @@ def _weighted_sources(sizes: DataFrame, shares: DataFrame, block_size: int) -> D
 
 
 def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """A row for each slot of the first period: its ``offset``, and the source, numbered ``lane``, whose ``nth`` it is."""
+    """A row per slot of the first period: its ``offset``, and the source, numbered ``lane``, whose ``nth`` it is."""
     lanes = F.col("lanes")
 
     def give_slot(state: Column, slot: Column) -> Column:
@@ -174,7 +175,7 @@ def _one_period(sources: DataFrame, period: int) -> DataFrame:
     gathered = sources.agg(F.sort_array(F.collect_list(F.struct("source", "share", "blocks"))).alias("lanes"))
     turns = F.when(F.size(lanes) > 0, F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, give_slot).turns)
     placed = gathered.select("lanes", F.posexplode(turns).alias("offset", "turn"))
-    return placed.select("offset", "turn.*", lanes[F.col("turn.lane")].alias("of")).select("offset", "lane", "nth", "of.*")
+    return placed.withColumn("of", lanes[F.col("turn.lane")]).select("offset", "turn.*", "of.*")
 
 
 def _release(block: Column, share: Column, period: int) -> Column:

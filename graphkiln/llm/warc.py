@@ -123,9 +123,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     target = spare_name(records, "target")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = records.drop("original").where(is_revisit).withColumn(target, F.col("refers_to"))
-    responses = records.where(~is_revisit).select(F.col("record_id").alias(target), F.struct(*columns).alias("original"))
+    responses = records.where(~is_revisit).withColumn(target, F.col("record_id"))
     wanted = responses.join(revisits.select(target).distinct(), target)
-    originals = wanted.groupBy(target).agg(F.min("original").alias("original"))
+    originals = wanted.groupBy(target).agg(F.min(F.struct(*columns)).alias("original"))
     resolved = balanced_join(revisits, originals, [target], "left", spread_by=["record_id"]).drop(target)
     return records.drop("original").where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 

@@ -21,8 +21,9 @@ def run_on(spark, folder, docs):
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
-    docs = [(1, prose(1), "small"), (1, prose(1), "small"), (2, prose(1) + " again", "small"), (3, WITH_SECRET, "small")]
-    docs += [(4, None, "small"), (5, "", "small"), (6, prose(6).upper(), "small"), (None, prose(7, 50_000), None)]
+    docs = [(1, prose(1), "small"), (1, prose(1), "small"), (2, prose(1) + " again", "small")]
+    docs += [(3, WITH_SECRET, "small"), (4, None, "small"), (5, "", "small"), (6, prose(6).upper(), "small")]
+    docs += [(None, prose(7, 50_000), None)]
     docs += [(key, prose(key), "large") for key in range(100, 300)]
     docs += [(key, prose(key), "medium") for key in range(300, 340)]
     found = by_first_column(run_on(spark, tmp_path, docs))

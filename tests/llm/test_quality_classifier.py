@@ -23,7 +23,8 @@ def crawl(spark, sites: dict):
 
 
 def undecided_by_site(spark, work, sites: dict) -> dict:
-    judged = classify_quality(crawl(spark, {site: [*texts, UNDECIDED] for site, texts in sites.items()}), BY_LENGTH, work)
+    docs = crawl(spark, {site: [*texts, UNDECIDED] for site, texts in sites.items()})
+    judged = classify_quality(docs, BY_LENGTH, work)
     return {f"{row.host}/{row.path}": row for row in judged.collect() if abs(row.text_score - 0.5) < 0.01}
 
 

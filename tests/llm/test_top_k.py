@@ -27,10 +27,12 @@ def table(spark, pairs):
 @pytest.mark.parametrize(("largest", "k", "bin_bits"), [(1, 5, 2), (1000, 1, 8), (5, 200, 12), (2**29, 3, 16)])
 def test_tiles_and_passes_give_the_result_of_sorting(spark, work, largest, k, bin_bits):
     draw = random.Random(8)
-    vectors = {i: [draw.randint(-largest, largest) for _ in range(draw.choice([0, 3, 4, 4, 4]))] for i in range(-20, 70)}
+    lengths = {i: draw.choice([0, 3, 4, 4, 4]) for i in range(-20, 70)}
+    vectors = {i: [draw.randint(-largest, largest) for _ in range(length)] for i, length in lengths.items()}
     vectors |= {i: [largest] * 4 for i in range(100, 150)}
     asking = {i: vector for i, vector in vectors.items() if i % 3 == 0}
-    found = top_k(table(spark, asking.items()), table(spark, vectors.items()), k, work, block_rows=30, bin_bits=bin_bits)
+    sides = table(spark, asking.items()), table(spark, vectors.items())
+    found = top_k(*sides, k, work, block_rows=30, bin_bits=bin_bits)
     assert sorted(rows(found)) == by_sorting(asking, vectors, k)
 
 

@@ -30,7 +30,8 @@ def table(spark, urls):
 
 
 def test_site_rules_match_trying_them_all(spark, work, either_scale):
-    sites = [*queries.SITE_RULES, ("a+b.org", "", "block"), ("example.com", "/d", "allow"), ("example.com", "/de/", "allow")]
+    sites = [*queries.SITE_RULES, ("a+b.org", "", "block")]
+    sites += [("example.com", "/d", "allow"), ("example.com", "/de/", "allow")]
     hosts = ["net", "Example.NET", "x.example.net", "xexample.net", "example.net:80", "example.com", "network", ".org"]
     hosts += ["a+b.org", "aab.org", "É.\u212a.org", "", "example.net.evil.com", "u@example.com", "a\nb.net"]
     paths = ["", "/", "/en/", "/en", "/EN/", "/de/x", "/dx", "/fr/", "?/en/", "#/de/", "/x?u=http://example.net/en/"]
@@ -41,7 +42,7 @@ def test_site_rules_match_trying_them_all(spark, work, either_scale):
 
 
 def test_patterns_decide_where_no_site_rule_does(spark, work):
-    patterns = [("||ads.", "block"), ("/cart^", "block"), ("/img/*.gif|", "block"), ("rack", "block"), ("/docs/", "allow")]
+    patterns = [(pattern, "block") for pattern in ("||ads.", "/cart^", "/img/*.gif|", "rack")] + [("/docs/", "allow")]
     expected = {
         "http://ads.example.org/": "||ads.",
         "http://x.ADS.example.org/": "||ads.",
@@ -73,7 +74,8 @@ def test_an_unknown_verdict_is_refused(spark):
 
 
 def test_repeated_rows_clashing_names_and_empty_tables(spark, work):
-    given = [(1, "http://a.net/", 1, "x", "y")] * 2 + [(1, "http://a.org/", 2, None, None), (None, "http://a.net/", 3, "", "")]
+    given = [(1, "http://a.net/", 1, "x", "y")] * 2
+    given += [(1, "http://a.org/", 2, None, None), (None, "http://a.net/", 3, "", "")]
     pages = spark.createDataFrame(given, "page_id long, url string, _page int, Verdict string, token string")
     rules = rule_table(spark, queries.SITE_RULES)
     judged = judge_urls(pages, rules, work).select("_page", "token", "verdict")

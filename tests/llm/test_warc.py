@@ -27,7 +27,8 @@ def treacherous_payloads() -> list[bytes]:
     """Payloads with whole archives inside, and with a forged header whose successor is the next true record."""
     draw = random.Random(10)
     nested = b"".join(record(draw.randbytes(30), "forged") for _ in range(20))
-    tricks = [b"", b"WARC/1.0\r\n", nested, gzip.compress(nested), header(3, "forged") + b"abc", header(10**5, "forged")]
+    tricks = [b"", b"WARC/1.0\r\n", nested, gzip.compress(nested)]
+    tricks += [header(3, "forged") + b"abc", header(10**5, "forged")]
     return [draw.randbytes(draw.randrange(300)) + draw.choice(tricks) for _ in range(40)]
 
 
@@ -61,7 +62,8 @@ def test_a_broken_chain_fails_the_read_or_ends_the_file(spark, work, tmp_path, d
     (tmp_path / "a.warc").write_bytes(whole + damage)
     with pytest.raises(PythonException, match=f"a.warc is damaged.*offset {len(whole)}"):
         read_warc(spark, str(tmp_path), work).collect()
-    assert rows(read_warc(spark, str(tmp_path), work, split_bytes=300, strict=False).select("payload")) == [(b"kept",)] * 5
+    salvaged = read_warc(spark, str(tmp_path), work, split_bytes=300, strict=False)
+    assert rows(salvaged.select("payload")) == [(b"kept",)] * 5
 
 
 def test_any_bytes_come_back_and_urls_cannot_forge_headers(spark, work, out):
@@ -75,9 +77,8 @@ def test_any_bytes_come_back_and_urls_cannot_forge_headers(spark, work, out):
 def test_repeated_payloads_become_revisits_of_the_least_page(spark, tmp_path, either_scale):
     htmls = [None, "", "x" * 99, "é" * 50, "y" * 5_000_000, "\ufeff\r\n\r\nWARC/1.1\r\n" * 9]
     pages = [(7 - i, html) for i, html in enumerate(htmls * 3)]
-    spark.createDataFrame([(i, None, html) for i, html in pages], "page_id long, url string, html string").write.parquet(
-        str(tmp_path / "pages.parquet")
-    )
+    table = spark.createDataFrame([(i, None, html) for i, html in pages], "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
     assert sorted(rows(queries.warc_round_trip(spark, str(tmp_path)))) == expected_records(pages)
 
 
