@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,16 +19,18 @@ import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from graphkiln.functions.columns import column_named
+from graphkiln.functions.columns import column_named, evaluated_once, spare_name
 from graphkiln.llm.tables import in_python, text_of
 
 _BYTES = 256
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 1_300_000
 _LONGEST_CACHED_PIECE = 64
 
-# How byte-level tokenizers cut a text into pieces that no token crosses.
-_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers cut a text into pieces that no token crosses, in terms of Unicode properties.
+_PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{Space}{L}{N}]+|[{Space}]+(?![^{Space}])|[{Space}]+"
+_BEYOND_FIRST_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 # Letters and digits added after Unicode 16. The tokenizers library does not know them, and cuts them as symbols.
 _RECENT = (
@@ -80,7 +83,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text")
     not; one named ``token_ids`` is replaced.
     """
     encoded = _with_tables(docs.sparkSession, Encoder, vocabulary, text_of(text), "array<int>")
-    return docs.withColumn("token_ids", encoded)
+    return docs.withColumn("token_ids", evaluated_once(encoded))
 
 
 def decode_ids(docs: DataFrame, vocabulary: Vocabulary, *, token_ids: str = "token_ids") -> DataFrame:
@@ -93,13 +96,28 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, *, token_ids: str = "tok
     return docs.withColumn("decoded", decoded)
 
 
-def _with_tables(spark: SparkSession, kind: type, vocabulary: Vocabulary, values: Column, result_type: str) -> Column:
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one trip to Python."""
+    both = _with_tables(docs.sparkSession, _there_and_back, vocabulary, text_of(text), "ids array<int>, text string")
+    name = spare_name(docs, "both")
+    results = {"token_ids": F.col(name).ids, "decoded": F.col(name).text}
+    return docs.withColumn(name, both).withColumns(results).drop(name)
+
+
+def _there_and_back(vocabulary: Vocabulary) -> Callable[[str], tuple[np.ndarray, str]]:
+    encode, decode = Encoder(vocabulary), Decoder(vocabulary)
+    return lambda text: (ids := encode(text), decode(ids))
+
+
+def _with_tables(
+    spark: SparkSession, build: Callable, vocabulary: Vocabulary, values: Column, result_type: str
+) -> Column:
     """Apply an encoder or decoder. It is built once in each worker and kept beside the broadcast vocabulary."""
     shared = spark.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
 
     def convert(value):
         if "built" not in shared.value:
-            shared.value["built"] = kind(Vocabulary(**shared.value["vocabulary"]))
+            shared.value["built"] = build(Vocabulary(**shared.value["vocabulary"]))
         return shared.value["built"](value)
 
     return in_python(spark, convert, result_type)(values)
@@ -111,7 +129,9 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ids = vocabulary.ids
         self._halves = [None] * _BYTES + vocabulary.halves
-        self._merged = {pair: rank for rank, pair in enumerate(vocabulary.halves, _BYTES)}
+        self._merged: list[dict[int, int]] = [{} for _ in self._halves]
+        for rank, (left, right) in enumerate(vocabulary.halves, _BYTES):
+            self._merged[left][right] = rank
         spellings = [token.decode("latin-1") for token in _token_bytes(vocabulary)]
         self._lengths = [len(spelling) for spelling in spellings]
 
@@ -127,10 +147,8 @@ class Encoder(dict):
         self._specials = {text: array("i", [id_]).tobytes() for text, id_ in vocabulary.specials.items()}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._recent = re.compile(_RECENT)
-        self._piece = regex.compile(_PIECE.format(letter=r"\p{L}", digit=r"\p{N}"))
-        dated = _PIECE.format(letter=rf"[\p{{L}}--{_RECENT}]", digit=rf"[\p{{N}}--{_RECENT}]")
-        self._dated_piece = regex.compile(dated, regex.VERSION1)
+        # Letters beyond the first plane make a pattern much slower, and few texts have any. None lie beyond the fourth.
+        self._plain_piece, self._any_piece = _piece_pattern(0x10000), _piece_pattern(0x40000)
 
     def __call__(self, text: str) -> np.ndarray:
         packed = []
@@ -138,7 +156,7 @@ class Encoder(dict):
             if index % 2:
                 packed.append(self._specials[part])
             else:
-                piece = self._piece if part.isascii() or not self._recent.search(part) else self._dated_piece
+                piece = self._any_piece if _BEYOND_FIRST_PLANE.search(part) else self._plain_piece
                 packed.append(b"".join(map(self.__getitem__, piece.findall(part))))
         return np.frombuffer(b"".join(packed), np.int32)
 
@@ -179,7 +197,7 @@ class Encoder(dict):
         pair is joined if its merge comes before the one just undone; among equal merges the leftmost comes first.
         """
         merged, halves = self._merged, self._halves
-        while merged.get((left, right), limit) >= limit:
+        while merged[left].get(right, limit) >= limit:
             if left < _BYTES and right < _BYTES:
                 return True
             if left > right:
@@ -214,6 +232,13 @@ class Decoder:
         return self._buffer[places].tobytes().decode(errors="replace")
 
 
+def _piece_pattern(code_points: int) -> re.Pattern:
+    """The pattern for texts of the first so many code points, for ``re``, which is twice as fast as ``regex``."""
+    known = re.sub(_RECENT, "\0", "".join(map(chr, range(code_points))))
+    runs = {name: regex.findall(rf"\p{{{name}}}+", known) for name in ("L", "N", "Space")}
+    return re.compile(_PIECE.format(**{name: "".join(f"{run[0]}-{run[-1]}" for run in runs[name]) for name in runs}))
+
+
 def _token_bytes(vocabulary: Vocabulary) -> list[bytes]:
     tokens = [bytes([byte]) for byte in range(_BYTES)]
     for left, right in vocabulary.halves:

@@ -79,9 +79,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again: the number of tokens, and digests of the ids and of the text."""
-    tokens = vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(read(spark, data_dir, "documents"), tokens), tokens)
-    return decoded.select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

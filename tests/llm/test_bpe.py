@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from graphkiln.llm import bpe, queries
-from graphkiln.llm.bpe import Decoder, Encoder, Vocabulary, decode_ids, encode_texts
+from graphkiln.llm.bpe import Decoder, Encoder, Vocabulary, decode_ids, encode_texts, round_trip
 from tests.llm.support import by_first_column, prose, sample_rows
 from tests.support import rows
 
@@ -50,8 +50,9 @@ def test_random_vocabularies_encode_as_their_merges_do():
 def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHED_PIECES", 50)
     draw = random.Random(5)
-    pieces = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\x00", "'s", "'S", "'ll", "'", "a", "The", "7", "½"]
-    pieces += ["<|endoftext|>", "<|endoftext", "!!", "é", "e\u0301", "日本語", "\U0001f33f", "\ufeff", "\ufffd", "\u088f"]
+    pieces = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\x00", "'s", "'S", "'ll", "'"]
+    pieces += ["a", "The", "7", "½", "<|endoftext|>", "<|endoftext", "!!"]
+    pieces += ["é", "e\u0301", "日本語", "\U0001f33f", "\ufeff", "\ufffd", "\u088f"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(2000)]
     texts += [char * 100_000 for char in "a 0=\n"] + ["".join(draw.choices("abcde", k=100_000))]
     texts.append("".join(f"{chr(code)}'s " for code in range(0, 0x40000, 7) if not 0xD800 <= code < 0xE000))
@@ -77,6 +78,7 @@ def test_nulls_repeated_rows_clashing_names_and_empty_tables(spark, vocabulary):
     result = decode_ids(encode_texts(docs, vocabulary), vocabulary)
     assert result.columns == ["doc_id", "text", "token_ids", "decoded"]
     assert rows(result.select("doc_id", "decoded")) == [(row[0], row[1] or "") for row in given]
+    assert rows(round_trip(docs, vocabulary)) == rows(result)
     assert rows(encode_texts(docs.limit(0), vocabulary)) == []
 
 
