@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text again. A null text has no tokens."""
-    tokens = vocabulary()
-    return bpe.decode_ids(bpe.encode_texts(docs, tokens), tokens).select(
+    return bpe.round_trip(docs, vocabulary()).select(
         "doc_id",
         "lang",
         "source",
@@ -64,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Between stages, it is written to the shared folder and read again."""
+    """Apply all stages to the ``documents`` table. In between, it is written to the shared folder and read again."""
     work = Workspace(spark)
     (_, first), *middle, (_, last) = STAGES
     docs = work.save(first(spark, read(spark, sf_dir, "documents"), sf_dir))
