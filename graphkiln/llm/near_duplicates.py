@@ -20,6 +20,7 @@ from graphkiln.llm.linking import components_within_groups, label_components
 from graphkiln.llm.minhash import ExactTest, SignatureTest, Similarity
 from graphkiln.llm.tables import in_python, text_of
 from graphkiln.operators.skew import balanced_join
+from graphkiln.settings import broadcast_rows
 from graphkiln.storage import Workspace
 
 # A block has room for so many shingles for each of its rows, so it holds fewer rows if their texts are long.
@@ -91,11 +92,12 @@ def drop_near_duplicates(
     counted = found.where(F.col(listed).isNotNull()).groupBy(listed, "kept").count()
     special = work.save(counted.where(~F.col("kept") | (F.col("count") > 1)))
     is_listed = column_named(key) == F.col(listed)
-    singles, repeated = docs.join(special.select(listed), is_listed, "left_anti"), special.where("kept").select(listed)
+    singles = docs.join(_shared_if_few(special.select(listed)), is_listed, "left_anti")
+    repeated = special.where("kept").select(listed)
     if repeated.isEmpty():
         return singles
     by_text = Window.partitionBy(column_named(key)).orderBy(column_named(text).asc_nulls_last())
-    numbered = docs.join(repeated, is_listed, "left_semi").withColumn(nth, F.row_number().over(by_text))
+    numbered = docs.join(_shared_if_few(repeated), is_listed, "left_semi").withColumn(nth, F.row_number().over(by_text))
     return singles.union(numbered.where(F.col(nth) == 1).drop(nth))
 
 
@@ -137,4 +139,11 @@ def _cluster_members(
         F.max(F.struct("company", "node")).node.alias("anchor"), F.ceil(F.sum("load")).alias("blocks")
     )
     placed = balanced_join(members.drop("company"), work.save(groups), ["group"], spread_by=["node"])
-    return texts.withColumnRenamed("id", "node").join(placed.hint("shuffle_hash"), "node")
+    named = texts.withColumnRenamed("id", "node")
+    needed = named.join(_shared_if_few(clusters.select("node")), "node", "left_semi")
+    return needed.join(placed.hint("shuffle_hash"), "node")
+
+
+def _shared_if_few(keys: DataFrame) -> DataFrame:
+    """A column of longs, broadcast if it is within the limit on rows. Texts are then picked without a shuffle."""
+    return F.broadcast(keys) if keys.count() <= broadcast_rows(keys) else keys.hint("shuffle_hash")
