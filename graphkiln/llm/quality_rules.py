@@ -78,6 +78,7 @@ COUNTS: dict[str, Callable[[_Text], Column]] = {
     "n_distinct_words": lambda text: F.size(F.array_distinct(text.words)),
     "n_stop_words": lambda text: F.size(F.filter(text.words, lambda word: word.isin(*text.stop_words))),
     "n_repeat_words": lambda text: _repeat_words(text.words),
+    "n_echo_words": lambda text: F.size(F.filter(text.words, lambda word, i: word == F.get(text.words, i - 1))),
     "n_letterless_words": lambda text: text.matches(rf"(?<![^{_SPACE}])[^{_SPACE}\p{{L}}]++(?![^{_SPACE}])"),
     "n_symbols": lambda text: text.matches(r"[#*$%&|<>]"),
     "n_capitals": lambda text: text.matches(r"\p{Lu}"),
@@ -119,6 +120,7 @@ PROSE_RULES = (
     Rule("letterless_words", "n_letterless_words", per="n_words", most=0.3),
     Rule("capitals", "n_capitals", per="word_chars", most=0.3),
     Rule("stop_words", "n_stop_words", per="n_words", least=0.02),
+    Rule("echoed_words", "n_echo_words", per="n_words", most=0.3),
     Rule("duplicate_lines", "n_dup_lines", per="n_lines", most=0.5),
     Rule("duplicate_line_text", "dup_line_chars", per="line_chars", most=0.3),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
