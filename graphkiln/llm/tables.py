@@ -30,10 +30,10 @@ def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
 
 
 def bounded_sample(table: DataFrame, key: Column, most: int) -> DataFrame:
-    """At most ``most`` rows, those whose keys hash lowest. Few more than that ever leave the tasks that read them."""
+    """At most ``most`` distinct rows, those whose keys hash lowest. Few more ever leave the tasks that read them."""
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
     share = min(1.0, 1.25 * most / max(table.count(), 1))
-    return table.where(draw < int(share * _DRAWS)).orderBy(draw).limit(most)
+    return table.where(draw < int(share * _DRAWS)).distinct().orderBy(draw).limit(most)
 
 
 def in_python(spark: SparkSession, function: Callable, result_type: str) -> Callable[[Column], Column]:
