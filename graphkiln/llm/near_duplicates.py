@@ -59,9 +59,11 @@ def find_near_duplicates(
     nodes = work.save(sets.agg(F.min("id").alias("node"), F.max("id").alias("last"), *alike))
 
     buckets = work.save(_bucket_members(nodes, similarity, block_rows, work))
-    candidates = buckets.drop("company").join(nodes.select("node", "signature"), "node")
+    company = work.save(buckets.groupBy("node").agg(F.sum("company").alias("company")))
+    met = work.save(_thinned(nodes.select("node", "n_shingles", "signature"), company, "node").join(company, "node"))
+    candidates = buckets.drop("company").join(met.select("node", "signature"), "node")
     clusters = components_within_groups(candidates, partial(SignatureTest, similarity), work)
-    suspects = work.save(_cluster_members(clusters, buckets, nodes, texts, block_rows, work))
+    suspects = work.save(_cluster_members(clusters, met, texts, block_rows, work))
     components = components_within_groups(suspects, partial(ExactTest, similarity), work)
 
     copied = nodes.where(F.col("node") != F.col("last")).select("digest", "node")
@@ -92,12 +94,13 @@ def drop_near_duplicates(
     counted = found.where(F.col(listed).isNotNull()).groupBy(listed, "kept").count()
     special = work.save(counted.where(~F.col("kept") | (F.col("count") > 1)))
     is_listed = column_named(key) == F.col(listed)
-    singles = docs.join(_shared_if_few(special.select(listed)), is_listed, "left_anti")
+    strategy = "broadcast" if _are_few(special.select(listed)) else "shuffle_hash"
+    singles = docs.join(special.select(listed).hint(strategy), is_listed, "left_anti")
     repeated = special.where("kept").select(listed)
     if repeated.isEmpty():
         return singles
     by_text = Window.partitionBy(column_named(key)).orderBy(column_named(text).asc_nulls_last())
-    numbered = docs.join(_shared_if_few(repeated), is_listed, "left_semi").withColumn(nth, F.row_number().over(by_text))
+    numbered = docs.join(repeated.hint(strategy), is_listed, "left_semi").withColumn(nth, F.row_number().over(by_text))
     return singles.union(numbered.where(F.col(nth) == 1).drop(nth))
 
 
@@ -115,35 +118,37 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity, block_rows: int, w
     )
     alike = measured.where(F.col("size") > 1).groupBy("size", "roster", "anchor")
     buckets = alike.agg(F.min("group").alias("group"), F.sum("size").alias("company"))
-    buckets = work.save(buckets.select("group", "anchor", "company", F.ceil(F.col("size") / block_rows).alias("blocks")))
+    blocks = F.ceil(F.col("size") / block_rows).alias("blocks")
+    buckets = work.save(buckets.select("group", "anchor", "company", blocks))
 
     # Only the buckets of several blocks need salting, and there are few of them.
     large = buckets.where(F.col("blocks") > 1).select("group", F.col("blocks").alias("salts"))
-    sized = balanced_join(entries, large, ["group"], "left", spread_by=["node"])
+    sized = balanced_join(_thinned(entries, buckets, "group"), large, ["group"], "left", spread_by=["node"])
     scattered = sized.select("node", "group", F.pmod(F.xxhash64("node"), F.coalesce("salts", F.lit(1))).alias("salt"))
     copied = buckets.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return scattered.join(copied, ["group", "salt"]).drop("salt").withColumn("load", F.lit(1 / block_rows))
 
 
 def _cluster_members(
-    clusters: DataFrame, buckets: DataFrame, nodes: DataFrame, texts: DataFrame, block_rows: int, work: Workspace
+    clusters: DataFrame, nodes: DataFrame, texts: DataFrame, block_rows: int, work: Workspace
 ) -> DataFrame:
-    """The members of the clusters, with their texts. The anchor is the one with the most company: the likely original."""
-    company = buckets.groupBy("node").agg(F.sum("company").alias("company"))
+    """The members of the clusters, with their texts. The anchor has the most company, and is the likely original."""
     load = F.greatest(F.lit(1.0), F.col("n_shingles") / _SHINGLES_PER_ROW) / block_rows
-    described = clusters.join(company, "node").join(nodes, "node")
-    members = work.save(
-        described.select(F.col("component").alias("group"), "node", "company", "signature", load.alias("load"))
-    )
+    described = clusters.withColumnRenamed("component", "group").join(nodes, "node")
+    members = work.save(described.withColumn("load", load).drop("n_shingles"))
     groups = members.groupBy("group").agg(
         F.max(F.struct("company", "node")).node.alias("anchor"), F.ceil(F.sum("load")).alias("blocks")
     )
     placed = balanced_join(members.drop("company"), work.save(groups), ["group"], spread_by=["node"])
-    named = texts.withColumnRenamed("id", "node")
-    needed = named.join(_shared_if_few(clusters.select("node")), "node", "left_semi")
-    return needed.join(placed.hint("shuffle_hash"), "node")
+    return _thinned(texts.withColumnRenamed("id", "node"), clusters, "node").join(placed.hint("shuffle_hash"), "node")
+
+
+def _thinned(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Rows that are about to be joined with ``partner``. If it has few keys, those without a match go beforehand."""
+    keys = partner.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if _are_few(keys) else rows
 
 
-def _shared_if_few(keys: DataFrame) -> DataFrame:
-    """A column of longs, broadcast if it is within the limit on rows. Texts are then picked without a shuffle."""
-    return F.broadcast(keys) if keys.count() <= broadcast_rows(keys) else keys.hint("shuffle_hash")
+def _are_few(keys: DataFrame) -> bool:
+    """Whether a column of longs may be broadcast. The limit on rows bounds its bytes too."""
+    return keys.count() <= broadcast_rows(keys)
