@@ -37,20 +37,23 @@ def fixed_shares(spark: SparkSession, weights: Mapping[str | None, float], resol
 def tempered_shares(
     docs: DataFrame, *, temperature: float = 2.0, block_size: int = 1, source: str = "source", resolution: int = 5040
 ) -> DataFrame:
-    """``source, share`` that hold large sources back without repeating small ones. Null is a source like any other.
+    """``source, is_rest, share`` that hold large sources back without repeating small ones.
 
     The corpus's size is dealt out in proportion to ``size ** (1 / temperature)``, and a source that cannot fill its
-    part gives all it has. Shares are rounded down, so that no source runs out early; one that has less than one part
-    in ``resolution`` of the mix gets none.
+    part gives all it has. Shares are rounded down, so that no source runs out early. Sources with less than one part
+    in ``resolution`` of the mix get one share together, so there may be any number of them.
     """
     if temperature <= 0:
         raise ValueError(f"temperature must be positive, not {temperature}")
-    sizes = docs.groupBy(_source_of(source).alias("source")).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    appeal = F.ceil(1000 * F.pow("blocks", 1 / temperature))
-    total, total_appeal = sizes.agg(F.sum("blocks"), F.sum(appeal)).first()
-    quota = F.least("blocks", F.ceil(appeal * ((total or 0) / (total_appeal or 1))))
-    periods = math.ceil((sizes.agg(F.sum(quota)).first()[0] or 1) / resolution)
-    return sizes.select("source", _quotient(quota, F.lit(periods)).alias("share"))
+    sizes = docs.groupBy(_source_of(source).alias("source")).agg(F.count("*").alias("size"))
+    appeal = F.ceil(1000 * F.pow("size", 1 / temperature))
+    total, total_appeal = sizes.agg(F.sum("size"), F.sum(appeal)).first()
+    quotas = sizes.withColumn("quota", F.least("size", F.ceil(appeal * ((total or 0) / (total_appeal or 1)))))
+    blocks = F.ceil(F.col("quota") / block_size)
+    periods = math.ceil((quotas.agg(F.sum(blocks)).first()[0] or 1) / resolution)
+    is_rest = blocks < periods
+    lanes = quotas.groupBy(F.when(~is_rest, F.col("source")).alias("source"), is_rest.alias("is_rest"))
+    return lanes.agg(_quotient(F.ceil(F.sum("quota") / block_size), F.lit(periods)).alias("share"))
 
 
 def schedule_sources(
@@ -65,9 +68,10 @@ def schedule_sources(
 ) -> DataFrame:
     """Add ``target_weight``, ``block``, ``release``, ``deadline``, ``slot``, ``position`` and ``selected``.
 
-    ``shares`` has ``source, share`` rows; they may add up to ``MAX_PERIOD``. The stream is the selected documents in
-    order of ``position``. It ends at the first slot whose source has run out, so its mix is right wherever it is
-    cut. A source's last block may be short. Documents are ordered within a source by a hash of ``seed`` and ``key``.
+    ``shares`` has ``source, share`` rows; they may add up to ``MAX_PERIOD``. A row whose optional ``is_rest`` is true
+    stands for all sources without a share, as one. The stream is the selected documents in order of ``position``. It
+    ends at the first slot whose source has run out, so its mix is right wherever it is cut. A source's last block may
+    be short. Documents are ordered within a source by a hash of ``seed`` and ``key``.
 
     Every row stays, once, and an empty table stays empty. Null is a source like any other. A source without a
     positive share has weight 0, no slots and nothing selected; a share without documents is ignored, and repeated
@@ -103,18 +107,20 @@ def _schedule(
     """
     if block_size < 1:
         raise ValueError(f"block_size must be at least 1, not {block_size}")
-    working = hash_range, facts, rank, turn, offset = [
-        spare_name(docs, stem) for stem in ("range", "facts", "rank", "turn", "offset")
+    working = listed, hash_range, facts, rank, turn, offset = [
+        spare_name(docs, stem) for stem in ("listed", "range", "facts", "rank", "turn", "offset")
     ]
+    wanted = _positive_shares(shares, work)
+    names = F.broadcast(wanted.select(F.col("source").alias(listed)))
+    known = docs.join(names, F.col(listed) == _source_key(_source_of(source), F.lit(False)), "left")
+    own_source = F.coalesce(listed, _source_key(_source_of(source), F.lit(True)))
     draw = F.xxhash64(F.lit(seed), column_named(key))
     leading_bits = F.shiftright(draw, 64 - (4 * task_count(docs)).bit_length())
-    ranged = docs.withColumn(hash_range, F.struct(_source_key(source).alias("source"), leading_bits.alias("bits")))
+    ranged = known.withColumn(hash_range, F.struct(own_source.alias("source"), leading_bits.alias("bits")))
     sizes = work.save(ranged.groupBy(hash_range).count()).withColumn("source", F.col(hash_range).source)
 
-    sources = work.save(_weighted_sources(sizes, shares, block_size))
+    sources = sizes.groupBy("source").agg(F.ceil(F.sum("count") / block_size).alias("blocks")).join(wanted, "source")
     period = sources.agg(F.sum("share")).first()[0] or 0
-    if period > MAX_PERIOD:
-        raise ValueError(f"the shares add up to {period}, and may not exceed {MAX_PERIOD}")
     turns = work.save(_one_period(sources, period))
     next_turns = turns.where(F.col("nth") == F.col("blocks") % F.col("share"))
     end = next_turns.agg(F.min(_quotient(F.col("blocks"), F.col("share")) * period + F.col("offset"))).first()[0]
@@ -144,11 +150,14 @@ def _schedule(
     return scheduled, results, working
 
 
-def _weighted_sources(sizes: DataFrame, shares: DataFrame, block_size: int) -> DataFrame:
-    """``source, share, blocks`` of the sources that have both documents and a share."""
-    totals = sizes.groupBy("source").agg(F.ceil(F.sum("count") / block_size).alias("blocks"))
-    wanted = shares.groupBy(_source_key("source").alias("source")).agg(F.sum("share").cast("long").alias("share"))
-    return wanted.where(F.col("share") > 0).join(totals, "source")
+def _positive_shares(shares: DataFrame, work: Workspace) -> DataFrame:
+    """``source, share``, checked to add up to at most ``MAX_PERIOD``, which also bounds the number of rows."""
+    is_rest = F.col("is_rest").eqNullSafe(True) if "is_rest" in shares.columns else F.lit(False)
+    by_source = shares.groupBy(_source_key(_source_of("source"), is_rest).alias("source"))
+    wanted = work.save(by_source.agg(F.sum("share").cast("long").alias("share")).where(F.col("share") > 0))
+    if (total := wanted.agg(F.sum("share")).first()[0] or 0) > MAX_PERIOD:
+        raise ValueError(f"the shares add up to {total}, and may not exceed {MAX_PERIOD}")
+    return wanted
 
 
 def _one_period(sources: DataFrame, period: int) -> DataFrame:
@@ -194,6 +203,6 @@ def _source_of(name: str) -> Column:
     return column_named(name).cast("string")
 
 
-def _source_key(name: str) -> Column:
-    """A source inside a struct, where null equals null in a join."""
-    return F.struct(_source_of(name).alias("name"))
+def _source_key(name: Column, is_rest: Column) -> Column:
+    """A source, or all the rest, inside a struct, where null equals null in a join."""
+    return F.struct(is_rest.alias("is_rest"), F.when(~is_rest, name).alias("name"))

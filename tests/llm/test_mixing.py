@@ -74,8 +74,17 @@ def test_a_hot_source_is_numbered_by_many_tasks(spark, work):
 
 def test_tempered_shares_hold_back_the_large_source_only(spark):
     docs = corpus(spark, {"large": 900, "small": 100, None: 25})
-    assert dict(rows(tempered_shares(docs))) == {"large": 684, "small": 100, None: 25}
-    assert dict(rows(tempered_shares(docs, temperature=1, resolution=41))) == {"large": 36, "small": 4, None: 1}
+    assert dict(rows(tempered_shares(docs).drop("is_rest"))) == {"large": 684, "small": 100, None: 25}
+    coarse = tempered_shares(docs, temperature=1, resolution=41)
+    assert dict(rows(coarse.drop("is_rest"))) == {"large": 36, "small": 4, None: 1}
+
+
+def test_any_number_of_tiny_sources_are_mixed_as_one(spark, work):
+    docs = corpus(spark, {"large": 900, None: 30} | {f"tiny{i}": 1 for i in range(300)})
+    shares = tempered_shares(docs, block_size=2, resolution=100)
+    assert sorted(rows(shares), key=str) == [("large", False, 13), (None, False, 2), (None, True, 37)]
+    mixed = Counter(str(source)[:4] for _, source in rows(mix_sources(docs, shares, work, block_size=2)))
+    assert mixed["tiny"] == 300 and mixed["larg"] == pytest.approx(300 * 13 / 37, abs=3)
 
 
 def test_nulls_repeated_rows_clashing_names_and_empty_tables(spark, work):
