@@ -31,11 +31,11 @@ def find_hubs(placed: DataFrame, layout: Layout, within: Sequence[str] = ()) ->
     """
     if input_bytes(placed) <= sort_rows(placed) * _INPUT_BYTES_PER_ROW:
         return []
-    sizes = placed.groupBy(*within, "part", "shard").count().withColumn("export", folder_name(within))
-    averages = sizes.groupBy("export").agg((F.sum("count") / layout.shards).alias("average"))
-    large = sizes.where(F.col("count") > sort_rows(placed)).select("export", "count", _shard_folder(within)).collect()
-    average = dict(averages.collect()) if large else {}
-    return sorted(folder for export, count, folder in large if count > 2 * average[export])
+    sizes = placed.groupBy(*within, "part", "shard").count()
+    large = F.when(F.col("count") > sort_rows(placed), F.struct("count", _shard_folder(within).alias("folder")))
+    exports = sizes.groupBy(*within).agg(F.sum("count").alias("total"), F.collect_list(large).alias("large"))
+    hubs = exports.select("total", F.inline("large")).where(F.col("count") > 2 * F.col("total") / layout.shards)
+    return sorted(hub.folder for hub in hubs.collect())
 
 
 def without_hubs(placed: DataFrame, hubs: list[str], within: Sequence[str] = ()) -> DataFrame:

@@ -40,7 +40,7 @@ def save_mode(spark: SparkSession, path: str, replace: bool, *, is_export: bool
     """
     folder = Folder(spark, require_path(path))
     names = folder.names()
-    if all(map(_START_MARKS.fullmatch, names)):
+    if not names or not replace and all(map(_START_MARKS.fullmatch, names)):
         return "append" if folder.exists() else "errorifexists"
     if not (replace or is_export and STARTED_MARK in names and COMPLETE_MARK not in names):
         raise FileExistsError(f"{path} is not empty; choose a new path or ask to replace it")
