@@ -140,7 +140,9 @@ def _cluster_members(
         F.max(F.struct("company", "node")).node.alias("anchor"), F.ceil(F.sum("load")).alias("blocks")
     )
     placed = balanced_join(members.drop("company"), work.save(groups), ["group"], spread_by=["node"])
-    return _thinned(texts.withColumnRenamed("id", "node"), clusters, "node").join(placed.hint("shuffle_hash"), "node")
+    needed = _thinned(texts.withColumnRenamed("id", "node"), clusters, "node")
+    # Copies of a whole row would all fall into one block.
+    return needed.join(placed.hint("shuffle_hash"), "node").distinct()
 
 
 def _thinned(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
