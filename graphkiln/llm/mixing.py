@@ -24,6 +24,9 @@ from graphkiln.storage import Workspace
 
 MAX_PERIOD = 20_000
 
+# Sources are joined by a key that is never null. These begin the keys, and make them sort in this order.
+_UNNAMED, _NAMED, _REST = "012"
+
 
 def fixed_shares(spark: SparkSession, weights: Mapping[str | None, float], resolution: int = 5040) -> DataFrame:
     """``source, share`` for given weights, each rounded to a multiple of one part in ``resolution``."""
@@ -107,17 +110,16 @@ def _schedule(
     """
     if block_size < 1:
         raise ValueError(f"block_size must be at least 1, not {block_size}")
-    working = listed, hash_range, facts, rank, turn, offset = [
-        spare_name(docs, stem) for stem in ("listed", "range", "facts", "rank", "turn", "offset")
+    working = own_source, bits, facts, rank, turn, offset = [
+        spare_name(docs, stem) for stem in ("source", "bits", "facts", "rank", "turn", "offset")
     ]
     wanted = _positive_shares(shares, work)
-    names = F.broadcast(wanted.select(F.col("source").alias(listed)))
-    known = docs.join(names, F.col(listed) == _source_key(_source_of(source), F.lit(False)), "left")
-    own_source = F.coalesce(listed, _source_key(_source_of(source), F.lit(True)))
-    draw = F.xxhash64(F.lit(seed), column_named(key))
+    names = F.broadcast(wanted.select(F.col("source").alias(own_source)))
+    known = docs.join(names, F.col(own_source) == _source_key(source), "left")
+    draw, hash_range = F.xxhash64(F.lit(seed), column_named(key)), [own_source, bits]
     leading_bits = F.shiftright(draw, 64 - (4 * task_count(docs)).bit_length())
-    ranged = known.withColumn(hash_range, F.struct(own_source.alias("source"), leading_bits.alias("bits")))
-    sizes = work.save(ranged.groupBy(hash_range).count()).withColumn("source", F.col(hash_range).source)
+    ranged = known.withColumns({own_source: F.coalesce(own_source, F.lit(_REST)), bits: leading_bits})
+    sizes = work.save(ranged.groupBy(hash_range).count()).withColumn("source", F.col(own_source))
 
     sources = sizes.groupBy("source").agg(F.ceil(F.sum("count") / block_size).alias("blocks")).join(wanted, "source")
     period = sources.agg(F.sum("share")).first()[0] or 0
@@ -125,9 +127,9 @@ def _schedule(
     next_turns = turns.where(F.col("nth") == F.col("blocks") % F.col("share"))
     end = next_turns.agg(F.min(_quotient(F.col("blocks"), F.col("share")) * period + F.col("offset"))).first()[0]
 
-    earlier = Window.partitionBy("source").orderBy(hash_range).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source").orderBy(bits).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.withColumn("start", F.zeroifnull(F.sum("count").over(earlier))).join(next_turns, "source", "left")
-    ranges = starts.select(hash_range, F.struct("start", "lane", "share").alias(facts))
+    ranges = starts.select(*hash_range, F.struct("start", "lane", "share").alias(facts))
     place = F.row_number().over(Window.partitionBy(hash_range).orderBy(draw, column_named(key)))
     numbered = ranged.withColumn(rank, place - 1).join(ranges, hash_range)
     ranked = numbered.withColumn(rank, F.col(facts).start + F.col(rank))
@@ -152,8 +154,8 @@ def _schedule(
 
 def _positive_shares(shares: DataFrame, work: Workspace) -> DataFrame:
     """``source, share``, checked to add up to at most ``MAX_PERIOD``, which also bounds the number of rows."""
-    is_rest = F.col("is_rest").eqNullSafe(True) if "is_rest" in shares.columns else F.lit(False)
-    by_source = shares.groupBy(_source_key(_source_of("source"), is_rest).alias("source"))
+    is_rest = F.col("is_rest") if "is_rest" in shares.columns else F.lit(False)
+    by_source = shares.groupBy(F.when(is_rest, _REST).otherwise(_source_key("source")).alias("source"))
     wanted = work.save(by_source.agg(F.sum("share").cast("long").alias("share")).where(F.col("share") > 0))
     if (total := wanted.agg(F.sum("share")).first()[0] or 0) > MAX_PERIOD:
         raise ValueError(f"the shares add up to {total}, and may not exceed {MAX_PERIOD}")
@@ -203,6 +205,5 @@ def _source_of(name: str) -> Column:
     return column_named(name).cast("string")
 
 
-def _source_key(name: Column, is_rest: Column) -> Column:
-    """A source, or all the rest, inside a struct, where null equals null in a join."""
-    return F.struct(is_rest.alias("is_rest"), F.when(~is_rest, name).alias("name"))
+def _source_key(name: str) -> Column:
+    return F.coalesce(F.concat(F.lit(_NAMED), _source_of(name)), F.lit(_UNNAMED))

@@ -1,6 +1,7 @@
 """Pfair mixing against scheduling one slot after the other."""
 
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -68,8 +69,10 @@ def test_a_hot_source_is_numbered_by_many_tasks(spark, work):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"))
         scheduled = schedule_sources(docs, fixed_shares(spark, {"hot": 1}), work)
+        shuffled_keys = re.findall(r"Exchange hashpartitioning\(_source#\d+, _bits", physical_plan(scheduled))
         per_task = scheduled.groupBy(F.spark_partition_id()).agg(F.count("slot")).collect()
     assert max(count for _, count in per_task) < 0.3 * 20_000
+    assert len(shuffled_keys) == 2, "the documents and the table of ranges are each shuffled once"
 
 
 def test_tempered_shares_hold_back_the_large_source_only(spark):
