@@ -25,8 +25,10 @@ from graphkiln.functions.columns import column_named, evaluated_once, spare_name
 from graphkiln.llm.tables import in_python, text_of
 
 _BYTES = 256
-_CACHED_PIECES = 1_300_000
-_LONGEST_CACHED_PIECE = 64
+# An encoder remembers new pieces and pairs for so many tokens, about 100 MB. The common ones come first, so it keeps
+# these for a good while longer, and only then starts afresh in case the texts have changed.
+_REMEMBERED_TOKENS = 1_500_000
+_TOKENS_BEFORE_FORGETTING = 20_000_000
 
 # How byte-level tokenizers cut a text into pieces that no token crosses, in terms of Unicode properties.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{Space}{L}{N}]+|[{Space}]+(?![^{Space}])|[{Space}]+"
@@ -127,11 +129,13 @@ class Encoder(dict):
     """Call it with a text to get the ids. As a dictionary, it remembers the packed ids of a bounded set of pieces."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ids = vocabulary.ids
+        self._ids, self._worked_out = vocabulary.ids, 0
         self._halves = [None] * _BYTES + vocabulary.halves
         self._merged: list[dict[int, int]] = [{} for _ in self._halves]
         for rank, (left, right) in enumerate(vocabulary.halves, _BYTES):
             self._merged[left][right] = rank
+        # For each token, its neighbours so far and whether they are compatible. All pairs would be far too many.
+        self._fits: list[dict[int, bool]] = [{} for _ in self._halves]
         spellings = [token.decode("latin-1") for token in _token_bytes(vocabulary)]
         self._lengths = [len(spelling) for spelling in spellings]
 
@@ -163,14 +167,17 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         ranks = self._backtrack(piece.encode().decode("latin-1"))
         packed = array("i", [self._ids[rank] for rank in ranks]).tobytes()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
+        self._worked_out += len(ranks)
+        if self._worked_out <= _REMEMBERED_TOKENS:
             self[piece] = packed
+        elif self._worked_out > _TOKENS_BEFORE_FORGETTING:
+            self._worked_out = 0
+            for table in (self, *self._fits):
+                table.clear()
         return packed
 
     def _backtrack(self, piece: str) -> list[int]:
-        lengths, shorter, every_merge = self._lengths, self._shorter, len(self._halves)
+        lengths, shorter, fits = self._lengths, self._shorter, self._fits
         longest = [0] * (len(piece) + 1)
         for last, rank in self._automaton.iter(piece):
             longest[last + 1 - lengths[rank]] = rank
@@ -179,7 +186,12 @@ class Encoder(dict):
         tokens, start, token = [], 0, longest[0]
         while start < len(piece):
             end = start + lengths[token]
-            if not dead_end[end] and (not tokens or self._compatible(tokens[-1], token, every_merge)):
+            is_compatible = fits[tokens[-1]].get(token) if tokens else True
+            if is_compatible is None:
+                is_compatible = self._compatible(tokens[-1], token, len(fits))
+                if self._worked_out + len(tokens) <= _REMEMBERED_TOKENS:
+                    fits[tokens[-1]][token] = is_compatible
+            if is_compatible and not dead_end[end]:
                 tokens.append(token)
                 start, token = end, longest[end]
             elif token >= _BYTES:

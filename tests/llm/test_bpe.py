@@ -48,7 +48,8 @@ def test_random_vocabularies_encode_as_their_merges_do():
 
 
 def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(vocabulary, library, monkeypatch):
-    monkeypatch.setattr(bpe, "_CACHED_PIECES", 50)
+    monkeypatch.setattr(bpe, "_REMEMBERED_TOKENS", 1000)
+    monkeypatch.setattr(bpe, "_TOKENS_BEFORE_FORGETTING", 5000)
     draw = random.Random(5)
     pieces = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\x85", "\x00", "'s", "'S", "'ll", "'"]
     pieces += ["a", "The", "7", "½", "<|endoftext|>", "<|endoftext", "!!"]
