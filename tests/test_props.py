@@ -88,12 +88,14 @@ def test_numbers_print_in_java_notation(spark):
 
 
 @pytest.mark.parametrize(("data_type", "code", "kind"), [("float", "f", np.float32), ("double", "d", np.float64)])
-def test_numbers_print_with_the_fewest_digits(spark, data_type, code, kind):
+def test_numbers_print_with_the_fewest_digits_but_at_least_two(spark, data_type, code, kind):
     numbers = struct.unpack(f"3000{code}", random.Random(6).randbytes(3000 * struct.calcsize(code)))
     finite = [number for number in numbers if np.isfinite(number)]
     finite += [multiple * float(np.finfo(kind).smallest_subnormal) for multiple in range(-30, 1000)]
     printed = coerced(spark, finite, data_type, "string")
-    assert list(map(Decimal, printed)) == [Decimal(np.format_float_scientific(kind(number))) for number in finite]
+    shortest = [np.format_float_scientific(kind(number)) for number in finite]
+    expected = [f"{number:.1e}" if ".e" in text else text for number, text in zip(finite, shortest)]
+    assert list(map(Decimal, printed)) == list(map(Decimal, expected))
 
 
 def test_a_bad_value_is_named_with_its_column(spark):
