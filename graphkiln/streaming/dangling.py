@@ -10,6 +10,7 @@ The job keeps three tables under its output folder:
     the others, with ``released_micros``: the latest of their own arrival and those of their two ends
 
 These are tables, not keyed stream state, because a single missing hub could hold back a large share of all edges.
+A held edge is looked at again only when one of its ends arrives, and ``held`` is rewritten only when an edge leaves it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from graphkiln.functions.dates import utc_day
 from graphkiln.operators.changes import check_edge_changes, check_vertex_changes
 from graphkiln.operators.graph import EDGE_FIELDS
 from graphkiln.operators.skew import Lookup, keep_least
+from graphkiln.sources.export import is_complete
 from graphkiln.storage import Workspace
 from graphkiln.streaming.runner import admit_batch, interleave, rows_of, start
 from graphkiln.streaming.tables import COMPACT_EVERY, FolderTable, UpsertTable
@@ -62,17 +64,17 @@ def stream_hold_dangling_edges(
         with Workspace(spark) as work:
             arrivals = work.save(_earliest(vertices.select("vid", F.col("arrived_micros").alias("since"))))
             known.upsert(arrivals, batch_id, f"{checkpoint}/known", compact_every)
-            revisable = _revisable(released.files.read_unchecked(spark), arrivals, work)
-            unsettled = work.save(_one_row_per_change([edges, held.read_unchecked(spark), revisable]))
+            affected = _affected(held.read_unchecked(spark), released.files.read_unchecked(spark), arrivals, work)
+            unsettled = work.save(_one_row_per_change([edges, *affected]))
             timed = work.save(_with_release_time(unsettled, known.files.read(spark), work))
 
             # Released first: a failure in between then repeats an edge, which the retry mends, and never loses one.
             is_free = F.col("released_micros").isNotNull()
             is_news = F.isnull("released_before") | (F.col("released_micros") < F.col("released_before"))
-            free = timed.where(is_free & is_news).drop("released_before")
+            free = timed.where(is_free & is_news).drop("released_before", "was_held")
             dated = free.withColumn("arrival_day", utc_day("arrived_micros"))
             released.upsert(dated, batch_id, f"{checkpoint}/released", compact_every)
-            held.rewrite(timed.where(~is_free).select("change_id", *_EDGE_COLUMNS), batch_id, f"{checkpoint}/held")
+            _update_held(held, timed, batch_id, f"{checkpoint}/held")
 
     changes = interleave(vertex=vertex_changes, edge=edge_changes)
     return start(changes, sort_out, output, checkpoint, interval=interval, rejects=rejects)
@@ -98,22 +100,41 @@ def _earliest(arrivals: DataFrame) -> DataFrame:
     return first.withColumn("bucket", F.pmod(F.xxhash64("vid"), F.lit(_VERTEX_BUCKETS)).cast("int"))
 
 
-def _revisable(released: DataFrame, arrivals: DataFrame, work: Workspace) -> DataFrame:
-    """The released edges that waited for a vertex, and have an end that now turns out to have come before that.
+def _affected(held: DataFrame, released: DataFrame, arrivals: DataFrame, work: Workspace) -> list[DataFrame]:
+    """The held edges with an end among the arrivals, and the released ones that such an end makes earlier.
 
-    When the stream is in order there are none, and file statistics show that without reading any rows.
+    When the stream is in order there are none of the latter, and file statistics show that without reading any rows.
     """
     earliest, count = arrivals.agg(F.min("since"), F.count("*")).first()
-    release = F.col("released_micros")
+    release, since = F.col("released_micros"), F.least("src_since", "dst_since")
     waited = released.where((release > F.lit(earliest)) & (release > F.col("arrived_micros")))
-    ends = Lookup(arrivals.select("vid", "since"), row_count=count, work=work).join_each(waited, ["src", "dst"], "left")
-    return ends.where(F.least("src_since", "dst_since") < release)
+    arrived = Lookup(arrivals.select("vid", "since"), row_count=count, work=work)
+    woken = arrived.join_each(held, ["src", "dst"], "left").where(since.isNotNull())
+    revisable = arrived.join_each(waited, ["src", "dst"], "left").where(since < release)
+    return [woken.withColumn("was_held", F.lit(True)), revisable]
 
 
 def _one_row_per_change(tables: list[DataFrame]) -> DataFrame:
-    """The edge changes of new, held and released rows, with ``released_before``: their time so far, if any."""
+    """The edge changes of new, held and released rows, with ``was_held`` and any time ``released_before``."""
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    return rows.groupBy("change_id", *_EDGE_COLUMNS).agg(F.min("released_micros").alias("released_before"))
+    history = F.min("released_micros").alias("released_before"), (F.count("was_held") > 0).alias("was_held")
+    return rows.groupBy("change_id", *_EDGE_COLUMNS).agg(*history)
+
+
+def _update_held(held: FolderTable, timed: DataFrame, batch_id: int, journal: str) -> None:
+    """Take out the edges that were released, and add those that must wait unless they are there already."""
+    spark, change = timed.sparkSession, F.struct("change_id", *_EDGE_COLUMNS).alias("change")
+    is_free, was_held = F.col("released_micros").isNotNull(), F.col("was_held")
+    waiting = held.read_unchecked(spark).select(change)
+    leaving = timed.where(is_free & was_held).select(change)
+    newcomers = timed.where(~is_free & ~was_held).select(change)
+    # Matched this way round, a small batch is joined without shuffling the table.
+    joining = newcomers.join(waiting.join(newcomers, "change", "left_semi"), "change", "left_anti")
+    # A table that a failure left half written is restored from the journal, by the rewrite.
+    if is_complete(spark, held.path) and leaving.isEmpty():
+        held.append(joining.select("change.*"))
+    else:
+        held.rewrite(waiting.join(leaving, "change", "left_anti").union(joining).select("change.*"), batch_id, journal)
 
 
 def _with_release_time(edges: DataFrame, known_rows: DataFrame, work: Workspace) -> DataFrame:

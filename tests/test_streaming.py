@@ -241,3 +241,23 @@ def test_a_late_vertex_appends_only_the_edges_whose_time_it_changes(spark, feeds
     feeds.vertex(3, 99, arrived=1)
     feeds.vertex(4, 10, arrived=7)
     assert released_rows() == [(1, 7_000_000), (1, 9_000_000), (2, 9_000_000)]
+
+
+def test_held_edges_are_not_written_again_until_one_leaves(spark, feeds, out, monkeypatch, either_scale):
+    def run():
+        stream_hold_dangling_edges(feeds.vertices, feeds.edges, feeds.tags, out, feeds.checkpoint).awaitTermination()
+        return sorted(row.change_id for row in spark.read.parquet(f"{out}/held").collect())
+
+    feeds.edge(1, 10, 11)
+    assert run() == [1]
+    first_files = set(Path(out, "held").glob("*.parquet"))
+
+    feeds.edge(1, 10, 11)
+    feeds.edge(2, 12, 13)
+    feeds.vertex(1, 12)
+    crash_while_publishing(monkeypatch, run, "held")
+    assert first_files <= set(Path(out, "held").glob("*.parquet"))
+    assert run() == [1, 2]
+
+    feeds.vertex(2, 13)
+    assert run() == [1]
