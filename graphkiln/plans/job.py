@@ -17,7 +17,11 @@ from graphkiln.operators.placement import assign_partition, assign_shard
 from graphkiln.operators.records import check_keys, edge_records, vertex_records
 from graphkiln.sources.export import publish, write_export
 from graphkiln.sources.outputs import STARTED_MARK, require_path, save_mode, save_mode_for, write_table
-from graphkiln.storage import Folder, Workspace
+from graphkiln.storage import Folder, Workspace, input_bytes
+
+# One task reads a whole Parquet row group. The copy of an input that could fit into one is cut into short files.
+_ROW_GROUP_BYTES = 128 << 20
+_SHORT_FILE_ROWS = 25_000
 
 
 class ExportJob:
@@ -25,6 +29,7 @@ class ExportJob:
 
     The output is marked as started, and also carries a mark for each table of rejects that the job begins to write.
     If the run dies, the same call can be made again: it takes over the unfinished output and just these tables.
+    Several inputs may be admitted side by side, each from a thread of its own.
     """
 
     def __init__(
@@ -122,7 +127,8 @@ class ExportJob:
     def _narrow_copy(self, checked: DataFrame) -> DataFrame:
         """Parquet cannot hold a struct without fields, as that of no properties is, so it is made anew."""
         empty = [column.name for column in checked.schema if column.dataType == StructType()]
-        return self.work.save(slimmed(checked).drop(*empty)).withColumns(dict.fromkeys(empty, F.struct()))
+        options = {"maxRecordsPerFile": _SHORT_FILE_ROWS} if input_bytes(checked) < _ROW_GROUP_BYTES else {}
+        return self.work.save(slimmed(checked).drop(*empty), **options).withColumns(dict.fromkeys(empty, F.struct()))
 
     def _mark(self, name: str) -> None:
         self._output.mark(name)

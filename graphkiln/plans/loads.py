@@ -11,7 +11,7 @@ repeated billions of times therefore never reaches one task, and both directions
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from graphkiln.operators.shaping import distinct_edges
 from graphkiln.operators.skew import keep_least
 from graphkiln.plans.job import ExportJob
 from graphkiln.sources.edge_list import NAME_AND_COUNT, LineFormat, number_lines, parse_edge_lines, placed_lines
+from graphkiln.threads import side_by_side
 
 
 def bulk_load_edges(
@@ -72,10 +73,12 @@ def bulk_load_tables(
     if not tables:
         raise ValueError("a load needs at least one input")
     checked = {name: apply_mapping(*pair) for name, pair in tables.items()}
-    with ExportJob(next(iter(checked.values())).sparkSession, output, layout, rejects, replace) as job:
+    spark = next(iter(checked.values())).sparkSession
+    with ExportJob(spark, output, layout, rejects, replace) as job:
+        admitted = side_by_side(spark, *[partial(job.admit, rows, name) for name, rows in checked.items()])
         edges, vertices = [], []
-        for name, (_, mapping) in tables.items():
-            rows, is_edge = job.admit(checked[name], name), isinstance(mapping, EdgeMapping)
+        for rows, (_, mapping) in zip(admitted, tables.values()):
+            is_edge = isinstance(mapping, EdgeMapping)
             # A fact table names each vertex many times, and each name needs hashing only once.
             named = rows.distinct() if mapping.natural_keys and not is_edge and not mapping.props else rows
             (edges if is_edge else vertices).append(job.expect(hash_natural_keys(named, mapping)))
@@ -142,8 +145,12 @@ def bulk_load_graph(
     replace: bool = False,
 ) -> None:
     """Load both change feeds into one export, so that each vertex's tags and edges lie side by side."""
-    with ExportJob(edge_changes.sparkSession, output, layout, rejects, replace) as job:
-        job.finish(edges=_edge_feed(job, edge_changes), vertices=_vertex_feed(job, vertex_changes, tag_schemas))
+    spark = edge_changes.sparkSession
+    with ExportJob(spark, output, layout, rejects, replace) as job:
+        edges, vertices = side_by_side(
+            spark, partial(_edge_feed, job, edge_changes), partial(_vertex_feed, job, vertex_changes, tag_schemas)
+        )
+        job.finish(edges=edges, vertices=vertices)
 
 
 def bulk_load_records(

@@ -14,10 +14,8 @@ Files hold ``key`` and ``value``. Some jobs add *notes*: further columns that sa
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +36,7 @@ from graphkiln.operators.records import with_partition_counts
 from graphkiln.sources.hubs import find_hubs, sort_hubs, without_hubs
 from graphkiln.sources.outputs import COMPLETE_MARK, MARK_ON_COMMIT, STARTED_MARK, save_mode_for
 from graphkiln.storage import Folder, Workspace, input_bytes
+from graphkiln.threads import side_by_side
 
 UPDATING_MARK = "_UPDATING"
 
@@ -51,7 +50,6 @@ FILE_OPTIONS = {
 }
 
 _LARGE_FILE_BYTES = 8 * 2**20
-_HUBS_AT_ONCE = 32
 
 
 class IncompleteExportError(FileNotFoundError):
@@ -110,10 +108,7 @@ def publish_hubs(sorted_hubs: dict[str, DataFrame], path: str) -> None:
 
     if sorted_hubs:
         spark = next(iter(sorted_hubs.values())).sparkSession
-        with ThreadPoolExecutor(_HUBS_AT_ONCE) as pool:
-            writes = [pool.submit(inheritable_thread_target(spark)(write), folder) for folder in sorted_hubs]
-        for finished in writes:
-            finished.result()
+        side_by_side(spark, *[partial(write, folder) for folder in sorted_hubs])
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

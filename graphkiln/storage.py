@@ -140,10 +140,10 @@ class Workspace(PrivateFolder):
         atexit.unregister(self._remove_at_exit)
         super().remove()
 
-    def save(self, table: DataFrame) -> DataFrame:
-        """Compute a table once, and return a scan of the result."""
+    def save(self, table: DataFrame, **options: int | str) -> DataFrame:
+        """Compute a table once, and return a scan of the result. ``options`` go to the Parquet writer."""
         name = f"table-{next(self._numbers)}"
-        table.write.parquet(self.child(name))
+        table.write.options(**options).parquet(self.child(name))
         saved = table.sparkSession.read.schema(table.schema).parquet(self.child(name))
         self._saved[saved] = name
         return saved
