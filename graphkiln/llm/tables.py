@@ -40,7 +40,7 @@ def in_python(spark: SparkSession, function: Callable, result_type: str) -> Call
     """A column function that applies ``function`` to each value of an Arrow batch.
 
     Spark's default batch is too large for whole documents, as several copies of it live outside the JVM's heap. It
-    is lowered to 4 MB for the session, unless the session has chosen a size of its own.
+    is lowered to 1 MB for the session, unless the session has chosen a size of its own.
     """
     limit_arrow_batches(spark)
     data_type = T.DataType.fromDDL(result_type)
@@ -54,4 +54,4 @@ def in_python(spark: SparkSession, function: Callable, result_type: str) -> Call
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")
