@@ -74,6 +74,11 @@ class Folder:
         yield
         self.unmark(name)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
     def hand_over(self, name: str, destination: Folder) -> None:
         """Move an entry to another folder on the same file system."""
         if not self._files.rename(self._entry(name), destination._entry(name)):

@@ -38,3 +38,13 @@ def test_only_tables_that_the_workspace_saved_can_be_discarded(spark, work, out)
     spark.range(3).write.parquet(out)
     with pytest.raises(KeyError):
         work.discard(spark.read.parquet(out))
+
+
+def test_renaming_never_replaces_another_entry(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.mark("a", "first")
+    folder.mark("b", "second")
+    folder.rename("a", "c")
+    with pytest.raises(OSError, match="cannot rename"):
+        folder.rename("b", "c")
+    assert {name: folder.read_mark(name) for name in folder.names()} == {"b": "second", "c": "first"}
