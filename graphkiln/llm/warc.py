@@ -8,9 +8,11 @@ finds the ones that are really reached, and only these are read.
 
 from __future__ import annotations
 
+import gzip
 import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from graphkiln.functions.columns import column_named, spare_name
+from graphkiln.llm.tables import in_python
 from graphkiln.llm.warc_split import ArchiveSplit
 from graphkiln.operators.skew import balanced_join
-from graphkiln.storage import Workspace
+from graphkiln.sources.outputs import COMPLETE_MARK, MARK_ON_COMMIT
+from graphkiln.storage import Folder, Workspace
+from graphkiln.threads import side_by_side
 
 _BATCH_BYTES = 4 << 20
+_GZIP_LEVEL = 6
+_RECORD_END = "\r\n\r\n"
 _KEY_HEADER = "WARC-Source-Key"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CANDIDATES = pa.schema({"file": pa.string(), "offset": pa.int64(), "successor": pa.int64(), "jump": pa.int64()})
@@ -48,8 +55,12 @@ def write_warc(
     payload: str = "html",
     min_revisit_bytes: int = 100,
     fetched_at: datetime | None = None,
+    compress: bool = False,
 ) -> None:
-    """Write a record for each row into a new folder, as one uncompressed WARC 1.1 file for each task.
+    """Write a record for each row into a new folder, as one WARC 1.1 file for each task, and then ``_SUCCESS``.
+
+    Files end in ``.warc``. With ``compress`` they end in ``.warc.gz``, and each record is a gzip member of its own, so
+    that they can still be read in splits.
 
     The payload is text, as UTF-8, or bytes. Of rows with equal payloads of ``min_revisit_bytes`` or more, the one with
     the least key is a ``response``, and the others are ``revisit`` records that refer to it. Only digests are grouped.
@@ -70,9 +81,7 @@ def write_warc(
     revisits = work.save(copies.where(F.col("key") != F.col("original")).distinct())
 
     record = _record(fetched_at or datetime.now(timezone.utc))
-    # The text format copies a string's bytes as they are, and the separator is what closes a WARC record.
-    records = rows.join(revisits, ["key", "digest"], "left").select(record.cast("string"))
-    records.write.text(path, compression="none", lineSep="\r\n\r\n")
+    _publish(rows.join(revisits, ["key", "digest"], "left").select(record.alias("record")), path, compress)
 
 
 def read_warc(
@@ -130,6 +139,25 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.drop("original").where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _publish(records: DataFrame, path: str, compress: bool) -> None:
+    """Spark's text format copies a string's bytes as they are, and its separator serves as the end of each record."""
+    spark, record, end, extension = records.sparkSession, F.col("record"), _RECORD_END, ".warc"
+    if compress:
+        record, end, extension = in_python(spark, _gzipped_but_for_last_byte, "binary")(record), "\0", ".warc.gz"
+    writer = records.select(record.cast("string")).write.option(MARK_ON_COMMIT, "false")
+    writer.text(path, compression="none", lineSep=end)
+    folder = Folder(spark, path)
+    stems = [name.removesuffix(".txt") for name in folder.names() if name.endswith(".txt")]
+    side_by_side(spark, *[partial(folder.rename, f"{stem}.txt", stem + extension) for stem in stems])
+    folder.mark(COMPLETE_MARK)
+
+
+def _gzipped_but_for_last_byte(record: bytes) -> bytes:
+    """A gzip member ends in the top byte of its size, 0 below 16 MB. After any other comes an empty member."""
+    member = gzip.compress(record + _RECORD_END.encode(), _GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def _record(fetched_at: datetime) -> Column:
     is_revisit = F.col("original").isNotNull()
     http_head = F.format_string(

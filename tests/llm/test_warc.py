@@ -74,6 +74,19 @@ def test_any_bytes_come_back_and_urls_cannot_forge_headers(spark, work, out):
     assert all(file.read_bytes().startswith(b"WARC/1.1\r\n") for file in Path(out).glob("part-*"))
 
 
+@pytest.mark.parametrize("extension", [".warc", ".warc.gz"])
+def test_archives_are_named_and_framed_as_other_tools_expect(spark, work, out, extension):
+    payloads, compress = [*treacherous_payloads(), b"y" * (17 << 20), b"last"], extension.endswith(".gz")
+    pages = spark.createDataFrame(list(enumerate(payloads)), "page_id long, html binary")
+    write_warc(pages.selectExpr("*", "'http://a/' AS url").coalesce(2), out, work, compress=compress)
+    files = sorted(Path(out).glob("part-*"))
+    assert [file.name.endswith(extension) for file in files] == [True, True] and Path(out, "_SUCCESS").exists()
+    content = b"".join(gzip.decompress(file.read_bytes()) if compress else file.read_bytes() for file in files)
+    assert content.count(b"WARC/1.1\r\n") == len(payloads) and content.endswith(b"last\r\n\r\n")
+    found = read_warc(spark, out, work, split_bytes=files[1].stat().st_size // 2 + 1).orderBy("file", "offset")
+    assert rows(found.select("payload")) == [(payload,) for payload in payloads]
+
+
 def test_repeated_payloads_become_revisits_of_the_least_page(spark, tmp_path, either_scale):
     htmls = [None, "", "x" * 99, "é" * 50, "y" * 5_000_000, "\ufeff\r\n\r\nWARC/1.1\r\n" * 9]
     pages = [(7 - i, html) for i, html in enumerate(htmls * 3)]
