@@ -29,6 +29,8 @@ STOP_WORDS = frozenset(
 
 _SPACE = r"\x20\x09-\x0D"
 _WORD = rf"[^{_SPACE}]+"
+_HASH_BASE = 1_000_003
+_LOW_31_BITS = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -50,26 +52,53 @@ def _chars(parts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window of ``REPEAT_WINDOW`` words that occurs more than once."""
+    """How many words lie in a window of ``REPEAT_WINDOW`` words that occurs more than once.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return (F.get(ordered, i - 1).window == entry.window) | (F.get(ordered, i + 1).window == entry.window)
+    Spelling a window out is costly, so only the windows that share their fingerprint are compared as text.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(_LOW_31_BITS).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ").alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(starts, lambda start, i: F.least(F.lit(REPEAT_WINDOW), start - F.get(starts, i - 1)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    def count(fingerprints: Column) -> Column:
+        packed = F.transform(fingerprints, lambda fingerprint, start: F.shiftleft(fingerprint, 31) + start)
+        suspects = _twins(packed, lambda entry: F.shiftright(entry, 31))
+        repeats = _twins(F.transform(suspects, spelled_out), lambda window: window.text)
+        any_suspect = F.size(F.array_distinct(fingerprints)) < F.size(fingerprints)
+        return F.when(any_suspect, let(F.sort_array(repeats.start), covered)).otherwise(0)
+
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_fingerprints(words, REPEAT_WINDOW), count)).otherwise(0)
+
+
+def _fingerprints(words: Column, width: int) -> Column:
+    """A hash of each run of ``width`` words, a power of two, made of the hashes of its halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.crc32(word.cast("binary")))
+    half = width // 2
+    weight = pow(_HASH_BASE, half, _LOW_31_BITS + 1)
+
+    def widened(halves: Column) -> Column:
+        sides = [F.slice(halves, start, F.size(halves) - half) for start in (1, half + 1)]
+        return F.zip_with(*sides, lambda left, right: (left * weight + right).bitwiseAND(_LOW_31_BITS))
+
+    return let(_fingerprints(words, half), widened)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. They must sort by that key first."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            return (key(F.get(ordered, i - 1)) == key(entry)) | (key(F.get(ordered, i + 1)) == key(entry))
+
+        return F.filter(ordered, has_twin)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(F.sort_array(entries), among)
 
 
 COUNTS: dict[str, Callable[[_Text], Column]] = {
