@@ -6,7 +6,8 @@ and each slot goes to the released block with the earliest deadline. After any n
 then had less than one block more or fewer than ``w * t`` (Baruah et al., "Proportionate Progress", 1996).
 
 Weights are whole *shares*, so the schedule repeats after as many slots as there are shares. That one period is worked
-out as a small table, and each document finds its slot by arithmetic and a join. Everything is built-in Spark.
+out by all tasks together, as a table with a row for each block, so it may be as long as the corpus. Each document finds
+its slot by arithmetic and a join. Everything is built-in Spark.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from graphkiln.functions.columns import column_named, let, spare_name
+from graphkiln.functions.columns import column_named, spare_name
+from graphkiln.llm.deadlines import earliest_deadline_first
 from graphkiln.llm.tables import constant_table
+from graphkiln.operators.skew import fits_broadcast
 from graphkiln.settings import task_count
 from graphkiln.storage import Workspace
 
-MAX_PERIOD = 20_000
+# A source's blocks are listed in runs of this many, so that many tasks list those of a large source.
+_RUN_BLOCKS = 1024
 
 # Sources are joined by a key that is never null. These begin the keys, and make them sort in this order.
 _UNNAMED, _NAMED, _REST = "012"
@@ -43,8 +47,8 @@ def tempered_shares(
     """``source, is_rest, share`` that hold large sources back without repeating small ones.
 
     The corpus's size is dealt out in proportion to ``size ** (1 / temperature)``, and a source that cannot fill its
-    part gives all it has. Shares are rounded down, so that no source runs out early. Sources with less than one part
-    in ``resolution`` of the mix get one share together, so there may be any number of them.
+    part gives all it has. A share is that quota in blocks, so one period serves every quota in full. Sources with less
+    than one part in ``resolution`` of the mix get one share together.
     """
     if temperature <= 0:
         raise ValueError(f"temperature must be positive, not {temperature}")
@@ -56,7 +60,7 @@ def tempered_shares(
     periods = math.ceil((quotas.agg(F.sum(blocks)).first()[0] or 1) / resolution)
     is_rest = blocks < periods
     lanes = quotas.groupBy(F.when(~is_rest, F.col("source")).alias("source"), is_rest.alias("is_rest"))
-    return lanes.agg(_quotient(F.ceil(F.sum("quota") / block_size), F.lit(periods)).alias("share"))
+    return lanes.agg(F.ceil(F.sum("quota") / block_size).alias("share"))
 
 
 def schedule_sources(
@@ -71,7 +75,7 @@ def schedule_sources(
 ) -> DataFrame:
     """Add ``target_weight``, ``block``, ``release``, ``deadline``, ``slot``, ``position`` and ``selected``.
 
-    ``shares`` has ``source, share`` rows; they may add up to ``MAX_PERIOD``. A row whose optional ``is_rest`` is true
+    ``shares`` has ``source, share`` rows, which may add up to any number. A row whose optional ``is_rest`` is true
     stands for all sources without a share, as one. The stream is the selected documents in order of ``position``. It
     ends at the first slot whose source has run out, so its mix is right wherever it is cut. A source's last block may
     be short. Documents are ordered within a source by a hash of ``seed`` and ``key``.
@@ -122,22 +126,24 @@ def _schedule(
     sizes = work.save(ranged.groupBy(hash_range).count()).withColumn("source", F.col(own_source))
 
     sources = sizes.groupBy("source").agg(F.ceil(F.sum("count") / block_size).alias("blocks")).join(wanted, "source")
+    sources = work.save(sources)
     period = sources.agg(F.sum("share")).first()[0] or 0
-    turns = work.save(_one_period(sources, period))
+    turns = work.save(_one_period(sources, period, work))
     next_turns = turns.where(F.col("nth") == F.col("blocks") % F.col("share"))
     end = next_turns.agg(F.min(_quotient(F.col("blocks"), F.col("share")) * period + F.col("offset"))).first()[0]
 
     earlier = Window.partitionBy("source").orderBy(bits).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.withColumn("start", F.zeroifnull(F.sum("count").over(earlier))).join(next_turns, "source", "left")
-    ranges = starts.select(*hash_range, F.struct("start", "lane", "share").alias(facts))
+    starts = sizes.withColumn("start", F.zeroifnull(F.sum("count").over(earlier))).join(sources, "source", "left")
+    ranges = starts.select(*hash_range, F.struct("start", "share").alias(facts))
     place = F.row_number().over(Window.partitionBy(hash_range).orderBy(draw, column_named(key)))
     numbered = ranged.withColumn(rank, place - 1).join(ranges, hash_range)
     ranked = numbered.withColumn(rank, F.col(facts).start + F.col(rank))
 
     share, block = F.col(facts).share, _quotient(F.col(rank), F.lit(block_size))
-    slots = turns.select(F.struct("lane", "nth").alias(turn), F.col("offset").alias(offset))
-    at_turn = ranked.withColumn(turn, F.struct(F.col(facts).lane.alias("lane"), (block % share).alias("nth")))
-    scheduled = at_turn.join(F.broadcast(slots), turn, "left")
+    slots = turns.select(F.struct("source", "nth").alias(turn), F.col("offset").alias(offset))
+    nth = F.coalesce(block % share, block)
+    at_turn = ranked.withColumn(turn, F.struct(F.col(own_source).alias("source"), nth.alias("nth")))
+    scheduled = at_turn.join(F.broadcast(slots) if fits_broadcast(slots) else slots, turn, "left")
 
     slot = _quotient(block, share) * period + F.col(offset)
     results = {
@@ -153,48 +159,39 @@ def _schedule(
 
 
 def _positive_shares(shares: DataFrame, work: Workspace) -> DataFrame:
-    """``source, share``, checked to add up to at most ``MAX_PERIOD``, which also bounds the number of rows."""
+    """``source, share``, with one row for each source whose shares add up to more than nothing."""
     is_rest = F.col("is_rest") if "is_rest" in shares.columns else F.lit(False)
     by_source = shares.groupBy(F.when(is_rest, _REST).otherwise(_source_key("source")).alias("source"))
-    wanted = work.save(by_source.agg(F.sum("share").cast("long").alias("share")).where(F.col("share") > 0))
-    if (total := wanted.agg(F.sum("share")).first()[0] or 0) > MAX_PERIOD:
-        raise ValueError(f"the shares add up to {total}, and may not exceed {MAX_PERIOD}")
-    return wanted
+    return work.save(by_source.agg(F.sum("share").cast("long").alias("share")).where(F.col("share") > 0))
 
 
-def _one_period(sources: DataFrame, period: int) -> DataFrame:
-    """A row per slot of the first period: its ``offset``, and the source, numbered ``lane``, whose ``nth`` it is."""
-    lanes = F.col("lanes")
+def _one_period(sources: DataFrame, period: int, work: Workspace) -> DataFrame:
+    """A row per block of the first period: the source whose ``nth`` it is, and its slot as ``offset``.
 
-    def give_slot(state: Column, slot: Column) -> Column:
-        def claim(block: Column, lane: Column) -> Column:
-            share = lanes[lane].share
-            urgency = F.struct(_deadline(block, share, period).alias("deadline"), lane.alias("lane"))
-            return F.when(_release(block, share, period) <= slot, urgency)
-
-        def advance(winner: Column) -> Column:
-            given = F.transform(state.given, lambda count, lane: count + (lane == winner).cast("long"))
-            turn = F.struct(winner.alias("lane"), state.given[winner].alias("nth"))
-            return F.struct(given.alias("given"), F.concat(state.turns, F.array(turn)).alias("turns"))
-
-        return let(F.array_min(F.transform(state.given, claim)).lane, advance)
-
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), F.size(lanes)).alias("given"),
-        F.array().cast("array<struct<lane: int, nth: long>>").alias("turns"),
-    )
-    gathered = sources.agg(F.sort_array(F.collect_list(F.struct("source", "share", "blocks"))).alias("lanes"))
-    turns = F.when(F.size(lanes) > 0, F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, give_slot).turns)
-    placed = gathered.select("lanes", F.posexplode(turns).alias("offset", "turn"))
-    return placed.withColumn("of", lanes[F.col("turn.lane")]).select("offset", "turn.*", "of.*")
+    Blocks that are due only after every source has run out delay none that exists, and are not listed.
+    """
+    nth, share = F.col("nth"), F.col("share")
+    horizon = sources.agg(F.max(_deadline(F.least("blocks", share - 1), share, period))).first()[0] or 0
+    due = sources.withColumn("last", _quotient(_wide(share) * horizon, F.lit(max(period, 1))) - 1)
+    runs = due.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RUN_BLOCKS))))
+    run = F.sequence("first", F.least(F.col("first") + _RUN_BLOCKS - 1, "last"))
+    blocks = runs.repartition(task_count(sources)).select(*sources.columns, F.explode(run).alias("nth"))
+    jobs = blocks.withColumns({"release": _release(nth, share, period), "deadline": _deadline(nth, share, period)})
+    placed = earliest_deadline_first(jobs, horizon, "source", work)
+    return placed.select(*sources.columns, "nth", F.col("slot").alias("offset"))
 
 
 def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
+    return _quotient(_wide(block) * period, share)
 
 
 def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
+    return _quotient(_wide(block + 1) * period + share - 1, share)
+
+
+def _wide(number: Column) -> Column:
+    """The same whole number, in a type whose products may pass 64 bits."""
+    return number.cast("decimal(19, 0)")
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

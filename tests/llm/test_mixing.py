@@ -79,15 +79,29 @@ def test_tempered_shares_hold_back_the_large_source_only(spark):
     docs = corpus(spark, {"large": 900, "small": 100, None: 25})
     assert dict(rows(tempered_shares(docs).drop("is_rest"))) == {"large": 684, "small": 100, None: 25}
     coarse = tempered_shares(docs, temperature=1, resolution=41)
-    assert dict(rows(coarse.drop("is_rest"))) == {"large": 36, "small": 4, None: 1}
+    assert dict(rows(coarse.drop("is_rest"))) == {"large": 900, "small": 100, None: 25}
+
+
+def test_every_source_of_a_large_corpus_gets_its_quota(spark, work):
+    sizes = {"hot": 30_000, "a": 6_001, "b": 6_002, "small": 31, "lone": 3}
+    docs = corpus(spark, sizes)
+    shares = tempered_shares(docs, block_size=4)
+    stream = schedule_sources(docs, shares, work, block_size=4).where("selected").collect()
+    part = sum(sizes.values()) / sum(map(math.sqrt, sizes.values()))
+    quotas = {source: math.ceil(min(size, part * math.sqrt(size)) / 4) for source, size in sizes.items()}
+    assert Counter(row.source for row in stream if row.source != "hot") == Counter(sizes | {"hot": 0})
+    period = sum(quotas.values())
+    assert Counter({row.slot: row.source for row in stream if row.slot < period}.values()) == quotas
+    assert {row.source: row.target_weight for row in stream} == {name: n / period for name, n in quotas.items()}
+    assert_within_one_block(stream)
 
 
 def test_any_number_of_tiny_sources_are_mixed_as_one(spark, work):
     docs = corpus(spark, {"large": 900, None: 30} | {f"tiny{i}": 1 for i in range(300)})
     shares = tempered_shares(docs, block_size=2, resolution=100)
-    assert sorted(rows(shares), key=str) == [("large", False, 13), (None, False, 2), (None, True, 37)]
+    assert sorted(rows(shares), key=str) == [("large", False, 55), (None, False, 11), (None, True, 150)]
     mixed = Counter(str(source)[:4] for _, source in rows(mix_sources(docs, shares, work, block_size=2)))
-    assert mixed["tiny"] == 300 and mixed["larg"] == pytest.approx(300 * 13 / 37, abs=3)
+    assert mixed["tiny"] == 300 and mixed["larg"] == pytest.approx(300 * 55 / 150, abs=3)
 
 
 def test_nulls_repeated_rows_clashing_names_and_empty_tables(spark, work):
@@ -101,9 +115,10 @@ def test_nulls_repeated_rows_clashing_names_and_empty_tables(spark, work):
     assert rows(schedule_sources(docs.limit(0), tempered_shares(docs.limit(0)), work)) == []
 
 
-def test_a_period_that_is_too_long_is_refused(spark, work):
-    with pytest.raises(ValueError, match="may not exceed"):
-        schedule_sources(corpus(spark, {"a": 1}), share_table(spark, [("a", 10**6)]), work)
+def test_a_period_may_be_far_longer_than_the_corpus(spark, work):
+    shares, sizes = {"a": 7 * 10**17 + 1, "b": 2 * 10**17, "c": 10**17}, {"a": 40, "b": 9, "c": 6}
+    stream = rows(mix_sources(corpus(spark, sizes), share_table(spark, shares.items()), work))
+    assert [source for _, source in stream] == slot_by_slot(shares, sizes)
 
 
 def test_the_sample_is_mixed_without_python(spark, sample_dir):
