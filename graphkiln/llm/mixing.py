@@ -29,7 +29,7 @@ from graphkiln.storage import Workspace
 _RUN_BLOCKS = 1024
 
 # Sources are joined by a key that is never null. These begin the keys, and make them sort in this order.
-_UNNAMED, _NAMED, _REST = "012"
+_UNNAMED, _NAMED = "01"
 
 
 def fixed_shares(spark: SparkSession, weights: Mapping[str | None, float], resolution: int = 5040) -> DataFrame:
@@ -42,13 +42,13 @@ def fixed_shares(spark: SparkSession, weights: Mapping[str | None, float], resol
 
 
 def tempered_shares(
-    docs: DataFrame, *, temperature: float = 2.0, block_size: int = 1, source: str = "source", resolution: int = 5040
+    docs: DataFrame, *, temperature: float = 2.0, block_size: int = 1, source: str = "source"
 ) -> DataFrame:
-    """``source, is_rest, share`` that hold large sources back without repeating small ones.
+    """``source, share`` that hold large sources back without repeating small ones.
 
     The corpus's size is dealt out in proportion to ``size ** (1 / temperature)``, and a source that cannot fill its
-    part gives all it has. A share is that quota in blocks, so one period serves every quota in full. Sources with less
-    than one part in ``resolution`` of the mix get one share together.
+    part gives all it has. A share is that quota in blocks, so one period serves every quota in full. Every source has
+    a share of its own, however small it is and however many there are.
     """
     if temperature <= 0:
         raise ValueError(f"temperature must be positive, not {temperature}")
@@ -56,11 +56,7 @@ def tempered_shares(
     appeal = F.ceil(1000 * F.pow("size", 1 / temperature))
     total, total_appeal = sizes.agg(F.sum("size"), F.sum(appeal)).first()
     quotas = sizes.withColumn("quota", F.least("size", F.ceil(appeal * ((total or 0) / (total_appeal or 1)))))
-    blocks = F.ceil(F.col("quota") / block_size)
-    periods = math.ceil((quotas.agg(F.sum(blocks)).first()[0] or 1) / resolution)
-    is_rest = blocks < periods
-    lanes = quotas.groupBy(F.when(~is_rest, F.col("source")).alias("source"), is_rest.alias("is_rest"))
-    return lanes.agg(F.ceil(F.sum("quota") / block_size).alias("share"))
+    return quotas.select("source", F.ceil(F.col("quota") / block_size).alias("share"))
 
 
 def schedule_sources(
@@ -75,10 +71,9 @@ def schedule_sources(
 ) -> DataFrame:
     """Add ``target_weight``, ``block``, ``release``, ``deadline``, ``slot``, ``position`` and ``selected``.
 
-    ``shares`` has ``source, share`` rows, which may add up to any number. A row whose optional ``is_rest`` is true
-    stands for all sources without a share, as one. The stream is the selected documents in order of ``position``. It
-    ends at the first slot whose source has run out, so its mix is right wherever it is cut. A source's last block may
-    be short. Documents are ordered within a source by a hash of ``seed`` and ``key``.
+    ``shares`` has any number of ``source, share`` rows. The stream is the selected documents in order of ``position``.
+    It ends at the first slot whose source has run out, so its mix is right wherever it is cut. A source's last block
+    may be short. Documents are ordered within a source by a hash of ``seed`` and ``key``.
 
     Every row stays, once, and an empty table stays empty. Null is a source like any other. A source without a
     positive share has weight 0, no slots and nothing selected; a share without documents is ignored, and repeated
@@ -117,16 +112,13 @@ def _schedule(
     working = own_source, bits, facts, rank, turn, offset = [
         spare_name(docs, stem) for stem in ("source", "bits", "facts", "rank", "turn", "offset")
     ]
-    wanted = _positive_shares(shares, work)
-    names = F.broadcast(wanted.select(F.col("source").alias(own_source)))
-    known = docs.join(names, F.col(own_source) == _source_key(source), "left")
     draw, hash_range = F.xxhash64(F.lit(seed), column_named(key)), [own_source, bits]
     leading_bits = F.shiftright(draw, 64 - (4 * task_count(docs)).bit_length())
-    ranged = known.withColumns({own_source: F.coalesce(own_source, F.lit(_REST)), bits: leading_bits})
+    ranged = docs.withColumns({own_source: _source_key(source), bits: leading_bits})
     sizes = work.save(ranged.groupBy(hash_range).count()).withColumn("source", F.col(own_source))
 
-    sources = sizes.groupBy("source").agg(F.ceil(F.sum("count") / block_size).alias("blocks")).join(wanted, "source")
-    sources = work.save(sources)
+    stocks = sizes.groupBy("source").agg(F.ceil(F.sum("count") / block_size).alias("blocks"))
+    sources = work.save(stocks.join(_positive_shares(shares), "source"))
     period = sources.agg(F.sum("share")).first()[0] or 0
     turns = work.save(_one_period(sources, period, work))
     next_turns = turns.where(F.col("nth") == F.col("blocks") % F.col("share"))
@@ -158,11 +150,10 @@ def _schedule(
     return scheduled, results, working
 
 
-def _positive_shares(shares: DataFrame, work: Workspace) -> DataFrame:
+def _positive_shares(shares: DataFrame) -> DataFrame:
     """``source, share``, with one row for each source whose shares add up to more than nothing."""
-    is_rest = F.col("is_rest") if "is_rest" in shares.columns else F.lit(False)
-    by_source = shares.groupBy(F.when(is_rest, _REST).otherwise(_source_key("source")).alias("source"))
-    return work.save(by_source.agg(F.sum("share").cast("long").alias("share")).where(F.col("share") > 0))
+    by_source = shares.groupBy(_source_key("source").alias("source"))
+    return by_source.agg(F.sum("share").cast("long").alias("share")).where(F.col("share") > 0)
 
 
 def _one_period(sources: DataFrame, period: int, work: Workspace) -> DataFrame:

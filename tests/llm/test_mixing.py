@@ -1,8 +1,9 @@
 """Pfair mixing against scheduling one slot after the other."""
 
+import heapq
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -68,7 +69,7 @@ def test_the_stream_depends_on_the_seed_but_not_on_the_partitioning(spark, work)
 def test_a_hot_source_is_numbered_by_many_tasks(spark, work):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("hot").alias("source"))
-        scheduled = schedule_sources(docs, fixed_shares(spark, {"hot": 1}), work)
+        scheduled = schedule_sources(work.save(docs), fixed_shares(spark, {"hot": 1}), work)
         shuffled_keys = re.findall(r"Exchange hashpartitioning\(_source#\d+, _bits", physical_plan(scheduled))
         per_task = scheduled.groupBy(F.spark_partition_id()).agg(F.count("slot")).collect()
     assert max(count for _, count in per_task) < 0.3 * 20_000
@@ -77,9 +78,8 @@ def test_a_hot_source_is_numbered_by_many_tasks(spark, work):
 
 def test_tempered_shares_hold_back_the_large_source_only(spark):
     docs = corpus(spark, {"large": 900, "small": 100, None: 25})
-    assert dict(rows(tempered_shares(docs).drop("is_rest"))) == {"large": 684, "small": 100, None: 25}
-    coarse = tempered_shares(docs, temperature=1, resolution=41)
-    assert dict(rows(coarse.drop("is_rest"))) == {"large": 900, "small": 100, None: 25}
+    assert dict(rows(tempered_shares(docs))) == {"large": 684, "small": 100, None: 25}
+    assert dict(rows(tempered_shares(docs, temperature=1))) == {"large": 900, "small": 100, None: 25}
 
 
 def test_every_source_of_a_large_corpus_gets_its_quota(spark, work):
@@ -96,12 +96,22 @@ def test_every_source_of_a_large_corpus_gets_its_quota(spark, work):
     assert_within_one_block(stream)
 
 
-def test_any_number_of_tiny_sources_are_mixed_as_one(spark, work):
-    docs = corpus(spark, {"large": 900, None: 30} | {f"tiny{i}": 1 for i in range(300)})
-    shares = tempered_shares(docs, block_size=2, resolution=100)
-    assert sorted(rows(shares), key=str) == [("large", False, 55), (None, False, 11), (None, True, 150)]
-    mixed = Counter(str(source)[:4] for _, source in rows(mix_sources(docs, shares, work, block_size=2)))
-    assert mixed["tiny"] == 300 and mixed["larg"] == pytest.approx(300 * 55 / 150, abs=3)
+def test_any_number_of_tiny_sources_are_each_scheduled_on_their_own(spark, work):
+    sizes = {"large": 5_000, "medium": 700} | {f"tiny{i}": 1 + i % 7 for i in range(300)}
+    docs, period = corpus(spark, sizes), sum(sizes.values())
+    found = schedule_sources(docs, tempered_shares(docs, temperature=1), work).collect()
+    assert len(found) == period and all(row.selected for row in found)
+    released, waiting = defaultdict(list), []
+    for row in found:
+        weight = Fraction(sizes[row.source], period)
+        assert row.target_weight == float(weight)
+        assert (row.release, row.deadline) == (math.floor(row.block / weight), math.ceil((row.block + 1) / weight))
+        released[row.release].append((row.deadline, row.source, row.slot))
+    for slot in range(period):
+        for block in released[slot]:
+            heapq.heappush(waiting, block)
+        deadline, _, given = heapq.heappop(waiting)
+        assert given == slot < deadline
 
 
 def test_nulls_repeated_rows_clashing_names_and_empty_tables(spark, work):
