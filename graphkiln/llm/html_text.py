@@ -4,6 +4,7 @@ The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text
 characters per tag, scaled down by its share of links. The node whose children have the largest sum of densities is
 the heart of the article, and the least density on its path to the body is the threshold for finding further parts.
 Markup that names its own role settles what density cannot: a dense advert or comment, or an article's short title.
+An ``<article>`` is a hint: the one around the heart is kept whole, and the search goes on beyond it.
 """
 
 from __future__ import annotations
@@ -132,19 +133,13 @@ def _sum_densities(nodes: list[Node]) -> None:
 
 
 def _choose_parts(body: Node) -> set[Node]:
-    articles = list(_outermost(body, lambda node: node.tag == "article"))
-    titled_articles = [article for article in articles if article.keeps_title]
-    scope = max(titled_articles, key=lambda article: article.heart.density_sum, default=None) or _scope(body)
+    """The heart, and what passes the threshold beside its path to the body."""
+    scope = _scope(body)
     heart = scope.heart
     path = list(_up_from(heart))
-    if enclosing := set(articles).intersection(path):
-        return enclosing
-    enclosed = set(_outermost(heart, lambda node: node.tag == "article"))
-    if 2 * sum(article.kept_chars for article in enclosed) > heart.kept_chars:
-        return enclosed
-
     threshold = min(node.density for node in path)
-    parts, pending = set(), [next(node for node in path if node is scope or node.tag == "main")]
+    parts = {heart, *(node for node in path if node.tag == "article")}
+    pending = [next(node for node in path if node is scope or node.tag == "main")]
     while pending:
         node = pending.pop()
         if node.density >= threshold and node.heart.density_sum >= _LEAST_PART * heart.density_sum:
@@ -164,9 +159,15 @@ def _scope(body: Node) -> Node:
     while inner := [child for child in story.children if child.keeps_title and child.kept_chars > 2 * _TITLE_CHARS]:
         story = max(inner, key=lambda node: node.kept_chars)
     path = list(_up_from(body.heart))
+    if story in path:
+        story = max(_outermost(story, _is_titled_article), key=lambda node: node.heart.density_sum, default=story)
     return story if story not in path and any(map(_is_thread, path[:3])) else body
 
 
+def _is_titled_article(node: Node) -> bool:
+    return node.tag == "article" and node.keeps_title
+
+
 def _is_thread(node: Node) -> bool:
     """Whether most of a node's text lies in repeated frames of one kind, each with a short line such as a name."""
     posts = [child for child in node.children if len(child.children) > 1 and child.kept_chars and not child.keeps_title]

@@ -51,6 +51,28 @@ def test_an_article_in_several_dense_parts_is_joined():
     assert main_text(f"<div>{LINKS}</div>{parts[0]}<div>{NOISE}</div>{parts[1]}").split("\n") == first + second
 
 
+def paragraphs(blocks) -> str:
+    return "".join(f"<p>{block}</p>" for block in blocks)
+
+
+def test_a_titled_teaser_does_not_displace_a_long_story():
+    story = [prose(seed) for seed in range(10)]
+    teaser = f"<article><h1>Teaser</h1><p>{NOISE}</p></article>"
+    assert main_text(f"<nav>{LINKS}</nav>{teaser}<div>{paragraphs(story)}</div>").split("\n")[-10:] == story
+
+
+def test_a_story_in_several_titled_articles_is_joined():
+    parts = [[f"Part {part}", *(prose(10 * part + i) for i in range(size))] for part, size in enumerate((4, 5, 4))]
+    page = "".join(f"<article><h1>{title}</h1>{paragraphs(blocks)}</article>" for title, *blocks in parts)
+    assert main_text(f"<nav>{LINKS}</nav>{page}").split("\n") == sum(parts, [])
+
+
+@pytest.mark.parametrize("blocks", [["Yes."], [prose(seed) for seed in range(30)]], ids=["short", "long"])
+def test_an_unnamed_thread_is_no_part_of_an_article(blocks):
+    page = f"<nav>{LINKS}</nav><article><h1>Title</h1>{paragraphs(blocks)}</article><section>{TALK}</section>"
+    assert main_text(page).split("\n") == ["Title", *blocks]
+
+
 def test_sections_after_a_long_introduction_are_not_taken_for_comments():
     sections = "".join(f"<div><h2>Part {seed}</h2><p>{prose(seed, 150)}</p></div>" for seed in range(4))
     text = main_text(f"<div>{LINKS}</div><div><div><h1>Title</h1><p>{prose(9)}</p></div><div>{sections}</div></div>")
