@@ -9,6 +9,7 @@ An ``<article>`` is a hint: the one around the heart is kept whole, and the sear
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections.abc import Callable, Iterator
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from graphkiln.llm.html_tree import HEADINGS, Node, parse_page
 from graphkiln.llm.tables import in_python, text_of
 
-# A further part of the article must have this share of the density sum of its heart.
-_LEAST_PART = 0.5
 # A block with several links that make up this share of its text is a menu.
 _MENU_SHARE = 0.8
 # A title with its byline has up to this much text; a titled part with more than twice as much may be an article.
@@ -133,18 +132,27 @@ def _sum_densities(nodes: list[Node]) -> None:
 
 
 def _choose_parts(body: Node) -> set[Node]:
-    """The heart, and what passes the threshold beside its path to the body."""
+    """The heart, and what passes the threshold beside its path to the body.
+
+    The *frame* is the nearest element around the heart that has a title or is an article, or else the heart's parent.
+    """
     scope = _scope(body)
     heart = scope.heart
     path = list(_up_from(heart))
     threshold = min(node.density for node in path)
     parts = {heart, *(node for node in path if node.tag == "article")}
-    pending = [next(node for node in path if node is scope or node.tag == "main")]
-    while pending:
-        node = pending.pop()
-        if node.density >= threshold and node.heart.density_sum >= _LEAST_PART * heart.density_sum:
-            parts.add(node.heart)
-            pending += [child for child in node.children if not child.is_furniture]
+    frame = next((node for node in path[:-1] if node.keeps_title or node.tag == "article"), heart.parent)
+    in_frame = in_scope = True
+    for node in itertools.takewhile(lambda node: node.tag != "main", path[:-1]):
+        in_frame &= node is not frame
+        in_scope &= node is not scope
+        siblings = [child for child in node.parent.children if child is not node and not child.is_furniture]
+        dense = [sibling for sibling in siblings if sibling.density >= threshold]
+        if in_frame:
+            # Text without links misses the threshold only by being short, as headings are.
+            parts.update(dense, (sibling for sibling in siblings if sibling.keeps_title or not sibling.link_chars))
+        else:
+            parts.update(part for part in dense if _is_titled_article(part) or in_scope and not _stands_apart(part))
 
     # The title, and whatever else stands beside the heart, belongs to the article if it adds only a little.
     titled = next((node for node in path if node.keeps_title), body)
@@ -164,6 +172,13 @@ def _scope(body: Node) -> Node:
     return story if story not in path and any(map(_is_thread, path[:3])) else body
 
 
+def _stands_apart(node: Node) -> bool:
+    """Whether a node outside the frame is furniture that has no name: one short line, or a thread of posts."""
+    is_line = node.kept_chars <= _TITLE_CHARS and len(list(_outermost(node, _is_text))) == 1
+    inner = itertools.takewhile(lambda inner: inner is not node.parent, _up_from(node.heart))
+    return is_line or any(_is_thread(part) and 2 * part.kept_chars > node.kept_chars for part in inner)
+
+
 def _is_titled_article(node: Node) -> bool:
     return node.tag == "article" and node.keeps_title
 

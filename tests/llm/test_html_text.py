@@ -73,6 +73,14 @@ def test_an_unnamed_thread_is_no_part_of_an_article(blocks):
     assert main_text(page).split("\n") == ["Title", *blocks]
 
 
+@pytest.mark.parametrize("title", [["Title"], []], ids=["titled", "untitled"])
+@pytest.mark.parametrize("section", ["<section>{}</section>", "<div><div>{}</div></div>"])
+def test_unequal_sections_are_all_kept(section, title):
+    parts = [[prose(10 * part + i) for i in range(size)] for part, size in enumerate((10, 4, 4, 4, 1))]
+    story = "".join([*(f"<h1>{line}</h1>" for line in title), *(section.format(paragraphs(part)) for part in parts)])
+    assert main_text(f"<div>{LINKS}</div><div>{story}</div><div>{NOISE}</div>").split("\n") == sum(parts, title)
+
+
 def test_sections_after_a_long_introduction_are_not_taken_for_comments():
     sections = "".join(f"<div><h2>Part {seed}</h2><p>{prose(seed, 150)}</p></div>" for seed in range(4))
     text = main_text(f"<div>{LINKS}</div><div><div><h1>Title</h1><p>{prose(9)}</p></div><div>{sections}</div></div>")
