@@ -8,7 +8,6 @@ main component are then tested against all its blocks, so no link is lost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -53,14 +52,12 @@ def components_within_groups(members: DataFrame, make_test: TestFactory, work: W
 def label_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``node, component`` for the ends of ``src, dst`` links.
 
-    Each task reduces a bounded share of the links to stars. If there was more than one share, the stars may overlap,
-    and are merged by joins.
+    Each task reduces the links of its own partition to stars, a bounded share at a time. The stars may overlap, and
+    are merged by joins.
     """
-    shares = max(1, math.ceil(links.count() / sort_rows(links)))
-    stars = links.repartition(shares).mapInArrow(_stars, _LINKS)
-    if shares > 1:
-        stars = connected_components(stars, work).select("vid", "component")
-    return work.save(stars.toDF("node", "component"))
+    share_rows = sort_rows(links)
+    stars = links.mapInArrow(lambda batches: map(_stars, _shares(batches, share_rows)), _LINKS)
+    return work.save(connected_components(stars, work).select(F.col("vid").alias("node"), "component"))
 
 
 def _stray_tiles(members: DataFrame, components: DataFrame, carried: list[str], work: Workspace) -> DataFrame | None:
@@ -139,11 +136,22 @@ def _spanning_links(first: list[dict], second: list[dict], make_test: TestFactor
     return zip(known[moved].tolist(), labels[moved].tolist())
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shares(batches: Iterator[pa.RecordBatch], share_rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """All batches, in runs that end as soon as they have ``share_rows`` rows."""
+    share, rows = [], 0
+    for batch in batches:
+        share.append(batch)
+        rows += batch.num_rows
+        if rows >= share_rows:
+            yield share
+            share, rows = [], 0
+    if rows:
+        yield share
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Link each end to the least one that these links connect it with, by hooking roots and halving paths."""
     ends = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
     nodes, places = np.unique(np.concatenate(ends, axis=1).ravel(), return_inverse=True)
     places, roots = places.reshape(2, -1), np.arange(len(nodes))
     while places.size:
@@ -152,7 +160,7 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roots = higher
         places = roots[places]
         places = places[:, places[0] != places[1]]
-    yield _link_batch(nodes, nodes[roots])
+    return _link_batch(nodes, nodes[roots])
 
 
 def _link_batch(src: np.ndarray, dst: np.ndarray) -> pa.RecordBatch:

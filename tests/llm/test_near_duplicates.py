@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from graphkiln.llm import queries
+from graphkiln.llm import linking, queries
 from graphkiln.llm.linking import components_within_groups, label_components
 from graphkiln.llm.minhash import SignatureTest, Similarity
 from graphkiln.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -98,6 +98,19 @@ def test_links_of_several_tasks_are_merged(spark, work):
         assert sorted(rows(label_components(links, work))) == [(i, i % 3) for i in range(63)]
 
 
+def test_even_few_links_are_reduced_in_their_own_partitions(spark, work, monkeypatch):
+    merge, tasks = linking.connected_components, set()
+
+    def watched_merge(stars, work):
+        tasks.update(task for (task,) in stars.select(F.spark_partition_id()).collect())
+        return merge(stars, work)
+
+    monkeypatch.setattr(linking, "connected_components", watched_merge)
+    links = spark.range(60, numPartitions=4).select(F.col("id").alias("src"), (F.col("id") + 3).alias("dst"))
+    assert sorted(rows(label_components(links, work))) == [(i, i % 3) for i in range(63)]
+    assert len(tasks) == 4
+
+
 def test_nulls_repeated_rows_clashing_names_and_empty_tables(spark, work):
     given = [(None, prose(1), 0), (None, prose(1), 0), (1, prose(1), 1), (1, prose(1), 1), (2, prose(1), 2)]
     given += [(2, prose(2), 3), (3, prose(2) + " more", 4), (4, None, 5), (5, None, None)]
