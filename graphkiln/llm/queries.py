@@ -111,7 +111,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: how many each pattern finds, a digest of these spans, and all spans."""
     docs = read(spark, data_dir, "documents")
-    found = secret_scan.find_secrets(docs, secret_scan.train_token_model(secret_scan.labelled_tokens(docs)))
+    model = secret_scan.train_token_model(secret_scan.labelled_tokens(docs))
+    found = secret_scan.find_secrets(docs, model, with_names=True)
     by_pattern = secret_scan.KINDS[:-1]
 
     def of_kinds(*kinds: str) -> Column:

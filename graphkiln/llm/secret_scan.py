@@ -96,12 +96,13 @@ def labelled_tokens(
     return ordinary.union(spark.range(generated).select(_random_string(F.col("id"), seed), F.lit(True)))
 
 
-def secret_spans(text: Column, model: TokenModel, min_bits: float = 10.0) -> Column:
+def secret_spans(text: Column, model: TokenModel, min_bits: float = 10.0, *, with_names: bool = False) -> Column:
     """The secrets of a text that is not null, as an array of ``kind, start, end`` in order of start, then of kind.
 
     Places count code points from 0, and ``end`` is exclusive. Spans of different kinds may overlap.
 
     - ``assign``: a value of 12 or more characters that is assigned to a password, secret, token or API key.
+      ``with_names`` makes the span the whole match, from that name to the end of the value.
     - ``access``: ``AKIA`` and 14 or more capitals and digits.
     - ``hex``: a run of 16 or more lower-case hex digits.
     - ``random``: a token of ``MIN_TOKEN_LENGTH`` characters or more, ``MIN_DISTINCT_CHARS`` of them different, with
@@ -112,8 +113,11 @@ def secret_spans(text: Column, model: TokenModel, min_bits: float = 10.0) -> Col
         is_varied = F.size(F.array_distinct(F.split(token, ""))) >= MIN_DISTINCT_CHARS
         return is_varied & (model.log_ratio(token) >= min_bits)
 
+    def is_long(value: Column) -> Column:
+        return F.length(value) >= _MIN_ASSIGNED_LENGTH
+
     by_pattern = F.array(
-        _places(text, _ASSIGNMENT, group=2, accept=lambda value: F.length(value) >= _MIN_ASSIGNED_LENGTH),
+        _places(text, _ASSIGNMENT, group=2, accept=is_long, whole=with_names),
         _places(text, _ACCESS_KEY),
         _places(text, _HEX_RUN),
     )
@@ -132,14 +136,16 @@ def secret_spans(text: Column, model: TokenModel, min_bits: float = 10.0) -> Col
     return F.transform(F.sort_array(F.flatten(spans)), named)
 
 
-def find_secrets(docs: DataFrame, model: TokenModel, *, text: str = "text", min_bits: float = 10.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: TokenModel, *, text: str = "text", min_bits: float = 10.0, with_names: bool = False
+) -> DataFrame:
     """Add ``secrets``, as :func:`secret_spans` gives them.
 
     Texts of any length are scanned whole; a null or empty one has no spans. Each row is scanned alone, so repeated
     rows get equal results and an empty table stays empty. Other columns pass through, null or not; one named
     ``secrets`` is replaced.
     """
-    return docs.withColumn("secrets", secret_spans(text_of(text), model, min_bits))
+    return docs.withColumn("secrets", secret_spans(text_of(text), model, min_bits, with_names=with_names))
 
 
 def redact_secrets(
@@ -172,9 +178,13 @@ def _masked(chars: Column, spans: Column, reach: Column, mask: str) -> Column:
     return F.concat(F.array_join(F.transform(spans, lead_in), ""), between(F.element_at(reach, -1), F.size(chars)))
 
 
-def _places(text: Column, pattern: str, group: int = 0, accept: Callable[[Column], Column] | None = None) -> Column:
+def _places(
+    text: Column, pattern: str, group: int = 0, accept: Callable[[Column], Column] | None = None, whole: bool = False
+) -> Column:
     """Where each accepted match has its ``group``, which must end the match, as ``start << 32 | end``.
 
+    With ``whole``, the group only decides whether a match is accepted, and the place is that of the whole match.
+
     Spark reports matches but not their places. These follow from the lengths of the matches and of the gaps
     between them, which are looked at only if the text has an accepted match.
     """
@@ -184,8 +194,12 @@ def _places(text: Column, pattern: str, group: int = 0, accept: Callable[[Column
     strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
     ends = _running(strides.cast("array<long>"), lambda end, before: end + F.coalesce(before, F.lit(0)))
 
+    def whole_width(width: Column, match: Column) -> Column:
+        return F.when(width.isNotNull(), F.length(match))
+
     def locate(widths: Column) -> Column:
-        places = F.zip_with(ends, widths, lambda end, width: F.shiftleft(end - width, 32) + end)
+        spanned = F.zip_with(widths, matches, whole_width) if whole else widths
+        places = F.zip_with(ends, spanned, lambda end, width: F.shiftleft(end - width, 32) + end)
         return F.when(F.array_max(widths).isNotNull(), F.array_compact(places)).otherwise(F.array().cast("array<long>"))
 
     return let(widths, locate)
