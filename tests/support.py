@@ -20,6 +20,9 @@ LARGE_SCALE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Even small groups are cut, into as many pieces as a large cluster would allow.
+MANY_TASKS_SETTINGS = {GROUP_ROWS: "8", "spark.sql.shuffle.partitions": "600"}
+
 # The kinds of table folder, each with the settings under which queries run on it.
 SETTINGS_BY_TABLES = {
     "sample": {},

@@ -17,7 +17,7 @@ from graphkiln.functions.values import pack, unpack
 from graphkiln.operators.reading import with_name_and_count
 from tests import awkward_tables, model
 from tests.model import LONG_MAX, LONG_MIN
-from tests.support import apply, settings
+from tests.support import apply, physical_plan, settings
 
 KNOWN_DATES = {
     "1970": 0,
@@ -119,6 +119,13 @@ def test_binary_search(spark, length):
     assert [row.n for row in found.collect()] == [bisect.bisect_right(cuts, probe) for probe in probes]
 
 
+def test_a_filter_on_a_binary_search_does_not_repeat_its_steps(spark):
+    table = spark.range(5).withColumn("cuts", F.when(F.col("id") < 4, F.array(F.lit(1), F.lit(3))))
+    found = with_count_at_most(table, "n", F.col("cuts"), F.col("id"), 31)
+    assert [row.n for row in found.collect()] == [0, 1, 1, 2, None]
+    assert physical_plan(found.where(F.col("n") > 0)).count("element_at") == 5
+
+
 def test_packed_properties_come_back_exactly(spark):
     schema = "flag boolean, count long, real double, text string, data binary"
     reals = [float("nan"), float("inf"), float("-inf"), -0.0, 5e-324, 2e23, 0.1]

@@ -6,10 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from graphkiln import Layout
 from graphkiln.operators.ids import number_rows
+from graphkiln.operators.reading import lookup_vertices
 from graphkiln.operators.skew import Lookup, balanced_join, fits_broadcast, keep_least, scan_in_order
 from graphkiln.settings import BROADCAST_BYTES, GROUP_ROWS
-from tests.support import LARGE_SCALE_SETTINGS, executed_plans, physical_plan, rows, settings
+from tests import model
+from tests.support import LARGE_SCALE_SETTINGS, MANY_TASKS_SETTINGS, executed_plans, physical_plan, rows, settings
 
 UNMERGED_TASKS = {**LARGE_SCALE_SETTINGS, GROUP_ROWS: "500", "spark.sql.adaptive.enabled": "false"}
 
@@ -108,3 +111,12 @@ def test_rows_are_numbered_without_gaps_and_with_their_groups_together(spark, ei
     numbered = sorted(rows(number_rows(table, together=["k"], order=["k", "id"]).select("position", "k")))
     assert [position for position, _ in numbered] == list(range(1, 2001))
     assert len(list(itertools.groupby(k for _, k in numbered))) == 40
+
+
+def test_a_hub_is_looked_up_on_a_cluster_of_many_tasks(spark, work):
+    records = [(1, 8, 0, tag, model.vertex_key(7, tag), b"{}") for tag in range(1, 101)]
+    schema = "load_no long, folder_no int, file_no int, row_no long, key binary, value binary"
+    with settings(spark, MANY_TASKS_SETTINGS):
+        stored, wanted = spark.createDataFrame(records, schema), spark.range(7, 8).toDF("vid")
+        found = lookup_vertices(stored, wanted, Layout(100), work)
+        assert sorted(rows(found.select("seq", "type_id"))) == [(tag, tag) for tag in range(1, 101)]
