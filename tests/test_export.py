@@ -19,14 +19,14 @@ from graphkiln import (
     read_export,
     read_exports,
 )
-from graphkiln.operators.placement import place_by_key
+from graphkiln.operators.placement import assign_key_ranges, place_by_key
 from graphkiln.plans.maintenance import compact_versions
 from graphkiln.settings import SORT_ROWS
 from graphkiln.sources import export
 from graphkiln.sources.export import arrange, publish, write_export
 from graphkiln.sources.outputs import write_table
 from tests import model
-from tests.support import executed_plans, export_files, export_records, hub_shards, rows, settings
+from tests.support import MANY_TASKS_SETTINGS, executed_plans, export_files, export_records, hub_shards, rows, settings
 
 
 def records_for(spark, vids, partitions):
@@ -191,6 +191,14 @@ def test_the_plan_of_key_ranges_does_not_grow_with_the_files(spark, tmp_path):
     assert plan_length(200) == plan_length(2)
 
 
+def test_a_large_partition_is_cut_evenly_on_a_cluster_of_many_tasks(spark, work):
+    layout = Layout(1, 4, file_records=1)
+    with settings(spark, MANY_TASKS_SETTINGS):
+        placed = work.save(place_by_key(records_for(spark, range(100), 1), layout))
+        ranged = sorted(rows(assign_key_ranges(placed, layout, work).select("key", "shard")))
+    assert [shard for _, shard in ranged] == [place // 25 for place in range(100)]
+
+
 def load_star(spark, path, sort_rows, **options):
     """Load a hub with 20,000 edges, which fill half of the export."""
     star = spark.range(1, 20_001).select(F.lit(0).alias("hub"), "id")
