@@ -12,7 +12,7 @@ from graphkiln import Layout
 from graphkiln.operators import analytics, ids, locality, shaping, sizing
 from tests import model
 from tests.model import LONG_MAX, LONG_MIN
-from tests.support import rows, settings
+from tests.support import MANY_TASKS_SETTINGS, rows, settings
 
 
 def edge_table(spark, pairs):
@@ -67,6 +67,18 @@ def test_relabelling_goes_on_while_it_gains_more_than_the_tolerance(spark, work)
     assert local_edges(tolerance=1) < local_edges(tolerance=0.02)
 
 
+def test_a_hub_is_relabelled_alike_on_a_cluster_of_many_tasks(spark, work):
+    star = edge_table(spark, [(0, leaf) for leaf in range(1, 100)])
+
+    def dictionary():
+        return sorted(rows(locality.relabel_for_locality(star, Layout(25), work, levels=1, tolerance=1)))
+
+    expected = dictionary()
+    with settings(spark, MANY_TASKS_SETTINGS):
+        assert dictionary() == expected
+    assert len({new_vid for _, new_vid, _ in expected}) == 100
+
+
 def test_relabelling_an_unknown_vertex_fails(spark):
     dictionary = spark.createDataFrame([(1, 10)], "vid long, new_vid long")
     with pytest.raises(PySparkException, match="vertex 2 is not in the dictionary"):
