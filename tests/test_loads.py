@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -22,11 +23,12 @@ from graphkiln import (
     read_edge_list,
     read_export,
 )
+from graphkiln.operators.changes import EDGE_FEED_SCHEMA
 from graphkiln.plans.derived import load_ranked_edges
-from graphkiln.plans.loads import bulk_load_graph
+from graphkiln.plans.loads import bulk_load_graph, bulk_load_ranged_edges
 from graphkiln.queries import audits_sql, tables
 from tests import model
-from tests.support import export_files, export_records, rows, run_sql, settings
+from tests.support import MANY_TASKS_SETTINGS, export_files, export_records, rows, run_sql, settings
 
 # The names and the malformed lines are made up for these tests.
 SMALL_GRAPH = ["1,2,bob,4", "1,2,alice,3", "256,2,carol,5", "4,4,loop,1", "-1,2,,7"]
@@ -214,3 +216,12 @@ def test_ready_made_records_keep_their_least_value(spark, tmp_path, out):
     bulk_load_records(records, out, Layout(100), rejects=str(tmp_path / "rejects"))
     assert export_files(out) == {(2, 1): [(first, b"{}"), (second, b"")]}
     assert rows(spark.read.parquet(str(tmp_path / "rejects" / "records"))) == [(foreign, b"{}", "partition")]
+
+
+def test_a_hub_is_loaded_by_key_range_on_a_cluster_of_many_tasks(spark, out):
+    changes = [(dst, 0, 1, 0, dst, "2024", ("", 0), datetime(2024, 1, 1)) for dst in range(1, 200, 2)]
+    with settings(spark, MANY_TASKS_SETTINGS):
+        bulk_load_ranged_edges(spark.createDataFrame(changes, EDGE_FEED_SCHEMA), out, 2, 40)
+    files = [records for _, records in sorted(export_files(out).items())]
+    keys = [key for records in files for key, _ in records]
+    assert [len(records) for records in files] == [40, 40, 20] * 2 and keys == sorted(keys)
