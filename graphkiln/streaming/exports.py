@@ -10,7 +10,7 @@ from graphkiln.functions.integers import reverse_order
 from graphkiln.functions.values import unpack
 from graphkiln.layout import Layout
 from graphkiln.operators.changes import check_edge_changes, check_vertex_changes
-from graphkiln.operators.records import dedup_keys, edge_records, vertex_records
+from graphkiln.operators.records import edge_records, vertex_records
 from graphkiln.operators.shaping import distinct_edges
 from graphkiln.sources.edge_list import NAME_AND_COUNT, LineFormat, parse_edge_lines
 from graphkiln.sources.export import summarise_files
@@ -74,8 +74,7 @@ def stream_daily_exports(
         vertices = dated(check_vertex_changes(rows_of(batch, "vertex"), tag_schemas), "vertices")
         carry = ["change_id", "arrival_day"]
         records = edge_records(edges, layout, carry).union(vertex_records(vertices, layout, carry))
-        distinct = dedup_keys(records, highest_change, within=["arrival_day"])
-        days.absorb(distinct, batch_id, f"{checkpoint}/log", highest_change)
+        days.absorb(records, batch_id, f"{checkpoint}/log", highest_change, distinct=False)
 
     changes = interleave(vertex=vertex_changes, edge=edge_changes)
     return start(changes, merge, output, checkpoint, interval=interval, rejects=rejects)

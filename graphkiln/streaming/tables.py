@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from graphkiln.layout import Layout
 from graphkiln.operators.records import dedup_keys
-from graphkiln.operators.skew import balanced_join
+from graphkiln.operators.skew import balanced_join, keep_least
 from graphkiln.sources.export import UPDATING_MARK, IncompleteExportError, arrange, is_complete, publish, publish_hubs
 from graphkiln.sources.hubs import find_hubs, folder_name, sort_hubs, without_hubs
 from graphkiln.sources.outputs import COMPLETE_MARK, write_table
@@ -57,7 +57,7 @@ class FolderTable:
         """Rewrite the folders that ``rows`` fall into, and no others."""
         spark = rows.sparkSession
         with _cached(rows):
-            merged = combine(rows.unionByName(self._in_folders_of(rows)))
+            merged = combine(rows.unionByName(self._in_folders_of(rows, self._touched(rows))))
             with _journaled(merged, journal, batch_id) as contents, _updating(spark, [self.path]):
                 self._write(self._balanced(contents), "overwrite", partitionOverwriteMode="dynamic")
 
@@ -66,12 +66,15 @@ class FolderTable:
         with _journaled(rows, journal, batch_id) as contents, _updating(rows.sparkSession, [self.path]):
             self._write(contents, "overwrite", partitionOverwriteMode="static")
 
-    def _in_folders_of(self, batch: DataFrame, rows: DataFrame | None = None) -> DataFrame:
-        """This table's rows, or other ``rows`` like them, in the folders that a batch falls into.
+    def _touched(self, batch: DataFrame) -> DataFrame:
+        return batch.select(*self.folders).distinct()
+
+    def _in_folders_of(self, batch: DataFrame, touched: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+        """This table's rows, or other ``rows`` like them, in the folders ``touched`` that a batch falls into.
 
         Only the distinct values at each level are collected. They limit what is listed and read.
         """
-        spark, touched = batch.sparkSession, batch.select(*self.folders).distinct()
+        spark = batch.sparkSession
         levels = dict(zip(self.folders, touched.agg(*map(F.collect_set, self.folders)).first()))
         if rows is None:
             tops = {f"{self.folders[0]}={value}" for value in levels[self.folders[0]]}
@@ -106,28 +109,43 @@ class ExportTable(FolderTable):
 
     layout: Layout
 
-    def absorb(self, records: DataFrame, batch_id: int, log: str, prefer: Sequence[Column]) -> None:
-        """Merge records with distinct keys into their shards. Of old and new, the first by ``prefer`` stays."""
+    def absorb(
+        self, records: DataFrame, batch_id: int, log: str, prefer: Sequence[Column], *, distinct: bool = True
+    ) -> None:
+        """Merge records into their shards. Of the old and new ones with a key, the first by ``prefer`` stays.
+
+        Unless the records are ``distinct`` in their keys, those of hubs are reduced first, so that the copies of a very
+        common key never meet in one task. In all other shards the sort drops repeats at no extra cost.
+        """
         spark, within, entry = records.sparkSession, self.folders[:-2], f"{log}/batch={batch_id}"
         if not is_complete(spark, entry):
             write_table(records, entry, replace=True)
         batch = spark.read.schema(self.schema).parquet(entry)
-        if Folder(spark, self.path).has(UPDATING_MARK):
-            logged = spark.read.schema(self.schema).parquet(log).drop("batch")
-            contents = dedup_keys(self._in_folders_of(batch, logged), prefer, within)
-        else:
-            contents = batch.unionByName(self._in_folders_of(batch))
-
-        exports = [name for name, in batch.select(folder_name(within)).distinct().collect()] if within else []
-        order = [*prefer, F.col("value")]
+        touched, order = self._touched(batch), [*prefer, F.col("value")]
         with Workspace(spark) as work:
+            # Only a table of several exports asks for its touched folders more than once.
+            touched = work.save(touched) if within else touched
+            if Folder(spark, self.path).has(UPDATING_MARK):
+                logged = spark.read.schema(self.schema).parquet(log).drop("batch")
+                contents = dedup_keys(self._in_folders_of(batch, touched, logged), prefer, within)
+            else:
+                contents = batch.unionByName(self._in_folders_of(batch, touched))
+
+            exports = [name for name, in touched.select(folder_name(within)).distinct().collect()] if within else []
             hubs = find_hubs(contents, self.layout, within)
-            sorted_hubs = sort_hubs(contents, hubs, self.layout, work, within, order)
+            hub_contents = contents if distinct else self._reduced(contents, order)
+            sorted_hubs = sort_hubs(hub_contents, hubs, self.layout, work, within, order)
             others = arrange(without_hubs(contents, hubs, within), self.layout, within, order)
             with _updating(spark, [self.path, *(f"{self.path}/{name}" for name in exports)], str(self.layout)):
                 publish(others, self.path, "overwrite", within, overwrite="dynamic")
                 publish_hubs(sorted_hubs, self.path)
 
+    def _reduced(self, records: DataFrame, order: Sequence[Column]) -> DataFrame:
+        """One record per key. Grouping by folder too lets Spark pick out the wanted folders before it aggregates."""
+        place = [*self.folders, "key"]
+        others = [name for name in records.columns if name not in place]
+        return keep_least(records, place, others, order).select(*records.columns)
+
 
 @dataclass(frozen=True)
 class UpsertTable:

@@ -130,6 +130,18 @@ def test_a_batch_writes_its_own_records_and_then_each_touched_shard_once(spark,
     assert "Scan parquet" not in to_log and to_export.count("Exchange") == 1 and "Aggregate" not in to_export
 
 
+@pytest.mark.parametrize(("sort_rows", "hubs"), [(1, ["shard=0"]), (10**6, [])])
+def test_repeated_daily_keys_are_aggregated_only_in_hubs(spark, feeds, out, sort_rows, hubs):
+    for change_id in (1, 3, 2):
+        feeds.edge(change_id, 0, 0, name=f"change {change_id}")
+    with settings(spark, {SORT_ROWS: str(sort_rows)}), executed_plans(spark) as plans:
+        stream_daily_exports(feeds.vertices, feeds.edges, feeds.tags, out, feeds.checkpoint, LAYOUT).awaitTermination()
+    day = f"{out}/arrival_day=1970-01-01"
+    assert list(export_records(day).values()) == [b'{"name":"change 3","cnt":0}'] * 2
+    assert hub_shards(day) == hubs
+    assert sum("SortAggregate" in plan for plan in plans) == len(hubs)
+
+
 def test_one_batch_can_rewrite_a_whole_day_and_part_of_another(spark, feeds, out):
     def run():
         inputs = (feeds.vertices, feeds.edges, feeds.tags)
