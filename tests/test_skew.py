@@ -57,6 +57,15 @@ def test_scan_in_order_spreads_a_hot_group(spark):
         assert largest_task_share_of_hot_key(right) < 0.4
 
 
+def test_a_scan_searches_its_cuts_once_and_no_deeper_than_they_need(spark, work):
+    table = spark.range(1, 101).withColumn("k", F.col("id") % 1)
+    with settings(spark, MANY_TASKS_SETTINGS):
+        numbered = scan_in_order(table, ["k"], ["id"], work=work)
+        # A hundred rows get six cuts, which take three steps.
+        assert physical_plan(numbered).count("element_at") == 3
+        assert sorted(rows(numbered)) == [(i, 0, i) for i in range(1, 101)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_matches_a_plain_join(spark, either_scale, how):
     ends = [(src, dst) for src in [1, 2, None] * 40 + [3, 4] for dst in (1, 9, None)]
