@@ -199,6 +199,15 @@ def test_a_large_partition_is_cut_evenly_on_a_cluster_of_many_tasks(spark, work)
     assert [shard for _, shard in ranged] == [place // 25 for place in range(100)]
 
 
+def test_partitions_are_counted_once_for_their_key_ranges(spark, work):
+    layout = Layout(1, 4, file_records=1)
+    placed = work.save(place_by_key(records_for(spark, range(-200, 200), 1), layout))
+    with executed_plans(spark) as plans:
+        ranged = sorted(rows(assign_key_ranges(placed, layout, work).select("key", "shard")))
+    assert [shard for _, shard in ranged] == [place // 100 for place in range(400)]
+    assert sum(plan.count("BroadcastExchange") for plan in plans) == 1 and "Aggregate" not in plans[-1]
+
+
 def load_star(spark, path, sort_rows, **options):
     """Load a hub with 20,000 edges, which fill half of the export."""
     star = spark.range(1, 20_001).select(F.lit(0).alias("hub"), "id")
