@@ -22,10 +22,13 @@ from graphkiln.layout import Layout
 from graphkiln.operators.ids import number_rows
 from graphkiln.operators.placement import assign_partition
 from graphkiln.operators.skew import Lookup, scan_in_order
+from graphkiln.settings import group_rows
 from graphkiln.storage import Workspace
 
 TOLERANCE = 0.005
 
+_MAX_LIST_LENGTH = 1024
+
 
 def relabel_for_locality(
     edges: DataFrame,
@@ -55,7 +58,7 @@ def relabel_for_locality(
     slot = divide((F.col("position") - 1) * layout.partitions, max(count, 1))
     nodes = lined_up.select("vid", F.lit(1).alias("size"), slot.alias("label"))
     capacity = math.ceil(share * (1 + slack))
-    slots = _propagate_labels(links, nodes, count, capacity, tolerance, work)
+    slots = _propagate_labels(links, nodes, capacity, tolerance, work)
 
     new_vid = (F.col("position") - 1) * layout.partitions + F.col("label")
     dictionary = scan_in_order(slots, ["label"], ["vid"], largest_group=capacity, work=work)
@@ -79,7 +82,7 @@ def _nested_clusters(
     members = vertices.withColumns({"cluster": F.col("vid"), "path": F.array("vid")})
     for level in range(1, levels + 1):
         nodes = members.groupBy(F.col("cluster").alias("vid")).agg(F.count("*").alias("size"))
-        labelled = _propagate_labels(links, nodes.withColumn("label", F.col("vid")), count, capacity, tolerance, work)
+        labelled = _propagate_labels(links, nodes.withColumn("label", F.col("vid")), capacity, tolerance, work)
         labels = Lookup(labelled.select("vid", "label"), row_count=count)
         outer = {"cluster": F.col("label"), "path": F.array_prepend("path", F.col("label"))}
         members = work.save(labels.join(members, "cluster").withColumns(outer).drop("label"))
@@ -91,26 +94,50 @@ def _nested_clusters(
 
 
 def _propagate_labels(
-    links: DataFrame, nodes: DataFrame, count: int, capacity: int, tolerance: float, work: Workspace
+    links: DataFrame, nodes: DataFrame, capacity: int, tolerance: float, work: Workspace
 ) -> DataFrame:
-    """Relabel at most ``count`` nodes (``vid, size, label``) after their neighbours, up to a total size per label."""
-    nodes, local_before = work.save(nodes), -math.inf
+    """Relabel nodes (``vid, size, label``) after their neighbours, up to a total size per label.
+
+    The links are gathered once into lists of bounded length, so a hub's links lie in many tasks. Each pass shuffles
+    the labels to these lists: a broadcast would bring all labels to one machine, again and again.
+    """
+    lists = F.ceil(F.count("*") / min(_MAX_LIST_LENGTH, group_rows(links))).cast("int").alias("lists")
+    hubs = Lookup(work.save(links.groupBy("vid").agg(lists).where(F.col("lists") > 1)), work=work)
+    adjacency = work.save(_adjacency(links, hubs))
+    nodes, local_before = work.save(hubs.join(nodes, "vid", "left").fillna({"lists": 1})), -math.inf
+    progress = [F.zeroifnull(F.sum("local")), F.zeroifnull(F.sum("total")), F.count("target")]
     for step in itertools.count():
-        wishes = work.advance(nodes, _wishes(links, nodes, count, step))
-        local, total = wishes.agg(F.zeroifnull(F.sum("local")), F.zeroifnull(F.sum("total"))).first()
+        wishes = work.advance(nodes, _wishes(adjacency, nodes, step))
+        local, total, applicants = wishes.agg(*progress).first()
         if local - local_before <= tolerance * total or local == total:
+            work.discard(adjacency)
             return wishes.select("vid", "size", "label")
-        nodes, local_before = work.advance(wishes, _grant_wishes(wishes, count, capacity, work)), local
+        nodes, local_before = work.advance(wishes, _grant_wishes(wishes, applicants + 1, capacity, work)), local
 
 
-def _wishes(links: DataFrame, nodes: DataFrame, count: int, step: int) -> DataFrame:
+def _adjacency(links: DataFrame, hubs: Lookup) -> DataFrame:
+    """For each ``neighbor``, the ``listeners`` that link to it. A hub has several lists, told apart by ``list_no``."""
+    sized = hubs.join_each(links, ["vid", "neighbor"], "left").fillna({"vid_lists": 1, "neighbor_lists": 1})
+    listener = F.struct("vid", "weight", F.col("vid_lists").alias("lists"))
+    list_no = F.pmod(F.hash("vid"), "neighbor_lists").alias("list_no")
+    return sized.groupBy("neighbor", list_no).agg(F.collect_list(listener).alias("listeners"))
+
+
+def _wishes(adjacency: DataFrame, nodes: DataFrame, step: int) -> DataFrame:
     """The nodes with their ``total`` and ``local`` weight, and any ``target`` label that would ``gain`` more."""
-    heard = Lookup(nodes.select("vid", "label"), row_count=count).join(links, "neighbor").drop("neighbor")
+    list_no = F.explode(F.sequence(F.lit(0), F.col("lists") - 1)).alias("list_no")
+    labels = nodes.select(F.col("vid").alias("neighbor"), list_no, "label")
+    heard = adjacency.join(labels.hint("merge"), ["neighbor", "list_no"]).select("label", F.inline("listeners"))
     ballots = heard.unionByName(nodes.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-    tallies = ballots.groupBy("vid", "label").agg(F.sum("weight").alias("votes"), F.max("size").alias("size"))
+    # A node's ballots meet in one task, and a hub's in one per list, so only the best of each are shuffled again.
+    boxed = ballots.withColumn("box", F.pmod(F.hash("label"), "lists")).repartition("vid", "box")
+    tallies = boxed.groupBy("vid", "box", "label").agg(
+        F.sum("weight").alias("votes"), F.max("size").alias("size"), F.max("lists").alias("lists")
+    )
     option = F.struct("votes", F.xxhash64("label", F.lit(step)).alias("luck"), "label")
     choices = tallies.groupBy("vid").agg(
         F.max("size").alias("size"),
+        F.max("lists").alias("lists"),
         F.max(F.when(F.isnotnull("size"), option)).alias("own"),
         F.max(option).alias("best"),
         F.sum("votes").alias("total"),
@@ -118,17 +145,17 @@ def _wishes(links: DataFrame, nodes: DataFrame, count: int, step: int) -> DataFr
     # If all nodes moved at once, two neighbours could swap labels for ever.
     rests = (F.col("best.luck") < F.col("own.luck")) & (F.xxhash64("vid", F.lit(step), F.lit("rest")) < 0)
     gain = F.col("best.votes") - F.col("own.votes")
-    target = F.when((gain > 0) & ~rests, F.col("best.label"))
+    target = F.when((gain > 0) & ~rests, F.col("best.label")).alias("target")
     local = F.col("own.votes").alias("local")
-    return choices.select("vid", "size", "own.label", "total", local, target.alias("target"), gain.alias("gain"))
+    return choices.select("vid", "size", "lists", "own.label", "total", local, target, gain.alias("gain"))
 
 
-def _grant_wishes(wishes: DataFrame, count: int, capacity: int, work: Workspace) -> DataFrame:
+def _grant_wishes(wishes: DataFrame, longest: int, capacity: int, work: Workspace) -> DataFrame:
     """Queue each label's applicants behind its members, greatest gain first, and admit them while they fit."""
     members = wishes.groupBy(F.col("label").alias("target")).agg(F.sum("size").alias("size"), F.min("vid").alias("vid"))
     applicants = wishes.where(F.isnotnull("target")).withColumn("turn", F.negative("gain"))
     queues = applicants.unionByName(members.withColumn("turn", F.lit(LONG_MIN)), allowMissingColumns=True)
-    queued = scan_in_order(queues, ["target"], ["turn", "vid"], running=["size"], largest_group=count, work=work)
+    queued = scan_in_order(queues, ["target"], ["turn", "vid"], running=["size"], largest_group=longest, work=work)
     label = F.when(F.col("running_size") <= capacity, F.col("target")).otherwise(F.col("label"))
-    decided = queued.where(F.isnotnull("label")).select("vid", "size", label)
-    return wishes.where(F.isnull("target")).select("vid", "size", "label").union(decided)
+    decided = queued.where(F.isnotnull("label")).select("vid", "size", "lists", label)
+    return wishes.where(F.isnull("target")).select("vid", "size", "lists", "label").union(decided)

@@ -12,7 +12,7 @@ from graphkiln import Layout
 from graphkiln.operators import analytics, ids, locality, shaping, sizing
 from tests import model
 from tests.model import LONG_MAX, LONG_MIN
-from tests.support import MANY_TASKS_SETTINGS, rows, settings
+from tests.support import MANY_TASKS_SETTINGS, executed_plans, rows, settings
 
 
 def edge_table(spark, pairs):
@@ -79,6 +79,18 @@ def test_a_hub_is_relabelled_alike_on_a_cluster_of_many_tasks(spark, work):
     assert len({new_vid for _, new_vid, _ in expected}) == 100
 
 
+def test_further_passes_of_relabelling_broadcast_nothing(spark, work):
+    ring = edge_table(spark, [(i, (i + step) % 40) for i in range(40) for step in (1, 2)])
+
+    def plans_and_broadcasts(tolerance):
+        with executed_plans(spark) as plans:
+            locality.relabel_for_locality(ring, Layout(2), work, slack=0.5, levels=0, tolerance=tolerance)
+        return len(plans), sum(plan.count("BroadcastExchange") for plan in plans)
+
+    short, long = plans_and_broadcasts(tolerance=1), plans_and_broadcasts(tolerance=0.02)
+    assert short[0] < long[0] and short[1] == long[1]
+
+
 def test_relabelling_an_unknown_vertex_fails(spark):
     dictionary = spark.createDataFrame([(1, 10)], "vid long, new_vid long")
     with pytest.raises(PySparkException, match="vertex 2 is not in the dictionary"):

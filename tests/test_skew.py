@@ -10,7 +10,7 @@ from graphkiln import Layout
 from graphkiln.operators.ids import number_rows
 from graphkiln.operators.reading import lookup_vertices
 from graphkiln.operators.skew import Lookup, balanced_join, fits_broadcast, keep_least, scan_in_order
-from graphkiln.settings import BROADCAST_BYTES, GROUP_ROWS
+from graphkiln.settings import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from tests import model
 from tests.support import LARGE_SCALE_SETTINGS, MANY_TASKS_SETTINGS, executed_plans, physical_plan, rows, settings
 
@@ -89,6 +89,13 @@ def test_lookup_broadcasts_a_small_table(spark):
         assert "BroadcastHashJoin" in physical_plan(Lookup(spark.range(10).toDF("vid")).join(skewed(spark), "k"))
 
 
+def test_lookup_does_not_broadcast_a_large_table_that_compresses_well(spark, work):
+    table = work.save(spark.range(30_000).select(F.col("id").alias("vid"), F.lit(7).alias("label")))
+    with settings(spark, {BROADCAST_ROWS: "1000"}), executed_plans(spark) as plans:
+        assert Lookup(table, work=work).join(skewed(spark), "k").count() == 30_000
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_few_but_long_rows_are_not_broadcast(spark):
     with settings(spark, {BROADCAST_BYTES: "1000"}):
         assert [fits_broadcast(spark.range(3).select(F.repeat(F.lit("x"), n))) for n in (10, 400)] == [True, False]
